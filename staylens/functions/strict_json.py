@@ -25,7 +25,7 @@ _UP_TO_FRACTION = rf'\G((?:"{_STRING_BODY}"|[^"\d-]++|-?\d++(?![.eE]))*+)'
 _FRACTION = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*[,}\]])"
 
 # A Unicode noncharacter: reserved for use inside programs, never meant for interchanged text.
-_NUMBER_MARK = "﷐"
+_NUMBER_MARK = "\ufdd0"
 
 
 def utf8_text(payload: Column) -> Column:

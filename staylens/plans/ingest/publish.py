@@ -17,14 +17,17 @@ from staylens.schema import EVENT_FIELDS
 from staylens.sources import tables
 from staylens.sources.event_files import csv_events
 from staylens.sources.messages import ADJUSTED_TIMESTAMP, encode_messages
+from staylens.sources.topics import Topic
 from staylens.stores.new_table import write_new_table
-from staylens.stores.protocols import BatchSink
 from staylens.workspace import new_work_folder
 
 log = logging.getLogger(__name__)
 
 TICK = timedelta(seconds=5)
 
+# About a day of ticks. A replay lists and opens only the folder that it is in.
+_SLICES_PER_FOLDER = 2**14
+
 # The start that the ready-made queries move recordings to, so that their results can be reproduced.
 FIXED_ANCHOR = datetime(2025, 6, 13, 10, tzinfo=UTC)
 
@@ -47,10 +50,10 @@ def rebase(events: DataFrame, anchor: datetime | None = None) -> tuple[DataFrame
     return events.withColumn("timestamp", shifted("timestamp", shift.offset)), shift
 
 
-def publish(events: DataFrame, topic: BatchSink, anchor: datetime | None = None, delivery: int = 0) -> TimeShift:
-    """Send every event, rebased, as one message. A folder topic takes each ``delivery`` number only once."""
+def publish(events: DataFrame, topic: Topic, anchor: datetime | None = None) -> TimeShift:
+    """Send every event, rebased, as one message."""
     rebased, shift = rebase(events, anchor)
-    topic.write_batch(encode_messages(rebased), delivery)
+    topic.send(encode_messages(rebased))
     log.info("Sent %d events; the earliest was at %s, and all moved by %s", shift.events, shift.earliest, shift.offset)
     return shift
 
@@ -75,7 +78,8 @@ def store_slices(events: DataFrame, path: str, anchor: datetime, tick: timedelta
     """
     rebased, _ = rebase(events.where(filled("timestamp")), anchor)
     slice_no = -floor_div(F.unix_micros(instant(anchor)) - F.unix_micros("timestamp"), micros(tick))
-    return write_new_table(rebased.withColumn("slice_no", slice_no).sortWithinPartitions("slice_no"), path)
+    sliced = rebased.withColumns({"slice_no": slice_no, "folder_no": floor_div(slice_no, _SLICES_PER_FOLDER)})
+    return write_new_table(sliced.sortWithinPartitions("folder_no", "slice_no"), path, partition_by=["folder_no"])
 
 
 def slice_schedule(sliced: DataFrame, anchor: datetime, tick: timedelta = TICK) -> DataFrame:
@@ -88,24 +92,22 @@ def slice_schedule(sliced: DataFrame, anchor: datetime, tick: timedelta = TICK)
 
 def play_slices(
     sliced: DataFrame,
-    topic: BatchSink,
+    topic: Topic,
     anchor: datetime,
     tick: timedelta = TICK,
     clock: Callable[[], float] = time.time,
     sleep: Callable[[float], None] = time.sleep,
 ) -> None:
-    """Send stored slices as their release times come, until none is left.
-
-    Slices that fell due while one was being sent go out together. On a folder topic, a delivery is numbered
-    after the last slice that it covers.
-    """
-    slice_no = F.col("slice_no")
+    """Send stored slices as their release times come. Those that fell due in the meantime go out together."""
     start, tick_seconds = as_utc(anchor).timestamp(), tick.total_seconds()
     sent = -1
-    while (upcoming := sliced.where(slice_no > sent).agg(F.min(slice_no)).first()[0]) is not None:
-        sleep(max(0.0, start + upcoming * tick_seconds - clock()))
-        sent = max(upcoming, int((clock() - start) // tick_seconds))
-        topic.write_batch(encode_messages(sliced.where(slice_no.between(upcoming, sent))), sent)
+    # Only the numbers of the slices are fetched, a part at a time; their events never leave the executors.
+    for (upcoming,) in sliced.select("slice_no").distinct().orderBy("slice_no").toLocalIterator():
+        if upcoming > sent:
+            sleep(max(0.0, start + upcoming * tick_seconds - clock()))
+            sent = max(upcoming, int((clock() - start) // tick_seconds))
+            in_folders = F.col("folder_no").between(upcoming // _SLICES_PER_FOLDER, sent // _SLICES_PER_FOLDER)
+            topic.send(encode_messages(sliced.where(in_folders & F.col("slice_no").between(upcoming, sent))))
 
 
 def replay_slices(

@@ -1,4 +1,4 @@
-"""The five tables of a data folder, each stored as ``NAME.parquet``, a single file or a folder of files.
+"""The five tables of a data folder, each stored as ``NAME.parquet``: a single file or a folder, partitioned or not.
 
 The schemas are fixed, so reading starts without a job to infer them.
 """
@@ -11,39 +11,45 @@ from pyspark.sql.types import StructType
 from staylens import schema
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps one of its tables."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw store: one parsed event per stored message."""
-    return spark.read.schema(schema.RAW_EVENTS).parquet(f"{data_dir}/raw_events.parquet")
+    """The raw store: one parsed event per stored message. One that is partitioned by ``event_day`` keeps that column."""
+    return spark.read.schema(schema.RAW_EVENTS).parquet(table_path(data_dir, "raw_events"))
 
 
 def raw_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw store as a stream, whose first batch is everything stored so far."""
-    return parquet_stream(spark, f"{data_dir}/raw_events.parquet", schema.RAW_EVENTS)
+    return parquet_stream(spark, table_path(data_dir, "raw_events"), schema.RAW_EVENTS)
 
 
 def topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """An archive of the message topic: one row per record, its payload unparsed."""
-    return spark.read.schema(schema.MESSAGES).parquet(f"{data_dir}/topic_messages.parquet")
+    reader = spark.read.schema(schema.MESSAGES).option("recursiveFileLookup", True)
+    return reader.parquet(table_path(data_dir, "topic_messages"))
 
 
 def topic_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic archive as a stream from its earliest offsets, whose first batch is the whole backlog."""
-    return parquet_stream(spark, f"{data_dir}/topic_messages.parquet", schema.MESSAGES)
+    return parquet_stream(spark, table_path(data_dir, "topic_messages"), schema.MESSAGES, recursiveFileLookup=True)
 
 
 def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """An archive of the flat CSV event files, one row per line."""
-    return spark.read.schema(schema.LINES).parquet(f"{data_dir}/csv_lines.parquet")
+    return spark.read.schema(schema.LINES).parquet(table_path(data_dir, "csv_lines"))
 
 
 def jsonl_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """An archive of the nested JSON Lines event files, one row per line."""
-    return spark.read.schema(schema.LINES).parquet(f"{data_dir}/jsonl_lines.parquet")
+    return spark.read.schema(schema.LINES).parquet(table_path(data_dir, "jsonl_lines"))
 
 
 def city_stats_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change log of the statistics stream: several versions of each window and city."""
-    return spark.read.schema(schema.CITY_STATS_VERSIONS).parquet(f"{data_dir}/city_stats_log.parquet")
+    return spark.read.schema(schema.CITY_STATS_VERSIONS).parquet(table_path(data_dir, "city_stats_log"))
 
 
 def parquet_stream(spark: SparkSession, path: str, columns: StructType, **options: str | int | bool) -> DataFrame:

@@ -47,11 +47,15 @@ class KafkaTopic:
         """Everything that the topic holds now."""
         return _as_messages(self.spark.read.format("kafka").options(**self._connection(), subscribe=self.name).load())
 
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Send payloads as keyless records. Kafka cannot recognise a retry, so delivery is at least once."""
+    def send(self, rows: DataFrame) -> None:
+        """Send payloads as keyless records."""
         records = rows.select(F.col("payload").alias("value"))
         records.write.format("kafka").options(**self._connection(), topic=self.name).mode("append").save()
 
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Send a stream's batch. Kafka cannot recognise a retry, so delivery is at least once."""
+        self.send(rows)
+
     def is_empty(self) -> bool:
         """Always true: Kafka keeps no batch numbers that a new stream could collide with."""
         return True
@@ -82,6 +86,10 @@ class FolderTopic:
         """Everything that the topic holds now."""
         return self.deliveries.read().drop("delivery")
 
+    def send(self, rows: DataFrame) -> None:
+        """Add payloads as a new delivery, which readers see whole or not at all."""
+        self.write_batch(rows, self.deliveries.next_batch_id())
+
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Deliver payloads exactly once. Messages passed on from another topic keep their addresses."""
         if "topic_offset" not in rows.columns:

@@ -15,7 +15,7 @@ from staylens.stores.batch_log import BatchLog
 from staylens.streaming.messages import LANDING_METRICS
 from staylens.streaming.replay import Replay
 from staylens.streaming.runner import DEFAULT_TRIGGER, WITHOUT_PAUSE
-from staylens.streaming.service import ARRIVAL_METRICS, RAW, STATS, LiveService
+from staylens.streaming.service import ARRIVAL_METRICS, RAW, STATS, LiveService, Stores
 from staylens.workspace import new_work_folder
 
 # The parts of Spark's progress reports that are kept.
@@ -111,7 +111,7 @@ def stream_progress_monitor(spark: SparkSession, data_dir: str, delivery: timede
     """The progress of raw landing and city statistics while the topic is replayed to them a few days at a time."""
     work = new_work_folder(spark, "progress")
     replay = Replay(tables.topic_messages(spark, data_dir), slot_number("arrived_at", delivery), f"{work}/replay")
-    service = LiveService.in_folder(replay.stream, work, trigger=WITHOUT_PAUSE)
+    service = LiveService(replay.stream, Stores.in_folder(spark, work), f"{work}/checkpoints", WITHOUT_PAUSE)
     monitor = ProgressMonitor(spark, f"{work}/progress")
     try:
         service.start(RAW, STATS)

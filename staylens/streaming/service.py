@@ -1,6 +1,6 @@
 """The live service: raw landing, city statistics and their display, started and stopped from one place."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
@@ -18,7 +18,12 @@ from staylens.sources.topics import FolderTopic
 from staylens.stores.console import ConsoleDisplay
 from staylens.stores.protocols import BatchStore
 from staylens.stores.raw_store import RawStore
-from staylens.streaming.city_stats import change_log_in_folder, message_stats, start_changed_windows
+from staylens.streaming.city_stats import (
+    change_log_in_folder,
+    change_log_in_mongodb,
+    message_stats,
+    start_changed_windows,
+)
 from staylens.streaming.messages import start_raw_landing
 from staylens.streaming.runner import DEFAULT_LATENESS, DEFAULT_TRIGGER, UNTIL_CAUGHT_UP, Trigger
 from staylens.workspace import new_work_folder
@@ -26,18 +31,63 @@ from staylens.workspace import new_work_folder
 RAW = "raw"
 STATS = "stats"
 CONSOLE = "console"
+QUERY_NAMES = (RAW, STATS, CONSOLE)
 
 # The name under which each query reports the newest arrival time of a batch.
 ARRIVAL_METRICS = "arrivals"
 
+_CHECK_INTERVAL = timedelta(seconds=5)
+
+
+@dataclass(frozen=True)
+class Stores:
+    """The two places that the service writes to and the reports read from."""
+
+    raw: RawStore
+    change_log: BatchStore
+
+    @classmethod
+    def in_folder(cls, spark: SparkSession, path: str) -> "Stores":
+        """Parquet stores, named so that ``path`` also serves as a data folder for the ready-made queries."""
+        return cls(
+            RawStore.in_folder(spark, tables.table_path(path, "raw_events")),
+            change_log_in_folder(spark, tables.table_path(path, "city_stats_log")),
+        )
+
+    @classmethod
+    def in_mongodb(cls, spark: SparkSession, uri: str, database: str) -> "Stores":
+        """The collections ``raw_events`` and ``city_stats`` of one database."""
+        return cls(RawStore.in_mongodb(spark, uri, database), change_log_in_mongodb(spark, uri, database))
+
+    def current_stats(self) -> DataFrame:
+        """The latest version of each window and city."""
+        return current_stats(self.change_log.read())
+
+    def reconcile(self) -> DataFrame:
+        """Per city, what the raw store holds next to what the current statistics count."""
+        raw = (
+            self.raw.read()
+            .groupBy("location")
+            .agg(F.count("*").alias("raw_rows"), F.count_if(F.col("timestamp").isNull()).alias("untimed_rows"))
+        )
+        stats = (
+            self.current_stats()
+            .groupBy(F.col("destination_name").alias("location"))
+            .agg(
+                F.count("*").alias("windows"),
+                F.sum("search_volume").alias("search_volume"),
+                F.sum("bookings_volume").alias("bookings_volume"),
+            )
+        )
+        return raw.join(stats, "location", "full").fillna(0)
+
 
 @dataclass
 class LiveService:
     """Three independent queries over one message stream. Any of them can be stopped and restarted alone."""
 
     messages: DataFrame
-    raw_store: RawStore
-    change_log: BatchStore
+    stores: Stores
     checkpoints: str
     trigger: Trigger = DEFAULT_TRIGGER
     window: timedelta = WINDOW_LENGTH
@@ -45,64 +95,48 @@ class LiveService:
     strict_price: bool = False
     queries: dict[str, StreamingQuery] = field(default_factory=dict, init=False)
 
-    @classmethod
-    def in_folder(cls, messages: DataFrame, path: str, **settings: Trigger | bool) -> "LiveService":
-        """A service that keeps both stores and their checkpoints under one folder."""
-        spark = messages.sparkSession
-        stores = RawStore.in_folder(spark, f"{path}/raw_events"), change_log_in_folder(spark, f"{path}/city_stats_log")
-        return cls(messages, *stores, f"{path}/checkpoints", **settings)
-
     def start(self, *names: str) -> None:
         """Start the named queries, by default all three."""
-        messages = self.messages.observe(ARRIVAL_METRICS, F.unix_micros(F.max("arrived_at")).alias("newest_micros"))
-        stats = message_stats(messages, self.window, self.lateness, self.strict_price)
-        display = ConsoleDisplay(order=[F.desc("time"), F.col("destination_name")])
-        starters: dict[str, Callable[[], StreamingQuery]] = {
-            RAW: lambda: start_raw_landing(
-                messages, self.raw_store, f"{self.checkpoints}/{RAW}", self.trigger, self.strict_price
-            ),
-            STATS: lambda: start_changed_windows(stats, self.change_log, f"{self.checkpoints}/{STATS}", self.trigger),
-            CONSOLE: lambda: start_changed_windows(stats, display, f"{self.checkpoints}/{CONSOLE}", self.trigger, CONSOLE),
-        }
-        for name in names or starters:
-            self.queries[name] = starters[name]()
+        for name in names or QUERY_NAMES:
+            self.queries[name] = self._start_query(name)
 
     def stop(self, *names: str) -> None:
         """Stop the named queries, by default all that were started."""
         for name in names or self.queries:
             self.queries[name].stop()
 
-    def run(self, *names: str) -> None:
-        """Start queries and wait until they have all ended. If one fails, the others are stopped too."""
+    def run(self, *names: str, watcher: Callable[[Iterable[StreamingQuery]], None] | None = None) -> None:
+        """Start queries and wait until they have all ended. If one fails, the others are stopped too.
+
+        ``watcher`` is shown the queries every few seconds, and once more when they have ended.
+        """
         try:
             self.start(*names)
-            while not self.wait(timedelta(seconds=5)):
-                pass
+            ended = False
+            while not ended:
+                ended = self.wait(_CHECK_INTERVAL)
+                if watcher:
+                    watcher(self.queries.values())
         finally:
             self.stop()
 
     def wait(self, patience: timedelta) -> bool:
-        """Wait up to ``patience`` for each query and tell whether all have ended. Raises the error of a failed one."""
+        """Wait up to ``patience`` for each query and tell whether all have ended. Raises a failed one's error."""
         ended = [query.awaitTermination(patience.total_seconds()) for query in self.queries.values()]
         return all(ended)
 
-    def reconcile(self) -> DataFrame:
-        """Per city, what the raw store holds next to what the current statistics count."""
-        raw = (
-            self.raw_store.read()
-            .groupBy("location")
-            .agg(F.count("*").alias("raw_rows"), F.count_if(F.col("timestamp").isNull()).alias("untimed_rows"))
-        )
-        stats = (
-            current_stats(self.change_log.read())
-            .groupBy(F.col("destination_name").alias("location"))
-            .agg(
-                F.count("*").alias("windows"),
-                F.sum("search_volume").alias("search_volume"),
-                F.sum("bookings_volume").alias("bookings_volume"),
-            )
-        )
-        return raw.join(stats, "location", "full").fillna(0)
+    def _start_query(self, name: str) -> StreamingQuery:
+        messages = self.messages.observe(ARRIVAL_METRICS, F.unix_micros(F.max("arrived_at")).alias("newest_micros"))
+        checkpoint = f"{self.checkpoints}/{name}"
+        if name == RAW:
+            return start_raw_landing(messages, self.stores.raw, checkpoint, self.trigger, self.strict_price)
+        stats = message_stats(messages, self.window, self.lateness, self.strict_price)
+        if name == STATS:
+            return start_changed_windows(stats, self.stores.change_log, checkpoint, self.trigger)
+        if name == CONSOLE:
+            display = ConsoleDisplay(order=[F.desc("time"), F.col("destination_name")])
+            return start_changed_windows(stats, display, checkpoint, self.trigger, CONSOLE)
+        raise ValueError(f"The service has no query {name!r}; choose from {', '.join(QUERY_NAMES)}.")
 
 
 def report_from_csv(spark: SparkSession, csv_path: str, path: str, anchor: datetime | None = None) -> DataFrame:
@@ -110,17 +144,17 @@ def report_from_csv(spark: SparkSession, csv_path: str, path: str, anchor: datet
 
     After an interruption, calling this again with the same ``path`` continues where it stopped.
     """
-    topic = FolderTopic(spark, f"{path}/topic")
+    topic = FolderTopic(spark, tables.table_path(path, "topic_messages"))
     if topic.is_empty():
         publish(csv_events(read_lines(spark, csv_path)), topic, anchor)
-    service = LiveService.in_folder(topic.stream(), path, trigger=UNTIL_CAUGHT_UP)
-    service.run(RAW, STATS)
-    return daily_figures(service.raw_store.read()).drop("stays")
+    stores = Stores.in_folder(spark, path)
+    LiveService(topic.stream(), stores, f"{path}/checkpoints", UNTIL_CAUGHT_UP).run(RAW, STATS)
+    return daily_figures(stores.raw.read()).drop("stays")
 
 
 def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two stores reconciled per city, after running all three queries over the topic."""
-    messages = tables.topic_messages_stream(spark, data_dir)
-    service = LiveService.in_folder(messages, new_work_folder(spark, "live-service"), trigger=UNTIL_CAUGHT_UP)
-    service.run()
-    return service.reconcile()
+    work = new_work_folder(spark, "live-service")
+    stores = Stores.in_folder(spark, work)
+    LiveService(tables.topic_messages_stream(spark, data_dir), stores, f"{work}/checkpoints", UNTIL_CAUGHT_UP).run()
+    return stores.reconcile()

@@ -16,12 +16,15 @@ from tests import awkward_tables
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A local session in a time zone with a half-hour offset and summer time, which no result may depend on."""
     session = build_session(
-        "local[*]",
+        "local[4]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
+            # Tiny inputs never repay the JVM's optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "4000",
             "spark.sql.session.timeZone": "America/St_Johns",
-            "spark.sql.shuffle.partitions": "4",
+            "spark.sql.shuffle.partitions": "3",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

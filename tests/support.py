@@ -2,14 +2,17 @@
 
 import json
 import math
-from collections.abc import Iterable
-from datetime import UTC, datetime, timedelta
+from collections import defaultdict
+from collections.abc import Callable, Iterable
+from datetime import datetime, timedelta
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -131,3 +134,36 @@ def final_plan(result: DataFrame) -> str:
     """The physical plan as it was really run."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    return rows(run_sql(sql, data_dir))
+
+
+def evaluate(spark: SparkSession, expression: Callable[[Column], Column], values: list) -> list:
+    """What an expression makes of each value, in order."""
+    table = spark.createDataFrame(pa.table({"index": range(len(values)), "value": values}))
+    return [result for _, result in rows(table.select("index", expression(F.col("value")).alias("result")))]
+
+
+def stored_events(data_dir: str) -> list[dict]:
+    """The raw store of a data folder as dictionaries, with times in UTC and without a zone."""
+    table = pq.read_table(f"{data_dir}/raw_events.parquet")
+    return [dict(zip(table.column_names, row)) for row in rows(table)]
+
+
+def sessions_in_order(records: Iterable[dict]) -> list[list[dict]]:
+    """The timed events of each session, by time and then record id."""
+    sessions = defaultdict(list)
+    placed = (record for record in records if record["session_id"] is not None and record["timestamp"])
+    for record in sorted(placed, key=itemgetter("timestamp", "record_id")):
+        sessions[record["session_id"]].append(record)
+    return list(sessions.values())
+
+
+def forget_last_commit(checkpoint: Path) -> None:
+    """Leave a checkpoint as if its job had died just after storing a batch, so that a restart retries it."""
+    commits = checkpoint / "commits"
+    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)
