@@ -15,7 +15,7 @@ from staylens.plans.ingest.export import export_csv
 from staylens.plans.ingest.publish import play_slices, publish, store_slices
 from staylens.schema import BOOKING, MESSAGE_ADDRESS, SEARCH
 from staylens.session import build_session
-from staylens.sources.event_files import csv_events, nested_events, read_lines
+from staylens.sources.event_files import nested_events, read_csv_events, read_lines
 from staylens.sources.topics import FolderTopic, KafkaTopic, Topic
 from staylens.stores.new_table import write_parquet
 from staylens.streaming.messages import MessageCounts, start_consumer
@@ -33,7 +33,7 @@ def flatten(options: Namespace) -> None:
 def publish_files(options: Namespace) -> None:
     """Send CSV events to a topic as JSON messages, moved in time so that they begin now."""
     spark = _session(options)
-    events, topic = csv_events(read_lines(spark, options.csv_path)), _topic(spark, options)
+    events, topic = read_csv_events(spark, options.csv_path), _topic(spark, options)
     if options.paced:
         anchor = options.anchor or datetime.now(UTC)
         sliced = store_slices(events, new_work_folder(spark, "slices"), anchor, options.tick)
@@ -54,7 +54,8 @@ def consume(options: Namespace) -> None:
     spark = _session(options)
     counts = MessageCounts(spark, f"{options.folder}/message_counts")
     messages = _topic(spark, options).stream(options.offsets)
-    consumer = start_consumer(messages, counts, f"{options.folder}/checkpoints/consumer", options.trigger, options.strict)
+    checkpoint = f"{options.folder}/checkpoints/consumer"
+    consumer = start_consumer(messages, counts, checkpoint, options.trigger, options.strict)
     try:
         with suppress(KeyboardInterrupt):
             consumer.awaitTermination()

@@ -1,7 +1,8 @@
 """Small helpers for composing columns."""
 
+from collections.abc import Callable, Iterable
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +13,19 @@ def filled(*names: str) -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in names))
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one of the conditions holds."""
+    return reduce(or_, conditions, F.lit(False))
+
+
+def derived_from(expensive: Column, derive: Callable[[Column], Column]) -> Column:
+    """``derive(expensive)``, with ``expensive`` computed once however often ``derive`` uses it.
+
+    Spark shares repeated expressions by itself, but not inside the branch of a ``when``.
+    """
+    return F.transform(F.array(expensive), derive)[0]
+
+
 def evaluated_once(expensive: Column) -> Column:
     """The same value, computed once per row however many later filters and projections use it.
 

@@ -5,27 +5,32 @@ as ``1.23456789E7``. The functions here close both gaps without leaving the JVM:
 
 * The text is parsed inside a list whose second element is a hash of that text. The hash comes back
   in second place only if the text was exactly one complete value.
-* Bare fractions are turned into marked strings first, so that they keep their spelling and can
-  still be told from quoted numbers.
+* The few objects in which a wanted field may hold such a number are parsed a second time, with their
+  fractions turned into marked strings so that they keep their spelling.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
-from staylens.functions.columns import evaluated_once
-from staylens.functions.numbers import plain_number
+from staylens.functions.columns import any_of, derived_from, evaluated_once
 from staylens.schema import struct_of
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_fault"}
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-_HAS_BARE_FRACTION = r'"\s*:\s*(?:-?\d+[.eE]|\[)'
 _UP_TO_FRACTION = rf'\G((?:"{_STRING_BODY}"|[^"\d-]++|-?\d++(?![.eE]))*+)'
 _FRACTION = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*[,}\]])"
 
+# How a parsed value begins if it is a fraction, one too large for a double, or a list or object that may hold one.
+_MAY_BE_RESPELLED = r'\A(?:-?\d+\.|["\[{])'
+
+# A list, or a bare fraction other than an everyday amount such as 80.0 or 1234.56, which is printed as it was spelled.
+_HAS_UNUSUAL_FRACTION = r'"\s*:\s*(?:\[|-?(?!\d{1,7}\.(?:0|\d?[1-9])[,}])\d+[.eE])'
+
 # A Unicode noncharacter: reserved for use inside programs, never meant for interchanged text.
 _NUMBER_MARK = "\ufdd0"
+_MARKED_NUMBER = rf'"{_NUMBER_MARK}([-+.eE\d]+)"|\A{_NUMBER_MARK}(?=[-+.eE\d]+\z)'
 
 
 def utf8_text(payload: Column) -> Column:
@@ -35,48 +40,36 @@ def utf8_text(payload: Column) -> Column:
 
 def is_well_formed(text: Column) -> Column:
     """Whether the text is exactly one JSON value of any kind. Never null."""
-    seal = F.xxhash64(text).cast("string")
-    values = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<string>", _STRICT)
-    return F.get(values, 1).eqNullSafe(seal)
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(","), _seal(text), F.lit("]")), "array<string>", _STRICT)
+    return F.get(values, 1).eqNullSafe(_seal(text))
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column, schema: StructType) -> DataFrame:
     """Add the struct column ``name``, which is null unless ``text`` is exactly one JSON object.
 
-    Of a repeated key the last counts. Read string fields with :func:`value_text` or :func:`value_number`.
+    ``schema`` holds strings and maps of strings. A value of another kind reads as its JSON text, and of a
+    repeated key the last counts.
     """
-    text_column, parsed = F.col("_json_text"), F.col("_json_parsed")
-    seal = F.xxhash64(text_column)
-    envelope = F.concat(
-        F.lit('{"values":['), _mark_fractions(text_column), F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}")
-    )
-    sealed_schema = StructType([*schema, StructField("_seal", LongType())])
-    envelope_schema = struct_of(values=ArrayType(sealed_schema), _fault=StringType())
+    source, parsed = F.col("_json_text"), F.col("_json_parsed")
+    sealed = StructType([*schema, StructField("_seal", StringType())])
+    envelope = F.concat(F.lit('{"values":['), source, F.lit(',{"_seal":"'), _seal(source), F.lit('"}]}'))
+    envelope_schema = struct_of(values=ArrayType(sealed), _fault=StringType())
+    found, seal = F.get(parsed["values"], 0), F.get(parsed["values"], 1)["_seal"]
     # A fault is either a field of another type than the schema's, which is fine, or broken syntax.
-    sound = (F.get(parsed["values"], 1)["_seal"] == seal) & (parsed["_fault"].isNull() | is_well_formed(text_column))
+    is_sound = (seal == _seal(source)) & (parsed["_fault"].isNull() | is_well_formed(source))
+    needs_second_look = _may_be_respelled(found, schema) & source.rlike(_HAS_UNUSUAL_FRACTION)
+    exact = F.when(needs_second_look, _parsed_as_spelled(source, sealed)).otherwise(found)
     return (
         rows.withColumn("_json_text", text)
-        .withColumn("_json_parsed", evaluated_once(F.from_json(envelope, envelope_schema, _STRICT)))
-        .select(*rows.columns, evaluated_once(F.when(sound, F.get(parsed["values"], 0))).alias(name))
+        .withColumn("_json_parsed", F.from_json(envelope, envelope_schema, _STRICT))
+        .withColumn(name, F.when(is_sound, exact))
+        .select(*rows.columns, evaluated_once(F.col(name)).alias(name))
     )
 
 
-def value_text(value: Column) -> Column:
-    """A parsed value as text: a string unchanged, anything else as its JSON text."""
-    unmarked = F.regexp_replace(value, rf'"{_NUMBER_MARK}([-+.eE\d]+)"|\A{_NUMBER_MARK}(?=[-+.eE\d]+\z)', "$1")
-    return F.when(value.contains(_NUMBER_MARK), unmarked).otherwise(value)
-
-
-def value_number(value: Column) -> Column:
-    """A parsed value as a double if it is a JSON number or a quoted plain number, else null."""
-    bare = F.substr(value, F.lit(2)).try_cast("double")
-    return F.when(value.startswith(_NUMBER_MARK), bare).otherwise(plain_number(value))
-
-
-def bare_number(text: Column, key: str) -> Column:
-    """The value of one key of a JSON object if it is an unquoted number, else null."""
-    both_ways = F.from_json(text, f"`{key}` double, _fault string", _STRICT)
-    return F.when(both_ways["_fault"].isNull(), both_ways[key])
+def is_quoted(object_text: Column, key: str) -> Column:
+    """Whether one key of a JSON object holds a string."""
+    return F.schema_of_variant(F.from_json(object_text, f"`{key}` variant", _STRICT)[key]) == "STRING"
 
 
 def last_entry_wins(parsed_map: Column) -> Column:
@@ -110,6 +103,36 @@ def explode_value_kinds(rows: DataFrame, object_text: Column) -> DataFrame:
     )
 
 
-def _mark_fractions(text: Column) -> Column:
-    marked = F.regexp_replace(text, _UP_TO_FRACTION + _FRACTION, f'$1"{_NUMBER_MARK}$2"')
-    return F.when(text.rlike(_HAS_BARE_FRACTION), marked).otherwise(text)
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
+def _may_be_respelled(parsed: Column, schema: StructType) -> Column:
+    def suspect(value: Column) -> Column:
+        return value.rlike(_MAY_BE_RESPELLED)
+
+    return any_of(
+        F.exists(F.map_values(parsed[field.name]), suspect) if _is_map(field) else suspect(parsed[field.name])
+        for field in schema
+    )
+
+
+def _parsed_as_spelled(object_text: Column, schema: StructType) -> Column:
+    def unmarked(value: Column) -> Column:
+        return F.regexp_replace(value, _MARKED_NUMBER, "$1")
+
+    def all_unmarked(parsed: Column) -> Column:
+        values = (
+            F.transform_values(parsed[field.name], lambda _, value: unmarked(value))
+            if _is_map(field)
+            else unmarked(parsed[field.name])
+            for field in schema
+        )
+        return F.struct(*(value.alias(name) for name, value in zip(schema.names, values)))
+
+    marked = F.regexp_replace(object_text, _UP_TO_FRACTION + _FRACTION, f'$1"{_NUMBER_MARK}$2"')
+    return derived_from(F.from_json(marked, schema, _STRICT), all_unmarked)
+
+
+def _is_map(field: StructField) -> bool:
+    return isinstance(field.dataType, MapType)

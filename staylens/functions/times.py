@@ -15,12 +15,15 @@ EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 DAY = timedelta(days=1)
 HOUR = timedelta(hours=1)
 
+# The watermark of a new stream stands at the epoch, so only times after that are on time in its first batch.
+AFTER_FIRST_WATERMARK = EPOCH + timedelta(seconds=1)
+
 # Options that make Spark's JSON writers print instants as ISO text in UTC, without a zone.
 ISO_TEXT_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _TIME = r"[T ]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?"
-_ZONE = r"(?:Z|[+-]\d{2}:\d{2})"
+_ZONE = r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)"
 
 
 def micros(length: timedelta) -> int:
@@ -48,12 +51,18 @@ def iso_time(text: Column) -> Column:
 
     Spark's own cast is too lenient for dirty data: it accepts ``2025``, ``2025-06`` and padded text.
     """
-    missing_part = (
-        F.when(text.rlike(rf"\A{_DATE}{_TIME}\z"), "Z")
-        .when(text.rlike(rf"\A{_DATE}\z"), "T00:00:00Z")
-        .when(text.rlike(rf"\A{_DATE}{_TIME}{_ZONE}\z"), "")
+    length, offset = F.octet_length(text), F.substring(text, -6, 6)
+    has_offset = (length > 10) & (offset.startswith("+") | offset.startswith("-"))
+    wall_clock = (
+        F.when(length == 10, F.concat(text, F.lit("T00:00:00")))
+        .when(has_offset, F.substring(text, 1, length - 6))
+        .otherwise(F.substring_index(text, "Z", 1))
     )
-    return F.concat(text, missing_part).try_cast("timestamp")
+    # The cast knows offsets of up to 18 hours only, so they are taken off separately.
+    offset_minutes = F.when(has_offset, offset.try_cast("interval hour to minute").cast("long")).otherwise(0)
+    as_if_utc = F.concat(wall_clock, F.lit("Z")).try_cast("timestamp")
+    moment = F.timestamp_micros(F.unix_micros(as_if_utc) - offset_minutes * micros(timedelta(minutes=1)))
+    return F.when(text.rlike(rf"\A{_DATE}(?:{_TIME}{_ZONE}?)?\z"), moment)
 
 
 def slot_number(moment: Column | str, length: timedelta) -> Column:

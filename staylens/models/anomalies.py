@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from staylens.functions.columns import filled
 from staylens.functions.events import count_type, is_type
 from staylens.functions.times import seconds_between
+from staylens.plans.cities.windows import counts_for_statistics
 from staylens.schema import BOOKING, HOTEL_VIEW, SEARCH
 from staylens.sources import tables
 from staylens.workspace import materialize
@@ -53,6 +54,25 @@ def score_sessions(events: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> D
     )
 
 
+def inflation_by_city(events: DataFrame, scored: DataFrame) -> DataFrame:
+    """Per city, the searches and bookings that the statistics count, and how many come from unusual sessions."""
+    unusual = scored.where("is_unusual").select("session_id", "is_unusual")
+    totals = {name: F.sum(name) for name in ("searches", "bookings")}
+    inflation = {f"unusual_{name}": F.sum(F.when(F.col("is_unusual"), F.col(name)).otherwise(0)) for name in totals}
+    # Counting first leaves even a crawler only one row per city for the join.
+    return (
+        events.where(counts_for_statistics())
+        .groupBy("session_id", "location")
+        .agg(count_type(SEARCH).alias("searches"), count_type(BOOKING).alias("bookings"))
+        .join(unusual, "session_id", "left")
+        .groupBy("location")
+        .agg(
+            *(count.alias(name) for name, count in (totals | inflation).items()),
+            (sum(inflation.values()) / sum(totals.values())).alias("unusual_share"),
+        )
+    )
+
+
 def _traits() -> dict[str, Column]:
     minutes = F.col("duration_seconds") / 60
     plain = {
@@ -69,3 +89,9 @@ def _traits() -> dict[str, Column]:
 def unusual_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session scored against the ordinary ones, with crawlers and other odd traffic flagged."""
     return score_sessions(tables.raw_events(spark, data_dir))
+
+
+def unusual_traffic_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each city's searches and bookings comes from crawlers and other unusual sessions."""
+    events = tables.raw_events(spark, data_dir)
+    return inflation_by_city(events, score_sessions(events))

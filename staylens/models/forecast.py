@@ -47,7 +47,7 @@ def forecast_searches(events: DataFrame, day: date) -> DataFrame:
     hourly = (site["count"] * site["age"].map(weights)).groupby(site["hour"]).sum().reindex(range(_HOURS), fill_value=0)
     site_share = F.lit((hourly / (hourly.sum() or 1.0)).tolist())[F.col("hour")]
 
-    by_age = F.map_from_arrays(F.lit(list(weights)).cast("array<long>"), F.lit(list(weights.values())).cast("array<double>"))
+    by_age = F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values()))).cast("map<long,double>")
     count, weight = F.col("count"), F.try_element_at(by_age, "age")
     hours = (
         F.struct(

@@ -66,7 +66,9 @@ def recommend(events: DataFrame, count: int = 5) -> DataFrame:
 
 def _home_cities(events: DataFrame) -> DataFrame:
     """Hotel views name no city, so a hotel's ``location`` is the one most often searched just before viewing it."""
-    relevant = events.where(is_type(SEARCH, HOTEL_VIEW)).select(*SESSION, *EVENT_ORDER, "event_type", "location", "hotel_id")
+    relevant = events.where(is_type(SEARCH, HOTEL_VIEW)).select(
+        *SESSION, *EVENT_ORDER, "event_type", "location", "hotel_id"
+    )
     return (
         along_sessions(relevant, searched=last_before(F.when(is_type(SEARCH), F.col("location"))))
         .where(views_a_hotel() & filled("searched"))

@@ -49,7 +49,8 @@ def _fit(points: DataFrame, clusters: int) -> KMeansModel:
     """Iterate until no point moves; start afresh from random points in the rare case that a cluster ends up empty."""
     for seed in range(_MAX_STARTS):
         start = "random" if seed else "k-means||"
-        model = KMeans(k=clusters, weightCol="count", initMode=start, tol=0, maxIter=_MAX_ITERATIONS, seed=seed).fit(points)
+        learner = KMeans(k=clusters, weightCol="count", initMode=start, tol=0, maxIter=_MAX_ITERATIONS, seed=seed)
+        model = learner.fit(points)
         if np.count_nonzero(model.summary.clusterSizes) == clusters:
             break
     return model

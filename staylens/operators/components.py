@@ -1,65 +1,84 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
-In each pass every node merges into the neighbour that comes first in a fresh pseudo-random order. The graph
-shrinks by a constant factor each time, so even a long chain needs only logarithmically many passes.
+In each pass every node merges into a connected node that comes early in a fresh pseudo-random order. The graph
+shrinks by a constant factor each time, so even a long chain needs only logarithmically many passes. As a map-side
+step, tasks follow chains within each Arrow batch of links, which saves most of those passes.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from staylens.operators.skew import CrowdedKeys, crowded_rows, salted_join
+from staylens.operators.skew import salted_join
+from staylens.schema import struct_of
 from staylens.workspace import materialize
 
+_ENDS = ("node", "neighbour")
+
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Each ``node`` with the least node of its ``component`` and the component's ``size``.
 
     ``links`` has the columns ``node`` and ``neighbour``; their direction does not matter.
     """
-    # Each pass: the nodes' new names, and whether the graph was still large enough to hold a crowded node.
-    passes: list[tuple[DataFrame, bool]] = []
+    passes: list[DataFrame] = []
     links = materialize(_without_loops_or_repeats(links))
-    while link_count := links.count():
-        large = link_count > crowded_rows(nodes.sparkSession)
-        merges = materialize(_merge_targets(links, seed=len(passes)))
-        passes.append((merges, large))
-        for end in ("node", "neighbour"):
-            links = _renamed(links, end, merges, large)
+    while not links.isEmpty():
+        passes.append(materialize(_merge_targets(links, seed=len(passes))))
+        for end in _ENDS:
+            links = _renamed(links, end, passes[-1])
         links = materialize(_without_loops_or_repeats(links))
 
     # Going from the last pass to the first joins the smallest tables most often.
-    final_names = None
-    for merges, large in reversed(passes):
-        final_names = merges if final_names is None else _renamed(merges, "new_name", final_names, large)
+    while len(passes) > 1:
+        later = passes.pop()
+        passes[-1] = _renamed(passes[-1], "new_name", later)
     labelled = nodes.select("node", F.col("node").alias("label"))
-    if final_names is not None:
-        labelled = materialize(_renamed(labelled, "label", final_names, may_be_crowded=False))
+    if passes:
+        labelled = materialize(_renamed(labelled, "label", passes[0]))
     components = labelled.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return salted_join(labelled, components, ["label"]).drop("label")
 
 
 def _without_loops_or_repeats(links: DataFrame) -> DataFrame:
-    ends = ("node", "neighbour")
     proper = links.where(F.col("node") != F.col("neighbour"))
-    return proper.select(F.least(*ends).alias("node"), F.greatest(*ends).alias("neighbour")).distinct()
+    return proper.select(F.least(*_ENDS).alias("node"), F.greatest(*_ENDS).alias("neighbour")).distinct()
 
 
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
-    def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("name"))
+    """For each linked node's ``old_name``, the first node that any one batch connects it with, as ``new_name``."""
+
+    def first_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pa.concat_arrays([batch["node"], batch["neighbour"]]).dictionary_encode()
+            names, indices = ends.dictionary, ends.indices.to_numpy()
+            ranks = np.empty(len(names), np.int64)
+            ranks[indices] = np.concatenate([batch["node_rank"], batch["neighbour_rank"]])
+            by_rank = np.argsort(ranks)
+            left, right = np.split(np.argsort(by_rank)[indices], 2)
+            # Hook the later of two linked trees under the earlier one, then point every node at its root.
+            root = np.arange(len(names))
+            while (root[left] != root[right]).any():
+                np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+                while (root != root[root]).any():
+                    root = root[root]
+            first = by_rank[root]
+            yield pa.record_batch({"old_name": names.take(by_rank), "name": names.take(first), "rank": ranks[first]})
 
+    name_type = links.schema["node"].dataType
     return (
-        links.select(
-            F.explode(F.array("node", "neighbour")).alias("old_name"),
-            F.least(ranked("node"), ranked("neighbour")).alias("first"),
-        )
+        links.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in _ENDS})
+        .mapInArrow(first_in_batch, struct_of(old_name=name_type, name=name_type, rank=LongType()))
         .groupBy("old_name")
-        .agg(F.min("first")["name"].alias("new_name"))
+        .agg(F.min(F.struct("rank", "name"))["name"].alias("new_name"))
     )
 
 
-def _renamed(rows: DataFrame, column: str, merges: DataFrame, may_be_crowded: bool) -> DataFrame:
+def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     lookup = merges.select(F.col("old_name").alias(column), F.col("new_name").alias("_renamed"))
-    crowded = None if may_be_crowded else CrowdedKeys([column], {})
-    joined = salted_join(rows, lookup, [column], "left", crowded)
+    joined = salted_join(rows, lookup, [column], "left")
     return joined.withColumn(column, F.coalesce("_renamed", column)).drop("_renamed")

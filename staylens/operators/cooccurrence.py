@@ -40,9 +40,9 @@ def top_companions(
         best = _best(_pairs_in_small_groups(members), count)
 
     groups = members.groupBy("item").count()
-    sized = salted_join(materialize(best), groups.toDF("companion", "companion_count"), ["companion"]).join(groups, "item")
+    sized = salted_join(materialize(best), groups.toDF("companion", "companion_count"), ["companion"])
     jaccard = F.col("shared") / (F.col("count") + F.col("companion_count") - F.col("shared"))
-    return sized.select("item", "position", "companion", "shared", jaccard.alias("jaccard"))
+    return sized.join(groups, "item").select("item", "position", "companion", "shared", jaccard.alias("jaccard"))
 
 
 def _best(pairs: DataFrame, count: int) -> DataFrame:

@@ -11,15 +11,22 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staylens.functions.numbers import sum_or_zero
 from staylens.operators.skew import CrowdedKeys
 from staylens.session import SHUFFLE_PARTITIONS, shuffle_width, temporary_settings
 from staylens.workspace import materialize
 
 _STEPS_PER_SWEEP = 12
 
-# term_0 is the residual at the start of a sweep; each further term is the matrix times the one before.
+# With fewer links than this, starting a task costs more than its share of a step.
+_LEAST_LINKS_PER_TASK = 50_000
+
+# After a sweep, term_0 is the residual that it began with, and each further term is the matrix times the one before.
 _TERMS = [f"term_{step}" for step in range(_STEPS_PER_SWEEP + 1)]
 
+# All steps have the same shape. A fixed plan keeps the links where they are, and all steps share their compiled code.
+_STEP_SETTINGS = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.useIdInClassName": "false"}
+
 
 def solve_fixed_point(nodes: DataFrame, links: DataFrame, tolerance: float, max_sweeps: int = 200) -> DataFrame:
     """The ``value`` of each ``node``: its ``base`` plus, over its incoming links, ``weight`` times the source's value.
@@ -28,44 +35,45 @@ def solve_fixed_point(nodes: DataFrame, links: DataFrame, tolerance: float, max_
     equation to within ``tolerance``; if plain iteration would not converge, an error is raised instead.
     """
     spark = nodes.sparkSession
-    crowded = CrowdedKeys.measure(links, ["source"])
-    join_keys = ["source", "piece"] if crowded else ["source"]
+    state = materialize(nodes.select("node", F.lit(0.0).alias("value"), F.col("base").cast("double").alias("residual")))
     # A link from each node to itself carries its own columns through a step, and keeps nodes that nothing links to.
-    own_links = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(True).alias("is_own"))
-    all_links = links.unionByName(own_links, allowMissingColumns=True).withColumn("piece", crowded.one_piece("target"))
-
-    # Every step has the same shape. A fixed plan keeps the links where they are and moves only the values.
-    settings = {"spark.sql.adaptive.enabled": "false", SHUFFLE_PARTITIONS: str(shuffle_width(spark))}
-    with temporary_settings(spark, settings):
-        matrix = all_links.repartition(*join_keys).sortWithinPartitions(*join_keys).persist()
+    own_links = state.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(True).alias("is_own"))
+    all_links = materialize(links.unionByName(own_links, allowMissingColumns=True))
+    crowded = CrowdedKeys.measure(all_links, ["source"])
+    tasks = min(shuffle_width(spark), all_links.count() // _LEAST_LINKS_PER_TASK + 1)
+
+    with temporary_settings(spark, {**_STEP_SETTINGS, SHUFFLE_PARTITIONS: str(tasks)}):
+        in_pieces = all_links.withColumn("piece", crowded.one_piece("target"))
+        matrix = in_pieces.repartition(*_join_keys(crowded)).sortWithinPartitions(*_join_keys(crowded)).persist()
         try:
-            state = nodes.select("node", F.lit(0.0).alias("value"), F.col("base").cast("double").alias(_TERMS[0]))
             for _ in range(max_sweeps):
-                for term in _TERMS[1:]:
-                    state = _with_next_term(state, matrix, crowded, join_keys, term)
-                state, residual = _best_estimate(materialize(state))
+                state, residual = _best_estimate(materialize(_sweep(state, matrix, crowded)))
                 if residual <= tolerance:
-                    return state.select("node", (F.col("value") + F.col(_TERMS[0])).alias("value"))
+                    return state.select("node", (F.col("value") + F.col("residual")).alias("value"))
         finally:
             matrix.unpersist()
     raise ArithmeticError(f"No convergence in {max_sweeps * _STEPS_PER_SWEEP} steps; the residual is {residual}.")
 
 
-def _with_next_term(
-    state: DataFrame, matrix: DataFrame, crowded: CrowdedKeys, join_keys: list[str], term: str
-) -> DataFrame:
-    carried = state.columns[1:]
-    sources = state.withColumnRenamed("node", "source")
-    if crowded:
-        sources = sources.withColumn("piece", crowded.every_piece())
-    return (
-        matrix.join(sources.hint("merge"), join_keys)
-        .groupBy(F.col("target").alias("node"))
-        .agg(
-            *(F.sum(F.when(F.col("is_own"), F.col(name))).alias(name) for name in carried),
-            F.coalesce(F.sum(F.col("weight") * F.col(carried[-1])), F.lit(0.0)).alias(term),
-        )
-    )
+def _join_keys(crowded: CrowdedKeys) -> list[str]:
+    return ["source", "piece"] if crowded else ["source"]
+
+
+def _sweep(state: DataFrame, matrix: DataFrame, crowded: CrowdedKeys) -> DataFrame:
+    """Each step moves the terms down by one place and puts the matrix times the newest in the last place."""
+    moved = {"value": "value", **dict(zip(_TERMS[1:], _TERMS))}
+    step = [
+        *(F.sum(F.when(F.col("is_own"), F.col(old))).alias(new) for old, new in moved.items()),
+        sum_or_zero(F.col("weight") * F.col(_TERMS[-1])).alias(_TERMS[-1]),
+    ]
+    state = state.select("node", "value", *(F.col("residual").alias(term) for term in _TERMS))
+    for _ in range(_STEPS_PER_SWEEP):
+        sources = state.withColumnRenamed("node", "source")
+        if crowded:
+            sources = sources.withColumn("piece", crowded.every_piece())
+        joined = matrix.join(sources.hint("merge"), _join_keys(crowded))
+        state = joined.groupBy(F.col("target").alias("node")).agg(*step)
+    return state
 
 
 def _best_estimate(swept: DataFrame) -> tuple[DataFrame, float]:
@@ -85,8 +93,8 @@ def _best_estimate(swept: DataFrame) -> tuple[DataFrame, float]:
     sizes = swept.agg(*(F.array(F.sum(F.abs(residual)), F.max(F.abs(residual))) for _, residual in choices)).first()
     (steps, residual), (_, largest) = min(zip(choices, sizes), key=lambda choice: choice[1][0] or 0.0)
     value = F.col("value") + _weighted_terms(steps)
-    return swept.select("node", value.alias("value"), residual.alias(_TERMS[0])), largest or 0.0
+    return swept.select("node", value.alias("value"), residual.alias("residual")), largest or 0.0
 
 
 def _weighted_terms(weights: np.ndarray) -> Column:
-    return sum(F.col(term) * float(weight) for term, weight in zip(_TERMS, weights))
+    return F.expr(" + ".join(f"{term} * {weight:.17e}" for term, weight in zip(_TERMS, weights)))

@@ -106,7 +106,8 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 def _cut(rows: DataFrame, order: Sequence[Column | str], blocks: int) -> DataFrame:
     # Range boundaries come from a sample. Storing the blocks makes every reader and retry see the same ones.
     ordered = rows.repartitionByRange(blocks, *order).sortWithinPartitions(*order)
-    return materialize(ordered.withColumns({_BLOCK: F.spark_partition_id(), _SEQUENCE: F.monotonically_increasing_id()}))
+    numbered = ordered.withColumns({_BLOCK: F.spark_partition_id(), _SEQUENCE: F.monotonically_increasing_id()})
+    return materialize(numbered)
 
 
 def _fold_blocks(cut: DataFrame, keys: Sequence[str], measures: Mapping[str, Running]) -> DataFrame:

@@ -96,11 +96,12 @@ def count_clashes(events: DataFrame) -> DataFrame:
     by the time it begins, and one sweep along the user's calendar gives both counts.
     """
     arriving = F.col("is_arrival")
+    day = F.when(arriving, F.col("check_in")).otherwise(F.col("check_out"))
     moments = (
         live_stays(events, "user_id")
         .where(filled("user_id"))
         .withColumn("is_arrival", F.explode(F.lit([True, False])))
-        .select("user_id", "booking_id", arriving, F.when(arriving, F.col("check_in")).otherwise(F.col("check_out")).alias("day"))
+        .select("user_id", "booking_id", arriving, day.alias("day"))
     )
     # Measuring the raw bookings avoids running the aggregation above twice.
     crowded = CrowdedKeys.measure(events.where(is_type(BOOKING) & filled("user_id")), ["user_id"])

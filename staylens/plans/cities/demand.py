@@ -38,7 +38,8 @@ def lead_times(events: DataFrame) -> DataFrame:
     searches = (
         events.where(is_type(SEARCH) & filled("location", "timestamp", "check_in_date"))
         .withColumn("check_in", evaluated_once(stay_date("check_in_date")))
-        .withColumns({"travel_month": F.trunc("check_in", "month"), "lead": F.datediff("check_in", utc_day("timestamp"))})
+        .withColumn("travel_month", F.trunc("check_in", "month"))
+        .withColumn("lead", F.datediff("check_in", utc_day("timestamp")))
         .where(F.col("lead") >= 0)
     )
     # Leads are whole days, so the exact median needs only one tally per day, however many searches there are.

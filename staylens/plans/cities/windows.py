@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from staylens.functions.columns import filled
 from staylens.functions.events import count_type, is_type
 from staylens.functions.numbers import sum_or_zero
-from staylens.functions.times import interval_text, micros, slot_number, slot_start
+from staylens.functions.times import AFTER_FIRST_WATERMARK, instant, interval_text, slot_number, slot_start
 from staylens.schema import BOOKING, SEARCH
 from staylens.sources import tables
 
@@ -35,15 +35,12 @@ def window_stats(
     Windows are aligned to the Unix epoch and exclude their end. They follow each other unless ``slide`` makes
     them overlap. On a stream, ``lateness`` says how long a window stays open after its end.
     """
-    step = slide or length
-    # A stream's watermark starts at 1970 and would drop anything older even from the first batch. Such events
-    # are moved forward by whole steps and their windows moved back afterwards; for all others the shift is 0.
-    shift = F.greatest(-slot_number("timestamp", step), F.lit(0)) * micros(step) if lateness is not None else F.lit(0)
-    counted = events.where(counts_for_statistics()).withColumns(
-        {"shift": shift, "event_time": F.timestamp_micros(F.unix_micros("timestamp") + shift)}
-    )
+    counted = events.where(counts_for_statistics())
     if lateness is not None:
-        counted = counted.withWatermark("event_time", interval_text(lateness))
+        counted = counted.withWatermark("timestamp", interval_text(lateness))
+    # The watermark acts on the column that carries its metadata. It starts at 1970 and would drop older windows even
+    # from a stream's first batch, so those are held open until just after that.
+    closes_at = F.greatest("window.end", instant(AFTER_FIRST_WATERMARK))
     aggregates = {
         "search_volume": count_type(SEARCH),
         "bookings_volume": count_type(BOOKING),
@@ -51,13 +48,11 @@ def window_stats(
         **extra_aggregates,
     }
     return (
-        counted.groupBy(F.window("event_time", interval_text(length), interval_text(step)), "location", "shift")
+        counted.withColumn("window", F.window("timestamp", interval_text(length), interval_text(slide or length)))
+        .select("*", closes_at.alias("closes_at", metadata=counted.schema["timestamp"].metadata))
+        .groupBy(F.col("window.start").alias("time"), F.col("location").alias("destination_name"), "closes_at")
         .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-        .select(
-            F.timestamp_micros(F.unix_micros("window.start") - F.col("shift")).alias("time"),
-            F.col("location").alias("destination_name"),
-            *aggregates,
-        )
+        .drop("closes_at")
     )
 
 

@@ -59,16 +59,11 @@ def publish(events: DataFrame, topic: Topic, anchor: datetime | None = None) ->
 
 
 def inspect_published(messages: DataFrame) -> DataFrame:
-    """Published messages decoded without a schema, to show what they carry: each value and the ``key_count``."""
-    message = F.col("message")
-    return (
-        messages.select(F.from_json(F.col("payload").cast("string"), "map<string,string>").alias("message"))
-        .select(
-            *(message[name].alias(name) for name in (*EVENT_FIELDS, ADJUSTED_TIMESTAMP)),
-            F.size(message).alias("key_count"),
-        )
-        .withColumns({name: iso_time(F.col(name)) for name in ("timestamp", ADJUSTED_TIMESTAMP)})
-    )
+    """Published messages decoded again, to show what they carry: each value and the ``key_count``."""
+    text, keys = F.col("payload").cast("string"), (*EVENT_FIELDS, ADJUSTED_TIMESTAMP)
+    key_count = F.size(F.json_object_keys(text))
+    decoded = messages.select(F.json_tuple(text, *keys).alias(*keys), key_count.alias("key_count"))
+    return decoded.withColumns({name: iso_time(F.col(name)) for name in ("timestamp", ADJUSTED_TIMESTAMP)})
 
 
 def store_slices(events: DataFrame, path: str, anchor: datetime, tick: timedelta = TICK) -> DataFrame:

@@ -13,9 +13,9 @@ from staylens.functions.strict_json import explode_value_kinds
 from staylens.functions.times import seconds_between, shifted, slot_number, slot_start
 from staylens.operators.running import max_before, with_running
 from staylens.plans.cities.windows import WINDOW_LENGTH, counts_for_statistics
-from staylens.schema import BOOKING, EVENT_FIELDS
+from staylens.schema import BOOKING, EVENT_FIELDS, SEARCH
 from staylens.sources import tables
-from staylens.sources.messages import bare_price, parse_messages, payload_bytes
+from staylens.sources.messages import bare_price, may_be_of_type, parse_messages, payload_bytes
 
 CANDIDATE_DELAY_MINUTES = (0, 10, 30, 60, 240, 1440)
 
@@ -38,9 +38,9 @@ def profile_fields(messages: DataFrame) -> DataFrame:
 def compare_price_readings(messages: DataFrame) -> DataFrame:
     """Per city, the sales that a reader of bare numbers sees next to those that include quoted ones."""
     return (
-        parse_messages(messages, ("event_type", "location", "total_price"))
+        parse_messages(messages.where(may_be_of_type(BOOKING)), ("event_type", "location", "total_price"))
         .where(is_type(BOOKING) & filled("location"))
-        .withColumn("bare_price", bare_price())
+        .withColumn("bare_price", bare_price(F.col("total_price")))
         .groupBy("location")
         .agg(
             F.count("*").alias("bookings"),
@@ -60,7 +60,7 @@ def audit_lateness(
     A message is measured against the front: the greatest event time among messages that arrived before it.
     """
     arrivals = (
-        parse_messages(messages, ("timestamp", "event_type", "location"))
+        parse_messages(messages.where(may_be_of_type(SEARCH, BOOKING)), ("timestamp", "event_type", "location"))
         .where(counts_for_statistics())
         .groupBy("arrived_at", "timestamp", is_type(BOOKING).alias("is_booking"))
         .count()

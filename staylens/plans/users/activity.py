@@ -18,6 +18,7 @@ def retention(events: DataFrame) -> DataFrame:
 
     Events are first reduced to one row per user and day, so the windows hold at most a calendar's worth of rows.
     """
+    cohort = Window.partitionBy("cohort_day").orderBy("days_after")
     return (
         events.where(filled("user_id", "timestamp"))
         .groupBy("user_id", utc_day("timestamp").alias("day"))
@@ -25,7 +26,7 @@ def retention(events: DataFrame) -> DataFrame:
         .withColumn("cohort_day", F.min("day").over(Window.partitionBy("user_id")))
         .groupBy("cohort_day", F.datediff("day", "cohort_day").alias("days_after"))
         .agg(F.count("*").alias("active_users"), F.count_if("booked").alias("booking_users"))
-        .withColumn("cohort_users", F.first("active_users").over(Window.partitionBy("cohort_day").orderBy("days_after")))
+        .withColumn("cohort_users", F.first("active_users").over(cohort))
         .withColumn("retention", F.col("active_users") / F.col("cohort_users"))
     )
 

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from staylens.functions.columns import any_of
 from staylens.functions.events import short_event_type
-from staylens.functions.strict_json import bare_number, utf8_text, value_number, value_text, with_json_object
+from staylens.functions.numbers import plain_number
+from staylens.functions.strict_json import is_quoted, utf8_text, with_json_object
 from staylens.functions.times import ISO_TEXT_OPTIONS, iso_time
-from staylens.schema import EVENT_FIELDS, struct_of
+from staylens.schema import EVENT_FIELDS, SHORT_EVENT_TYPES, struct_of
 
 # Senders repeat the event time under this key.
 ADJUSTED_TIMESTAMP = "adjusted_timestamp"
@@ -23,31 +25,38 @@ def encode_messages(events: DataFrame) -> DataFrame:
 
 
 def parse_messages(messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS, strict_price: bool = False) -> DataFrame:
-    """Add ``is_object`` and the given event fields to messages, in batch or on a stream.
+    """Add ``is_object`` and the fields of the fixed event schema, or some of them, in batch or on a stream.
 
     No message is dropped and none fails the job: a payload that is no JSON object gives nulls throughout,
     and a bad field leaves the others intact. Event types get their short names. Most senders quote their
     numbers, so ``total_price`` is read either way unless ``strict_price`` asks for bare numbers only.
     """
-    text = utf8_text(F.col("payload"))
-    message = F.col("message")
 
-    def read(name: str) -> Column:
-        if name == "timestamp":
-            return iso_time(message[name])
-        if name == "total_price":
-            return F.when(message[name].isNotNull(), bare_price()) if strict_price else value_number(message[name])
-        return value_text(short_event_type(message[name]) if name == "event_type" else message[name])
+    def price(text: Column) -> Column:
+        return bare_price(text) if strict_price else F.coalesce(plain_number(text), bare_price(text))
 
-    parsed = with_json_object(messages, "message", text, struct_of(**dict.fromkeys(fields, StringType())))
-    return parsed.select(
-        *messages.columns, message.isNotNull().alias("is_object"), *(read(name).alias(name) for name in fields)
+    message = F.col("message")
+    readers = {"timestamp": iso_time, "event_type": short_event_type, "total_price": price}
+    schema = struct_of(**dict.fromkeys(fields, StringType()))
+    return with_json_object(messages, "message", utf8_text(F.col("payload")), schema).select(
+        *messages.columns,
+        message.isNotNull().alias("is_object"),
+        *((readers[name](message[name]) if name in readers else message[name]).alias(name) for name in fields),
     )
 
 
-def bare_price() -> Column:
-    """The ``total_price`` of a payload as a strictly typed reader sees it: null if it is quoted."""
-    return bare_number(F.col("payload").cast("string"), "total_price")
+def may_be_of_type(*event_types: str) -> Column:
+    """A search of the raw payload that every message of these types passes, to spare most others the parser."""
+    spellings = [*event_types, *(sent for sent, stored in SHORT_EVENT_TYPES.items() if stored in event_types)]
+    # JSON can write a letter in only one other way, and that begins with \u00.
+    clues = [*(f'"{spelling}"' for spelling in spellings), r"\u00"]
+    return any_of(F.col("payload").cast("string").contains(clue) for clue in clues)
+
+
+def bare_price(total_price: Column) -> Column:
+    """A message's parsed ``total_price`` as a strictly typed reader sees it: null if the payload quotes it."""
+    is_bare = total_price.isNotNull() & ~is_quoted(F.col("payload").cast("string"), "total_price")
+    return F.when(is_bare, total_price.try_cast("double"))
 
 
 def payload_bytes() -> Column:

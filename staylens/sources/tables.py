@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from staylens import schema
+from staylens.session import shuffle_width
+from staylens.stores.folders import Folder
+
+_BATCH_BYTES_PER_TASK = 2**30
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,13 +21,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw store: one parsed event per stored message. One that is partitioned by ``event_day`` keeps that column."""
+    """The raw store: one parsed event per stored message. If partitioned by ``event_day``, it has that column too."""
     return spark.read.schema(schema.RAW_EVENTS).parquet(table_path(data_dir, "raw_events"))
 
 
-def raw_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw store as a stream, whose first batch is everything stored so far."""
-    return parquet_stream(spark, table_path(data_dir, "raw_events"), schema.RAW_EVENTS)
+def raw_events_stream(spark: SparkSession, data_dir: str, in_portions: bool = False) -> DataFrame:
+    """The raw store as a stream. Its first batch is everything stored so far, unless it comes ``in_portions``."""
+    return parquet_stream(spark, table_path(data_dir, "raw_events"), schema.RAW_EVENTS, in_portions)
 
 
 def topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,9 +36,10 @@ def topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, "topic_messages"))
 
 
-def topic_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic archive as a stream from its earliest offsets, whose first batch is the whole backlog."""
-    return parquet_stream(spark, table_path(data_dir, "topic_messages"), schema.MESSAGES, recursiveFileLookup=True)
+def topic_messages_stream(spark: SparkSession, data_dir: str, in_portions: bool = False) -> DataFrame:
+    """The topic archive as a stream. Its first batch is the whole backlog, unless it comes ``in_portions``."""
+    path = table_path(data_dir, "topic_messages")
+    return parquet_stream(spark, path, schema.MESSAGES, in_portions, recursiveFileLookup=True)
 
 
 def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +57,18 @@ def city_stats_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schema.CITY_STATS_VERSIONS).parquet(table_path(data_dir, "city_stats_log"))
 
 
-def parquet_stream(spark: SparkSession, path: str, columns: StructType, **options: str | int | bool) -> DataFrame:
-    """A Parquet file, or a folder that files keep arriving in, as a stream."""
-    # A file stream refuses the plain path of a single file, but takes a pattern that matches only that path.
-    parent, name = posixpath.split(path.rstrip("/"))
-    return spark.readStream.schema(columns).options(**options).parquet(posixpath.join(parent, f"{{{name}}}"))
+def parquet_stream(
+    spark: SparkSession, path: str, columns: StructType, in_portions: bool = False, **options: str | int | bool
+) -> DataFrame:
+    """An existing Parquet file, or folder that files keep arriving in, as a stream.
+
+    ``in_portions`` bounds each batch by the size of the cluster, so that a failure repeats minutes of work and
+    not a whole backlog. That suits jobs without a watermark; for the others, later portions could count as late.
+    """
+    if in_portions:
+        options["maxBytesPerTrigger"] = _BATCH_BYTES_PER_TASK * shuffle_width(spark)
+    if Folder(spark, path).is_file():
+        # A file stream refuses the plain path of a single file, but takes a pattern that matches only that path.
+        parent, name = posixpath.split(path)
+        path = posixpath.join(parent, f"{{{name}}}")
+    return spark.readStream.schema(columns).options(**options).parquet(path)

@@ -14,6 +14,7 @@ from staylens.functions.columns import row_number_in_task
 from staylens.schema import MESSAGES
 from staylens.sources.tables import parquet_stream
 from staylens.stores.batch_log import BatchLog
+from staylens.stores.folders import Folder
 
 EARLIEST = "earliest"
 LATEST = "latest"
@@ -73,6 +74,7 @@ class FolderTopic:
     def stream(self, starting_offsets: StartingOffsets = EARLIEST, **options: str | int) -> DataFrame:
         """The topic as a stream; ``maxBytesPerTrigger`` bounds its batches."""
         deliveries = self.deliveries
+        Folder(deliveries.spark, deliveries.path).create()
         messages = parquet_stream(deliveries.spark, deliveries.path, MESSAGES, recursiveFileLookup=True, **options)
         if starting_offsets == EARLIEST:
             return messages

@@ -19,6 +19,14 @@ class Folder:
         """Whether anything is at this path."""
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Whether a single file stands in the folder's place."""
+        return self._files.isFile(self._path)
+
+    def create(self) -> None:
+        """Make the folder and its parents, unless they are there already."""
+        self._files.mkdirs(self._path)
+
     def size(self) -> int:
         """The bytes in all files below this path."""
         return self._files.getContentSummary(self._path).getLength()

@@ -40,7 +40,8 @@ class RawStore:
         """Store a batch of parsed messages without a shuffle: the tasks take interleaved record ids."""
         tasks = rows.rdd.getNumPartitions()
         record_id = row_number_in_task() * tasks + F.spark_partition_id() + self._first_free_id(batch_id)
-        self._batches.write_batch(rows.withColumns({"record_id": record_id, "event_day": utc_day("timestamp")}), batch_id)
+        records = rows.withColumns({"record_id": record_id, "event_day": utc_day("timestamp")})
+        self._batches.write_batch(records, batch_id)
 
     def is_empty(self) -> bool:
         """Whether no batch has been written yet."""

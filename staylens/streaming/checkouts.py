@@ -86,7 +86,8 @@ class CheckoutAlerts:
         return followed.where(F.col("is_booking") | ~is_settled).drop("next_booking")
 
     def _raise(self, rows: DataFrame, batch_id: int) -> None:
-        self._alerts.write_batch(rows.where(~F.col("is_booking")).withColumnRenamed("timestamp", "checkout_at"), batch_id)
+        checkouts = rows.where(~F.col("is_booking")).withColumnRenamed("timestamp", "checkout_at")
+        self._alerts.write_batch(checkouts, batch_id)
 
 
 def abandoned_checkout_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,9 +16,9 @@ from staylens.functions.times import DAY, slot_number, utc_day
 from staylens.operators.ranking import top_per_group
 from staylens.plans.cities.change_log import current_stats, latest_versions
 from staylens.plans.cities.windows import STATISTICS_FIELDS, WINDOW_LENGTH, counts_for_statistics, window_stats
-from staylens.schema import CITY_STATS, CITY_STATS_KEY, CITY_STATS_VERSIONS, struct_of
+from staylens.schema import BOOKING, CITY_STATS, CITY_STATS_KEY, CITY_STATS_VERSIONS, SEARCH, struct_of
 from staylens.sources import tables
-from staylens.sources.messages import parse_messages
+from staylens.sources.messages import may_be_of_type, parse_messages
 from staylens.stores.batch_log import BatchLog
 from staylens.stores.mongodb import MongoCollection
 from staylens.stores.protocols import BatchSink
@@ -36,6 +36,9 @@ from staylens.workspace import new_work_folder
 
 log = logging.getLogger(__name__)
 
+# How often a new sliding window begins.
+REFRESH_INTERVAL = timedelta(minutes=10)
+
 _LEADERS = struct_of(
     day=DateType(), event_type=StringType(), position=IntegerType(), location=StringType(), events=LongType()
 )
@@ -46,7 +49,9 @@ def change_log_in_folder(spark: SparkSession, path: str) -> BatchLog:
     return BatchLog(spark, path, CITY_STATS)
 
 
-def change_log_in_mongodb(spark: SparkSession, uri: str, database: str, collection: str = "city_stats") -> MongoCollection:
+def change_log_in_mongodb(
+    spark: SparkSession, uri: str, database: str, collection: str = "city_stats"
+) -> MongoCollection:
     """A change log with one document per batch, window and city."""
     return MongoCollection(spark, uri, database, collection, CITY_STATS, ("batch_id", *CITY_STATS_KEY))
 
@@ -70,8 +75,8 @@ def message_stats(
     strict_price: bool = False,
     **extra_aggregates: Column,
 ) -> DataFrame:
-    """The watermarked statistics of a message stream. Only the four fields that they need are decoded."""
-    events = parse_messages(messages, STATISTICS_FIELDS, strict_price)
+    """The watermarked statistics of a message stream. Only the messages and fields that they need are decoded."""
+    events = parse_messages(messages.where(may_be_of_type(SEARCH, BOOKING)), STATISTICS_FIELDS, strict_price)
     return window_stats(events, length, lateness=lateness, **extra_aggregates)
 
 
@@ -91,7 +96,7 @@ def start_closed_windows(
 
 def late_rows_dropped(query: StreamingQuery) -> int:
     """What the watermark dropped in recent batches. A task's late events of one window and city count as one."""
-    return sum(state.numRowsDroppedByWatermark for progress in query.recentProgress for state in progress.stateOperators)
+    return sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
 
 
 def leader_board(spark: SparkSession, path: str, places: int = 3) -> UpsertTable:
@@ -150,7 +155,7 @@ def city_stats_closed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return closed.read().drop("batch_id")
 
 
-def sliding_city_stats_stream(spark: SparkSession, data_dir: str, slide: timedelta = timedelta(minutes=10)) -> DataFrame:
+def sliding_city_stats_stream(spark: SparkSession, data_dir: str, slide: timedelta = REFRESH_INTERVAL) -> DataFrame:
     """Each city's searches, bookings and sales over the last 50 minutes, refreshed every 10 minutes."""
     work = new_work_folder(spark, "sliding-city-stats")
     table = CurrentStats(spark, f"{work}/table")
@@ -176,6 +181,6 @@ def daily_leaders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board of each day's three most searched and three most booked cities."""
     work = new_work_folder(spark, "daily-leaders")
     board = leader_board(spark, f"{work}/board")
-    events = tables.raw_events_stream(spark, data_dir)
+    events = tables.raw_events_stream(spark, data_dir, in_portions=True)
     start_daily_leaders(events, board, f"{work}/checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
     return board.read()

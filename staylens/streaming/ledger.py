@@ -53,7 +53,8 @@ class BookingLedger:
 
     def read(self) -> DataFrame:
         """Each booking's first record, when it was cancelled, and its ``status``: active, cancelled or unmatched."""
-        status = F.when(F.col("booking").isNull(), "unmatched").when(F.col("is_cancelled"), "cancelled").otherwise("active")
+        is_unmatched = F.col("booking").isNull()
+        status = F.when(is_unmatched, "unmatched").when(F.col("is_cancelled"), "cancelled").otherwise("active")
         return self._entries.read().select(
             "booking_id",
             "booking.user_id",
@@ -78,5 +79,6 @@ def booking_ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after streaming all booking and cancellation events into it."""
     work = new_work_folder(spark, "booking-ledger")
     ledger = BookingLedger(spark, f"{work}/ledger")
-    ledger.start(tables.raw_events_stream(spark, data_dir), f"{work}/checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
+    events = tables.raw_events_stream(spark, data_dir, in_portions=True)
+    ledger.start(events, f"{work}/checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
     return ledger.read()

@@ -26,8 +26,12 @@ log = logging.getLogger(__name__)
 LANDING_METRICS = "landing"
 
 _ADDRESS_TYPES = dict.fromkeys(MESSAGE_ADDRESS, LongType())
-_TALLIES = struct_of(**dict.fromkeys(("topic_partition", "messages", "decoded", "first_offset", "last_offset"), LongType()))
-_VALIDATED = struct_of(**_ADDRESS_TYPES, **EVENT_FIELD_TYPES, payload=BinaryType(), reason=StringType(), verdict=StringType())
+_TALLIES = struct_of(
+    topic_partition=LongType(), messages=LongType(), decoded=LongType(), first_offset=LongType(), last_offset=LongType()
+)
+_VALIDATED = struct_of(
+    **_ADDRESS_TYPES, **EVENT_FIELD_TYPES, payload=BinaryType(), reason=StringType(), verdict=StringType()
+)
 
 
 class MessageCounts:
@@ -70,7 +74,11 @@ class MessageCounts:
 
 
 def start_consumer(
-    messages: DataFrame, counts: MessageCounts, checkpoint: str, trigger: Trigger = DEFAULT_TRIGGER, strict: bool = False
+    messages: DataFrame,
+    counts: MessageCounts,
+    checkpoint: str,
+    trigger: Trigger = DEFAULT_TRIGGER,
+    strict: bool = False,
 ) -> StreamingQuery:
     """Decode messages as JSON of any kind and count them. If ``strict``, one that cannot be decoded fails the query."""
     decoded = is_well_formed(utf8_text(F.col("payload")))
@@ -82,7 +90,11 @@ def start_consumer(
 
 
 def start_raw_landing(
-    messages: DataFrame, store: RawStore, checkpoint: str, trigger: Trigger = DEFAULT_TRIGGER, strict_price: bool = False
+    messages: DataFrame,
+    store: RawStore,
+    checkpoint: str,
+    trigger: Trigger = DEFAULT_TRIGGER,
+    strict_price: bool = False,
 ) -> StreamingQuery:
     """Parse every message and append it to the raw store: late, repeated and unreadable ones too."""
     events = parse_messages(messages, strict_price=strict_price).observe(
@@ -98,7 +110,7 @@ def unreadable_messages(landing: StreamingQuery) -> int:
 
 
 def validate_messages(messages: DataFrame) -> DataFrame:
-    """Parsed messages with the first ``reason`` why the statistics would lose or miscount them; null if there is none."""
+    """Parsed messages with the first ``reason`` why the statistics would lose or miscount them, if any."""
     is_object = F.col("is_object")
     reason = (
         F.when(payload_bytes() == 0, "empty")
@@ -163,7 +175,7 @@ def consume_topic(spark: SparkSession, data_dir: str, strict: bool = False) -> D
     """The topic read from its start, with its messages decoded and counted per partition."""
     work = new_work_folder(spark, "consumer")
     counts = MessageCounts(spark, f"{work}/counts")
-    messages = tables.topic_messages_stream(spark, data_dir)
+    messages = tables.topic_messages_stream(spark, data_dir, in_portions=True)
     start_consumer(messages, counts, f"{work}/checkpoint", UNTIL_CAUGHT_UP, strict).awaitTermination()
     log.info("Consumed %d messages", counts.total())
     return counts.read()
@@ -173,7 +185,8 @@ def land_raw_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw store after landing every message of the topic."""
     work = new_work_folder(spark, "raw-landing")
     store = RawStore.in_folder(spark, f"{work}/raw")
-    query = start_raw_landing(tables.topic_messages_stream(spark, data_dir), store, f"{work}/checkpoint", UNTIL_CAUGHT_UP)
+    messages = tables.topic_messages_stream(spark, data_dir, in_portions=True)
+    query = start_raw_landing(messages, store, f"{work}/checkpoint", UNTIL_CAUGHT_UP)
     query.awaitTermination()
     log.info("%d messages were unreadable", unreadable_messages(query))
     return store.read().select(*MESSAGE_ADDRESS, *EVENT_FIELDS)
@@ -183,7 +196,8 @@ def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that validation set aside, with their size and the reason."""
     work = new_work_folder(spark, "quarantine")
     quarantine = Quarantine(spark, f"{work}/messages")
-    quarantine.start(tables.topic_messages_stream(spark, data_dir), f"{work}/checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
+    messages = tables.topic_messages_stream(spark, data_dir, in_portions=True)
+    quarantine.start(messages, f"{work}/checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
     return quarantine.rejected().select(*MESSAGE_ADDRESS, payload_bytes().alias("payload_bytes"), "reason")
 
 
@@ -191,7 +205,7 @@ def dedup_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages passed on after dropping repeated payloads."""
     work = new_work_folder(spark, "deduplication")
     output = FolderTopic(spark, f"{work}/topic")
-    messages = tables.topic_messages_stream(spark, data_dir)
+    messages = tables.topic_messages_stream(spark, data_dir, in_portions=True)
     start_deduplication(messages, output, f"{work}/checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
     return output.read().select(
         F.sha2("payload", 256).alias("payload_sha256"), payload_bytes().alias("payload_bytes"), *MESSAGE_ADDRESS

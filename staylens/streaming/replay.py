@@ -17,6 +17,7 @@ class Replay:
         self._spark = rows.sparkSession
         self._path = path
         write_parquet(rows.withColumn("delivery", delivery), f"{path}/waiting", partition_by=["delivery"])
+        Folder(self._spark, f"{path}/delivered").create()
         self.stream = parquet_stream(self._spark, f"{path}/delivered", rows.schema, recursiveFileLookup=True)
 
     def deliveries(self, queries: Sequence[StreamingQuery]) -> Iterator[int]:

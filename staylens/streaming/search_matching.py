@@ -11,7 +11,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
 
 from staylens.functions.columns import filled
 from staylens.functions.events import is_type
-from staylens.functions.times import EPOCH, instant, interval_text, seconds_between, slot_number
+from staylens.functions.times import AFTER_FIRST_WATERMARK, instant, interval_text, seconds_between, slot_number
 from staylens.operators.skew import CrowdedKeys
 from staylens.schema import BOOKING, SEARCH, struct_of
 from staylens.sources import tables
@@ -46,7 +46,8 @@ class SearchMatcher:
     ) -> StreamingQuery:
         """Start or resume matching. ``backlog`` is a batch view of the waiting events, to find crowded cells in."""
         crowded = self._crowded_cells(None if Folder(self.spark, checkpoint).exists() else backlog)
-        searches, bookings = (self._side(events, own, other, crowded) for own, other in ((SEARCH, BOOKING), (BOOKING, SEARCH)))
+        searches = self._side(events, SEARCH, BOOKING, crowded)
+        bookings = self._side(events, BOOKING, SEARCH, crowded)
         same_piece = [searches[key] == bookings[key] for key in (*_CELL, f"{SEARCH}_piece", f"{BOOKING}_piece")]
         # This condition on the watermarked columns is what lets Spark release rows that can no longer match.
         in_time = F.col("booking_clock").between(F.col("search_clock"), F.col("search_clock") + self.within)
@@ -74,7 +75,7 @@ class SearchMatcher:
 
     def _side(self, events: DataFrame, side: str, other: str, crowded: dict[str, CrowdedKeys]) -> DataFrame:
         # The watermark starts at 1970 and would drop older events even from the backlog.
-        clock = F.greatest("timestamp", instant(EPOCH + timedelta(seconds=1)))
+        clock = F.greatest("timestamp", instant(AFTER_FIRST_WATERMARK))
         return (
             self._in_cells(events, side)
             .select(

@@ -13,7 +13,7 @@ from staylens.plans.cities.questions import daily_figures
 from staylens.plans.cities.windows import WINDOW_LENGTH
 from staylens.plans.ingest.publish import publish
 from staylens.sources import tables
-from staylens.sources.event_files import csv_events, read_lines
+from staylens.sources.event_files import read_csv_events
 from staylens.sources.topics import FolderTopic
 from staylens.stores.console import ConsoleDisplay
 from staylens.stores.protocols import BatchStore
@@ -146,7 +146,7 @@ def report_from_csv(spark: SparkSession, csv_path: str, path: str, anchor: datet
     """
     topic = FolderTopic(spark, tables.table_path(path, "topic_messages"))
     if topic.is_empty():
-        publish(csv_events(read_lines(spark, csv_path)), topic, anchor)
+        publish(read_csv_events(spark, csv_path), topic, anchor)
     stores = Stores.in_folder(spark, path)
     LiveService(topic.stream(), stores, f"{path}/checkpoints", UNTIL_CAUGHT_UP).run(RAW, STATS)
     return daily_figures(stores.raw.read()).drop("stays")

@@ -116,7 +116,9 @@ def visit_table(spark: SparkSession, path: str, gap: timedelta = VISIT_GAP) -> U
     return UpsertTable(spark, path, _VISITS, partial(merge_visits, gap=gap))
 
 
-def start_visits(events: DataFrame, table: UpsertTable, checkpoint: str, trigger: Trigger = DEFAULT_TRIGGER) -> StreamingQuery:
+def start_visits(
+    events: DataFrame, table: UpsertTable, checkpoint: str, trigger: Trigger = DEFAULT_TRIGGER
+) -> StreamingQuery:
     """Merge each event into the visit table as a visit of a single moment."""
     moments = events.where(filled("user_id", "timestamp")).select(
         "user_id",
@@ -132,7 +134,7 @@ def session_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each session is currently looking for, although its events arrive out of order."""
     work = new_work_folder(spark, "session-states")
     table = session_state_table(spark, f"{work}/table")
-    events = tables.raw_events_stream(spark, data_dir)
+    events = tables.raw_events_stream(spark, data_dir, in_portions=True)
     start_session_states(events, table, f"{work}/checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
     return table.read()
 
@@ -141,5 +143,6 @@ def user_visits_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's events cut into visits by half an hour of inactivity, without relying on session ids."""
     work = new_work_folder(spark, "visits")
     table = visit_table(spark, f"{work}/table")
-    start_visits(tables.raw_events_stream(spark, data_dir), table, f"{work}/checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
+    events = tables.raw_events_stream(spark, data_dir, in_portions=True)
+    start_visits(events, table, f"{work}/checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
     return table.read()

@@ -16,7 +16,8 @@ from staylens import schema
 START = datetime(2025, 6, 12, 22, tzinfo=UTC)
 MICROSECOND = timedelta(microseconds=1)
 
-CITIES = ["Rome", "Rome", "Rome", "rome", " Rome ", "Oslo", "Oslo", "", " ", "Évry", "Évry", 'A "B", C', "Ｚ", "🌊", None]
+UNICODE_CITIES = ["\u00c9vry", "E\u0301vry", "Ｚ", "🌊"]
+CITIES = ["Rome", "Rome", "Rome", "rome", " Rome ", "Oslo", "Oslo", "", " ", 'A "B", C', *UNICODE_CITIES, None]
 TYPES = [*schema.EVENT_TYPES, *[schema.SEARCH, schema.HOTEL_VIEW, schema.BOOKING] * 3, "Search", "booking ", "", None]
 DATES = [
     *(f"2025-07-{day:02}" for day in (1, 1, 2, 3, 4, 4, 9, 20)),
@@ -75,10 +76,11 @@ def _events(rng: random.Random, count: int) -> list[dict]:
     events = []
     while len(events) < count:
         moment = START + timedelta(days=rng.choice([0, 0, 0, 1, 4, 5]), minutes=10 * rng.randrange(24))
+        moment += rng.choice([0, 0, 0, 1, -1]) * MICROSECOND
         event = {
             "user_id": key("user", count // 30),
             "session_id": key("session", count // 12),
-            "timestamp": rng.choice(ODD_TIMES) if rng.random() < 0.1 else moment + rng.choice([0, 0, 0, 1, -1]) * MICROSECOND,
+            "timestamp": rng.choice(ODD_TIMES) if rng.random() < 0.1 else moment,
             "event_type": rng.choice(TYPES),
             "booking_id": key("booking", count // 2),
             "check_in_date": rng.choice(DATES),
@@ -115,12 +117,14 @@ def _as_sent(rng: random.Random, event: dict) -> dict:
 def _messages(rng: random.Random, count: int) -> list[dict]:
     messages = []
     for offset, event in enumerate(_events(rng, count)):
-        extra = rng.choice([{}, {}, {"num_guests": 2}, {"Location": "x", "app": {"a": [1]}, "tags": [], "member": True}])
+        unknown_keys = {"Location": "x", "app": {"a": [1]}, "tags": [], "member": True}
+        extra = rng.choice([{}, {}, {"num_guests": 2}, unknown_keys])
         whole = json.dumps(_as_sent(rng, event) | extra, ensure_ascii=rng.random() < 0.5).encode()
         broken = [None, b"", b" ", b"17", b"null", b"ping", b"\xff\xfe", whole[:40], b"[" + whole + b"]", whole + b" x"]
-        arrival = max(event["timestamp"] or START, START) + timedelta(minutes=rng.choice([-10, 0, 0, 30, 31, 3000, 9000]))
+        delay = timedelta(minutes=rng.choice([-10, 0, 0, 30, 31, 3000, 9000]))
+        arrival = max(event["timestamp"] or START, START) + delay
         payload = rng.choice(broken) if rng.random() < 0.1 else whole
-        messages.append({"topic_partition": offset % 3, "topic_offset": offset, "arrived_at": arrival, "payload": payload})
+        messages.append(dict(zip(schema.MESSAGES.names, (offset % 3, offset, arrival, payload))))
     return messages
 
 
@@ -129,22 +133,25 @@ def _csv_line(rng: random.Random, event: dict) -> str:
     quoting = rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
     csv.writer(buffer, lineterminator="", quoting=quoting).writerow(_as_sent(rng, event).values())
     whole = buffer.getvalue()
-    broken = ["", "log rotated", whole[:25], whole + ",extra", "," * 15 + '"open', "," * 15, ",".join(schema.EVENT_FIELDS)]
+    header = ",".join(schema.EVENT_FIELDS)
+    broken = ["", "log rotated", whole[:25], whole + ",extra", "," * 15 + '"open', "," * 15, header]
     return rng.choice(broken) if rng.random() < 0.1 else whole
 
 
 def _json_line(rng: random.Random, event: dict) -> str:
     sent = _as_sent(rng, event)
     details = {name: sent[name] for name in schema.DETAIL_FIELDS if rng.random() < 0.5}
-    details |= rng.choice([{}, {}, {"a.b": None, "é": 4}, {"Price": "x", "user_id": "inner", 'odd, "`key`"': "a\r\nb\rc"}])
+    clashing_keys = {"Price": "x", "user_id": "inner", 'odd, "`key`"': "a\r\nb\rc"}
+    details |= rng.choice([{}, {}, {"a.b": None, "é": 4}, clashing_keys])
     nested = {name: sent[name] for name in schema.BASE_FIELDS}
-    nested |= rng.choices([{"event_details": value} for value in (details, None, "{}", [1], {})] + [{}], [20] + [1] * 5)[0]
+    forms = [{"event_details": value} for value in (details, None, "{}", [1], {})]
+    nested |= rng.choices([*forms, {}], [20] + [1] * 5)[0]
     whole = json.dumps(nested, ensure_ascii=rng.random() < 0.5)
     return rng.choice(["", "log rotated", whole[:25], "[]", "{}", whole * 2]) if rng.random() < 0.1 else whole
 
 
 def _lines(texts: list[str]) -> list[dict]:
-    return [{"line_id": 7 * index, "file_name": f"file{index % 2}", "line_text": text} for index, text in enumerate(texts)]
+    return [dict(zip(schema.LINES.names, (7 * index, f"file{index % 2}", text))) for index, text in enumerate(texts)]
 
 
 def _stats_log(rng: random.Random, count: int) -> list[dict]:

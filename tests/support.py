@@ -79,7 +79,9 @@ class Inbox:
         self.stream = parquet_stream(spark, str(folder), columns)
 
     def add(self, records: list[dict]) -> None:
-        pq.write_table(pa.Table.from_pylist(records, self._columns), self._folder / f"{self._sent}.parquet")
+        unfinished = self._folder / "_unfinished"
+        pq.write_table(pa.Table.from_pylist(records, self._columns), unfinished)
+        unfinished.rename(self._folder / f"{self._sent}.parquet")
         self._sent += len(records)
 
     def add_payloads(self, *payloads: bytes | None) -> None:
@@ -103,7 +105,8 @@ def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 def assert_same_rows(actual: list[tuple], expected: list[tuple], tolerance: float = 1e-9) -> None:
     def same(left: object, right: object) -> bool:
         if isinstance(left, float) and isinstance(right, float):
-            return math.isclose(left, right, rel_tol=tolerance, abs_tol=1e-12) or (math.isnan(left) and math.isnan(right))
+            both_nan = math.isnan(left) and math.isnan(right)
+            return both_nan or math.isclose(left, right, rel_tol=tolerance, abs_tol=1e-12)
         return left == right
 
     for found, wanted in zip(actual, expected):

@@ -14,7 +14,7 @@ from staylens.plans.ingest.flat_events import load_csv, store_in_time_order
 from staylens.plans.ingest.nested_events import flatten
 from staylens.plans.ingest.publish import TimeShift, play_slices, publish, slice_schedule, store_slices
 from staylens.schema import BASE_FIELDS, EVENT_FIELDS
-from staylens.sources.event_files import CSV_HEADER, csv_events, nested_events, read_lines
+from staylens.sources.event_files import CSV_HEADER, csv_events, nested_events, read_csv_events, read_lines
 from staylens.sources.messages import parse_messages
 from staylens.sources.topics import FolderTopic
 from tests.support import at, lines, rows

@@ -18,7 +18,8 @@ def data_dir(request) -> str:
 
 
 def hotel_trails(data_dir: str) -> list[list[str]]:
-    views = [each for each in stored_events(data_dir) if each["event_type"] == HOTEL_VIEW and each["hotel_id"] is not None]
+    with_hotel = (each for each in stored_events(data_dir) if each["hotel_id"] is not None)
+    views = [each for each in with_hotel if each["event_type"] == HOTEL_VIEW]
     return [[view["hotel_id"] for view in session] for session in sessions_in_order(views)]
 
 

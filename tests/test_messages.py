@@ -28,7 +28,7 @@ def strictly_decoded(content: bytes) -> object:
 def damaged_payloads(count: int) -> list[bytes]:
     rng = random.Random(1)
     sound = [
-        rb'{"location":"Ro\"me\\","price":12.50,"app":{"a":[1,2.5e3,null]},"hotel_id":"hé 1.5"}',
+        r'{"location":"Ro\"me\\","price":12.50,"app":{"a":[1,2.5e3,null]},"hotel_id":"hé 1.5"}'.encode(),
         b'{"price":-0.5E+2, "location" : "a,b}" ,"location":"Oslo","tags":[true,{}]}',
         b'[1.5,"x"]',
         b"17",
@@ -77,6 +77,19 @@ def test_other_values_in_text_fields_keep_their_json_text(spark):
     assert parsed(spark, content, fields=fields) == [("2", "12345678.90", "true", '{"a":[1.50]}', "", None)]
 
 
+def test_bare_amounts_keep_their_spelling(spark):
+    rng = random.Random(2)
+    amounts = [f"{rng.uniform(-1, 1) * 10 ** rng.randrange(-3, 9):.{rng.randrange(1, 5)}f}" for _ in range(5000)]
+    amounts += ["0.0", "-0.0", "0.01", "9999999.99", "10000000.0", "1e3", "1e999"]
+    contents = [f'{{"price": {amount}}}'.encode() for amount in amounts]
+    assert [price for (price,) in parsed(spark, *contents, fields=["price"])] == amounts
+
+
+def test_the_last_of_a_repeated_price_decides_whether_it_is_bare(spark):
+    contents = [b'{"total_price":"1","total_price":2}', b'{"total_price":1,"total_price":"2"}']
+    assert parsed(spark, *contents, fields=["total_price"], strict_price=True) == [(2.0,), (None,)]
+
+
 def test_a_bad_field_leaves_the_others_intact(spark):
     contents = [
         payload("complete_booking", "Rome", "10:00", total_price="n/a"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from staylens.functions.events import is_type
 from staylens.functions.times import instant
 from staylens.models import DEFAULT_CUTOFF
-from staylens.models.anomalies import score_sessions, unusual_sessions
+from staylens.models.anomalies import score_sessions, unusual_sessions, unusual_traffic_by_city
 from staylens.models.booking_value import booking_value_model, estimate_amounts
 from staylens.models.forecast import DEFAULT_DAY, city_demand_forecast, forecast_searches
 from staylens.models.propensity import booking_propensity, predict_bookings
@@ -32,7 +32,8 @@ def history(large_sample_dir) -> list[dict]:
 
 
 def test_propensity_ranks_booking_sessions_higher_and_is_calibrated(spark, large_sample_dir):
-    booked, probability = map(np.array, zip(*rows(booking_propensity(spark, large_sample_dir), "booked", "probability")))
+    scored = rows(booking_propensity(spark, large_sample_dir), "booked", "probability")
+    booked, probability = map(np.array, zip(*scored))
     ranks = pd.Series(probability).rank()
     area_under_curve = (ranks[booked].mean() - (booked.sum() + 1) / 2) / (~booked).sum()
     assert area_under_curve >= 0.62
@@ -75,13 +76,16 @@ def test_later_prices_do_not_affect_estimated_amounts(spark, awkward_dir):
 
 def test_the_forecast_beats_repeating_the_day_before(spark, large_sample_dir, history):
     searches = (each for each in history if each["event_type"] == SEARCH)
-    hourly = Counter((each["location"], each["timestamp"].replace(minute=0, second=0, microsecond=0)) for each in searches)
+    hourly = Counter(
+        (each["location"], each["timestamp"].replace(minute=0, second=0, microsecond=0)) for each in searches
+    )
     found = rows(city_demand_forecast(spark, large_sample_dir))
     known = {city for city, hour in hourly if hour < FORECAST_START and city is not None}
     hours = [FORECAST_START + timedelta(hours=hour) for hour in range(24)]
     assert [row[:3] for row in found] == [(city, hour, hourly[city, hour]) for city in sorted(known) for hour in hours]
     error = sum((actual - forecast) ** 2 for _, _, actual, forecast in found)
-    assert error <= 0.75 * sum((actual - hourly[city, hour - timedelta(days=1)]) ** 2 for city, hour, actual, _ in found)
+    naive_error = sum((actual - hourly[city, hour - timedelta(days=1)]) ** 2 for city, hour, actual, _ in found)
+    assert error <= 0.75 * naive_error
 
 
 def test_the_forecast_day_does_not_affect_its_forecast(spark, awkward_dir):
@@ -144,7 +148,9 @@ def test_segments_are_tight_and_users_are_nearest_to_their_own(spark, large_samp
 
 @pytest.mark.parametrize("kinds", [1, 2, 4])
 def test_few_distinct_users_each_get_their_own_segment(spark, kinds):
-    searches = [event(SEARCH, user_id=f"{kind}{twin}") for kind in range(kinds) for twin in "ab" for _ in range(kind + 1)]
+    searches = [
+        event(SEARCH, user_id=f"{kind}{twin}") for kind in range(kinds) for twin in "ab" for _ in range(kind + 1)
+    ]
     found = rows(segment_users(events(spark, *searches)), "user_id", "segment")
     assert found == [(f"{kind}{twin}", kind) for kind in range(kinds) for twin in "ab"]
 
@@ -166,9 +172,29 @@ def test_few_real_sessions_are_unusual_and_all_crawlers_are(spark, large_sample_
     assert np.mean([is_unusual for _, is_unusual in scored]) < 0.03
 
 
+def test_unusual_traffic_is_what_the_flagged_sessions_add_to_each_city(spark, awkward_dir):
+    flagged = {session for (session,) in rows(unusual_sessions(spark, awkward_dir).where("is_unusual"), "session_id")}
+    counts = defaultdict(lambda: [0, 0, 0, 0])
+    for each in stored_events(awkward_dir):
+        if each["event_type"] in (SEARCH, BOOKING) and each["location"] is not None and each["timestamp"]:
+            column = (SEARCH, BOOKING).index(each["event_type"])
+            counts[each["location"]][column] += 1
+            counts[each["location"]][column + 2] += each["session_id"] in flagged
+    expected = sorted((city, *values, sum(values[2:]) / sum(values[:2])) for city, values in counts.items())
+    assert flagged and rows(unusual_traffic_by_city(spark, awkward_dir)) == expected
+
+
 @pytest.mark.parametrize(
     "model",
-    [booking_propensity, booking_value_model, city_demand_forecast, hotel_recommendations, unusual_sessions, user_segments],
+    [
+        booking_propensity,
+        booking_value_model,
+        city_demand_forecast,
+        hotel_recommendations,
+        unusual_sessions,
+        unusual_traffic_by_city,
+        user_segments,
+    ],
 )
 def test_no_events_give_no_rows(spark, empty_dir, model):
     assert rows(model(spark, empty_dir)) == []

@@ -15,6 +15,7 @@ from staylens.operators.itemsets import frequent_pairs_and_triples
 from staylens.operators.quantiles import exact_quantiles
 from staylens.operators.running import last_before, max_before, min_before, sum_so_far, with_position, with_running
 from staylens.operators.skew import CrowdedKeys, salted_join
+from staylens.session import temporary_settings
 from tests.support import assert_same_rows, frame, rows
 
 
@@ -109,13 +110,15 @@ def test_frequent_sets_count_wide_baskets_in_full(spark, wide_baskets):
     assert {row[:3]: row[3] for row in rows(found)} == expected
 
 
-def test_components_follow_long_chains_and_large_stars(spark, crowded):
+@pytest.mark.parametrize("links_per_batch", ["6", "1000"])
+def test_components_follow_long_chains_and_large_stars(spark, crowded, links_per_batch):
     chain = [(node, node + 1) for node in range(40)]
     star = [(199, leaf) for leaf in range(100, 130)]
     links = frame(spark, [{"node": one, "neighbour": other} for one, other in [*chain, *star, (500, 500), (1, 0)]])
     expected = {0: list(range(41)), 100: [*range(100, 130), 199], 500: [500], 600: [600]}
     nodes = frame(spark, [{"node": node} for members in expected.values() for node in members])
-    found = rows(connected_components(nodes, links), "node", "component", "size")
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": links_per_batch}):
+        found = rows(connected_components(nodes, links), "node", "component", "size")
     assert found == [(node, least, len(members)) for least, members in expected.items() for node in members]
 
 
