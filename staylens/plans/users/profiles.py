@@ -29,7 +29,7 @@ _PROFILES = struct_of(
 class UserProfiles:
     """The profile table at ``path``.
 
-    A run first records which batches it takes, then the sessions it has not seen before, and last the profiles.
+    A run first records which batches it takes, then their sessions, and last the profiles.
     Each of these is stored once per run number, so the run after an interruption finishes the same work and
     counts nothing twice.
     """
@@ -60,10 +60,9 @@ class UserProfiles:
     def _merge_run(self, events: DataFrame, run: int) -> None:
         events = events.where(filled("user_id")).join(self._batches.read_batch(run), "batch_id", "left_semi")
         sessions = events.where(filled("session_id")).select(*_USER_SESSIONS.names).distinct()
-        known = self._sessions.read_batches(range(run))
-        self._sessions.write_batch(sessions.join(known, _USER_SESSIONS.names, "left_anti"), run)
+        self._sessions.write_batch(sessions, run)
 
-        per_session = self._sessions.read_batch(run).select("user_id", F.lit(1).alias("sessions"))
+        per_session = self._first_seen_in(run).select("user_id", F.lit(1).alias("sessions"))
         per_event = events.select(
             "user_id",
             F.lit(1).alias("events"),
@@ -76,6 +75,12 @@ class UserProfiles:
         )
         self._profiles.write_batch(per_event.unionByName(per_session, allowMissingColumns=True), run)
 
+    def _first_seen_in(self, run: int) -> DataFrame:
+        sessions = self._sessions.read_batch(run)
+        # Narrowing the history to this run's sessions first lets Spark scan it without a shuffle when the run is small.
+        continued = self._sessions.read_batches(range(run)).join(sessions, _USER_SESSIONS.names, "left_semi")
+        return sessions.join(continued, _USER_SESSIONS.names, "left_anti")
+
 
 def _merge_profiles(parts: DataFrame) -> DataFrame:
     return parts.groupBy("user_id").agg(

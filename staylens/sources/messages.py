@@ -18,10 +18,11 @@ ADJUSTED_TIMESTAMP = "adjusted_timestamp"
 
 
 def encode_messages(events: DataFrame) -> DataFrame:
-    """One ``payload`` per event: a UTF-8 JSON object that spells out every field, nulls included."""
+    """One ``payload`` per event: a UTF-8 JSON object with every field as a string, or as null if it is empty."""
+    cleaned = {name: F.nullif(F.col(name).cast("string"), F.lit("")) for name in EVENT_FIELDS if name != "timestamp"}
     message = F.struct(*EVENT_FIELDS, F.col("timestamp").alias(ADJUSTED_TIMESTAMP))
     text = F.to_json(message, {"ignoreNullFields": "false", **ISO_TEXT_OPTIONS})
-    return events.select(text.cast("binary").alias("payload"))
+    return events.withColumns(cleaned).select(text.cast("binary").alias("payload"))
 
 
 def parse_messages(messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS, strict_price: bool = False) -> DataFrame:

@@ -114,6 +114,14 @@ def test_published_messages_spell_out_every_field(spark, tmp_path):
     ]
 
 
+def test_nested_events_are_published_with_empty_values_as_nulls(spark, tmp_path):
+    text = json.dumps({"timestamp": "2020-01-01", "event_details": {"location": "", "room_type": " ", "price": 80}})
+    topic = FolderTopic(spark, str(tmp_path))
+    publish(flatten(nested_events(lines(spark, text))), topic, ANCHOR)
+    sent = rows(parse_messages(topic.read()), "timestamp", "location", "room_type", "price")
+    assert sent == [(ANCHOR, None, " ", "80")]
+
+
 def test_publishing_starts_now_by_default_and_adds_to_the_topic(spark, tmp_path):
     topic = FolderTopic(spark, str(tmp_path / "topic"))
     before = datetime.now(UTC)
