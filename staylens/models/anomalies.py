@@ -4,12 +4,14 @@ What is ordinary is learned from percentiles of the sessions themselves, which t
 would a mean. A session's score is the number of standard deviations by which its most extreme trait exceeds the median.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.columns import filled
 from staylens.functions.events import count_type, is_type
-from staylens.functions.times import seconds_between
+from staylens.functions.times import slot_number
 from staylens.plans.cities.windows import counts_for_statistics
 from staylens.schema import BOOKING, HOTEL_VIEW, SEARCH
 from staylens.sources import tables
@@ -34,7 +36,7 @@ def score_sessions(events: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> D
             F.count_distinct(F.when(is_type(HOTEL_VIEW), F.col("hotel_id"))).alias("hotels_viewed"),
             count_type(SEARCH).alias("searches"),
             count_type(BOOKING).alias("bookings"),
-            seconds_between(F.min("timestamp"), F.max("timestamp")).alias("duration_seconds"),
+            _active_minutes().alias("active_minutes"),
         )
     )
     traits = _traits()
@@ -73,15 +75,19 @@ def inflation_by_city(events: DataFrame, scored: DataFrame) -> DataFrame:
     )
 
 
+def _active_minutes() -> Column:
+    """An aggregate: the minutes of a 64-minute cycle that hold an event. One wrong clock would ruin a duration."""
+    minute = F.pmod(slot_number("timestamp", timedelta(minutes=1)), F.lit(64)).cast("int")
+    return F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), minute)))
+
+
 def _traits() -> dict[str, Column]:
-    minutes = F.col("duration_seconds") / 60
     plain = {
         "many_events": F.col("events"),
         "many_hotels": F.col("hotels_viewed"),
         "many_searches": F.col("searches"),
         "many_bookings": F.col("bookings"),
-        "fast_clicks": F.col("events") / (minutes + 1),
-        "long_duration": minutes,
+        "fast_clicks": F.col("events") / F.col("active_minutes"),
     }
     return {reason: F.log1p(value) for reason, value in plain.items()}
 

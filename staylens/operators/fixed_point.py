@@ -19,7 +19,7 @@ from staylens.workspace import materialize
 _STEPS_PER_SWEEP = 12
 
 # With fewer links than this, starting a task costs more than its share of a step.
-_LEAST_LINKS_PER_TASK = 50_000
+_LEAST_LINKS_PER_TASK = 10_000
 
 # After a sweep, term_0 is the residual that it began with, and each further term is the matrix times the one before.
 _TERMS = [f"term_{step}" for step in range(_STEPS_PER_SWEEP + 1)]
@@ -40,7 +40,8 @@ def solve_fixed_point(nodes: DataFrame, links: DataFrame, tolerance: float, max_
     own_links = state.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(True).alias("is_own"))
     all_links = materialize(links.unionByName(own_links, allowMissingColumns=True))
     crowded = CrowdedKeys.measure(all_links, ["source"])
-    tasks = min(shuffle_width(spark), all_links.count() // _LEAST_LINKS_PER_TASK + 1)
+    # Spark would shuffle a single partition again for every join.
+    tasks = max(2, min(shuffle_width(spark), all_links.count() // _LEAST_LINKS_PER_TASK))
 
     with temporary_settings(spark, {**_STEP_SETTINGS, SHUFFLE_PARTITIONS: str(tasks)}):
         in_pieces = all_links.withColumn("piece", crowded.one_piece("target"))

@@ -162,13 +162,14 @@ def test_a_crawler_is_flagged_and_ordinary_sessions_are_not(spark):
         for minute, name in enumerate([PAGE_VIEW, SEARCH, *[HOTEL_VIEW] * (number % 5)])
     ]
     crawler = [event(HOTEL_VIEW, session_id="crawler", hotel_id=f"h{number}") for number in range(300)]
-    scored = score_sessions(events(spark, *ordinary, *crawler, event(None, None, session_id="untimed")))
+    wrong_clock = event(PAGE_VIEW, session_id="s1", timestamp=datetime(2021, 1, 1))
+    scored = score_sessions(events(spark, *ordinary, *crawler, wrong_clock, event(None, None, session_id="untimed")))
     assert rows(scored.where("is_unusual"), "session_id") == [("crawler",)]
 
 
 def test_few_real_sessions_are_unusual_and_all_crawlers_are(spark, large_sample_dir):
     scored = rows(unusual_sessions(spark, large_sample_dir), "hotels_viewed", "is_unusual")
-    assert {is_unusual for hotels, is_unusual in scored if hotels >= 100} == {True}
+    assert {is_unusual for hotels, is_unusual in scored if hotels >= 30} == {True}
     assert np.mean([is_unusual for _, is_unusual in scored]) < 0.03
 
 
