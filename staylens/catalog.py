@@ -27,3 +27,8 @@ def ready_made_queries() -> dict[str, Query]:
         and function.__module__ == module.__name__
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
+
+
+def optional_parameters(query: Query) -> list[inspect.Parameter]:
+    """What a query takes besides the session and the data folder."""
+    return list(inspect.signature(query).parameters.values())[2:]

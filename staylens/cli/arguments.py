@@ -1,13 +1,14 @@
 """The commands' names, arguments and defaults."""
 
+import inspect
 import json
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, BooleanOptionalAction, Namespace
 from collections.abc import Callable
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
-from staylens.catalog import ready_made_queries
+from staylens.catalog import optional_parameters, ready_made_queries
 from staylens.cli import commands
-from staylens.plans.cities.questions import DEFAULT_RANGE
+from staylens.plans.cities.questions import DEFAULT_RANGE, TimeRange
 from staylens.plans.cities.windows import WINDOW_LENGTH
 from staylens.plans.ingest.publish import TICK
 from staylens.sources.topics import EARLIEST, LATEST, StartingOffsets
@@ -48,7 +49,7 @@ def build_parser() -> ArgumentParser:
     add("ask", commands.ask, _folder, _mongodb, _period, _display)
     add("chain", commands.chain, _flat_files, _folder, _anchor, _display)
     add("list", commands.list_queries)
-    add("query", commands.query, _query, _display)
+    add("query", commands.query, _query)
     return parser
 
 
@@ -60,6 +61,12 @@ def duration(text: str) -> timedelta:
         raise ArgumentTypeError(f"{text!r} is no duration like 5s, 50m, 1.5h or 2d") from None
 
 
+def time_range(text: str) -> TimeRange:
+    """Two ISO times with a slash between them."""
+    start, end = map(datetime.fromisoformat, text.split("/"))
+    return TimeRange(start, end)
+
+
 def starting_offsets(text: str) -> StartingOffsets:
     """``earliest``, ``latest`` or a JSON object of the first offset per partition."""
     if text in (EARLIEST, LATEST):
@@ -146,9 +153,26 @@ def _period(parser: ArgumentParser) -> None:
 
 
 def _query(parser: ArgumentParser) -> None:
-    parser.add_argument("name", choices=ready_made_queries(), metavar="name", help="one of the names under 'list'")
-    parser.add_argument("data_dir", help="the folder that holds the tables")
-    parser.add_argument("--output", help="write the whole result as Parquet to this new folder")
+    """Each query is a command of its own, with an option for each of its parameters."""
+    by_type = {
+        bool: {"action": BooleanOptionalAction, "help": "default: %(default)s"},
+        int: {"type": int, "help": "default: %(default)s"},
+        date: {"type": date.fromisoformat, "help": "an ISO date (default: %(default)s)"},
+        datetime: {"type": datetime.fromisoformat, "help": "an ISO time (default: %(default)s)"},
+        timedelta: {"type": duration, "help": "a duration like 5s, 50m or 2d (default: %(default)s)"},
+        TimeRange: {"type": time_range, "metavar": "START/END", "help": "two ISO times, both included"},
+        str | None: {"help": "where the job keeps what it stores (default: a new folder in the shared one)"},
+    }
+    names = parser.add_subparsers(required=True, metavar="NAME", help="one of the names under 'list'")
+    for name, query in ready_made_queries().items():
+        command = names.add_parser(name, description=inspect.getdoc(query))
+        command.set_defaults(query=query)
+        command.add_argument("data_dir", help="the folder that holds the tables")
+        for parameter in optional_parameters(query):
+            flag = f"--{parameter.name.replace('_', '-')}"
+            command.add_argument(flag, default=parameter.default, **by_type[parameter.annotation])
+        command.add_argument("--output", help="write the whole result as Parquet to this new folder")
+        _display(command)
 
 
 def _display(parser: ArgumentParser) -> None:

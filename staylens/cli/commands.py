@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.catalog import ready_made_queries
+from staylens.catalog import optional_parameters, ready_made_queries
 from staylens.functions.strict_json import utf8_text
 from staylens.plans.cities.questions import TimeRange, average_stays, longest_stay, top_city
 from staylens.plans.ingest.export import export_csv
@@ -118,7 +118,8 @@ def list_queries(options: Namespace) -> None:
 
 def query(options: Namespace) -> None:
     """Run a ready-made query on the tables of a data folder."""
-    result = ready_made_queries()[options.name](_session(options), options.data_dir)
+    chosen = {parameter.name: getattr(options, parameter.name) for parameter in optional_parameters(options.query)}
+    result = options.query(_session(options), options.data_dir, **chosen)
     if options.output:
         write_parquet(result, options.output)
     else:

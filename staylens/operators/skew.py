@@ -57,8 +57,9 @@ class CrowdedKeys:
             .orderBy(F.desc("count"))
             .take(MAX_CROWDED_KEYS)
         )
-        ceiling = most_pieces(spark)
-        return cls(keys, {key_hash: min(math.ceil(count / sampled_limit), ceiling) for key_hash, count in largest})
+        # On a large table pieces grow, so that their number follows the cluster's size and not the table's.
+        piece_size = max(sampled_limit, sum(count for _, count in largest) / most_pieces(spark))
+        return cls(keys, {key_hash: math.ceil(count / piece_size) for key_hash, count in largest})
 
     def __bool__(self) -> bool:
         return bool(self.pieces)

@@ -1,6 +1,7 @@
 """Batch jobs and reports, grouped by subject.
 
 Each module has functions from DataFrames to DataFrames, which take any input and parameters, and ends with
-ready-made queries of ``(spark, data_dir)`` that run them on the tables of a data folder. A ``.sql`` file of a
-query's name states its result independently; the tests hold the two against each other.
+ready-made queries of ``(spark, data_dir)`` that run them on the tables of a data folder. Those that store
+something do so in their ``folder``, by default a new one. A ``.sql`` file of a query's name states its result
+independently; the tests hold the two against each other.
 """

@@ -81,7 +81,8 @@ def city_stats_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return roll_up(current_stats(tables.city_stats_log(spark, data_dir)))
 
 
-def city_stats_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_stats_backfill(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The stored statistics after merging in every window recomputed from the raw store."""
+    folder = folder or new_work_folder(spark, "stats-backfill")
     versions, events = tables.city_stats_log(spark, data_dir), tables.raw_events(spark, data_dir)
-    return backfill(versions, events, new_work_folder(spark, "stats-backfill"))
+    return backfill(versions, events, folder)

@@ -142,6 +142,7 @@ def daily_city_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_figures(tables.raw_events(spark, data_dir))
 
 
-def daily_city_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_city_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The stored answers to the three business questions for every day."""
-    return store_daily_report(tables.raw_events(spark, data_dir), new_work_folder(spark, "daily-report"))
+    folder = folder or new_work_folder(spark, "daily-report")
+    return store_daily_report(tables.raw_events(spark, data_dir), folder)

@@ -94,8 +94,8 @@ def read_jsonl_export(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def export_events_to_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_events_to_jsonl(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The raw store exported as nested JSON Lines files and read back."""
-    path = new_work_folder(spark, "jsonl-export")
-    export_jsonl(tables.raw_events(spark, data_dir), path)
-    return read_jsonl_export(spark, path)
+    folder = folder or new_work_folder(spark, "jsonl-export")
+    export_jsonl(tables.raw_events(spark, data_dir), folder)
+    return read_jsonl_export(spark, folder)

@@ -35,13 +35,15 @@ def store_in_time_order(lines: DataFrame, path: str) -> DataFrame:
     return write_new_table(with_position(csv_events(lines), [F.asc_nulls_last("timestamp"), "line_id"]), path)
 
 
-def load_csv_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_csv_events(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """CSV lines as typed events, with those that cannot be used marked."""
-    loaded = load_csv(tables.csv_lines(spark, data_dir), new_work_folder(spark, "csv-events"))
+    folder = folder or new_work_folder(spark, "csv-events")
+    loaded = load_csv(tables.csv_lines(spark, data_dir), folder)
     return loaded.select("line_id", "status", *EVENT_FIELDS)
 
 
-def events_in_time_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def events_in_time_order(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """All recorded events, numbered in the order in which they are to be sent."""
-    ordered = store_in_time_order(tables.csv_lines(spark, data_dir), new_work_folder(spark, "ordered-events"))
+    folder = folder or new_work_folder(spark, "ordered-events")
+    ordered = store_in_time_order(tables.csv_lines(spark, data_dir), folder)
     return ordered.select("line_id", "position", "timestamp", "session_id", "event_type")

@@ -106,8 +106,13 @@ def play_slices(
 
 
 def replay_slices(
-    spark: SparkSession, data_dir: str, anchor: datetime = FIXED_ANCHOR, tick: timedelta = TICK
+    spark: SparkSession,
+    data_dir: str,
+    anchor: datetime = FIXED_ANCHOR,
+    tick: timedelta = TICK,
+    folder: str | None = None,
 ) -> DataFrame:
     """Recorded events cut into the 5-second slices in which a live replay releases them."""
+    folder = folder or new_work_folder(spark, "slices")
     events = csv_events(tables.csv_lines(spark, data_dir))
-    return slice_schedule(store_slices(events, new_work_folder(spark, "slices"), anchor, tick), anchor, tick)
+    return slice_schedule(store_slices(events, folder, anchor, tick), anchor, tick)

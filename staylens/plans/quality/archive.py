@@ -22,9 +22,10 @@ def archive(events: DataFrame, data_dir: str) -> DataFrame:
     return write_new_table(clustered, tables.table_path(data_dir, "raw_events"), partition_by=["event_day"])
 
 
-def archive_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_raw_events(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The days of the raw store after compacting it, each with the number of batches that it was gathered from."""
-    archived = archive(tables.raw_events(spark, data_dir), new_work_folder(spark, "archive"))
+    folder = folder or new_work_folder(spark, "archive")
+    archived = archive(tables.raw_events(spark, data_dir), folder)
     return archived.groupBy("event_day").agg(
         F.count("*").alias("events"),
         F.count_distinct("batch_id").alias("batches"),

@@ -52,15 +52,17 @@ def without_copies(events: DataFrame) -> DataFrame:
     )
 
 
-def typed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed_events(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """A stored table of all events with real dates, stay lengths and numbers."""
-    table = write_new_table(with_typed_fields(tables.raw_events(spark, data_dir)), new_work_folder(spark, "typed"))
+    folder = folder or new_work_folder(spark, "typed")
+    table = write_new_table(with_typed_fields(tables.raw_events(spark, data_dir)), folder)
     return table.select(
         "record_id", "event_day", "check_in", "check_out", "stay_days", "num_guests", "price", "bad_fields"
     )
 
 
-def dedup_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_raw_events(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """A new raw store without the copies left by resent messages and retried batches."""
-    table = write_new_table(without_copies(tables.raw_events(spark, data_dir)), new_work_folder(spark, "deduplicated"))
+    folder = folder or new_work_folder(spark, "deduplicated")
+    table = write_new_table(without_copies(tables.raw_events(spark, data_dir)), folder)
     return table.select("record_id", "session_id", "timestamp", "event_type", "copies", "batches")

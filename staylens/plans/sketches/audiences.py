@@ -66,9 +66,10 @@ def audience_overlap(events: DataFrame, cities: int = 10) -> DataFrame:
     )
 
 
-def approx_city_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_city_users(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Estimated distinct users per city and day, and per city over all days in the rows whose day is null."""
-    sketches = store_user_sketches(tables.raw_events(spark, data_dir), new_work_folder(spark, "user-sketches"))
+    folder = folder or new_work_folder(spark, "user-sketches")
+    sketches = store_user_sketches(tables.raw_events(spark, data_dir), folder)
     return users_per_day(sketches).unionByName(users_over_days(sketches), allowMissingColumns=True)
 
 

@@ -92,10 +92,13 @@ def _merge_profiles(parts: DataFrame) -> DataFrame:
     )
 
 
-def user_profiles_incremental(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
+def user_profiles_incremental(
+    spark: SparkSession, data_dir: str, runs: int = 3, folder: str | None = None
+) -> DataFrame:
     """A profile per user, built by catching up with the raw store in several runs."""
+    folder = folder or new_work_folder(spark, "user-profiles")
     events = tables.raw_events(spark, data_dir)
-    profiles = UserProfiles(spark, new_work_folder(spark, "user-profiles"))
+    profiles = UserProfiles(spark, folder)
     first, last = events.agg(F.min("batch_id"), F.max("batch_id")).first()
     if first is not None:
         for run in range(1, runs + 1):

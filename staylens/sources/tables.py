@@ -4,6 +4,7 @@ The schemas are fixed, so reading starts without a job to infer them.
 """
 
 import posixpath
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -32,24 +33,26 @@ def raw_events_stream(spark: SparkSession, data_dir: str, in_portions: bool = Fa
 
 def topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """An archive of the message topic: one row per record, its payload unparsed."""
-    reader = spark.read.schema(schema.MESSAGES).option("recursiveFileLookup", True)
-    return reader.parquet(table_path(data_dir, "topic_messages"))
+    path = table_path(data_dir, "topic_messages")
+    messages = spark.read.schema(schema.MESSAGES).parquet(path, recursiveFileLookup=True)
+    return _ready_to_parse(messages, path, schema.MESSAGE_ADDRESS)
 
 
 def topic_messages_stream(spark: SparkSession, data_dir: str, in_portions: bool = False) -> DataFrame:
     """The topic archive as a stream. Its first batch is the whole backlog, unless it comes ``in_portions``."""
     path = table_path(data_dir, "topic_messages")
-    return parquet_stream(spark, path, schema.MESSAGES, in_portions, recursiveFileLookup=True)
+    messages = parquet_stream(spark, path, schema.MESSAGES, in_portions, recursiveFileLookup=True)
+    return _ready_to_parse(messages, path, schema.MESSAGE_ADDRESS)
 
 
 def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """An archive of the flat CSV event files, one row per line."""
-    return spark.read.schema(schema.LINES).parquet(table_path(data_dir, "csv_lines"))
+    return _lines(spark, table_path(data_dir, "csv_lines"))
 
 
 def jsonl_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """An archive of the nested JSON Lines event files, one row per line."""
-    return spark.read.schema(schema.LINES).parquet(table_path(data_dir, "jsonl_lines"))
+    return _lines(spark, table_path(data_dir, "jsonl_lines"))
 
 
 def city_stats_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +60,11 @@ def city_stats_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schema.CITY_STATS_VERSIONS).parquet(table_path(data_dir, "city_stats_log"))
 
 
+def city_stats_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change log as a stream that follows it as it grows."""
+    return parquet_stream(spark, table_path(data_dir, "city_stats_log"), schema.CITY_STATS_VERSIONS, in_portions=True)
+
+
 def parquet_stream(
     spark: SparkSession, path: str, columns: StructType, in_portions: bool = False, **options: str | int | bool
 ) -> DataFrame:
@@ -72,3 +80,13 @@ def parquet_stream(
         parent, name = posixpath.split(path)
         path = posixpath.join(parent, f"{{{name}}}")
     return spark.readStream.schema(columns).options(**options).parquet(path)
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    return _ready_to_parse(spark.read.schema(schema.LINES).parquet(path), path, ["line_id"])
+
+
+def _ready_to_parse(rows: DataFrame, path: str, row_key: Sequence[str]) -> DataFrame:
+    """A single file may be one row group, which one task would have to parse alone. Folders need no shuffle."""
+    spark = rows.sparkSession
+    return rows.repartition(spark.sparkContext.defaultParallelism, *row_key) if Folder(spark, path).is_file() else rows

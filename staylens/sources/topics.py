@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.columns import row_number_in_task
 from staylens.schema import MESSAGES
+from staylens.session import shuffle_width
 from staylens.sources.tables import parquet_stream
 from staylens.stores.batch_log import BatchLog
 from staylens.stores.folders import Folder
@@ -41,12 +42,12 @@ class KafkaTopic:
         """The topic as a stream; ``maxOffsetsPerTrigger`` bounds its batches."""
         if not isinstance(starting_offsets, str):
             starting_offsets = json.dumps({self.name: dict(starting_offsets)})
-        reader = self.spark.readStream.format("kafka").options(**self._connection(), **options)
-        return _as_messages(reader.options(subscribe=self.name, startingOffsets=starting_offsets).load())
+        reader = self.spark.readStream.format("kafka").options(**self._subscription())
+        return _as_messages(reader.options(startingOffsets=starting_offsets, **options).load())
 
     def read(self) -> DataFrame:
         """Everything that the topic holds now."""
-        return _as_messages(self.spark.read.format("kafka").options(**self._connection(), subscribe=self.name).load())
+        return _as_messages(self.spark.read.format("kafka").options(**self._subscription()).load())
 
     def send(self, rows: DataFrame) -> None:
         """Send payloads as keyless records."""
@@ -64,6 +65,10 @@ class KafkaTopic:
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
+    def _subscription(self) -> dict[str, str]:
+        # minPartitions divides a busy partition among tasks by offset, where Spark would give it to just one.
+        return {"subscribe": self.name, "minPartitions": str(shuffle_width(self.spark)), **self._connection()}
+
 
 class FolderTopic:
     """A topic kept as Parquet, with one subfolder for each delivery of messages."""

@@ -2,5 +2,6 @@
 
 Each ``start_*`` function takes a stream, a place to write to and a checkpoint folder, and returns the running query.
 All of them resume from their checkpoint and store a retried batch only once. The ready-made queries of
-``(spark, data_dir)`` run a job over a table's backlog and return what it stored.
+``(spark, data_dir)`` run a job over a table's backlog and return what it stored. Store and checkpoint lie in
+their ``folder``, by default a new one; a run on the folder of an earlier run continues where that one stopped.
 """

@@ -90,10 +90,16 @@ class CheckoutAlerts:
         self._alerts.write_batch(checkouts, batch_id)
 
 
-def abandoned_checkout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An alert for each checkout that no booking follows within 30 minutes."""
-    work = new_work_folder(spark, "checkout-alerts")
-    alerts = CheckoutAlerts(spark, work)
-    alerts.start(tables.raw_events_stream(spark, data_dir), f"{work}/checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
-    alerts.close()
+def abandoned_checkout_stream(
+    spark: SparkSession, data_dir: str, input_ends: bool = True, folder: str | None = None
+) -> DataFrame:
+    """An alert for each checkout that no booking follows within 30 minutes.
+
+    Unless the ``input_ends`` with this run, undecided checkouts wait for the next run on the same ``folder``.
+    """
+    folder = folder or new_work_folder(spark, "checkout-alerts")
+    alerts = CheckoutAlerts(spark, folder)
+    alerts.start(tables.raw_events_stream(spark, data_dir), f"{folder}/checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
+    if input_ends:
+        alerts.close()
     return alerts.read()

@@ -94,6 +94,13 @@ def start_closed_windows(
     return start_stream("closed_city_stats", stats, sink, checkpoint, trigger, emits_on_watermark=True)
 
 
+def start_stats_upsert(
+    versions: DataFrame, table: CurrentStats, checkpoint: str, trigger: Trigger = DEFAULT_TRIGGER
+) -> StreamingQuery:
+    """Merge a stream of change log rows into the table of current statistics."""
+    return start_stream("city_stats_upsert", versions, table, checkpoint, trigger)
+
+
 def late_rows_dropped(query: StreamingQuery) -> int:
     """What the watermark dropped in recent batches. A task's late events of one window and city count as one."""
     return sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
@@ -125,62 +132,65 @@ def start_daily_leaders(
     return start_stream("daily_leaders", counts, board, checkpoint, trigger, output_mode="update")
 
 
-def city_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_stats_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The latest stored statistics per city and 50-minute window after streaming the topic."""
-    work = new_work_folder(spark, "city-stats")
-    change_log = change_log_in_folder(spark, f"{work}/log")
+    folder = folder or new_work_folder(spark, "city-stats")
+    change_log = change_log_in_folder(spark, f"{folder}/log")
     stats = message_stats(tables.topic_messages_stream(spark, data_dir))
-    start_changed_windows(stats, change_log, f"{work}/checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
+    start_changed_windows(stats, change_log, f"{folder}/checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
     return current_stats(change_log.read())
 
 
-def city_stats_updates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_stats_updates_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The change log that results when the topic arrives one day per batch and the watermark drops late messages."""
-    work = new_work_folder(spark, "city-stats-updates")
-    replay = Replay(tables.topic_messages(spark, data_dir), slot_number("arrived_at", DAY), f"{work}/replay")
+    folder = folder or new_work_folder(spark, "city-stats-updates")
+    replay = Replay(tables.topic_messages(spark, data_dir), slot_number("arrived_at", DAY), f"{folder}/replay")
     stats = message_stats(replay.stream, arrival_day=utc_day(F.max("arrived_at")))
-    change_log = BatchLog(spark, f"{work}/log", stats.schema)
-    query = start_changed_windows(stats, change_log, f"{work}/checkpoint", WITHOUT_PAUSE)
+    change_log = BatchLog(spark, f"{folder}/log", stats.schema)
+    query = start_changed_windows(stats, change_log, f"{folder}/checkpoint", WITHOUT_PAUSE)
     replay.run(query)
     log.info("The watermark dropped %d late rows", late_rows_dropped(query))
     return change_log.read().select("arrival_day", *CITY_STATS.names)
 
 
-def city_stats_closed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_stats_closed_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The statistics of the windows that the watermark has closed."""
-    work = new_work_folder(spark, "closed-city-stats")
-    closed = change_log_in_folder(spark, f"{work}/closed")
+    folder = folder or new_work_folder(spark, "closed-city-stats")
+    closed = change_log_in_folder(spark, f"{folder}/closed")
     stats = message_stats(tables.topic_messages_stream(spark, data_dir))
-    start_closed_windows(stats, closed, f"{work}/checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
+    start_closed_windows(stats, closed, f"{folder}/checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
     return closed.read().drop("batch_id")
 
 
-def sliding_city_stats_stream(spark: SparkSession, data_dir: str, slide: timedelta = REFRESH_INTERVAL) -> DataFrame:
+def sliding_city_stats_stream(
+    spark: SparkSession, data_dir: str, slide: timedelta = REFRESH_INTERVAL, folder: str | None = None
+) -> DataFrame:
     """Each city's searches, bookings and sales over the last 50 minutes, refreshed every 10 minutes."""
-    work = new_work_folder(spark, "sliding-city-stats")
-    table = CurrentStats(spark, f"{work}/table")
+    folder = folder or new_work_folder(spark, "sliding-city-stats")
+    table = CurrentStats(spark, f"{folder}/table")
     stats = window_stats(tables.raw_events_stream(spark, data_dir), slide=slide, lateness=DEFAULT_LATENESS)
-    start_changed_windows(stats, table, f"{work}/checkpoint", UNTIL_CAUGHT_UP, "sliding_city_stats").awaitTermination()
+    query = start_changed_windows(stats, table, f"{folder}/checkpoint", UNTIL_CAUGHT_UP, "sliding_city_stats")
+    query.awaitTermination()
     return table.read().drop("batch_id")
 
 
-def city_stats_upsert(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
+def city_stats_upsert(spark: SparkSession, data_dir: str, deliveries: int = 3, folder: str | None = None) -> DataFrame:
     """The table of current statistics after merging the change log into it in several deliveries."""
-    work = new_work_folder(spark, "city-stats-upsert")
-    table = CurrentStats(spark, f"{work}/table")
+    folder = folder or new_work_folder(spark, "city-stats-upsert")
+    table = CurrentStats(spark, f"{folder}/table")
     versions = tables.city_stats_log(spark, data_dir)
     first, last = versions.agg(F.min("batch_id"), F.max("batch_id")).first()
     if first is not None:
         delivery = F.floor((F.col("batch_id") - first) / (last - first + 1) * deliveries)
-        replay = Replay(versions, delivery, f"{work}/replay")
-        replay.run(start_stream("city_stats_upsert", replay.stream, table, f"{work}/checkpoint", WITHOUT_PAUSE))
+        replay = Replay(versions, delivery, f"{folder}/replay")
+        replay.run(start_stats_upsert(replay.stream, table, f"{folder}/checkpoint", WITHOUT_PAUSE))
     return table.read()
 
 
-def daily_leaders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_leaders_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The board of each day's three most searched and three most booked cities."""
-    work = new_work_folder(spark, "daily-leaders")
-    board = leader_board(spark, f"{work}/board")
+    folder = folder or new_work_folder(spark, "daily-leaders")
+    board = leader_board(spark, f"{folder}/board")
     events = tables.raw_events_stream(spark, data_dir, in_portions=True)
-    start_daily_leaders(events, board, f"{work}/checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
+    start_daily_leaders(events, board, f"{folder}/checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
     return board.read()

@@ -75,10 +75,10 @@ def _merge_entries(entries: DataFrame) -> DataFrame:
     )
 
 
-def booking_ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def booking_ledger_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The ledger after streaming all booking and cancellation events into it."""
-    work = new_work_folder(spark, "booking-ledger")
-    ledger = BookingLedger(spark, f"{work}/ledger")
+    folder = folder or new_work_folder(spark, "booking-ledger")
+    ledger = BookingLedger(spark, f"{folder}/ledger")
     events = tables.raw_events_stream(spark, data_dir, in_portions=True)
-    ledger.start(events, f"{work}/checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
+    ledger.start(events, f"{folder}/checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
     return ledger.read()

@@ -171,42 +171,42 @@ def start_deduplication(
     return start_stream("deduplication", distinct.drop("digest"), output, checkpoint, trigger)
 
 
-def consume_topic(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def consume_topic(spark: SparkSession, data_dir: str, strict: bool = False, folder: str | None = None) -> DataFrame:
     """The topic read from its start, with its messages decoded and counted per partition."""
-    work = new_work_folder(spark, "consumer")
-    counts = MessageCounts(spark, f"{work}/counts")
+    folder = folder or new_work_folder(spark, "consumer")
+    counts = MessageCounts(spark, f"{folder}/counts")
     messages = tables.topic_messages_stream(spark, data_dir, in_portions=True)
-    start_consumer(messages, counts, f"{work}/checkpoint", UNTIL_CAUGHT_UP, strict).awaitTermination()
+    start_consumer(messages, counts, f"{folder}/checkpoint", UNTIL_CAUGHT_UP, strict).awaitTermination()
     log.info("Consumed %d messages", counts.total())
     return counts.read()
 
 
-def land_raw_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_raw_events_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The raw store after landing every message of the topic."""
-    work = new_work_folder(spark, "raw-landing")
-    store = RawStore.in_folder(spark, f"{work}/raw")
+    folder = folder or new_work_folder(spark, "raw-landing")
+    store = RawStore.in_folder(spark, f"{folder}/raw")
     messages = tables.topic_messages_stream(spark, data_dir, in_portions=True)
-    query = start_raw_landing(messages, store, f"{work}/checkpoint", UNTIL_CAUGHT_UP)
+    query = start_raw_landing(messages, store, f"{folder}/checkpoint", UNTIL_CAUGHT_UP)
     query.awaitTermination()
     log.info("%d messages were unreadable", unreadable_messages(query))
     return store.read().select(*MESSAGE_ADDRESS, *EVENT_FIELDS)
 
 
-def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_messages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The messages that validation set aside, with their size and the reason."""
-    work = new_work_folder(spark, "quarantine")
-    quarantine = Quarantine(spark, f"{work}/messages")
+    folder = folder or new_work_folder(spark, "quarantine")
+    quarantine = Quarantine(spark, f"{folder}/messages")
     messages = tables.topic_messages_stream(spark, data_dir, in_portions=True)
-    quarantine.start(messages, f"{work}/checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
+    quarantine.start(messages, f"{folder}/checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
     return quarantine.rejected().select(*MESSAGE_ADDRESS, payload_bytes().alias("payload_bytes"), "reason")
 
 
-def dedup_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_messages_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The messages passed on after dropping repeated payloads."""
-    work = new_work_folder(spark, "deduplication")
-    output = FolderTopic(spark, f"{work}/topic")
+    folder = folder or new_work_folder(spark, "deduplication")
+    output = FolderTopic(spark, f"{folder}/topic")
     messages = tables.topic_messages_stream(spark, data_dir, in_portions=True)
-    start_deduplication(messages, output, f"{work}/checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
+    start_deduplication(messages, output, f"{folder}/checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
     return output.read().select(
         F.sha2("payload", 256).alias("payload_sha256"), payload_bytes().alias("payload_bytes"), *MESSAGE_ADDRESS
     )

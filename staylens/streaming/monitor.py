@@ -107,12 +107,14 @@ def _history_rows(reports: DataFrame) -> DataFrame:
     )
 
 
-def stream_progress_monitor(spark: SparkSession, data_dir: str, delivery: timedelta = timedelta(days=4)) -> DataFrame:
+def stream_progress_monitor(
+    spark: SparkSession, data_dir: str, delivery: timedelta = timedelta(days=4), folder: str | None = None
+) -> DataFrame:
     """The progress of raw landing and city statistics while the topic is replayed to them a few days at a time."""
-    work = new_work_folder(spark, "progress")
-    replay = Replay(tables.topic_messages(spark, data_dir), slot_number("arrived_at", delivery), f"{work}/replay")
-    service = LiveService(replay.stream, Stores.in_folder(spark, work), f"{work}/checkpoints", WITHOUT_PAUSE)
-    monitor = ProgressMonitor(spark, f"{work}/progress")
+    folder = folder or new_work_folder(spark, "progress")
+    replay = Replay(tables.topic_messages(spark, data_dir), slot_number("arrived_at", delivery), f"{folder}/replay")
+    service = LiveService(replay.stream, Stores.in_folder(spark, folder), f"{folder}/checkpoints", WITHOUT_PAUSE)
+    monitor = ProgressMonitor(spark, f"{folder}/progress")
     try:
         service.start(RAW, STATS)
         for _ in replay.deliveries(list(service.queries.values())):

@@ -6,29 +6,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from staylens.sources.tables import parquet_stream
+from staylens.stores.batch_log import BatchLog
 from staylens.stores.folders import Folder
-from staylens.stores.new_table import write_parquet
 
 
 class Replay:
-    """Splits ``rows`` by a non-null ``delivery`` number. Each delivery becomes one batch, however many files it has."""
+    """Splits ``rows`` by a non-null ``delivery`` number. Each delivery becomes one batch, however many files it has.
+
+    A replay with the ``path`` of an interrupted one makes the deliveries that were still waiting.
+    """
 
     def __init__(self, rows: DataFrame, delivery: Column, path: str):
         self._spark = rows.sparkSession
-        self._path = path
-        write_parquet(rows.withColumn("delivery", delivery), f"{path}/waiting", partition_by=["delivery"])
-        Folder(self._spark, f"{path}/delivered").create()
-        self.stream = parquet_stream(self._spark, f"{path}/delivered", rows.schema, recursiveFileLookup=True)
+        numbered = rows.withColumn("delivery", delivery)
+        staging = BatchLog(self._spark, path, numbered.schema, partition_by=["delivery"], id_column="waiting")
+        if staging.is_empty():
+            staging.write_batch(numbered, 0)
+        self._waiting = staging.folder_of(0)
+        self._delivered = Folder(self._spark, f"{path}/delivered")
+        self._delivered.create()
+        self.stream = parquet_stream(self._spark, self._delivered.path, rows.schema, recursiveFileLookup=True)
 
     def deliveries(self, queries: Sequence[StreamingQuery]) -> Iterator[int]:
         """Make the deliveries in order, yielding each number once all ``queries`` have processed it."""
-        for number in Folder(self._spark, f"{self._path}/waiting").partition_numbers("delivery"):
-            waiting = Folder(self._spark, f"{self._path}/waiting/delivery={number}")
-            waiting.rename_to(Folder(self._spark, f"{self._path}/delivered/{number}"))
-            for query in queries:
-                # The first wait can end on a look for files that began before the rename; the second cannot.
-                query.processAllAvailable()
-                query.processAllAvailable()
+        _catch_up(queries)
+        for number in self._waiting.partition_numbers("delivery"):
+            waiting = Folder(self._spark, f"{self._waiting.path}/delivery={number}")
+            waiting.rename_to(Folder(self._spark, f"{self._delivered.path}/{number}"))
+            _catch_up(queries)
             yield number
 
     def run(self, *queries: StreamingQuery) -> None:
@@ -39,3 +44,10 @@ class Replay:
         finally:
             for query in queries:
                 query.stop()
+
+
+def _catch_up(queries: Sequence[StreamingQuery]) -> None:
+    for query in queries:
+        # The first wait can end on a look for files that began before the latest delivery; the second cannot.
+        query.processAllAvailable()
+        query.processAllAvailable()

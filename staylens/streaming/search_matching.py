@@ -106,10 +106,10 @@ class SearchMatcher:
         }
 
 
-def search_booking_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_booking_join_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every booking paired with its session's searches for the same city in the hour before."""
-    work = new_work_folder(spark, "search-matching")
-    matcher = SearchMatcher(spark, work)
+    folder = folder or new_work_folder(spark, "search-matching")
+    matcher = SearchMatcher(spark, folder)
     events, backlog = tables.raw_events_stream(spark, data_dir), tables.raw_events(spark, data_dir)
-    matcher.start(events, f"{work}/checkpoint", UNTIL_CAUGHT_UP, backlog).awaitTermination()
+    matcher.start(events, f"{folder}/checkpoint", UNTIL_CAUGHT_UP, backlog).awaitTermination()
     return matcher.read()

@@ -152,9 +152,9 @@ def report_from_csv(spark: SparkSession, csv_path: str, path: str, anchor: datet
     return daily_figures(stores.raw.read()).drop("stays")
 
 
-def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fan_out(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The two stores reconciled per city, after running all three queries over the topic."""
-    work = new_work_folder(spark, "live-service")
-    stores = Stores.in_folder(spark, work)
-    LiveService(tables.topic_messages_stream(spark, data_dir), stores, f"{work}/checkpoints", UNTIL_CAUGHT_UP).run()
+    folder = folder or new_work_folder(spark, "live-service")
+    stores = Stores.in_folder(spark, folder)
+    LiveService(tables.topic_messages_stream(spark, data_dir), stores, f"{folder}/checkpoints", UNTIL_CAUGHT_UP).run()
     return stores.reconcile()

@@ -130,19 +130,19 @@ def start_visits(
     return start_stream("visits", moments, table, checkpoint, trigger)
 
 
-def session_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_state_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """What each session is currently looking for, although its events arrive out of order."""
-    work = new_work_folder(spark, "session-states")
-    table = session_state_table(spark, f"{work}/table")
+    folder = folder or new_work_folder(spark, "session-states")
+    table = session_state_table(spark, f"{folder}/table")
     events = tables.raw_events_stream(spark, data_dir, in_portions=True)
-    start_session_states(events, table, f"{work}/checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
+    start_session_states(events, table, f"{folder}/checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
     return table.read()
 
 
-def user_visits_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_visits_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each user's events cut into visits by half an hour of inactivity, without relying on session ids."""
-    work = new_work_folder(spark, "visits")
-    table = visit_table(spark, f"{work}/table")
+    folder = folder or new_work_folder(spark, "visits")
+    table = visit_table(spark, f"{folder}/table")
     events = tables.raw_events_stream(spark, data_dir, in_portions=True)
-    start_visits(events, table, f"{work}/checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
+    start_visits(events, table, f"{folder}/checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
     return table.read()

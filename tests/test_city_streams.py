@@ -1,21 +1,27 @@
 """City statistics on a stream. Every batch here is a run of its own, so each one resumes from a checkpoint."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from staylens import schema
 from staylens.plans.cities.change_log import current_stats
+from staylens.sources import tables
+from staylens.sql_definitions import sql_definition
+from staylens.stores.batch_log import BatchLog
 from staylens.streaming.city_stats import (
     CurrentStats,
     change_log_in_folder,
+    city_stats_updates_stream,
     late_rows_dropped,
     message_stats,
     start_changed_windows,
     start_closed_windows,
+    start_stats_upsert,
 )
 from staylens.streaming.monitor import stream_progress_monitor
 from staylens.streaming.runner import UNTIL_CAUGHT_UP, WITHOUT_PAUSE
 from staylens.streaming.service import CONSOLE, RAW, STATS, LiveService, Stores
-from tests.support import Inbox, at, forget_last_commit, frame, payload, rows, sql_rows
+from tests.support import Inbox, assert_matches_sql, at, forget_last_commit, frame, payload, rows, sql_rows
 
 LOG_COLUMNS = ("batch_id", *schema.CITY_STATS.names)
 
@@ -98,6 +104,32 @@ def test_stale_and_repeated_versions_leave_the_current_statistics_alone(spark, t
     assert rows(table.read(), "batch_id", "sales_volume") == [(7, 20.0)]
 
 
+def test_the_current_statistics_follow_a_growing_change_log(spark, tmp_path):
+    versions = Stores.in_folder(spark, str(tmp_path)).change_log
+    table = CurrentStats(spark, str(tmp_path / "current"))
+    for batch_id, sales in enumerate([90.0, 20.0]):
+        record = dict(zip(schema.CITY_STATS.names, (at("09:30"), "Rome", 1, 1, sales)))
+        versions.write_batch(frame(spark, [record], schema.CITY_STATS), batch_id)
+        stream = tables.city_stats_log_stream(spark, str(tmp_path))
+        start_stats_upsert(stream, table, str(tmp_path / "checkpoint"), UNTIL_CAUGHT_UP).awaitTermination()
+        assert rows(table.read(), "batch_id", "sales_volume") == [(batch_id, sales)]
+
+
+def test_an_interrupted_replay_ends_in_the_same_change_log(spark, awkward_dir, tmp_path, monkeypatch):
+    write_batch = BatchLog.write_batch
+
+    def write_and_die(store: BatchLog, batch, batch_id: int) -> None:
+        write_batch(store, batch, batch_id)
+        if batch_id == 3:
+            raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(BatchLog, "write_batch", write_and_die)
+        city_stats_updates_stream(spark, awkward_dir, folder=str(tmp_path))
+    resumed = city_stats_updates_stream(spark, awkward_dir, folder=str(tmp_path))
+    assert_matches_sql(resumed, sql_definition(city_stats_updates_stream), awkward_dir)
+
+
 def test_one_query_of_the_service_restarts_while_the_others_run(spark, inbox, tmp_path, capsys):
     city = "A name that is too long for a truncated display"
     stores = Stores.in_folder(spark, str(tmp_path))

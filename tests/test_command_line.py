@@ -51,6 +51,19 @@ def test_files_reach_the_reports_through_topic_and_service(spark, run, csv_path,
     assert rows(spark.read.parquet(str(tmp_path / "ledger")), "booking_id", "status") == [("b", "active")]
 
 
+def test_a_query_on_its_earlier_folder_takes_only_what_is_new(run, csv_path, tmp_path):
+    for _ in range(2):
+        run("publish", csv_path, tmp_path / "topic_messages.parquet", "--anchor", at("10:00"))
+        shown = run("query", "city_stats_stream", tmp_path, "--folder", tmp_path / "job")
+    assert "|Rome            |2            |2              |481.0" in shown
+    assert sorted(path.name for path in (tmp_path / "job" / "log").iterdir()) == ["batch_id=0", "batch_id=1"]
+
+
+def test_the_parameters_of_a_query_are_its_options(run, awkward_dir):
+    assert "Rome" in run("query", "top_search_city", awkward_dir)
+    assert "Rome" not in run("query", "top_search_city", awkward_dir, "--period", "2030-01-01/2030-01-02T12:00")
+
+
 def test_repeating_the_chain_stores_nothing_twice(run, csv_path, tmp_path):
     reports = [run("chain", csv_path, tmp_path / "site", "--anchor", at("10:00")) for _ in range(2)]
     assert "|2025-06-13|Rome    |1       |1       |240.5|3.0" in reports[0]

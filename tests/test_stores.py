@@ -72,14 +72,15 @@ def test_a_folder_topic_starts_at_the_given_offsets(spark, tmp_path):
     assert rows(spark.read.parquet(str(tmp_path / "copy")), "payload") == [(b"c",)]
 
 
-def test_kafka_gets_the_callers_address_credentials_and_offsets(spark):
+def test_kafka_gets_the_callers_address_credentials_and_offsets():
     session, payloads = MagicMock(), MagicMock()
+    session.conf.get.return_value = "64"
     topic = KafkaTopic(session, "broker.invalid:9092", "clicks", {"kafka.ssl.key.password": PASSWORD})
     topic.stream({0: 12})
     topic.send(payloads)
     common = {"format": "kafka", "kafka.bootstrap.servers": "broker.invalid:9092", "kafka.ssl.key.password": PASSWORD}
     offsets = json.dumps({"clicks": {"0": 12}})
-    assert options_given(session) == common | {"subscribe": "clicks", "startingOffsets": offsets}
+    assert options_given(session) == common | {"subscribe": "clicks", "startingOffsets": offsets, "minPartitions": "64"}
     assert options_given(payloads) == common | {"topic": "clicks"}
     assert PASSWORD not in repr(topic)
 
