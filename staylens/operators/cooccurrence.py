@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.operators.ranking import top_per_group
-from staylens.operators.skew import salted_join
+from staylens.operators.skew import CrowdedKeys, salted_join
 from staylens.workspace import materialize
 
 DEFAULT_PAIR_LIMIT = 512
@@ -37,7 +37,7 @@ def top_companions(
     if tier_numbers:
         best = _best_across_tiers(materialize(salted_join(members, large, ["group"], "left")), tier_numbers, count)
     else:
-        best = _best(_pairs_in_small_groups(members), count)
+        best = _best(_both_ways(_pairs_in_small_groups(members)), count)
 
     groups = members.groupBy("item").count()
     sized = salted_join(materialize(best), groups.toDF("companion", "companion_count"), ["companion"])
@@ -50,16 +50,21 @@ def _best(pairs: DataFrame, count: int) -> DataFrame:
 
 
 def _pairs_in_small_groups(members: DataFrame) -> DataFrame:
+    """The ``shared`` groups of each ``item`` and greater ``companion``."""
     items = F.col("items")
-    rising = (
+    return (
         members.groupBy("group")
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .select(items, F.posexplode(items).alias("index", "first"))
-        .select("first", F.explode(F.slice(items, F.col("index") + 2, F.size(items))).alias("second"))
-        .groupBy("first", "second")
+        .select(items, F.posexplode(items).alias("index", "item"))
+        .select("item", F.explode(F.slice(items, F.col("index") + 2, F.size(items))).alias("companion"))
+        .groupBy("item", "companion")
         .agg(F.count("*").alias("shared"))
     )
-    return rising.select(F.stack(F.lit(2), "first", "second", "second", "first").alias("item", "companion"), "shared")
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    mirrored = F.stack(F.lit(2), "item", "companion", "companion", "item")
+    return pairs.select(mirrored.alias("item", "companion"), "shared")
 
 
 @dataclass(frozen=True)
@@ -68,15 +73,16 @@ class _Tier:
 
     kinds: DataFrame
     overlaps: DataFrame
+    popular: CrowdedKeys
 
     @classmethod
-    def build(cls, members: DataFrame, number: int) -> "_Tier":
+    def build(cls, members: DataFrame, number: int, popular: CrowdedKeys) -> "_Tier":
         # 128 bits that depend on an item's set of groups and not on their order.
         kind = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "group")).alias(half) for half in ("high", "low")))
         kinds = materialize(members.where(F.col("tier") >= number).groupBy("item").agg(kind.alias("kind")))
         # A group's kinds are compared tile by tile, so that no task gets more than its share of a varied group.
         tiles = (
-            salted_join(members.where(F.col("tier") == number), kinds, ["item"])
+            salted_join(members.where(F.col("tier") == number), kinds, ["item"], crowded=popular)
             .groupBy("group", "tiles", F.pmod(F.xxhash64("kind"), "tiles").alias("tile"))
             .agg(F.collect_set("kind").alias("kinds"))
         )
@@ -90,26 +96,23 @@ class _Tier:
             .groupBy("kind", "other_kind")
             .agg(F.count("*").alias("overlap"))
         )
-        return cls(kinds, materialize(overlaps))
+        return cls(kinds, materialize(overlaps), popular)
 
     def add_to(self, pairs: DataFrame) -> DataFrame:
         """The pairs with this tier's shared groups added to their counts."""
-        for lookup, keys in (
-            (self.kinds, ["item"]),
-            (self.kinds.toDF("companion", "other_kind"), ["companion"]),
-            (self.overlaps, ["kind", "other_kind"]),
-        ):
-            pairs = salted_join(materialize(pairs), lookup, keys, "left")
+        for side, kind in (("item", "kind"), ("companion", "other_kind")):
+            pairs = salted_join(pairs, self.kinds.toDF(side, kind), [side], "left", self.popular.renamed(side))
+        pairs = salted_join(materialize(pairs), self.overlaps, ["kind", "other_kind"], "left")
         return pairs.select("item", "companion", (F.col("shared") + F.coalesce("overlap", F.lit(0))).alias("shared"))
 
     def candidates(self, higher_tiers: list["_Tier"], count: int) -> DataFrame:
         """Each item's best companions if groups below this tier are ignored. One more is kept for the item itself."""
         leaders = materialize(top_per_group(self.kinds, ["kind"], ["item"], count + 1))
-        spokesmen = leaders.where(F.col("position") == 1).drop("position")
+        delegates = leaders.where(F.col("position") == 1).drop("position")
         companions = leaders.select(F.col("kind").alias("other_kind"), F.col("item").alias("companion"))
-        pairs = self.overlaps.join(spokesmen, "kind").join(companions, "other_kind")
+        pairs = self.overlaps.join(delegates, "kind").join(companions, "other_kind")
         pairs = _with_tiers(pairs.select("item", "companion", F.col("overlap").alias("shared")), higher_tiers)
-        per_kind = _best(pairs, count + 1).join(spokesmen, "item").select("kind", "companion", "shared")
+        per_kind = _best(pairs, count + 1).join(delegates, "item").select("kind", "companion", "shared")
         return salted_join(self.kinds, per_kind, ["kind"]).where(F.col("item") != F.col("companion")).drop("kind")
 
 
@@ -121,8 +124,9 @@ def _with_tiers(pairs: DataFrame, tiers: list[_Tier]) -> DataFrame:
 
 def _best_across_tiers(members: DataFrame, tier_numbers: list[int], count: int) -> DataFrame:
     # A pair's count is exact in the lowest tier where it meets and too low in any other, so its maximum is right.
-    tiers = [_Tier.build(members, number) for number in tier_numbers]
+    popular = CrowdedKeys.measure(members, ["item"])
+    tiers = [_Tier.build(members, number, popular) for number in tier_numbers]
     small_pairs = _with_tiers(_pairs_in_small_groups(members.where(F.col("tier").isNull())), tiers)
     candidates = [tier.candidates(tiers[index + 1 :], count) for index, tier in enumerate(tiers)]
-    everything = reduce(DataFrame.unionByName, candidates, _best(small_pairs, count).drop("position"))
+    everything = reduce(DataFrame.unionByName, candidates, _best(_both_ways(small_pairs), count).drop("position"))
     return _best(everything.groupBy("item", "companion").agg(F.max("shared").alias("shared")), count)

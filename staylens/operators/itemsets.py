@@ -73,7 +73,7 @@ def _extended(sets: DataFrame, pairs: DataFrame, last: str, following: str, popu
     """Narrow ``items`` to those that follow the ``last`` member in one of ``pairs``, and add each in turn."""
     followers = pairs.groupBy(F.col("a").alias(last)).agg(F.collect_list("b").alias("followers"))
     return (
-        salted_join(sets, followers, [last], crowded=CrowdedKeys([last], popular.pieces))
+        salted_join(sets, followers, [last], crowded=popular.renamed(last))
         .withColumn("items", F.array_intersect("followers", "items"))
         .drop("followers")
         .withColumn(following, F.explode("items"))

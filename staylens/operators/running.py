@@ -81,7 +81,7 @@ def with_running(
     """
     spark = rows.sparkSession
     if not keys:
-        return _fold_blocks(_cut(rows, order, shuffle_width(spark)), keys, measures)
+        return _fold_in_blocks(rows, keys, order, measures, shuffle_width(spark))
     if crowded is None:
         crowded = CrowdedKeys.measure(rows, keys)
     window = Window.partitionBy(*keys).orderBy(*order)
@@ -89,8 +89,8 @@ def with_running(
     if not crowded:
         return rows.withColumns(folds)
     blocks = min(max(sum(crowded.pieces.values()), shuffle_width(spark)), most_pieces(spark))
-    cut = _cut(rows.where(crowded.holds_row()), [*keys, *order], blocks)
-    return rows.where(~crowded.holds_row()).withColumns(folds).unionByName(_fold_blocks(cut, keys, measures))
+    large_groups = _fold_in_blocks(rows.where(crowded.holds_row()), keys, order, measures, blocks)
+    return rows.where(~crowded.holds_row()).withColumns(folds).unionByName(large_groups)
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -110,7 +110,10 @@ def _cut(rows: DataFrame, order: Sequence[Column | str], blocks: int) -> DataFra
     return materialize(numbered)
 
 
-def _fold_blocks(cut: DataFrame, keys: Sequence[str], measures: Mapping[str, Running]) -> DataFrame:
+def _fold_in_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], measures: Mapping[str, Running], blocks: int
+) -> DataFrame:
+    cut = _cut(rows, [*keys, *order], blocks)
     summaries = cut.groupBy(*keys, _BLOCK).agg(*(measure.summary.alias(name) for name, measure in measures.items()))
     earlier_blocks = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     handovers = summaries.select(
@@ -124,8 +127,10 @@ def _fold_blocks(cut: DataFrame, keys: Sequence[str], measures: Mapping[str, Run
     handovers = F.broadcast(handovers.where(F.col("_earlier_blocks") > 0))
 
     own_block = Window.partitionBy(*keys, _BLOCK).orderBy(_SEQUENCE)
+    # One task per block. Left to go by compressed size, Spark would merge blocks full of copies into a single task.
     return (
-        cut.withColumns({name: measure.over(own_block) for name, measure in measures.items()})
+        cut.repartitionById(blocks, _BLOCK)
+        .withColumns({name: measure.over(own_block) for name, measure in measures.items()})
         .join(handovers, F.struct(*keys, _BLOCK) == F.col("_to"), "left")
         .withColumns({name: measure.join(F.col("_earlier")[name], F.col(name)) for name, measure in measures.items()})
         .drop(_BLOCK, _SEQUENCE, *handovers.columns)

@@ -64,6 +64,10 @@ class CrowdedKeys:
     def __bool__(self) -> bool:
         return bool(self.pieces)
 
+    def renamed(self, *keys: str) -> "CrowdedKeys":
+        """The same key values, for a table that holds them in other columns."""
+        return CrowdedKeys(keys, self.pieces)
+
     def holds_row(self) -> Column:
         """Whether a row's key is one of these. Never null."""
         return F.xxhash64(*self.keys).isin(*self.pieces)
