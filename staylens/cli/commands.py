@@ -2,13 +2,13 @@
 
 import inspect
 from argparse import Namespace
-from contextlib import suppress
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.catalog import optional_parameters, ready_made_queries
+from staylens.cli.signals import stop_request
 from staylens.functions.strict_json import utf8_text
 from staylens.plans.cities.questions import TimeRange, average_stays, longest_stay, top_city
 from staylens.plans.ingest.export import export_csv
@@ -20,6 +20,7 @@ from staylens.sources.topics import FolderTopic, KafkaTopic, Topic
 from staylens.stores.new_table import write_parquet
 from staylens.streaming.messages import MessageCounts, start_consumer
 from staylens.streaming.monitor import ProgressMonitor
+from staylens.streaming.runner import supervise
 from staylens.streaming.service import LiveService, Stores, report_from_csv
 from staylens.workspace import new_work_folder
 
@@ -57,10 +58,9 @@ def consume(options: Namespace) -> None:
     checkpoint = f"{options.folder}/checkpoints/consumer"
     consumer = start_consumer(messages, counts, checkpoint, options.trigger, options.strict)
     try:
-        with suppress(KeyboardInterrupt):
-            consumer.awaitTermination()
+        with stop_request() as stop:
+            supervise([consumer], stop)
     finally:
-        consumer.stop()
         print(f"Consumed {counts.total()} messages.")
 
 
@@ -76,8 +76,8 @@ def serve(options: Namespace) -> None:
         options.lateness,
         options.strict_price,
     )
-    with suppress(KeyboardInterrupt):
-        service.run(*options.only, watcher=_monitor(spark, options).record)
+    with stop_request() as stop:
+        service.run(*options.only, stop=stop, watcher=_monitor(spark, options).record)
 
 
 def stats(options: Namespace) -> None:

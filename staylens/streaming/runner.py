@@ -1,7 +1,9 @@
-"""Starting a stream into a batch sink, with the settings that all jobs share."""
+"""Starting a stream into a batch sink, with the settings that all jobs share, and seeing it to its end."""
 
 import zlib
+from collections.abc import Callable, Collection, Iterable
 from datetime import timedelta
+from threading import Event
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +22,10 @@ UNTIL_CAUGHT_UP = None
 # How far an event may lag behind the newest one and still be counted.
 DEFAULT_LATENESS = timedelta(minutes=30)
 
+Watcher = Callable[[Iterable[StreamingQuery]], None]
+
+_SECONDS_BETWEEN_CHECKS = 2
+
 _STREAMING_CLASSES = "org.apache.spark.sql.execution.streaming"
 
 # State lives on the executors' disks rather than their heaps, and a batch uploads only what it changed.
@@ -76,3 +82,19 @@ def start_stream(
             .foreachBatch(sink.write_batch)
             .start()
         )
+
+
+def supervise(queries: Collection[StreamingQuery], stop: Event | None = None, watcher: Watcher | None = None) -> None:
+    """Wait until the queries have all ended, one has failed, or ``stop`` is set. None is left running.
+
+    ``watcher`` is shown the queries every few seconds, and once more when they have ended.
+    """
+    try:
+        ended = False
+        while not ended and not (stop and stop.is_set()):
+            ended = all([query.awaitTermination(_SECONDS_BETWEEN_CHECKS) for query in queries])
+            if watcher:
+                watcher(queries)
+    finally:
+        for query in queries:
+            query.stop()

@@ -1,8 +1,8 @@
 """The live service: raw landing, city statistics and their display, started and stopped from one place."""
 
-from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from staylens.streaming.city_stats import (
     start_changed_windows,
 )
 from staylens.streaming.messages import start_raw_landing
-from staylens.streaming.runner import DEFAULT_LATENESS, DEFAULT_TRIGGER, UNTIL_CAUGHT_UP, Trigger
+from staylens.streaming.runner import DEFAULT_LATENESS, DEFAULT_TRIGGER, UNTIL_CAUGHT_UP, Trigger, Watcher, supervise
 from staylens.workspace import new_work_folder
 
 RAW = "raw"
@@ -36,8 +36,6 @@ QUERY_NAMES = (RAW, STATS, CONSOLE)
 # The name under which each query reports the newest arrival time of a batch.
 ARRIVAL_METRICS = "arrivals"
 
-_CHECK_INTERVAL = timedelta(seconds=5)
-
 
 @dataclass(frozen=True)
 class Stores:
@@ -105,26 +103,14 @@ class LiveService:
         for name in names or self.queries:
             self.queries[name].stop()
 
-    def run(self, *names: str, watcher: Callable[[Iterable[StreamingQuery]], None] | None = None) -> None:
-        """Start queries and wait until they have all ended. If one fails, the others are stopped too.
-
-        ``watcher`` is shown the queries every few seconds, and once more when they have ended.
-        """
+    def run(self, *names: str, stop: Event | None = None, watcher: Watcher | None = None) -> None:
+        """Start the named queries, by default all three, and :func:`supervise` them."""
         try:
             self.start(*names)
-            ended = False
-            while not ended:
-                ended = self.wait(_CHECK_INTERVAL)
-                if watcher:
-                    watcher(self.queries.values())
+            supervise(self.queries.values(), stop, watcher)
         finally:
             self.stop()
 
-    def wait(self, patience: timedelta) -> bool:
-        """Wait up to ``patience`` for each query and tell whether all have ended. Raises a failed one's error."""
-        ended = [query.awaitTermination(patience.total_seconds()) for query in self.queries.values()]
-        return all(ended)
-
     def _start_query(self, name: str) -> StreamingQuery:
         messages = self.messages.observe(ARRIVAL_METRICS, F.unix_micros(F.max("arrived_at")).alias("newest_micros"))
         checkpoint = f"{self.checkpoints}/{name}"

@@ -1,13 +1,17 @@
 """The commands, run one after another as an operator would."""
 
 import json
+import os
+import signal
 from datetime import timedelta
 
 import pytest
 
 from staylens.cli import main
 from staylens.cli.arguments import build_parser
-from tests.support import at, rows
+from staylens.sources.topics import FolderTopic
+from staylens.streaming.messages import MessageCounts
+from tests.support import at, messages, rows
 
 
 @pytest.fixture
@@ -51,6 +55,19 @@ def test_files_reach_the_reports_through_topic_and_service(spark, run, csv_path,
     assert rows(spark.read.parquet(str(tmp_path / "ledger")), "booking_id", "status") == [("b", "active")]
 
 
+def test_ctrl_c_stops_the_consumer_and_prints_its_total(spark, run, tmp_path, monkeypatch):
+    write_batch = MessageCounts.write_batch
+
+    def count_and_interrupt(counts: MessageCounts, batch, batch_id: int) -> None:
+        write_batch(counts, batch, batch_id)
+        os.kill(os.getpid(), signal.SIGINT)
+
+    FolderTopic(spark, str(tmp_path / "topic")).send(messages(spark, b"{}", b"[]"))
+    monkeypatch.setattr(MessageCounts, "write_batch", count_and_interrupt)
+    assert "Consumed 2 messages" in run("consume", tmp_path / "topic", tmp_path / "site")
+    assert spark.streams.active == []
+
+
 def test_a_query_on_its_earlier_folder_takes_only_what_is_new(run, csv_path, tmp_path):
     for _ in range(2):
         run("publish", csv_path, tmp_path / "topic_messages.parquet", "--anchor", at("10:00"))
