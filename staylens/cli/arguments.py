@@ -8,9 +8,10 @@ from datetime import date, datetime, timedelta
 
 from staylens.catalog import optional_parameters, ready_made_queries
 from staylens.cli import commands
-from staylens.plans.cities.questions import DEFAULT_RANGE, TimeRange
+from staylens.plans.cities.questions import DEFAULT_RANGE
 from staylens.plans.cities.windows import WINDOW_LENGTH
 from staylens.plans.ingest.publish import TICK
+from staylens.plans.periods import TimeRange
 from staylens.sources.topics import EARLIEST, LATEST, StartingOffsets
 from staylens.streaming.runner import DEFAULT_LATENESS, DEFAULT_TRIGGER, UNTIL_CAUGHT_UP
 from staylens.streaming.service import QUERY_NAMES
@@ -157,6 +158,7 @@ def _query(parser: ArgumentParser) -> None:
     by_type = {
         bool: {"action": BooleanOptionalAction, "help": "default: %(default)s"},
         int: {"type": int, "help": "default: %(default)s"},
+        date | None: {"type": date.fromisoformat, "help": "an ISO date"},
         date: {"type": date.fromisoformat, "help": "an ISO date (default: %(default)s)"},
         datetime: {"type": datetime.fromisoformat, "help": "an ISO time (default: %(default)s)"},
         timedelta: {"type": duration, "help": "a duration like 5s, 50m or 2d (default: %(default)s)"},

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from staylens.catalog import optional_parameters, ready_made_queries
 from staylens.cli.signals import stop_request
 from staylens.functions.strict_json import utf8_text
-from staylens.plans.cities.questions import TimeRange, average_stays, longest_stay, top_city
+from staylens.plans.cities.questions import average_stays, longest_stay, top_city
 from staylens.plans.ingest.export import export_csv
 from staylens.plans.ingest.publish import play_slices, publish, store_slices
+from staylens.plans.periods import TimeRange
 from staylens.schema import BOOKING, MESSAGE_ADDRESS, SEARCH
 from staylens.session import build_session
 from staylens.sources.event_files import nested_events, read_csv_events, read_lines

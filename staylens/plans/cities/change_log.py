@@ -4,12 +4,15 @@ The stream appends a window's running totals each time they change, so adding up
 events many times over. Only the version from the latest batch is current.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from staylens.functions.times import utc_day
-from staylens.plans.cities.windows import window_stats
+from staylens.plans.cities.windows import WINDOW_LENGTH, window_stats
+from staylens.plans.periods import events_since
 from staylens.schema import CITY_STATS, CITY_STATS_KEY, CITY_STATS_VOLUMES
 from staylens.sources import tables
 from staylens.stores.batch_log import BatchLog
@@ -81,8 +84,13 @@ def city_stats_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return roll_up(current_stats(tables.city_stats_log(spark, data_dir)))
 
 
-def city_stats_backfill(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """The stored statistics after merging in every window recomputed from the raw store."""
+def city_stats_backfill(
+    spark: SparkSession, data_dir: str, since: date | None = None, folder: str | None = None
+) -> DataFrame:
+    """The stored statistics after merging in every window recomputed from the raw store.
+
+    With ``since``, only the windows from that day on are recomputed.
+    """
     folder = folder or new_work_folder(spark, "stats-backfill")
-    versions, events = tables.city_stats_log(spark, data_dir), tables.raw_events(spark, data_dir)
-    return backfill(versions, events, folder)
+    events = events_since(tables.raw_events(spark, data_dir), since, WINDOW_LENGTH)
+    return backfill(tables.city_stats_log(spark, data_dir), events, folder)

@@ -1,7 +1,6 @@
 """The business questions: which city is booked most, which is searched most, and how long guests stay."""
 
-from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,28 +8,14 @@ from pyspark.sql import functions as F
 from staylens.functions.columns import filled
 from staylens.functions.events import count_type, is_type, stay_days
 from staylens.functions.numbers import sum_or_zero, two_decimals
-from staylens.functions.times import as_utc, instant, utc_day
+from staylens.functions.times import utc_day
 from staylens.plans.cities.windows import counts_for_statistics
+from staylens.plans.periods import TimeRange, events_since
 from staylens.schema import BOOKING, SEARCH
 from staylens.sources import tables
 from staylens.stores.daily_table import DailyTable
 from staylens.workspace import materialize, new_work_folder
 
-
-@dataclass(frozen=True)
-class TimeRange:
-    """A span of event time that includes both of its ends. Times without a zone are UTC."""
-
-    start: datetime
-    end: datetime
-
-    def select(self, events: DataFrame) -> DataFrame:
-        """The events in the range. A store partitioned by ``event_day`` reads only the days concerned."""
-        if "event_day" in events.columns:
-            events = events.where(F.col("event_day").between(as_utc(self.start).date(), as_utc(self.end).date()))
-        return events.where(F.col("timestamp").between(instant(self.start), instant(self.end)))
-
-
 DEFAULT_RANGE = TimeRange(datetime(2025, 6, 13, tzinfo=UTC), datetime(2025, 6, 13, 23, 59, 59, tzinfo=UTC))
 
 
@@ -142,7 +127,12 @@ def daily_city_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_figures(tables.raw_events(spark, data_dir))
 
 
-def daily_city_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """The stored answers to the three business questions for every day."""
+def daily_city_report(
+    spark: SparkSession, data_dir: str, since: date | None = None, folder: str | None = None
+) -> DataFrame:
+    """The stored answers to the three business questions for every day.
+
+    With ``since``, only the days from then on are answered anew.
+    """
     folder = folder or new_work_folder(spark, "daily-report")
-    return store_daily_report(tables.raw_events(spark, data_dir), folder)
+    return store_daily_report(events_since(tables.raw_events(spark, data_dir), since), folder)

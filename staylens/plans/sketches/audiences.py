@@ -9,6 +9,7 @@ from staylens.functions.columns import filled
 from staylens.functions.events import is_type
 from staylens.functions.times import utc_day
 from staylens.plans.cities.windows import counts_for_statistics
+from staylens.plans.periods import events_since
 from staylens.schema import SEARCH
 from staylens.sources import tables
 from staylens.stores.daily_table import DailyTable
@@ -66,10 +67,15 @@ def audience_overlap(events: DataFrame, cities: int = 10) -> DataFrame:
     )
 
 
-def approx_city_users(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Estimated distinct users per city and day, and per city over all days in the rows whose day is null."""
+def approx_city_users(
+    spark: SparkSession, data_dir: str, since: date | None = None, folder: str | None = None
+) -> DataFrame:
+    """Estimated distinct users per city and day, and per city over all days in the rows whose day is null.
+
+    With ``since``, only the days from then on are sketched anew.
+    """
     folder = folder or new_work_folder(spark, "user-sketches")
-    sketches = store_user_sketches(tables.raw_events(spark, data_dir), folder)
+    sketches = store_user_sketches(events_since(tables.raw_events(spark, data_dir), since), folder)
     return users_per_day(sketches).unionByName(users_over_days(sketches), allowMissingColumns=True)
 
 

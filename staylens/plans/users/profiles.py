@@ -31,7 +31,7 @@ class UserProfiles:
 
     A run first records which batches it takes, then their sessions, and last the profiles.
     Each of these is stored once per run number, so the run after an interruption finishes the same work and
-    counts nothing twice.
+    counts nothing twice. Ranges of batch ids let a store that is partitioned by batch skip what was merged before.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -45,8 +45,7 @@ class UserProfiles:
         if run < self._batches.next_batch_id():
             self._merge_run(events, run)
             run += 1
-        new_batches = events.select("batch_id").distinct().join(self._batches.read(), "batch_id", "left_anti")
-        self._batches.write_batch(new_batches, run)
+        self._batches.write_batch(self._new_batches(events), run)
         self._merge_run(events, run)
 
     def merged_batches(self) -> DataFrame:
@@ -57,8 +56,20 @@ class UserProfiles:
         """The current profiles."""
         return self._profiles.read().withColumn("last_city", F.col("last_search.location")).drop("last_search")
 
+    def _new_batches(self, events: DataFrame) -> DataFrame:
+        merged = self._batches.read()
+        first, last, count = _id_range(merged)
+        if count == last - first + 1:
+            events = events.where(~F.col("batch_id").between(first, last))
+        return events.select("batch_id").distinct().join(merged, "batch_id", "left_anti")
+
+    def _events_of(self, events: DataFrame, run: int) -> DataFrame:
+        batches = self._batches.read_batch(run)
+        first, last, _ = _id_range(batches)
+        return events.where(F.col("batch_id").between(first, last)).join(batches, "batch_id", "left_semi")
+
     def _merge_run(self, events: DataFrame, run: int) -> None:
-        events = events.where(filled("user_id")).join(self._batches.read_batch(run), "batch_id", "left_semi")
+        events = self._events_of(events.where(filled("user_id")), run)
         sessions = events.where(filled("session_id")).select(*_USER_SESSIONS.names).distinct()
         self._sessions.write_batch(sessions, run)
 
@@ -82,6 +93,12 @@ class UserProfiles:
         return sessions.join(continued, _USER_SESSIONS.names, "left_anti")
 
 
+def _id_range(batches: DataFrame) -> tuple[int, int, int]:
+    """The first and last id of some batches, and their number."""
+    first, last, count = batches.agg(F.min("batch_id"), F.max("batch_id"), F.count("*")).first()
+    return (first, last, count) if count else (0, -1, 0)
+
+
 def _merge_profiles(parts: DataFrame) -> DataFrame:
     return parts.groupBy("user_id").agg(
         *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTS),

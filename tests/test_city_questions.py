@@ -4,7 +4,8 @@ from datetime import date, timedelta
 
 from staylens.plans.cities.change_log import backfill
 from staylens.plans.cities.questions import DEFAULT_RANGE, average_stays, longest_stay, store_daily_report, top_city
-from staylens.plans.cities.windows import window_stats
+from staylens.plans.cities.windows import WINDOW_LENGTH, window_stats
+from staylens.plans.periods import events_since
 from staylens.schema import BOOKING, CITY_STATS_VERSIONS, SEARCH
 from tests.support import at, event, events, frame, rows
 
@@ -72,3 +73,10 @@ def test_backfilling_again_changes_no_figure(spark, tmp_path):
     first, second = (rows(backfill(log, raw, str(tmp_path / "stats")), *columns) for _ in range(2))
     assert first == [("Lima", 1, "inserted"), ("Oslo", 8, "kept"), ("Rome", 1, "updated")]
     assert second == [("Lima", 1, "updated"), ("Oslo", 8, "kept"), ("Rome", 1, "updated")]
+
+
+def test_a_backfill_from_some_day_on_recomputes_the_window_around_its_midnight_whole(spark):
+    moments = [at("23:29", -1), at("23:30", -1), at("00:10")]
+    raw = events(spark, *(event(SEARCH, timestamp=moment, location="Rome") for moment in moments))
+    recent = window_stats(events_since(raw, at("00:00").date(), WINDOW_LENGTH))
+    assert rows(recent, "time", "search_volume") == [(at("23:30", -1), 2)]

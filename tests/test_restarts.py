@@ -165,6 +165,18 @@ def test_an_interrupted_profile_run_counts_nothing_twice(spark, awkward_dir, pat
     assert rows(profiles.merged_batches(), "batch_id") == rows(events.select("batch_id").distinct())
 
 
+def test_a_profile_run_does_not_open_the_batches_merged_before(spark, awkward_dir, path, tmp_path, assert_result_of):
+    stored = tmp_path / "raw_events.parquet"
+    tables.raw_events(spark, awkward_dir).write.partitionBy("batch_id").parquet(str(stored))
+    profiles = UserProfiles(spark, path)
+    profiles.update(tables.raw_events(spark, str(tmp_path)).where(F.col("batch_id") <= 4))
+    for file in stored.glob("batch_id=3/*.parquet"):
+        # Damage made up for the test: reading this file would fail the run.
+        file.write_bytes(b"no longer Parquet")
+    profiles.update(tables.raw_events(spark, str(tmp_path)))
+    assert_result_of(user_profiles_incremental, profiles.read())
+
+
 def test_a_used_store_refuses_a_stream_without_its_checkpoint(spark, awkward_dir, path, tmp_path):
     counts, stream = messages.MessageCounts(spark, path), tables.topic_messages_stream(spark, awkward_dir)
     messages.start_consumer(stream, counts, str(tmp_path / "first"), UNTIL_CAUGHT_UP).awaitTermination()
