@@ -64,5 +64,5 @@ def typed_events(spark: SparkSession, data_dir: str, folder: str | None = None)
 def dedup_raw_events(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """A new raw store without the copies left by resent messages and retried batches."""
     folder = folder or new_work_folder(spark, "deduplicated")
-    table = write_new_table(without_copies(tables.raw_events(spark, data_dir)), folder)
+    table = write_new_table(without_copies(tables.raw_events(spark, data_dir)), tables.table_path(folder, "raw_events"))
     return table.select("record_id", "session_id", "timestamp", "event_type", "copies", "batches")

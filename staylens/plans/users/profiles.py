@@ -93,9 +93,9 @@ class UserProfiles:
         return sessions.join(continued, _USER_SESSIONS.names, "left_anti")
 
 
-def _id_range(batches: DataFrame) -> tuple[int, int, int]:
-    """The first and last id of some batches, and their number."""
-    first, last, count = batches.agg(F.min("batch_id"), F.max("batch_id"), F.count("*")).first()
+def _id_range(rows: DataFrame) -> tuple[int, int, int]:
+    """The first and last batch id, and the number of rows."""
+    first, last, count = rows.agg(F.min("batch_id"), F.max("batch_id"), F.count("*")).first()
     return (first, last, count) if count else (0, -1, 0)
 
 
@@ -116,8 +116,9 @@ def user_profiles_incremental(
     folder = folder or new_work_folder(spark, "user-profiles")
     events = tables.raw_events(spark, data_dir)
     profiles = UserProfiles(spark, folder)
-    first, last = events.agg(F.min("batch_id"), F.max("batch_id")).first()
-    if first is not None:
-        for run in range(1, runs + 1):
+    if runs > 1:
+        first, last, _ = _id_range(events)
+        for run in range(1, runs):
             profiles.update(events.where(F.col("batch_id") <= first + (last - first) * run // runs))
+    profiles.update(events)
     return profiles.read()

@@ -135,7 +135,7 @@ def start_daily_leaders(
 def city_stats_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The latest stored statistics per city and 50-minute window after streaming the topic."""
     folder = folder or new_work_folder(spark, "city-stats")
-    change_log = change_log_in_folder(spark, f"{folder}/log")
+    change_log = change_log_in_folder(spark, tables.table_path(folder, "city_stats_log"))
     stats = message_stats(tables.topic_messages_stream(spark, data_dir))
     start_changed_windows(stats, change_log, f"{folder}/checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
     return current_stats(change_log.read())

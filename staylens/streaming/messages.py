@@ -184,7 +184,7 @@ def consume_topic(spark: SparkSession, data_dir: str, strict: bool = False, fold
 def land_raw_events_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The raw store after landing every message of the topic."""
     folder = folder or new_work_folder(spark, "raw-landing")
-    store = RawStore.in_folder(spark, f"{folder}/raw")
+    store = RawStore.in_folder(spark, tables.table_path(folder, "raw_events"))
     messages = tables.topic_messages_stream(spark, data_dir, in_portions=True)
     query = start_raw_landing(messages, store, f"{folder}/checkpoint", UNTIL_CAUGHT_UP)
     query.awaitTermination()
@@ -204,7 +204,7 @@ def quarantine_messages(spark: SparkSession, data_dir: str, folder: str | None =
 def dedup_messages_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The messages passed on after dropping repeated payloads."""
     folder = folder or new_work_folder(spark, "deduplication")
-    output = FolderTopic(spark, f"{folder}/topic")
+    output = FolderTopic(spark, tables.table_path(folder, "topic_messages"))
     messages = tables.topic_messages_stream(spark, data_dir, in_portions=True)
     start_deduplication(messages, output, f"{folder}/checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
     return output.read().select(

@@ -9,6 +9,9 @@ import pytest
 
 from staylens.cli import main
 from staylens.cli.arguments import build_parser
+from staylens.plans.cities.change_log import city_stats_latest
+from staylens.plans.quality.cleaning import dedup_raw_events
+from staylens.sources import tables
 from staylens.sources.topics import FolderTopic
 from staylens.streaming.messages import MessageCounts
 from tests.support import at, messages, rows
@@ -73,7 +76,13 @@ def test_a_query_on_its_earlier_folder_takes_only_what_is_new(run, csv_path, tmp
         run("publish", csv_path, tmp_path / "topic_messages.parquet", "--anchor", at("10:00"))
         shown = run("query", "city_stats_stream", tmp_path, "--folder", tmp_path / "job")
     assert "|Rome            |2            |2              |481.0" in shown
-    assert sorted(path.name for path in (tmp_path / "job" / "log").iterdir()) == ["batch_id=0", "batch_id=1"]
+    assert rows(city_stats_latest(spark, str(tmp_path / "job")), "batch_id", "versions") == [(1, 2)]
+
+
+def test_deduplicating_a_deduplicated_store_removes_nothing(spark, run, awkward_dir, tmp_path):
+    run("query", "dedup_raw_events", awkward_dir, "--folder", tmp_path)
+    kept = rows(tables.raw_events(spark, str(tmp_path)), "record_id")
+    assert rows(dedup_raw_events(spark, str(tmp_path)), "record_id", "copies") == [(each, 1) for (each,) in kept]
 
 
 def test_the_parameters_of_a_query_are_its_options(run, awkward_dir):

@@ -53,9 +53,13 @@ def test_compressed_files_with_windows_line_ends_are_read(spark, tmp_path):
 def test_csv_files_are_read_by_the_names_in_their_own_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text(f"{CSV_HEADER}\n{csv_line(user_id='a', location='Rome')}\n")
     (tmp_path / "b.csv").write_text('user_id,session_id,timestamp,event_type,"app,os",location\nb,,,,x,Oslo\nb,short\n')
+    (tmp_path / "c.csv").write_text('"hotel_id","event_type","user_id"\nh,logout,c\n')
+    (tmp_path / "d.csv").write_text(f"{csv_line(user_id='d')}\n{CSV_HEADER[:50]}\n")
     assert rows(read_csv_events(spark, str(tmp_path)), "user_id", "location", "hotel_id") == [
         ("a", "Rome", None),
         ("b", "Oslo", None),
+        ("c", None, "h"),
+        ("d", None, None),
     ]
 
 
