@@ -29,9 +29,9 @@ _PROFILES = struct_of(
 class UserProfiles:
     """The profile table at ``path``.
 
-    A run first records which batches it takes, then their sessions, and last the profiles.
-    Each of these is stored once per run number, so the run after an interruption finishes the same work and
-    counts nothing twice. Ranges of batch ids let a store that is partitioned by batch skip what was merged before.
+    A run first records which batches it takes, then their sessions, and last the profiles. Each of these is stored
+    once per run number, so the run after an interruption finishes the same work and counts nothing twice.
+    Ranges of batch ids let a store that is partitioned by batch skip what was merged before.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -39,13 +39,17 @@ class UserProfiles:
         self._sessions = BatchLog(spark, f"{path}/sessions", _USER_SESSIONS, id_column="run")
         self._profiles = UpsertTable(spark, f"{path}/profiles", _PROFILES, _merge_profiles)
 
-    def update(self, events: DataFrame) -> None:
-        """Merge those batches of the raw store that no earlier run has merged."""
+    def update(self, events: DataFrame, last_batch: int | None = None) -> None:
+        """Merge those batches of the raw store that no earlier run has merged, up to ``last_batch`` if given.
+
+        ``events`` must be the whole store, since an interrupted run is finished from it first.
+        """
         run = self._profiles.next_batch_id()
         if run < self._batches.next_batch_id():
             self._merge_run(events, run)
             run += 1
-        self._batches.write_batch(self._new_batches(events), run)
+        due = events if last_batch is None else events.where(F.col("batch_id") <= last_batch)
+        self._batches.write_batch(self._new_batches(due), run)
         self._merge_run(events, run)
 
     def merged_batches(self) -> DataFrame:
@@ -119,6 +123,6 @@ def user_profiles_incremental(
     if runs > 1:
         first, last, _ = _id_range(events)
         for run in range(1, runs):
-            profiles.update(events.where(F.col("batch_id") <= first + (last - first) * run // runs))
+            profiles.update(events, last_batch=first + (last - first) * run // runs)
     profiles.update(events)
     return profiles.read()

@@ -14,6 +14,7 @@ from staylens.session import shuffle_width
 from staylens.stores.folders import Folder
 
 _BATCH_BYTES_PER_TASK = 2**30
+_SMALL_FILE_BYTES_PER_CORE = 64 * 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -87,6 +88,8 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _ready_to_parse(rows: DataFrame, path: str, row_key: Sequence[str]) -> DataFrame:
-    """A single file may be one row group, which one task would have to parse alone. Folders need no shuffle."""
-    spark = rows.sparkSession
-    return rows.repartition(spark.sparkContext.defaultParallelism, *row_key) if Folder(spark, path).is_file() else rows
+    """Spread a small single file, whose few row groups would leave the parsing to a few tasks. Others stay as read."""
+    table, cores = Folder(rows.sparkSession, path), rows.sparkSession.sparkContext.defaultParallelism
+    if table.is_file() and table.size() < cores * _SMALL_FILE_BYTES_PER_CORE:
+        return rows.repartition(cores, *row_key)
+    return rows

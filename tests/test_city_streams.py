@@ -1,4 +1,7 @@
-"""City statistics on a stream. Every batch here is a run of its own, so each one resumes from a checkpoint."""
+"""City statistics on a stream. The unreadable payloads here are made up for the tests."""
+
+import json
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,7 +21,7 @@ from staylens.streaming.city_stats import (
     start_closed_windows,
     start_stats_upsert,
 )
-from staylens.streaming.monitor import stream_progress_monitor
+from staylens.streaming.monitor import ProgressMonitor, stream_progress_monitor
 from staylens.streaming.runner import UNTIL_CAUGHT_UP, WITHOUT_PAUSE
 from staylens.streaming.service import CONSOLE, RAW, STATS, LiveService, Stores
 from tests.support import Inbox, assert_matches_sql, at, forget_last_commit, frame, payload, rows, sql_rows
@@ -38,6 +41,8 @@ def change_log(spark, tmp_path):
 
 @pytest.fixture
 def run_batch(inbox, change_log, tmp_path):
+    """Processes payloads in a run of their own, resumed from the checkpoint, and tells how many were too late."""
+
     def run(*payloads: bytes, start=start_changed_windows) -> int:
         if payloads:
             inbox.add_payloads(*payloads)
@@ -166,3 +171,24 @@ def test_the_monitor_accounts_for_every_message_of_both_queries(spark, awkward_d
     assert history.lag_seconds.notna().all()
     assert (stats.state_rows > 0).all()
     assert len(stats) > 1 and stats.watermark[1:].is_monotonic_increasing
+
+
+def test_the_monitor_tells_slow_stuck_and_silent_queries_apart(spark, tmp_path):
+    def progress(batch_id: int, clock: str, minutes: int, watermark: str) -> SimpleNamespace:
+        report = {
+            "name": "city_stats-0",
+            "batchId": batch_id,
+            "timestamp": f"{at(clock).isoformat()}Z",
+            "durationMs": {"addBatch": 1, "triggerExecution": minutes * 60_000},
+            "eventTime": {"watermark": f"{at(watermark).isoformat()}Z"},
+        }
+        return SimpleNamespace(**report, json=json.dumps(report))
+
+    # Progress reports made up for the test.
+    batches = [(0, "10:00", 1, "09:00"), (1, "10:10", 11, "09:10"), (2, "10:21", 1, "09:10"), (3, "10:30", 1, "09:30")]
+    query = SimpleNamespace(recentProgress=[progress(*batch) for batch in batches])
+    monitor = ProgressMonitor(spark, str(tmp_path))
+    monitor.record([query])
+    monitor.record([query])
+    statuses = rows(monitor.read(), "batch_id", "status")
+    assert statuses == [(0, "ok"), (1, "overloaded"), (2, "watermark_stuck"), (3, "silent")]

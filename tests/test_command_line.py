@@ -71,7 +71,7 @@ def test_ctrl_c_stops_the_consumer_and_prints_its_total(spark, run, tmp_path, mo
     assert spark.streams.active == []
 
 
-def test_a_query_on_its_earlier_folder_takes_only_what_is_new(run, csv_path, tmp_path):
+def test_a_query_on_its_earlier_folder_takes_only_what_is_new(spark, run, csv_path, tmp_path):
     for _ in range(2):
         run("publish", csv_path, tmp_path / "topic_messages.parquet", "--anchor", at("10:00"))
         shown = run("query", "city_stats_stream", tmp_path, "--folder", tmp_path / "job")

@@ -1,15 +1,18 @@
 """The properties of physical plans that decide how the most used reports scale."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from staylens.catalog import ready_made_queries
 from staylens.plans.cities.questions import top_booking_city
 from staylens.plans.quality.archive import archive
-from staylens.schema import RAW_EVENTS
+from staylens.plans.sessions.context import attach_context
+from staylens.schema import RAW_EVENTS, SEARCH
 from staylens.sources import tables
-from tests.support import final_plan, rows
+from tests.support import event, events, final_plan, rows
 
 QUERIES = ready_made_queries()
 
@@ -38,9 +41,16 @@ def test_each_task_keeps_only_its_best_rows_for_a_ranking(spark, awkward_dir):
     assert re.search(r"WindowGroupLimit .* Partial", final_plan(QUERIES["top_hotels_per_city"](spark, awkward_dir)))
 
 
+def test_the_copies_of_one_event_are_shared_among_tasks(spark, crowded):
+    copies = events(spark, *[event(SEARCH, location="Rome")] * 600)
+    per_task = Counter(rows(attach_context(copies).select(F.spark_partition_id(), "context_location")))
+    assert per_task.total() == 600
+    assert max(per_task.values()) < 150
+
+
 def test_an_archive_keeps_every_event_and_a_time_range_reads_only_its_days(spark, awkward_dir, tmp_path):
-    events = tables.raw_events(spark, awkward_dir)
-    assert rows(archive(events, str(tmp_path)), *RAW_EVENTS.names) == rows(events)
+    stored = tables.raw_events(spark, awkward_dir)
+    assert rows(archive(stored, str(tmp_path)), *RAW_EVENTS.names) == rows(stored)
     answer = top_booking_city(spark, str(tmp_path))
     assert rows(answer) == rows(top_booking_city(spark, awkward_dir))
     assert re.search(r"PartitionFilters: \[[^\]]*event_day#\d+ >= 2025-06-13", final_plan(answer))

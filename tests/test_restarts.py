@@ -165,6 +165,20 @@ def test_an_interrupted_profile_run_counts_nothing_twice(spark, awkward_dir, pat
     assert rows(profiles.merged_batches(), "batch_id") == rows(events.select("batch_id").distinct())
 
 
+def test_profiles_interrupted_in_a_later_run_lose_no_batch(spark, awkward_dir, path, assert_result_of, monkeypatch):
+    write_batch = UpsertTable.write_batch
+
+    def die_in_second_run(table: UpsertTable, batch: DataFrame, run: int) -> None:
+        if run == 1:
+            raise InterruptedError
+        write_batch(table, batch, run)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(UpsertTable, "write_batch", die_in_second_run)
+        user_profiles_incremental(spark, awkward_dir, runs=2, folder=path)
+    assert_result_of(user_profiles_incremental, user_profiles_incremental(spark, awkward_dir, runs=2, folder=path))
+
+
 def test_a_profile_run_does_not_open_the_batches_merged_before(spark, awkward_dir, path, tmp_path, assert_result_of):
     stored = tmp_path / "raw_events.parquet"
     tables.raw_events(spark, awkward_dir).write.partitionBy("batch_id").parquet(str(stored))
