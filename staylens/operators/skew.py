@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.session import shuffle_width
+from staylens.workspace import materialize
 
 CROWDED_ROWS_SETTING = "spark.staylens.crowdedKeyRows"
 DEFAULT_CROWDED_ROWS = 50_000
@@ -72,6 +73,18 @@ class CrowdedKeys:
         """Whether a row's key is one of these. Never null."""
         return F.xxhash64(*self.keys).isin(*self.pieces)
 
+    def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of non-null keys that are small enough to hold in memory, and those of all the crowded ones.
+
+        If there were more crowded keys than could be listed, they are found by counting and joined to the rows.
+        """
+        if len(self.pieces) < MAX_CROWDED_KEYS:
+            return rows.where(~self.holds_row()), rows.where(self.holds_row())
+        size = F.col("_size")
+        sizes = rows.groupBy(*self.keys).agg(F.count("*").alias("_size")).where(size > crowded_rows(rows.sparkSession))
+        marked = salted_join(rows, materialize(sizes), self.keys, "left", self)
+        return marked.where(size.isNull()).drop("_size"), marked.where(size.isNotNull()).drop("_size")
+
     def one_piece(self, *spread_by: Column | str) -> Column:
         """The piece of its key that a row falls into, fixed by its values so that a retry agrees."""
         return F.pmod(F.hash(*spread_by), self._piece_count())

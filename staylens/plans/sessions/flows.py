@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from staylens.functions.columns import filled
 from staylens.functions.events import count_type, is_type
 from staylens.functions.times import seconds_between
-from staylens.operators.skew import CrowdedKeys
+from staylens.operators.skew import CrowdedKeys, salted_join
 from staylens.plans.sessions.timeline import SESSION, event_place, in_sessions
 from staylens.schema import BOOKING, CART_ADD, CART_VIEW, CHECKOUT, HOTEL_VIEW, PAGE_VIEW, PAYMENT, SEARCH
 from staylens.sources import tables
@@ -52,8 +52,8 @@ def funnel(events: DataFrame, steps: Sequence[str] = BOOKING_STEPS) -> DataFrame
     taken = in_sessions(events).where(is_type(*steps)).select("session_id", event_place(step).alias("event"))
     crowded = CrowdedKeys.measure(taken, SESSION)
     if crowded:
-        giant = _progress_of_giants(materialize(taken.where(crowded.holds_row())), len(steps))
-        progress = _progress(taken.where(~crowded.holds_row())).unionByName(giant)
+        ordinary, giant = crowded.separate(taken)
+        progress = _progress(ordinary).unionByName(_progress_of_giants(materialize(giant), crowded, len(steps)))
     else:
         progress = _progress(taken)
 
@@ -77,15 +77,14 @@ def _progress(taken: DataFrame) -> DataFrame:
     return taken.groupBy("session_id").agg(reached.alias("reached"))
 
 
-def _progress_of_giants(taken: DataFrame, step_count: int) -> DataFrame:
+def _progress_of_giants(taken: DataFrame, crowded: CrowdedKeys, step_count: int) -> DataFrame:
     """The same for sessions too large for one task: step by step, the earliest event after the step before."""
     firsts = []
     for step in range(1, step_count + 1):
         candidates = taken.where(F.col("event.step") == step)
         if firsts:
-            # One row for each crowded session, of which there is a fixed maximum.
-            previous = F.broadcast(firsts[-1].withColumnRenamed("event", "previous"))
-            candidates = candidates.join(previous, "session_id").where(F.col("event") > F.col("previous"))
+            previous = firsts[-1].withColumnRenamed("event", "previous")
+            candidates = salted_join(candidates, previous, SESSION, crowded=crowded).where("event > previous")
         firsts.append(materialize(candidates.groupBy("session_id").agg(F.min("event").alias("event"))))
     return reduce(DataFrame.unionByName, firsts).groupBy("session_id").agg(F.max("event.step").alias("reached"))
 

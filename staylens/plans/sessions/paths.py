@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from staylens.functions.columns import filled
 from staylens.operators.ranking import top_rows
 from staylens.operators.running import last_before, with_running
-from staylens.operators.skew import CrowdedKeys
+from staylens.operators.skew import CrowdedKeys, salted_join
 from staylens.plans.sessions.timeline import EVENT_ORDER, SESSION, event_place, in_sessions
 from staylens.sources import tables
 from staylens.workspace import materialize
@@ -17,8 +17,9 @@ def commonest_paths(events: DataFrame, count: int = 50) -> DataFrame:
     typed = in_sessions(events).where(filled("event_type")).select(*SESSION, *EVENT_ORDER, "event_type")
     crowded = CrowdedKeys.measure(typed, SESSION)
     if crowded:
-        ordinary = materialize(_count_paths(typed.where(~crowded.holds_row())))
-        giant = _count_giant_paths(typed.where(crowded.holds_row()), crowded, ordinary, count)
+        ordinary_events, giant_events = crowded.separate(typed)
+        ordinary = materialize(_count_paths(ordinary_events))
+        giant = _count_giant_paths(giant_events, crowded, ordinary, count)
         paths = ordinary.unionByName(giant).groupBy("path").agg(F.sum("sessions").alias("sessions"))
     else:
         paths = _count_paths(typed)
@@ -54,11 +55,10 @@ def _count_giant_paths(typed: DataFrame, crowded: CrowdedKeys, ordinary: DataFra
     needed = leading[-1] if len(leading) == count else 0
     longest = ordinary.agg(F.max(F.length("path"))).first()[0] or 0
 
-    # One row for each crowded session, of which there is a fixed maximum.
     lengths = steps.groupBy("session_id").agg((F.sum(F.length("event_type") + 1) - 1).alias("length"))
     may_rank = (F.col("length") <= longest) | (F.count("*").over(Window.partitionBy("length")) >= needed)
     sessions = materialize(lengths.withColumn("may_rank", may_rank))
-    spelled = _count_paths(steps.join(F.broadcast(sessions.where("may_rank")), "session_id", "left_semi"))
+    spelled = _count_paths(salted_join(steps, sessions.where("may_rank"), SESSION, crowded=crowded))
     others = sessions.where(~F.col("may_rank")).select(F.lit(None).alias("path"), F.lit(1).alias("sessions"))
     return spelled.unionByName(others)
 

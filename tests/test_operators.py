@@ -66,6 +66,14 @@ def test_a_salted_join_gives_what_a_plain_one_gives(spark, crowded, skewed, how)
     assert rows(salted_join(many, few, ["key"], how)) == rows(many.join(few, "key", how))
 
 
+def test_crowded_keys_beyond_the_list_are_separated_too(spark, crowded, monkeypatch):
+    monkeypatch.setattr("staylens.operators.skew.MAX_CROWDED_KEYS", 1)
+    table = frame(spark, [{"key": key, "index": index} for index, key in enumerate("a" * 30 + "b" * 9 + "c" * 8)])
+    small, large = CrowdedKeys.measure(table, ["key"]).separate(table)
+    assert Counter(rows(small, "key")) == {("c",): 8}
+    assert Counter(rows(large, "key")) == {("a",): 30, ("b",): 9}
+
+
 def test_quantiles_are_exact(spark):
     rng = np.random.default_rng(3)
     groups = {

@@ -191,6 +191,14 @@ def test_a_profile_run_does_not_open_the_batches_merged_before(spark, awkward_di
     assert_result_of(user_profiles_incremental, profiles.read())
 
 
+def test_a_large_backlog_is_worked_off_in_portions(spark, awkward_dir, path, tmp_path, assert_result_of, monkeypatch):
+    monkeypatch.setattr(tables, "_BATCH_BYTES_PER_TASK", 1)
+    backlog = tables.topic_messages(spark, awkward_dir).repartition(3)
+    backlog.write.parquet(tables.table_path(str(tmp_path), "topic_messages"))
+    assert_result_of(messages.consume_topic, messages.consume_topic(spark, str(tmp_path), folder=path))
+    assert len(list(tmp_path.glob("store/counts/batch_id=*"))) == 3
+
+
 def test_a_used_store_refuses_a_stream_without_its_checkpoint(spark, awkward_dir, path, tmp_path):
     counts, stream = messages.MessageCounts(spark, path), tables.topic_messages_stream(spark, awkward_dir)
     messages.start_consumer(stream, counts, str(tmp_path / "first"), UNTIL_CAUGHT_UP).awaitTermination()

@@ -36,3 +36,9 @@ def test_query_matches_its_sql(spark, request, name, tables):
 @pytest.mark.parametrize("name", SPLITTING_QUERIES)
 def test_splitting_crowded_keys_changes_nothing(spark, awkward_dir, crowded, name):
     assert_matches_sql(QUERIES[name](spark, awkward_dir), sql_definition(QUERIES[name]), awkward_dir)
+
+
+@pytest.mark.parametrize("name", ["booking_funnel", "top_session_paths"])
+def test_more_crowded_keys_than_can_be_listed_change_nothing(spark, awkward_dir, crowded, monkeypatch, name):
+    monkeypatch.setattr("staylens.operators.skew.MAX_CROWDED_KEYS", 1)
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), sql_definition(QUERIES[name]), awkward_dir)
