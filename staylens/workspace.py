@@ -1,6 +1,5 @@
 """Working space on storage that every executor sees, so that losing an executor loses no data."""
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,15 +8,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names for working data. Only a local session may go without one."""
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="staylens-"))
-    return context.getCheckpointDir()
+    """The folder that the session names for checkpoints, or else one in its warehouse."""
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    return (folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints").rstrip("/")
 
 
 def new_work_folder(spark: SparkSession, label: str) -> str:
@@ -28,7 +21,6 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and continue from there, with the lineage cut."""
     spark = rows.sparkSession
-    folder = shared_folder(spark)
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return rows.checkpoint()
