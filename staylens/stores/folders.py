@@ -15,6 +15,10 @@ class Folder:
         """Whether the path is served by the operating system rather than by HDFS or an object store."""
         return self._files.getUri().getScheme() == "file"
 
+    def uri(self) -> str:
+        """The full address, which names the file system even if the path does not."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether anything is at this path."""
         return self._files.exists(self._path)
