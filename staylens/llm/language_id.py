@@ -96,7 +96,7 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             claimed, grams = filters.popcounts(batch["text"])
-            shares = (claimed / np.maximum(grams, 1)[:, None] - noise) / (1 - noise)
+            shares = np.maximum(claimed / np.maximum(grams, 1)[:, None] - noise, 0) / (1 - noise)
             choices = np.column_stack([shares, np.where(grams == 0, np.inf, -np.inf)])
             winners, scores = names.take(choices.argmax(axis=1)), shares.max(axis=1, initial=0.0)
             yield pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": winners, "score": scores})
