@@ -35,7 +35,9 @@ _SENSITIVE_PATHS = r"\.env|\.pem|\.ssh|config|secret|credential|settings|deploy"
 _HARMLESS_PATHS = r"test|example|sample|fixture|docs?/|readme|\.lock|\.sum"
 
 _KEY_SIGN = "[A-Za-z0-9+/_-]"
-_LONG_MIXED_RUN = rf"(?<!{_KEY_SIGN})(?={_KEY_SIGN}{{16}})(?={_KEY_SIGN}*?(?:[0-9]|[a-z][A-Z])){_KEY_SIGN}++={{0,2}}"
+_IS_LONG_AND_MIXED = f"(?={_KEY_SIGN}{{16}})(?={_KEY_SIGN}*?(?:[0-9]|[a-z][A-Z]))"
+_BASE64_PADDING = r"""(?:={1,2}+(?!["']?\w))?"""
+_LONG_MIXED_RUN = f"(?<!{_KEY_SIGN}){_IS_LONG_AND_MIXED}{_KEY_SIGN}++{_BASE64_PADDING}"
 _ASSIGNED_VALUE = r"""(?<=[=:] ?["']?)[^\s"'=:,;][^\s"',;]{7,}+"""
 _ACCESS_KEY_ID = r"A[KS]IA[A-Z]{16}\b"
 _PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?"
