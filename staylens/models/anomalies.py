@@ -76,9 +76,8 @@ def inflation_by_city(events: DataFrame, scored: DataFrame) -> DataFrame:
 
 
 def _active_minutes() -> Column:
-    """An aggregate: the minutes of a 64-minute cycle that hold an event. One wrong clock would ruin a duration."""
-    minute = F.pmod(slot_number("timestamp", timedelta(minutes=1)), F.lit(64)).cast("int")
-    return F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), minute)))
+    """An aggregate: the minutes that hold an event. One wrong clock would ruin a duration."""
+    return F.count_distinct(slot_number("timestamp", timedelta(minutes=1)))
 
 
 def _traits() -> dict[str, Column]:
@@ -87,7 +86,7 @@ def _traits() -> dict[str, Column]:
         "many_hotels": F.col("hotels_viewed"),
         "many_searches": F.col("searches"),
         "many_bookings": F.col("bookings"),
-        "fast_clicks": F.col("events") / F.col("active_minutes"),
+        "fast_clicks": F.try_divide("events", "active_minutes"),
     }
     return {reason: F.log1p(value) for reason, value in plain.items()}
 

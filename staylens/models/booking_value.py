@@ -1,13 +1,16 @@
 """Estimating a booking's amount from its city, hotel and stay, for bookings that arrive without a price.
 
 The amount is nights times a nightly rate. Rates are averaged as logarithms, which tames outliers, and a hotel with
-few bookings leans on its city as a city with few leans on the whole site. The model is thus three tables of sums:
-it takes one pass to learn and has no limit on the number of hotels.
+few bookings leans on its city as a city with few leans on the whole site. How the rate changes with the length of
+the stay is learnt as a curve through medians, which covers discounts as well as years-long stays from mistyped dates.
+The model is thus a few tables of sums, with no limit on the number of hotels.
 """
 
+import math
 from datetime import datetime
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.columns import filled
@@ -23,8 +26,8 @@ from staylens.workspace import materialize
 # The broader level weighs as much as this many bookings of the narrower one.
 _PRIOR_BOOKINGS = 3
 
-# Longer stays are taken for mistyped dates.
-_LONGEST_PLAUSIBLE_STAY = 90
+# The curve has a point for each doubling of the stay's length that occurs.
+_LOG_NIGHTS_PER_POINT = math.log(2)
 
 # Keeps the exponential of any estimate finite.
 _LARGEST_LOG_AMOUNT = 700.0
@@ -41,12 +44,13 @@ def estimate_amounts(events: DataFrame, cutoff: datetime) -> DataFrame:
             "record_id",
             "hotel_id",
             F.lower(F.trim("location")).alias("city"),
-            F.when(nights.between(1, _LONGEST_PLAUSIBLE_STAY), F.log(nights)).alias("log_nights"),
+            F.when(nights > 0, F.log(nights)).alias("log_nights"),
             F.when(is_finite(price) & (price > 0), price).alias("actual"),
             (F.col("timestamp") < instant(cutoff)).alias("is_past"),
         )
     )
     is_known = F.col("is_past") & filled("actual")
+    bookings = bookings.withColumn("log_nights", _charged_log_nights(bookings.where(is_known)))
     known = bookings.where(is_known).withColumn("log_rate", F.log("actual") - F.col("log_nights"))
     log_amount, log_nights = (mean or 0.0 for mean in known.agg(F.avg(F.log("actual")), F.avg("log_nights")).first())
 
@@ -61,6 +65,19 @@ def estimate_amounts(events: DataFrame, cutoff: datetime) -> DataFrame:
     return estimated.select("record_id", "actual", predicted.alias("predicted"))
 
 
+def _charged_log_nights(known: DataFrame) -> Column:
+    """The logarithm of the nights that a stay is in effect charged for, at the rate of the shortest stays."""
+    log_nights = F.col("log_nights")
+    medians = (F.percentile_approx(value, 0.5) for value in (log_nights, F.log("actual") - log_nights))
+    # The calendar has room for 22 doublings.
+    points = known.where(filled("log_nights")).groupBy(F.floor(log_nights / _LOG_NIGHTS_PER_POINT)).agg(*medians)
+    charged = log_nights
+    for (_, shorter, rate), (_, longer, next_rate) in pairwise(sorted(points.collect())):
+        progress = F.least(F.greatest((log_nights - shorter) / (longer - shorter), F.lit(0.0)), F.lit(1.0))
+        charged += progress * (next_rate - rate)
+    return charged
+
+
 def booking_value_model(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Estimated amounts for unpriced bookings, and for priced ones after the cutoff to measure the error by."""
     return estimate_amounts(tables.raw_events(spark, data_dir), cutoff)

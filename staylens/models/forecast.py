@@ -2,11 +2,12 @@
 
 A forecast is the city's daily level times its share of each hour. Both are averages over earlier days that favour
 recent days and the same weekday. A small city's hours are mostly noise, so they lean on the rhythm of the whole site.
+Every day counts, but one that dwarfs a city's other days is damped, so that a burst sets neither level nor rhythm.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.columns import filled
@@ -26,8 +27,8 @@ _SAME_WEEKDAY_WEIGHT = 2.0
 # The site's hourly rhythm weighs as much as this many of a city's own searches.
 _PRIOR_SEARCHES = 5000.0
 
-# A day with less than this share of the busiest day's searches holds only stray timestamps and is no quiet day.
-_STRAY_DAY_SHARE = 0.01
+# A burst counts ever more nearly as this many of the city's other days; an ordinary day is hardly touched.
+_BURST_DAYS = 4.0
 
 
 def forecast_searches(events: DataFrame, day: date) -> DataFrame:
@@ -40,15 +41,13 @@ def forecast_searches(events: DataFrame, day: date) -> DataFrame:
         .groupBy("location", (-floor_div(hours_in, _HOURS)).alias("age"), F.pmod(hours_in, F.lit(_HOURS)).alias("hour"))
         .count()
     )
-    # At most one row for each hour of the calendar.
-    site = cells.where(F.col("age") > 0).groupBy("age", "hour").agg(F.sum("count").alias("count")).toArrow().to_pandas()
-    daily = site.groupby("age")["count"].sum()
-    weights = _day_weights(daily.index[daily >= daily.max() * _STRAY_DAY_SHARE].tolist())
-    hourly = (site["count"] * site["age"].map(weights)).groupby(site["hour"]).sum().reindex(range(_HOURS), fill_value=0)
-    site_share = F.lit((hourly / (hourly.sum() or 1.0)).tolist())[F.col("hour")]
+    # At most one number for each day of the calendar.
+    weights = _day_weights(cells.where(F.col("age") > 0).agg(F.collect_set("age")).first()[0])
+    weighted = materialize(_weighted(cells, weights))
+    hourly = dict(weighted.groupBy("hour").agg(sum_or_zero("weighted")).collect())
+    site_share = F.lit([hourly.get(hour, 0.0) / (sum(hourly.values()) or 1.0) for hour in range(_HOURS)])[F.col("hour")]
 
-    by_age = F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values()))).cast("map<long,double>")
-    count, weight = F.col("count"), F.try_element_at(by_age, "age")
+    count = F.col("count")
     hours = (
         F.struct(
             sum_or_zero(F.when(F.col("hour") == hour, F.col("weighted"))).alias("past"),
@@ -59,8 +58,7 @@ def forecast_searches(events: DataFrame, day: date) -> DataFrame:
     level = F.col("past") / (sum(weights.values()) or 1.0)
     share = (F.col("own.past") + _PRIOR_SEARCHES * site_share) / (F.col("past") + _PRIOR_SEARCHES)
     return (
-        cells.withColumn("weighted", count * weight)
-        .groupBy("location")
+        weighted.groupBy("location")
         .agg(F.max("age").alias("oldest"), sum_or_zero("weighted").alias("past"), F.array(*hours).alias("hours"))
         .where(F.col("oldest") > 0)
         .select("location", "past", F.posexplode("hours").alias("hour", "own"))
@@ -73,6 +71,16 @@ def forecast_searches(events: DataFrame, day: date) -> DataFrame:
     )
 
 
+def _weighted(cells: DataFrame, weights: dict[int, float]) -> DataFrame:
+    """Add each earlier hour's count, ``weighted`` by its day and damped if that day is a burst for the city."""
+    by_age = F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values()))).cast("map<long,double>")
+    count, weight, city = F.col("count"), F.try_element_at(by_age, "age"), Window.partitionBy("location")
+    that_day = F.sum(count).over(city.orderBy("age").rangeBetween(0, 0))
+    other_days = F.try_divide(F.sum(count * weight).over(city) - that_day * weight, sum(weights.values()) - weight)
+    excess = F.coalesce(that_day / (_BURST_DAYS * (F.abs(other_days) + 1)), F.lit(0.0))
+    return cells.withColumn("weighted", count * weight / (1 + excess**4) ** 0.25)
+
+
 def _day_weights(ages: list[int]) -> dict[int, float]:
     """How much each earlier day counts, by its distance in days from the forecast day."""
     newest = min(ages, default=0)

@@ -64,16 +64,17 @@ def predict_bookings(events: DataFrame, cutoff: datetime) -> DataFrame:
 
 
 def _features() -> dict[str, Column]:
-    """What the search itself tells. Numbers are limited to their plausible range and scaled to a few units."""
+    """What the search itself tells. Lengths of time enter as logarithms, so that absurd ones do no harm."""
 
-    def limited(name: str, typical: int, most: int) -> Column:
-        return F.when(F.col(name) >= 0, F.least(name, F.lit(most))).otherwise(typical)
+    def magnitude(name: str, typical: int) -> Column:
+        return F.when(F.col(name) >= 0, F.log2((F.col(name) + 1) / (typical + 1))).otherwise(0.0)
 
-    lead, stay = limited("lead", 60, 365), limited("stay", 4, 21)
+    lead, stay = magnitude("lead", 60), magnitude("stay", 4)
     return {
-        "lead_months": lead / 30,
-        "lead_magnitude": F.log1p(lead),
-        "stay_length": stay / 2,
+        "lead_magnitude": lead,
+        "lead_near_typical": 2 * F.tanh(lead),
+        "stay_magnitude": stay,
+        "stay_near_typical": 2 * F.tanh(stay),
         "has_usable_dates": ((F.col("lead") >= 0) & (F.col("stay") > 0)).eqNullSafe(True),
         "city": F.lower(F.trim("location")),
         "party": F.col("num_guests"),

@@ -74,6 +74,26 @@ def test_later_prices_do_not_affect_estimated_amounts(spark, awkward_dir):
     assert_same_rows(inflated, plain)
 
 
+def test_one_more_night_costs_about_one_more_night_however_long_the_stay(spark):
+    def stay(nights: int, **fields) -> dict:
+        return event(BOOKING, check_in_date="2025-06-13", check_out_date=str(at("00:00", nights).date()), **fields)
+
+    priced = [stay(nights, total_price=100.0 * nights) for nights in (1, 2, 3, 7, 14)]
+    estimates = rows(estimate_amounts(events(spark, *priced, stay(90), stay(91), stay(400)), CUTOFF), "predicted")
+    assert_same_rows(estimates, [(9000.0,), (9100.0,), (40_000.0,)], tolerance=1e-6)
+
+
+def test_a_burst_in_one_city_sets_neither_its_own_level_nor_another_citys(spark):
+    def searches(city: str, clock: str, days: int, count: int) -> list[dict]:
+        return [event(SEARCH, location=city, timestamp=at(clock, days))] * count
+
+    steady = [each for city in "AB" for days in range(-9, 0) for each in searches(city, "10:00", days, 20)]
+    forecast = forecast_searches(events(spark, *steady, *searches("B", "03:00", -8, 5000)), at("00:00").date())
+    levels = dict(rows(forecast.groupBy("location").sum("forecast")))
+    assert levels["A"] == pytest.approx(20, rel=0.02)
+    assert 20 < levels["B"] < 30
+
+
 def test_the_forecast_beats_repeating_the_day_before(spark, large_sample_dir, history):
     searches = (each for each in history if each["event_type"] == SEARCH)
     hourly = Counter(
@@ -167,6 +187,16 @@ def test_a_crawler_is_flagged_and_ordinary_sessions_are_not(spark):
     assert rows(scored.where("is_unusual"), "session_id") == [("crawler",)]
 
 
+def test_active_minutes_are_counted_exactly_and_slow_clicks_are_not_flagged(spark):
+    def clicks(session: str, count: int, minutes_apart: int) -> list[dict]:
+        moments = (at("00:00") + timedelta(minutes=number * minutes_apart) for number in range(count))
+        return [event(PAGE_VIEW, session_id=session, timestamp=moment) for moment in moments]
+
+    ordinary = [each for number in range(50) for each in clicks(str(number), 3 + number % 6, 1)]
+    scored = score_sessions(events(spark, *ordinary, *clicks("long", 300, 1), *clicks("slow", 10, 64)))
+    assert rows(scored, "session_id", "active_minutes", "reason")[-2:] == [("long", 300, "many_events"), ("slow", 10, None)]
+
+
 def test_few_real_sessions_are_unusual_and_all_crawlers_are(spark, large_sample_dir):
     scored = rows(unusual_sessions(spark, large_sample_dir), "hotels_viewed", "is_unusual")
     assert {is_unusual for hotels, is_unusual in scored if hotels >= 30} == {True}
