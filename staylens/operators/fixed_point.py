@@ -5,7 +5,9 @@ ends with the combination of its steps that leaves the smallest residual (restar
 1986). That more than halves the shuffles. Only a small matrix of dot products is ever collected.
 """
 
-from itertools import combinations_with_replacement
+import math
+from functools import reduce
+from itertools import combinations_with_replacement, count, islice
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -17,6 +19,7 @@ from staylens.session import SHUFFLE_PARTITIONS, shuffle_width, temporary_settin
 from staylens.workspace import materialize
 
 _STEPS_PER_SWEEP = 12
+_LEAST_PROGRESS = 0.9
 
 # With fewer links than this, starting a task costs more than its share of a step.
 _LEAST_LINKS_PER_TASK = 10_000
@@ -28,17 +31,16 @@ _TERMS = [f"term_{step}" for step in range(_STEPS_PER_SWEEP + 1)]
 _STEP_SETTINGS = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.useIdInClassName": "false"}
 
 
-def solve_fixed_point(nodes: DataFrame, links: DataFrame, tolerance: float, max_sweeps: int = 200) -> DataFrame:
+def solve_fixed_point(nodes: DataFrame, links: DataFrame, tolerance: float, max_sweeps: int | None = 200) -> DataFrame:
     """The ``value`` of each ``node``: its ``base`` plus, over its incoming links, ``weight`` times the source's value.
 
     ``links`` has ``source``, ``target`` and ``weight``, and names only known nodes. The result meets every node's
-    equation to within ``tolerance``; if plain iteration would not converge, an error is raised instead.
+    equation to within ``tolerance``. It is reached whenever plain iteration would converge; if that is not known,
+    ``max_sweeps`` turns an endless run into an error.
     """
     spark = nodes.sparkSession
     state = materialize(nodes.select("node", F.lit(0.0).alias("value"), F.col("base").cast("double").alias("residual")))
-    # A link from each node to itself carries its own columns through a step, and keeps nodes that nothing links to.
-    own_links = state.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(True).alias("is_own"))
-    all_links = materialize(links.unionByName(own_links, allowMissingColumns=True))
+    all_links = materialize(links)
     crowded = CrowdedKeys.measure(all_links, ["source"])
     # Spark would shuffle a single partition again for every join.
     tasks = max(2, min(shuffle_width(spark), all_links.count() // _LEAST_LINKS_PER_TASK))
@@ -47,8 +49,10 @@ def solve_fixed_point(nodes: DataFrame, links: DataFrame, tolerance: float, max_
         in_pieces = all_links.withColumn("piece", crowded.one_piece("target"))
         matrix = in_pieces.repartition(*_join_keys(crowded)).sortWithinPartitions(*_join_keys(crowded)).persist()
         try:
-            for _ in range(max_sweeps):
-                state, residual = _best_estimate(materialize(_sweep(state, matrix, crowded)))
+            least_size = math.inf
+            for _ in islice(count(), max_sweeps):
+                state, size, residual = _best_estimate(materialize(_sweep(state, matrix, crowded)), least_size)
+                least_size = min(least_size, size)
                 if residual <= tolerance:
                     return state.select("node", (F.col("value") + F.col("residual")).alias("value"))
         finally:
@@ -61,24 +65,25 @@ def _join_keys(crowded: CrowdedKeys) -> list[str]:
 
 
 def _sweep(state: DataFrame, matrix: DataFrame, crowded: CrowdedKeys) -> DataFrame:
-    """Each step moves the terms down by one place and puts the matrix times the newest in the last place."""
-    moved = {"value": "value", **dict(zip(_TERMS[1:], _TERMS))}
-    step = [
-        *(F.sum(F.when(F.col("is_own"), F.col(old))).alias(new) for old, new in moved.items()),
-        sum_or_zero(F.col("weight") * F.col(_TERMS[-1])).alias(_TERMS[-1]),
-    ]
-    state = state.select("node", "value", *(F.col("residual").alias(term) for term in _TERMS))
-    for _ in range(_STEPS_PER_SWEEP):
-        sources = state.withColumnRenamed("node", "source")
+    """Each node's ``value`` and terms. A step shuffles only the newest term; they are put side by side at the end."""
+    term = state.select("node", F.col("residual").alias("term"))
+    parts = [state.withColumnRenamed("residual", _TERMS[0])]
+    for name in _TERMS[1:]:
+        sources = term.withColumnRenamed("node", "source")
         if crowded:
             sources = sources.withColumn("piece", crowded.every_piece())
         joined = matrix.join(sources.hint("merge"), _join_keys(crowded))
-        state = joined.groupBy(F.col("target").alias("node")).agg(*step)
-    return state
+        term = materialize(joined.groupBy(F.col("target").alias("node")).agg(F.expr("sum(weight * term) AS term")))
+        parts.append(term.withColumnRenamed("term", name))
+    stacked = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+    return stacked.groupBy("node").agg(*(sum_or_zero(name).alias(name) for name in ("value", *_TERMS)))
 
 
-def _best_estimate(swept: DataFrame) -> tuple[DataFrame, float]:
-    """The state for the next sweep and its largest residual. It is never worse than plain iteration."""
+def _best_estimate(swept: DataFrame, least_size: float) -> tuple[DataFrame, float, float]:
+    """The state for the next sweep, and the sum and the largest of its absolute residuals.
+
+    The fitted combination must beat plain iteration and clearly undercut the ``least_size`` so far, or it could stall.
+    """
     pairs = list(combinations_with_replacement(range(len(_TERMS)), 2))
     products = swept.selectExpr(*(f"sum({_TERMS[left]} * {_TERMS[right]})" for left, right in pairs)).first()
     gram = np.zeros((len(_TERMS), len(_TERMS)))
@@ -92,9 +97,11 @@ def _best_estimate(swept: DataFrame) -> tuple[DataFrame, float]:
     choices = [(steps, _weighted_terms(identity[0] - steps @ effects)) for steps in (np.ones_like(fitted), fitted)]
 
     sizes = swept.agg(*(F.array(F.sum(F.abs(residual)), F.max(F.abs(residual))) for _, residual in choices)).first()
-    (steps, residual), (_, largest) = min(zip(choices, sizes), key=lambda choice: choice[1][0] or 0.0)
+    plain_size, fitted_size = (size or 0.0 for size, _ in sizes)
+    choice = int(fitted_size < min(plain_size, _LEAST_PROGRESS * least_size))
+    (steps, residual), (size, largest) = choices[choice], sizes[choice]
     value = F.col("value") + _weighted_terms(steps)
-    return swept.select("node", value.alias("value"), residual.alias("residual")), largest or 0.0
+    return swept.select("node", value.alias("value"), residual.alias("residual")), size or 0.0, largest or 0.0
 
 
 def _weighted_terms(weights: np.ndarray) -> Column:

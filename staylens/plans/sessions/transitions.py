@@ -1,7 +1,5 @@
 """Which event follows which, and what that implies for the chance of a booking."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,9 +15,6 @@ from staylens.schema import BOOKING
 from staylens.sources import tables
 from staylens.workspace import materialize
 
-# A site has a few dozen event types. Up to this many, their equations are solved directly as one small matrix.
-MAX_DENSE_TYPES = 500
-
 
 def transitions(events: DataFrame) -> DataFrame:
     """Per pair of neighbouring event types: the moves, their share of the first type's, and the time they take."""
@@ -42,7 +37,7 @@ def transitions(events: DataFrame) -> DataFrame:
     )
 
 
-def booking_chances(events: DataFrame, max_dense_types: int = MAX_DENSE_TYPES) -> DataFrame:
+def booking_chances(events: DataFrame) -> DataFrame:
     """Treat sessions as a Markov chain that ends at the first booking or on leaving.
 
     Gives, for each event type, its ``moves``, the ``booking_chance`` from there and the ``expected_moves`` to the end.
@@ -56,26 +51,14 @@ def booking_chances(events: DataFrame, max_dense_types: int = MAX_DENSE_TYPES) -
     # Every event that is no booking makes one move; those that do not show up as arrivals are moves to leaving.
     types = arrivals.where(~is_type(BOOKING)).groupBy("event_type").agg(F.sum("count").alias("moves"))
     moves = arrivals.where(filled("from_type")).select("from_type", F.col("event_type").alias("to_type"), "count")
-    few_types = types.limit(max_dense_types + 1).toArrow()
-    return _solve_dense(few_types, moves) if len(few_types) <= max_dense_types else _solve_sparse(types, moves)
+    return _solve(types, moves)
 
 
 def _typed(events: DataFrame) -> DataFrame:
     return events.where(filled("event_type")).select(*SESSION, *EVENT_ORDER, "event_type")
 
 
-def _solve_dense(types: pa.Table, moves: DataFrame) -> DataFrame:
-    index = {name: position for position, name in enumerate([*types["event_type"].to_pylist(), BOOKING])}
-    counts = np.zeros((len(types), len(index)))
-    for from_type, to_type, count in moves.collect():
-        counts[index[from_type], index[to_type]] = count
-    totals = types["moves"].to_numpy()
-    chance, length = np.linalg.solve(np.diag(totals) - counts[:, :-1], np.column_stack([counts[:, -1], totals])).T
-    solved = types.append_column("booking_chance", pa.array(chance.round(15).clip(0, 1) + 0.0))
-    return moves.sparkSession.createDataFrame(solved.append_column("expected_moves", pa.array(length.copy())))
-
-
-def _solve_sparse(types: DataFrame, moves: DataFrame) -> DataFrame:
+def _solve(types: DataFrame, moves: DataFrame) -> DataFrame:
     # Moves from a type to itself are solved for in advance, as iteration would crawl through long runs of them.
     def moves_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")))
@@ -86,15 +69,25 @@ def _solve_sparse(types: DataFrame, moves: DataFrame) -> DataFrame:
     )
     states = types.join(special, "event_type", "left").fillna(0).withColumn("onward", F.col("moves") - F.col("repeats"))
     onward = states.select(F.col("event_type").alias("from_type"), "onward")
-    links = salted_join(moves.where(~is_repeat & ~is_booking), onward, ["from_type"]).select(
-        F.col("to_type").alias("source"),
-        F.col("from_type").alias("target"),
-        (F.col("count") / F.col("onward")).alias("weight"),
+    # Both unknowns obey the same equations with different constants, so one system holds a copy for each.
+    constants = {"booking_chance": "bookings", "expected_moves": "moves"}
+    unknown = F.explode(F.lit(list(constants)))
+
+    def node(event_type: str) -> Column:
+        return F.struct(F.col(event_type).alias("event_type"), "unknown")
+
+    steps = salted_join(moves.where(~is_repeat & ~is_booking), onward, ["from_type"]).withColumn("unknown", unknown)
+    weight = (F.col("count") / F.col("onward")).alias("weight")
+    links = steps.select(node("to_type").alias("source"), node("from_type").alias("target"), weight)
+    constant = F.coalesce(*(F.when(F.col("unknown") == name, F.col(count)) for name, count in constants.items()))
+    nodes = states.withColumn("unknown", unknown).select(
+        node("event_type").alias("node"), (constant / F.col("onward")).alias("base")
     )
-    for name, base in (("booking_chance", "bookings"), ("expected_moves", "moves")):
-        nodes = states.select(F.col("event_type").alias("node"), (F.col(base) / F.col("onward")).alias("base"))
-        types = types.join(solve_fixed_point(nodes, links, tolerance=1e-11).toDF("event_type", name), "event_type")
-    return types
+    # Every session ends, so the chain is absorbing and the iteration is sure to converge.
+    values = solve_fixed_point(nodes, links, tolerance=1e-11, max_sweeps=None).select("node.*", "value")
+    solved = values.groupBy("event_type").pivot("unknown", list(constants)).agg(F.max("value"))
+    chance = F.least(F.greatest("booking_chance", F.lit(0.0)), F.lit(1.0))
+    return types.join(solved.withColumn("booking_chance", chance), "event_type")
 
 
 def event_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,7 +71,9 @@ def test_booking_chances_are_those_of_the_markov_chain(spark, data_dir):
     assert_same_rows(rows(booking_chance_by_step(spark, data_dir)), expected)
 
 
-def test_too_many_event_types_for_one_matrix_give_the_same_chances(spark):
-    sessions = [[PAGE_VIEW, SEARCH, SEARCH, BOOKING, LOGOUT], [PAGE_VIEW, SEARCH, PAGE_VIEW, LOGOUT], [SEARCH]]
+def test_many_event_types_and_a_long_loop_are_solved_alike(spark):
+    rare = [[f"step {number:03}", SEARCH, *[BOOKING] * (number % 4 == 0)] for number in range(600)]
+    sessions = [*rare, [PAGE_VIEW, LOGOUT] * 2000 + [BOOKING]]
     raw = events(spark, *(event(name, session_id=str(number)) for number, each in enumerate(sessions) for name in each))
-    assert_same_rows(rows(booking_chances(raw, max_dense_types=1)), rows(booking_chances(raw)))
+    common = [(LOGOUT, 2000, 1.0, 3999.0), (PAGE_VIEW, 2000, 1.0, 4000.0), (SEARCH, 600, 0.25, 1.0)]
+    assert_same_rows(rows(booking_chances(raw)), [*common, *((session[0], 1, 0.25, 2.0) for session in rare)])
