@@ -1,23 +1,27 @@
-"""Each item's most frequent companions, exactly, without pairing up the items of large groups.
+"""Each item's most frequent companions, exactly, without a table of all the pairs in large groups.
 
-Only groups of at most ``pair_limit`` items are expanded into pairs, which bounds the work per row. Larger groups
-are sorted into tiers by size. Items that belong to the same groups of a tier and all tiers above are of one *kind*
-and cannot be told apart there, so kinds are compared instead of items, and only a kind's first few items can be
-anybody's top companions. A group that holds every item thus costs one comparison, not a square number of them.
+Groups of at most ``pair_limit`` items are expanded into pairs, which bounds the work per row. The items of larger
+groups are numbered by name and cut into tiles. A task gets two tiles and each large group's members in them, adds up
+the shared groups in one matrix of fixed size, and emits only each item's best few. No group is left out.
 """
 
-from dataclasses import dataclass
-from functools import reduce
+import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylens.functions.numbers import floor_div
 from staylens.operators.ranking import top_per_group
+from staylens.operators.running import with_position
 from staylens.operators.skew import CrowdedKeys, salted_join
+from staylens.session import shuffle_width
 from staylens.workspace import materialize
 
-DEFAULT_PAIR_LIMIT = 512
-_TIER_RATIO = 8.0
+DEFAULT_PAIR_LIMIT = 64
+_MOST_ITEMS_PER_TILE = 2048
 
 
 def top_companions(
@@ -28,16 +32,16 @@ def top_companions(
     Companions that share equally many groups are ordered by name.
     """
     members = materialize(rows.select(F.col(group).alias("group"), F.col(item).alias("item")).distinct())
-    size = F.col("count")
-    large = members.groupBy("group").count().where(size > pair_limit)
-    large = large.select(
-        "group", F.floor(F.log(_TIER_RATIO, size / pair_limit)).alias("tier"), F.ceil(size / pair_limit).alias("tiles")
-    )
-    tier_numbers = sorted(row.tier for row in large.select("tier").distinct().collect())
-    if tier_numbers:
-        best = _best_across_tiers(materialize(salted_join(members, large, ["group"], "left")), tier_numbers, count)
-    else:
-        best = _best(_both_ways(_pairs_in_small_groups(members)), count)
+    large = materialize(members.groupBy("group").count().where(F.col("count") > pair_limit))
+    marked = salted_join(members, large, ["group"], "left")
+    pairs = _both_ways(_pairs_in_small_groups(marked.where(F.col("count").isNull())))
+    if not large.isEmpty():
+        pairs = materialize(pairs)
+        scored = _best_in_tiles(materialize(marked.where(F.col("count").isNotNull()).drop("count")), pairs, count)
+        # A pair's count from the small groups alone is too low if it shares large ones too, so its maximum is right.
+        candidates = _best(pairs, count).drop("position").unionByName(scored)
+        pairs = candidates.groupBy("item", "companion").agg(F.max("shared").alias("shared"))
+    best = _best(pairs, count)
 
     groups = members.groupBy("item").count()
     sized = salted_join(materialize(best), groups.toDF("companion", "companion_count"), ["companion"])
@@ -67,66 +71,55 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(mirrored.alias("item", "companion"), "shared")
 
 
-@dataclass(frozen=True)
-class _Tier:
-    """The ``kind`` of each item, and how many of the tier's groups two kinds share."""
-
-    kinds: DataFrame
-    overlaps: DataFrame
-    popular: CrowdedKeys
-
-    @classmethod
-    def build(cls, members: DataFrame, number: int, popular: CrowdedKeys) -> "_Tier":
-        # 128 bits that depend on an item's set of groups and not on their order.
-        kind = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "group")).alias(half) for half in ("high", "low")))
-        kinds = materialize(members.where(F.col("tier") >= number).groupBy("item").agg(kind.alias("kind")))
-        # A group's kinds are compared tile by tile, so that no task gets more than its share of a varied group.
-        tiles = (
-            salted_join(members.where(F.col("tier") == number), kinds, ["item"], crowded=popular)
-            .groupBy("group", "tiles", F.pmod(F.xxhash64("kind"), "tiles").alias("tile"))
-            .agg(F.collect_set("kind").alias("kinds"))
-        )
-        visitors = tiles.select(
-            "group", F.col("kinds").alias("others"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")
-        )
-        overlaps = (
-            tiles.join(visitors, ["group", "tile"])
-            .select(F.explode("kinds").alias("kind"), "others")
-            .select("kind", F.explode("others").alias("other_kind"))
-            .groupBy("kind", "other_kind")
-            .agg(F.count("*").alias("overlap"))
-        )
-        return cls(kinds, materialize(overlaps), popular)
-
-    def add_to(self, pairs: DataFrame) -> DataFrame:
-        """The pairs with this tier's shared groups added to their counts."""
-        for side, kind in (("item", "kind"), ("companion", "other_kind")):
-            pairs = salted_join(pairs, self.kinds.toDF(side, kind), [side], "left", self.popular.renamed(side))
-        pairs = salted_join(materialize(pairs), self.overlaps, ["kind", "other_kind"], "left")
-        return pairs.select("item", "companion", (F.col("shared") + F.coalesce("overlap", F.lit(0))).alias("shared"))
-
-    def candidates(self, higher_tiers: list["_Tier"], count: int) -> DataFrame:
-        """Each item's best companions if groups below this tier are ignored. One more is kept for the item itself."""
-        leaders = materialize(top_per_group(self.kinds, ["kind"], ["item"], count + 1))
-        delegates = leaders.where(F.col("position") == 1).drop("position")
-        companions = leaders.select(F.col("kind").alias("other_kind"), F.col("item").alias("companion"))
-        pairs = self.overlaps.join(delegates, "kind").join(companions, "other_kind")
-        pairs = _with_tiers(pairs.select("item", "companion", F.col("overlap").alias("shared")), higher_tiers)
-        per_kind = _best(pairs, count + 1).join(delegates, "item").select("kind", "companion", "shared")
-        return salted_join(self.kinds, per_kind, ["kind"]).where(F.col("item") != F.col("companion")).drop("kind")
-
-
-def _with_tiers(pairs: DataFrame, tiers: list[_Tier]) -> DataFrame:
-    for tier in tiers:
-        pairs = tier.add_to(pairs)
-    return pairs
-
-
-def _best_across_tiers(members: DataFrame, tier_numbers: list[int], count: int) -> DataFrame:
-    # A pair's count is exact in the lowest tier where it meets and too low in any other, so its maximum is right.
-    popular = CrowdedKeys.measure(members, ["item"])
-    tiers = [_Tier.build(members, number, popular) for number in tier_numbers]
-    small_pairs = _with_tiers(_pairs_in_small_groups(members.where(F.col("tier").isNull())), tiers)
-    candidates = [tier.candidates(tiers[index + 1 :], count) for index, tier in enumerate(tiers)]
-    everything = reduce(DataFrame.unionByName, candidates, _best(_both_ways(small_pairs), count).drop("position"))
-    return _best(everything.groupBy("item", "companion").agg(F.max("shared").alias("shared")), count)
+def _best_in_tiles(members: DataFrame, small_pairs: DataFrame, count: int) -> DataFrame:
+    """Among the items of large groups, each one's best companions, with the groups of any size that they share."""
+    tasks = shuffle_width(members.sparkSession)
+    numbers = materialize(with_position(members.select("item").distinct(), ["item"]))
+    side = min(math.ceil((numbers.count() + 1) / math.sqrt(tasks)), _MOST_ITEMS_PER_TILE)
+    places = numbers.select("item", floor_div(F.col("position"), side).alias("tile"), F.col("position") % side)
+
+    placed = salted_join(members, places.toDF("item", "tile", "place"), ["item"])
+    parts = materialize(placed.groupBy("group", "tile").agg(F.collect_list("place").alias("places")))
+    # A group has at most one row per tile, and its pairs of tiles are spread over all tasks.
+    touched = parts.groupBy("group").agg(F.collect_list("tile").alias("tiles"))
+    visitors = parts.join(touched, "group").select("group", "tile", "places", F.explode("tiles").alias("other_tile"))
+    large = visitors.join(parts.toDF("group", "other_tile", "other_places"), ["group", "other_tile"]).drop("group")
+
+    popular = CrowdedKeys.measure(small_pairs, ["item"])
+    for names in (("item", "tile", "place"), ("companion", "other_tile", "other_place")):
+        small_pairs = salted_join(small_pairs, places.toDF(*names), names[:1], crowded=popular.renamed(names[0]))
+
+    def score(tiles: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile, other_tile = (number.as_py() for number in tiles)
+        shared = _shared_groups(batches, side)
+        if tile == other_tile:
+            np.fill_diagonal(shared, 0)
+        rows, columns = _best_cells(shared, count)
+        best = {"item": tile * side + rows, "companion": other_tile * side + columns, "shared": shared[rows, columns]}
+        yield pa.record_batch(best)
+
+    work = large.unionByName(small_pairs.drop("item", "companion"), allowMissingColumns=True)
+    by_tiles = work.repartition(tasks, "tile", "other_tile").groupBy("tile", "other_tile")
+    best = materialize(_best(by_tiles.applyInArrow(score, "item long, companion long, shared long"), count))
+    named = salted_join(best, numbers.toDF("companion_name", "companion"), ["companion"])
+    named = named.join(numbers.toDF("item_name", "item"), "item")
+    return named.select(F.col("item_name").alias("item"), F.col("companion_name").alias("companion"), "shared")
+
+
+def _shared_groups(batches: Iterator[pa.RecordBatch], side: int) -> np.ndarray:
+    """Add up rows that are either one pair with its count or one large group with its members in both tiles."""
+    shared = np.zeros((side, side), np.int64)
+    for batch in batches:
+        pairs = batch.select(["place", "other_place", "shared"]).drop_null()
+        shared[pairs["place"].to_numpy(), pairs["other_place"].to_numpy()] += pairs["shared"].to_numpy()
+        for rows, columns in zip(*batch.select(["places", "other_places"]).drop_null().columns):
+            shared[np.ix_(rows.values.to_numpy(), columns.values.to_numpy())] += 1
+    return shared
+
+
+def _best_cells(shared: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``count`` greatest positive cells of each row; of equal ones, those further left."""
+    side = len(shared)
+    leading = np.argpartition(np.arange(side) - shared * side, min(count, side) - 1, axis=1)[:, :count]
+    rows, ranks = np.nonzero(np.take_along_axis(shared, leading, axis=1))
+    return rows, leading[rows, ranks]

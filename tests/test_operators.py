@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from staylens.operators import cooccurrence
 from staylens.operators.components import connected_components
 from staylens.operators.cooccurrence import top_companions
 from staylens.operators.fixed_point import solve_fixed_point
@@ -108,6 +109,20 @@ def test_companions_are_exact_however_large_the_groups(spark, pair_limit):
     assert_same_rows(rows(top_companions(memberships(spark, groups), "group", "item", 3, pair_limit)), expected)
 
 
+def test_overlapping_giant_groups_are_scored_without_a_table_of_their_pairs(spark, monkeypatch):
+    viewed = np.random.default_rng(0).random((24, 3000)) < 0.5
+    shared = (viewed.T.astype(float) @ viewed).astype(int)
+    np.fill_diagonal(shared, 0)
+    best = np.argsort(-shared, axis=1, kind="stable")[:, :5]
+    expected = [(item, place + 1, other, shared[item, other]) for (item, place), other in np.ndenumerate(best)]
+
+    rank, ranked_rows = cooccurrence._best, []
+    monkeypatch.setattr(cooccurrence, "_best", lambda pairs, count: ranked_rows.append(pairs.count()) or rank(pairs, count))
+    members = frame(spark, [{"group": int(group), "item": int(item)} for group, item in np.argwhere(viewed)])
+    assert rows(top_companions(members, "group", "item", 5).drop("jaccard")) == expected
+    assert max(ranked_rows) <= 3000 * 5 * 2
+
+
 @pytest.mark.parametrize("wide_baskets", [2, 6])
 def test_frequent_sets_count_wide_baskets_in_full(spark, wide_baskets):
     rng = random.Random(5)
