@@ -5,20 +5,22 @@ events many times over. Only the version from the latest batch is current.
 """
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructType
 
 from staylens.functions.times import utc_day
 from staylens.plans.cities.windows import WINDOW_LENGTH, window_stats
 from staylens.plans.periods import events_since
-from staylens.schema import CITY_STATS, CITY_STATS_KEY, CITY_STATS_VOLUMES
+from staylens.schema import CITY_STATS, CITY_STATS_KEY, CITY_STATS_VERSIONS, CITY_STATS_VOLUMES, struct_of
 from staylens.sources import tables
-from staylens.stores.batch_log import BatchLog
-from staylens.workspace import new_work_folder
+from staylens.stores.daily_table import DailyTable
+from staylens.stores.run_ledger import BatchLedger
+from staylens.workspace import materialize, new_work_folder
 
-_MERGED_STATS = StructType([*CITY_STATS, StructField("action", StringType())])
+_MERGED_STATS = StructType([*CITY_STATS_VERSIONS, *struct_of(action=StringType(), merged_in=LongType(), day=DateType())])
 
 
 def latest_versions(versions: DataFrame, *extra_aggregates: Column) -> DataFrame:
@@ -49,29 +51,38 @@ def roll_up(stats: DataFrame) -> DataFrame:
     )
 
 
-def merge_recomputed(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
-    """Stored statistics with recomputed windows put in their place, and the ``action`` taken for each row."""
-    fresh = F.col("is_recomputed")
-    both = stored.select(*CITY_STATS.names, F.lit(False).alias("is_recomputed")).unionByName(
-        recomputed.select(*CITY_STATS.names, F.lit(True).alias("is_recomputed"))
-    )
+def merge_recomputed(stored: DataFrame, versions: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """Stored statistics brought up to date, with the ``action`` that recomputing took on each row.
+
+    A version from the log replaces a stored row if its ``batch_id`` is later than any merged into that row. A
+    recomputed window replaces both.
+    """
+    fresh = F.col("origin") == "recomputed"
+    origins = {"logged": versions, "stored": stored, "recomputed": recomputed.withColumn("batch_id", F.lit(None))}
+    parts = (rows.select(*CITY_STATS_VERSIONS.names, F.lit(name).alias("origin")) for name, rows in origins.items())
+    precedence = F.struct(fresh, "batch_id", F.col("origin") == "stored")
     action = F.when(F.bool_and(fresh), "inserted").when(F.bool_or(fresh), "updated").otherwise("kept")
-    volumes = (F.max_by(name, fresh).alias(name) for name in CITY_STATS_VOLUMES)
-    return both.groupBy(*CITY_STATS_KEY).agg(*volumes, action.alias("action"))
+    volumes = (F.max_by(name, precedence).alias(name) for name in CITY_STATS_VOLUMES)
+    merged = reduce(DataFrame.unionByName, parts).groupBy(*CITY_STATS_KEY)
+    return merged.agg(*volumes, F.max("batch_id").alias("batch_id"), action.alias("action"))
 
 
 def backfill(versions: DataFrame, events: DataFrame, path: str) -> DataFrame:
     """Repair the statistics table at ``path`` from raw events, which include those the stream found too late.
 
-    The first run creates the table from the change log ``versions``. Every run adds a complete new edition,
-    so one that is stopped leaves the table as it was, and repeating one changes no figure.
+    Every run first takes in the batches that the change log ``versions`` has gained. It replaces only the days that
+    these or the events touch, and all at once, so a stopped run leaves the table as it was.
     """
-    editions = BatchLog(events.sparkSession, path, _MERGED_STATS, id_column="edition")
-    if editions.is_empty():
-        editions.write_batch(current_stats(versions).withColumn("action", F.lit("inserted")), 0)
-    edition = editions.next_batch_id()
-    editions.write_batch(merge_recomputed(editions.read_batch(edition - 1), window_stats(events)), edition)
-    return editions.read_batch(edition).drop("edition")
+    spark = events.sparkSession
+    table = DailyTable(spark, f"{path}/table", _MERGED_STATS)
+    recomputed, day = materialize(window_stats(events)), utc_day("time")
+    for run, new_versions in BatchLedger(spark, f"{path}/merged_batches").runs(versions, table.finished_runs()):
+        # At most one value for each day of the calendar.
+        touched = recomputed.select("time").union(new_versions.select("time")).agg(F.collect_set(day)).first()[0]
+        merged = merge_recomputed(table.read(touched), new_versions, recomputed)
+        table.replace_days(merged.withColumns({"merged_in": F.lit(run), "day": day}).hint("rebalance", "day"))
+    action = F.when(F.col("merged_in") == table.finished_runs() - 1, F.col("action")).otherwise("kept")
+    return table.read().select(*CITY_STATS.names, action.alias("action"))
 
 
 def city_stats_latest(spark: SparkSession, data_dir: str) -> DataFrame:

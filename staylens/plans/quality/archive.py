@@ -9,23 +9,33 @@ from pyspark.sql import functions as F
 
 from staylens.functions.times import utc_day
 from staylens.sources import tables
-from staylens.stores.new_table import write_new_table
+from staylens.stores.batch_log import BatchLog
+from staylens.stores.run_ledger import BatchLedger
 from staylens.workspace import new_work_folder
 
 # The record id comes last so that even the events of one instant can be divided among tasks.
 _LAYOUT = ("event_day", "event_type", "timestamp", "record_id")
+_RUN = "archive_run"
 
 
 def archive(events: DataFrame, data_dir: str) -> DataFrame:
-    """Write all events as the raw store of a new data folder: by day, in evenly sized files sorted by type and time."""
-    clustered = events.withColumn("event_day", utc_day("timestamp")).orderBy(*_LAYOUT)
-    return write_new_table(clustered, tables.table_path(data_dir, "raw_events"), partition_by=["event_day"])
+    """Add the batches that it lacks to the raw store of another data folder, and return all that it then holds.
+
+    Rows keep all their columns. A run lays its rows out by day, in evenly sized files sorted by type and time, and
+    neither reads nor sorts what earlier runs have archived.
+    """
+    spark = events.sparkSession
+    dated = events.drop(_RUN).withColumn("event_day", utc_day("timestamp"))
+    archived = BatchLog(spark, tables.table_path(data_dir, "raw_events"), dated.schema, ["event_day"], id_column=_RUN)
+    for run, new_events in BatchLedger(spark, f"{data_dir}/archived_batches").runs(dated, archived.next_batch_id()):
+        archived.write_batch(new_events.orderBy(*_LAYOUT), run)
+    return archived.read().drop(_RUN)
 
 
 def archive_raw_events(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The days of the raw store after compacting it, each with the number of batches that it was gathered from."""
     folder = folder or new_work_folder(spark, "archive")
-    archived = archive(tables.raw_events(spark, data_dir), folder)
+    archived = archive(tables.raw_events_as_stored(spark, data_dir), folder)
     return archived.groupBy("event_day").agg(
         F.count("*").alias("events"),
         F.count_distinct("batch_id").alias("batches"),

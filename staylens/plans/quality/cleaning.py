@@ -37,18 +37,20 @@ def with_typed_fields(events: DataFrame) -> DataFrame:
 def without_copies(events: DataFrame) -> DataFrame:
     """Of rows equal in all event fields the one with the least record id, with its ``copies`` and their ``batches``.
 
-    Each task folds its own copies before the shuffle, so the rows left by unreadable messages, which are all
-    copies of each other, never meet in one place.
+    The kept row has all its columns. Each task folds its own copies before the shuffle, so the rows left by unreadable
+    messages, which are all copies of each other, never meet in one place.
     """
+    columns = [name for name in events.columns if name not in ("copies", "batches")]
+    bookkeeping = F.struct(*(name for name in columns if name not in EVENT_FIELDS))
     return (
         events.groupBy(*EVENT_FIELDS)
         .agg(
-            F.min("record_id").alias("record_id"),
-            F.min_by("batch_id", "record_id").alias("batch_id"),
+            F.min_by(bookkeeping, "record_id").alias("first"),
             F.count("*").alias("copies"),
             F.count_distinct("batch_id").alias("batches"),
         )
-        .select("record_id", "batch_id", *EVENT_FIELDS, "copies", "batches")
+        .select("*", "first.*")
+        .select(*columns, "copies", "batches")
     )
 
 
@@ -64,5 +66,7 @@ def typed_events(spark: SparkSession, data_dir: str, folder: str | None = None)
 def dedup_raw_events(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """A new raw store without the copies left by resent messages and retried batches."""
     folder = folder or new_work_folder(spark, "deduplicated")
-    table = write_new_table(without_copies(tables.raw_events(spark, data_dir)), tables.table_path(folder, "raw_events"))
+    kept = without_copies(tables.raw_events_as_stored(spark, data_dir))
+    by_day = [name for name in kept.columns if name == "event_day"]
+    table = write_new_table(kept, tables.table_path(folder, "raw_events"), partition_by=by_day)
     return table.select("record_id", "session_id", "timestamp", "event_type", "copies", "batches")

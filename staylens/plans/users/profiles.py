@@ -11,6 +11,7 @@ from staylens.plans.sessions.timeline import event_place
 from staylens.schema import BOOKING, SEARCH, struct_of
 from staylens.sources import tables
 from staylens.stores.batch_log import BatchLog
+from staylens.stores.run_ledger import BatchLedger, catch_up_in_runs
 from staylens.stores.upsert_table import UpsertTable
 from staylens.workspace import new_work_folder
 
@@ -31,11 +32,10 @@ class UserProfiles:
 
     A run first records which batches it takes, then their sessions, and last the profiles. Each of these is stored
     once per run number, so the run after an interruption finishes the same work and counts nothing twice.
-    Ranges of batch ids let a store that is partitioned by batch skip what was merged before.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._batches = BatchLog(spark, f"{path}/batches", struct_of(batch_id=LongType()), id_column="run")
+        self._batches = BatchLedger(spark, f"{path}/batches")
         self._sessions = BatchLog(spark, f"{path}/sessions", _USER_SESSIONS, id_column="run")
         self._profiles = UpsertTable(spark, f"{path}/profiles", _PROFILES, _merge_profiles)
 
@@ -44,36 +44,18 @@ class UserProfiles:
 
         ``events`` must be the whole store, since an interrupted run is finished from it first.
         """
-        run = self._profiles.next_batch_id()
-        if run < self._batches.next_batch_id():
-            self._merge_run(events, run)
-            run += 1
-        due = events if last_batch is None else events.where(F.col("batch_id") <= last_batch)
-        self._batches.write_batch(self._new_batches(due), run)
-        self._merge_run(events, run)
+        for run, new_events in self._batches.runs(events, self._profiles.next_batch_id(), last_batch):
+            self._merge_run(new_events.where(filled("user_id")), run)
 
     def merged_batches(self) -> DataFrame:
         """Each merged ``batch_id`` with the ``run`` that merged it."""
-        return self._batches.read_batches(range(self._profiles.next_batch_id()))
+        return self._batches.taken_by(self._profiles.next_batch_id())
 
     def read(self) -> DataFrame:
         """The current profiles."""
         return self._profiles.read().withColumn("last_city", F.col("last_search.location")).drop("last_search")
 
-    def _new_batches(self, events: DataFrame) -> DataFrame:
-        merged = self._batches.read()
-        first, last, count = _id_range(merged)
-        if count == last - first + 1:
-            events = events.where(~F.col("batch_id").between(first, last))
-        return events.select("batch_id").distinct().join(merged, "batch_id", "left_anti")
-
-    def _events_of(self, events: DataFrame, run: int) -> DataFrame:
-        batches = self._batches.read_batch(run)
-        first, last, _ = _id_range(batches)
-        return events.where(F.col("batch_id").between(first, last)).join(batches, "batch_id", "left_semi")
-
     def _merge_run(self, events: DataFrame, run: int) -> None:
-        events = self._events_of(events.where(filled("user_id")), run)
         sessions = events.where(filled("session_id")).select(*_USER_SESSIONS.names).distinct()
         self._sessions.write_batch(sessions, run)
 
@@ -97,12 +79,6 @@ class UserProfiles:
         return sessions.join(continued, _USER_SESSIONS.names, "left_anti")
 
 
-def _id_range(rows: DataFrame) -> tuple[int, int, int]:
-    """The first and last batch id, and the number of rows."""
-    first, last, count = rows.agg(F.min("batch_id"), F.max("batch_id"), F.count("*")).first()
-    return (first, last, count) if count else (0, -1, 0)
-
-
 def _merge_profiles(parts: DataFrame) -> DataFrame:
     return parts.groupBy("user_id").agg(
         *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTS),
@@ -117,12 +93,6 @@ def user_profiles_incremental(
     spark: SparkSession, data_dir: str, runs: int = 3, folder: str | None = None
 ) -> DataFrame:
     """A profile per user, built by catching up with the raw store in several runs."""
-    folder = folder or new_work_folder(spark, "user-profiles")
-    events = tables.raw_events(spark, data_dir)
-    profiles = UserProfiles(spark, folder)
-    if runs > 1:
-        first, last, _ = _id_range(events)
-        for run in range(1, runs):
-            profiles.update(events, last_batch=first + (last - first) * run // runs)
-    profiles.update(events)
+    profiles = UserProfiles(spark, folder or new_work_folder(spark, "user-profiles"))
+    catch_up_in_runs(profiles.update, tables.raw_events(spark, data_dir), runs)
     return profiles.read()

@@ -4,7 +4,6 @@ The schemas are fixed, so reading starts without a job to infer them.
 """
 
 import posixpath
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,7 +13,6 @@ from staylens.session import shuffle_width
 from staylens.stores.folders import Folder
 
 _BATCH_BYTES_PER_TASK = 2**30
-_SMALL_FILE_BYTES_PER_CORE = 64 * 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -27,6 +25,16 @@ def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schema.RAW_EVENTS).parquet(table_path(data_dir, "raw_events"))
 
 
+def raw_events_as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw store with any further columns that its files have, for jobs that write it anew."""
+    standard = raw_events(spark, data_dir)
+    if standard.isEmpty():
+        return standard
+    path = table_path(data_dir, "raw_events")
+    further = (field for field in spark.read.parquet(path, mergeSchema=True).schema if field.name not in standard.columns)
+    return spark.read.schema(StructType([*standard.schema, *further])).parquet(path)
+
+
 def raw_events_stream(spark: SparkSession, data_dir: str, in_portions: bool = False) -> DataFrame:
     """The raw store as a stream. Its first batch is everything stored so far, unless it comes ``in_portions``."""
     return parquet_stream(spark, table_path(data_dir, "raw_events"), schema.RAW_EVENTS, in_portions)
@@ -35,25 +43,23 @@ def raw_events_stream(spark: SparkSession, data_dir: str, in_portions: bool = Fa
 def topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """An archive of the message topic: one row per record, its payload unparsed."""
     path = table_path(data_dir, "topic_messages")
-    messages = spark.read.schema(schema.MESSAGES).parquet(path, recursiveFileLookup=True)
-    return _ready_to_parse(messages, path, schema.MESSAGE_ADDRESS)
+    return spark.read.schema(schema.MESSAGES).parquet(path, recursiveFileLookup=True)
 
 
 def topic_messages_stream(spark: SparkSession, data_dir: str, in_portions: bool = False) -> DataFrame:
     """The topic archive as a stream. Its first batch is the whole backlog, unless it comes ``in_portions``."""
     path = table_path(data_dir, "topic_messages")
-    messages = parquet_stream(spark, path, schema.MESSAGES, in_portions, recursiveFileLookup=True)
-    return _ready_to_parse(messages, path, schema.MESSAGE_ADDRESS)
+    return parquet_stream(spark, path, schema.MESSAGES, in_portions, recursiveFileLookup=True)
 
 
 def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """An archive of the flat CSV event files, one row per line."""
-    return _lines(spark, table_path(data_dir, "csv_lines"))
+    return spark.read.schema(schema.LINES).parquet(table_path(data_dir, "csv_lines"))
 
 
 def jsonl_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """An archive of the nested JSON Lines event files, one row per line."""
-    return _lines(spark, table_path(data_dir, "jsonl_lines"))
+    return spark.read.schema(schema.LINES).parquet(table_path(data_dir, "jsonl_lines"))
 
 
 def city_stats_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,15 +87,3 @@ def parquet_stream(
         parent, name = posixpath.split(path)
         path = posixpath.join(parent, f"{{{name}}}")
     return spark.readStream.schema(columns).options(**options).parquet(path)
-
-
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    return _ready_to_parse(spark.read.schema(schema.LINES).parquet(path), path, ["line_id"])
-
-
-def _ready_to_parse(rows: DataFrame, path: str, row_key: Sequence[str]) -> DataFrame:
-    """Spread a small single file, whose few row groups would leave the parsing to a few tasks. Others stay as read."""
-    table, cores = Folder(rows.sparkSession, path), rows.sparkSession.sparkContext.defaultParallelism
-    if table.is_file() and table.size() < cores * _SMALL_FILE_BYTES_PER_CORE:
-        return rows.repartition(cores, *row_key)
-    return rows

@@ -1,7 +1,6 @@
 """An append-only Parquet table with one folder per numbered batch."""
 
 import logging
-import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from staylens.stores.folders import Folder
-from staylens.stores.new_table import write_parquet
+from staylens.stores.new_table import write_all_at_once
 
 log = logging.getLogger(__name__)
 
@@ -59,10 +58,8 @@ class BatchLog:
             log.info("%s is stored already", target.path)
             run_without_storing(rows)
             return
-        attempt = Folder(self.spark, f"{self.path}/_attempt-{uuid.uuid4().hex}")
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        write_parquet(typed, attempt.path, self.partition_by)
-        attempt.rename_to(target)
+        write_all_at_once(typed, target, self.partition_by)
         log.info("Stored %s", target.path)
 
     def read(self) -> DataFrame:

@@ -1,5 +1,8 @@
 """A Parquet table in which a run replaces whole days."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,14 +19,20 @@ class DailyTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self._runs = BatchLog(spark, path, schema, partition_by=["day"], id_column="run")
 
+    def finished_runs(self) -> int:
+        """How often days have been replaced."""
+        return self._runs.next_batch_id()
+
     def replace_days(self, rows: DataFrame) -> None:
         """Replace every day that occurs in ``rows``; other days stay."""
-        self._runs.write_batch(rows, self._runs.next_batch_id())
+        self._runs.write_batch(rows, self.finished_runs())
 
-    def read(self) -> DataFrame:
-        """The current rows of all days."""
+    def read(self, days: Sequence[date] | None = None) -> DataFrame:
+        """The current rows of some days, by default of all."""
         runs = self._runs.batch_ids()
         rows = self._runs.read_batches(runs)
+        if days is not None:
+            rows = rows.where(F.col("day").isin(*days))
         if len(runs) > 1:
             # One row per calendar day.
             latest = rows.groupBy("day").agg(F.max("run").alias("run"))

@@ -1,5 +1,7 @@
 """The few folder operations that the stores need, on whichever Hadoop file system holds the path."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -8,7 +10,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path(self.path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def is_on_mounted_disk(self) -> bool:
@@ -39,9 +42,11 @@ class Folder:
         """The ascending numbers N of the subfolders named ``column=N``."""
         if not self.exists():
             return []
-        prefix = f"{column}="
-        names = (status.getPath().getName() for status in self._files.listStatus(self._path))
-        return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+        # One call for the whole listing: asking for each name would cost several round trips to the JVM a folder.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        prefix = re.escape(f"/{self._path.getName()}/{column}=")
+        return sorted(map(int, re.findall(prefix + r"(-?\d+)[,}]", listing)))
 
     def rename_to(self, target: "Folder") -> None:
         """Make the whole folder appear under a name that is not taken yet."""

@@ -1,10 +1,13 @@
 """Tables that a job writes once."""
 
+import posixpath
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from staylens.session import temporary_settings
+from staylens.stores.folders import Folder
 
 # Spark's default timestamp encoding has no column statistics, so time ranges could not skip row groups.
 _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
@@ -16,6 +19,13 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
         rows.write.partitionBy(*partition_by).parquet(path)
 
 
+def write_all_at_once(rows: DataFrame, target: Folder, partition_by: Sequence[str] = ()) -> None:
+    """Write to a hidden folder beside ``target`` and rename it into place, so that readers see all of it or nothing."""
+    attempt = Folder(rows.sparkSession, posixpath.join(posixpath.dirname(target.path), f"_attempt-{uuid.uuid4().hex}"))
+    write_parquet(rows, attempt.path, partition_by)
+    attempt.rename_to(target)
+
+
 def write_new_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table to a path that must not exist yet, and return what was stored."""
     write_parquet(rows, path, partition_by)
