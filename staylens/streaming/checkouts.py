@@ -14,16 +14,14 @@ from staylens.plans.sessions.timeline import SESSION, in_sessions
 from staylens.schema import BOOKING, CHECKOUT, struct_of
 from staylens.sources import tables
 from staylens.stores.batch_log import BatchLog
+from staylens.streaming.front import event_time_front
 from staylens.streaming.runner import DEFAULT_LATENESS, DEFAULT_TRIGGER, UNTIL_CAUGHT_UP, Trigger, start_stream
-from staylens.workspace import new_work_folder
+from staylens.workspace import materialize, new_work_folder
 
 _IDENTITY = {"record_id": LongType(), "session_id": StringType(), "user_id": StringType()}
 _ALERTS = struct_of(**_IDENTITY, checkout_at=TimestampType())
 _WAITING = struct_of(**_IDENTITY, timestamp=TimestampType(), is_booking=BooleanType())
 
-# The number of the alerts raised by the end of the input; no batch of a stream has it.
-_CLOSING_BATCH = -1
-
 
 class CheckoutAlerts:
     """Raises an alert once event time has moved ``within`` plus ``lateness`` past a checkout with no booking in time.
@@ -43,40 +41,44 @@ class CheckoutAlerts:
         self._within = within
         self._lateness = lateness
         self._alerts = BatchLog(spark, f"{path}/alerts", _ALERTS)
+        self._closing_alerts = BatchLog(spark, f"{path}/closing_alerts", _ALERTS)
         self._waiting = BatchLog(spark, f"{path}/waiting", _WAITING)
 
     def start(self, events: DataFrame, checkpoint: str, trigger: Trigger = DEFAULT_TRIGGER) -> StreamingQuery:
         """Start or resume watching an event stream."""
-        if self._alerts.folder_of(_CLOSING_BATCH).exists():
-            raise ValueError("These alerts are closed; resuming would raise some of them again.")
         watched = in_sessions(events).where(is_type(CHECKOUT, BOOKING)).withColumn("is_booking", is_type(BOOKING))
         return start_stream("checkout_alerts", watched.select(*_WAITING.names), self, checkpoint, trigger)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Decide what a batch allows. Both writes depend only on the batch and the rows carried into it."""
-        unsettled = self._without_settled(self._carried_from(batch_id - 1).unionByName(rows)).persist()
-        try:
-            front = unsettled.agg(F.max("timestamp")).scalar()
-            is_due = shifted("timestamp", self._within + self._lateness) < front
-            self._raise(unsettled.where(is_due), batch_id)
-            self._waiting.write_batch(unsettled.where(~is_due), batch_id)
-        finally:
-            unsettled.unpersist()
+        new, carried = materialize(rows), self._carried_from(batch_id - 1)
+        unsettled = materialize(self._without_settled(carried.unionByName(new)))
+        deadline = shifted("timestamp", self._within + self._lateness)
+        is_due = (deadline < event_time_front(new, carried)).eqNullSafe(True)
+        self._alerts.write_batch(_as_alerts(unsettled.where(is_due)), batch_id)
+        self._waiting.write_batch(unsettled.where(~is_due), batch_id)
 
     def is_empty(self) -> bool:
         """Whether no batch has been processed yet."""
         return self._alerts.is_empty()
 
     def close(self) -> None:
-        """Declare the input ended, after stopping the query: every checkout that is still waiting is abandoned."""
-        self._raise(self._carried_from(self._waiting.next_batch_id() - 1), _CLOSING_BATCH)
+        """Declare the input ended, after stopping the query: every checkout that is still waiting is abandoned.
+
+        Should more input come after all, the stream can resume, and raises none of these alerts again.
+        """
+        last = self._waiting.next_batch_id() - 1
+        if self._alerts.folder_of(last + 1).exists():
+            raise ValueError("The last batch was interrupted; resume the stream before closing it.")
+        self._closing_alerts.write_batch(_as_alerts(self._carried_from(last)), last)
 
     def read(self) -> DataFrame:
         """All alerts so far."""
-        return self._alerts.read().drop("batch_id")
+        return self._alerts.read().union(self._closing_alerts.read()).drop("batch_id")
 
     def _carried_from(self, batch_id: int) -> DataFrame:
-        return self._waiting.read_batch(batch_id).drop("batch_id")
+        waiting = self._waiting.read_batch(batch_id).drop("batch_id")
+        return waiting.where("is_booking") if self._closing_alerts.folder_of(batch_id).exists() else waiting
 
     def _without_settled(self, rows: DataFrame) -> DataFrame:
         backwards = [F.desc("timestamp"), F.desc("is_booking"), "record_id"]
@@ -85,9 +87,9 @@ class CheckoutAlerts:
         followed = with_running(rows, SESSION, backwards, {"next_booking": next_booking})
         return followed.where(F.col("is_booking") | ~is_settled).drop("next_booking")
 
-    def _raise(self, rows: DataFrame, batch_id: int) -> None:
-        checkouts = rows.where(~F.col("is_booking")).withColumnRenamed("timestamp", "checkout_at")
-        self._alerts.write_batch(checkouts, batch_id)
+
+def _as_alerts(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col("is_booking")).withColumnRenamed("timestamp", "checkout_at")
 
 
 def abandoned_checkout_stream(

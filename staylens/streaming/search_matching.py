@@ -1,115 +1,111 @@
 """Matching bookings, as they stream in, to the session's recent searches for the same city."""
 
-from dataclasses import dataclass
 from datetime import timedelta
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
 from staylens.functions.columns import filled
 from staylens.functions.events import is_type
-from staylens.functions.times import AFTER_FIRST_WATERMARK, instant, interval_text, seconds_between, slot_number
+from staylens.functions.times import seconds_between, shifted, slot_number
 from staylens.operators.skew import CrowdedKeys
-from staylens.schema import BOOKING, SEARCH, struct_of
+from staylens.schema import BOOKING, RAW_EVENTS, SEARCH, struct_of
+from staylens.session import shuffle_width
 from staylens.sources import tables
 from staylens.stores.batch_log import BatchLog
-from staylens.stores.folders import Folder
+from staylens.streaming.front import event_time_front
 from staylens.streaming.runner import DEFAULT_LATENESS, DEFAULT_TRIGGER, UNTIL_CAUGHT_UP, Trigger, start_stream
-from staylens.workspace import new_work_folder
+from staylens.workspace import materialize, new_work_folder
 
-_CELL = ("session_id", "location", "slot")
+_CELL = ("session_id", "location", "slot", "booking_is_new")
+_WAITING = StructType([RAW_EVENTS[name] for name in ("record_id", "session_id", "location", "timestamp", "event_type")])
 _PAIRS = struct_of(
     search_record_id=LongType(), booking_record_id=LongType(), location=StringType(), seconds_between=DoubleType()
 )
-_CROWDED_CELLS = struct_of(side=StringType(), key_hash=LongType(), pieces=IntegerType())
 
 
-@dataclass(frozen=True)
 class SearchMatcher:
-    """A stream-to-stream join whose pairs are appended to a table at ``path``.
+    """Appends each pair of a search and a booking to a table at ``path`` as soon as both have arrived.
 
-    Rows meet in cells of one session, city and time slot, so a session that never ends is not compared with its whole
-    past. Cells that are crowded in the backlog are cut into a grid of pieces as well. Waiting rows are filed by piece,
-    so that choice is stored and holds for the life of the checkpoint.
+    Rows wait for a partner until event time has moved ``within`` plus ``lateness`` past them. They are carried from
+    batch to batch in a table, so unlike the state of a stream join they can be dealt out anew whenever a session
+    turns crowded.
     """
 
-    spark: SparkSession
-    path: str
-    within: timedelta = timedelta(minutes=60)
-    lateness: timedelta = DEFAULT_LATENESS
-
-    def start(
-        self, events: DataFrame, checkpoint: str, trigger: Trigger = DEFAULT_TRIGGER, backlog: DataFrame | None = None
-    ) -> StreamingQuery:
-        """Start or resume matching. ``backlog`` is a batch view of the waiting events, to find crowded cells in."""
-        crowded = self._crowded_cells(None if Folder(self.spark, checkpoint).exists() else backlog)
-        searches = self._side(events, SEARCH, BOOKING, crowded)
-        bookings = self._side(events, BOOKING, SEARCH, crowded)
-        same_piece = [searches[key] == bookings[key] for key in (*_CELL, f"{SEARCH}_piece", f"{BOOKING}_piece")]
-        # This condition on the watermarked columns is what lets Spark release rows that can no longer match.
-        in_time = F.col("booking_clock").between(F.col("search_clock"), F.col("search_clock") + self.within)
-        pairs = searches.join(bookings, [*same_piece, in_time]).select(
-            "search_record_id",
-            "booking_record_id",
-            searches["location"],
-            seconds_between("search_time", "booking_time").alias("seconds_between"),
-        )
-        exact = pairs.where(F.col("seconds_between").between(0, self.within.total_seconds()))
-        return start_stream("search_matching", exact, self._pairs(), checkpoint, trigger)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        within: timedelta = timedelta(minutes=60),
+        lateness: timedelta = DEFAULT_LATENESS,
+    ):
+        self._within = within
+        self._lateness = lateness
+        self._pairs = BatchLog(spark, f"{path}/pairs", _PAIRS)
+        self._waiting = BatchLog(spark, f"{path}/waiting", _WAITING)
+
+    def start(self, events: DataFrame, checkpoint: str, trigger: Trigger = DEFAULT_TRIGGER) -> StreamingQuery:
+        """Start or resume matching."""
+        usable = events.where(is_type(SEARCH, BOOKING) & filled("session_id", "location", "timestamp"))
+        return start_stream("search_matching", usable.select(*_WAITING.names), self, checkpoint, trigger)
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Pair up a batch. Both writes depend only on the batch and the rows carried into it."""
+        new, carried = materialize(rows), self._waiting.read_batch(batch_id - 1).drop("batch_id")
+        self._pairs.write_batch(new_pairs(new, carried, self._within), batch_id)
+        is_over = shifted("timestamp", self._within + self._lateness) < event_time_front(new, carried)
+        self._waiting.write_batch(carried.unionByName(new).where(~is_over.eqNullSafe(True)), batch_id)
+
+    def is_empty(self) -> bool:
+        """Whether no batch has been processed yet."""
+        return self._pairs.is_empty()
 
     def read(self) -> DataFrame:
         """All pairs found so far."""
-        return self._pairs().read().drop("batch_id")
+        return self._pairs.read().drop("batch_id")
 
-    def _pairs(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.path}/pairs", _PAIRS)
 
-    def _in_cells(self, events: DataFrame, side: str) -> DataFrame:
-        """A search lies in its own slot; a booking looks for searches in its own slot and the one before."""
-        slot = slot_number("timestamp", self.within)
-        slots = slot if side == SEARCH else F.explode(F.array(slot, slot - 1))
-        return events.where(is_type(side) & filled("session_id", "location", "timestamp")).withColumn("slot", slots)
+def new_pairs(new: DataFrame, carried: DataFrame, within: timedelta) -> DataFrame:
+    """The pairs of which at least one row is ``new``.
 
-    def _side(self, events: DataFrame, side: str, other: str, crowded: dict[str, CrowdedKeys]) -> DataFrame:
-        # The watermark starts at 1970 and would drop older events even from the backlog.
-        clock = F.greatest("timestamp", instant(AFTER_FIRST_WATERMARK))
+    Rows meet in cells of one session, city and time slot, so a session that never ends is not compared with its whole
+    past. Crowded cells are cut into a grid of pieces as well.
+    """
+    rows = new.withColumn("is_new", F.lit(True)).unionByName(carried.withColumn("is_new", F.lit(False)))
+    slot = slot_number("timestamp", within)
+    partners = F.when(F.col("is_new"), F.lit([True, False])).otherwise(F.lit([True]))
+    cells = {
+        SEARCH: {"slot": slot, "booking_is_new": F.explode(partners)},
+        BOOKING: {"slot": F.explode(F.array(slot, slot - 1)), "booking_is_new": F.col("is_new")},
+    }
+    sides = {side: rows.where(is_type(side)).withColumns(cell) for side, cell in cells.items()}
+    crowded = {side: CrowdedKeys.measure(own, _CELL) for side, own in sides.items()}
+    piece = [*_CELL, f"{SEARCH}_piece", f"{BOOKING}_piece"]
+
+    def in_pieces(side: str, other: str) -> DataFrame:
+        # Left to go by the size of the input, Spark would merge pieces whose output is many times that.
         return (
-            self._in_cells(events, side)
+            sides[side]
             .select(
-                *(F.col(key).alias(key) for key in _CELL),
+                *_CELL,
                 crowded[side].one_piece("record_id").alias(f"{side}_piece"),
                 crowded[other].every_piece().alias(f"{other}_piece"),
                 F.col("record_id").alias(f"{side}_record_id"),
                 F.col("timestamp").alias(f"{side}_time"),
-                clock.alias(f"{side}_clock"),
             )
-            .withWatermark(f"{side}_clock", interval_text(self.lateness))
+            .repartition(shuffle_width(rows.sparkSession), *piece)
         )
 
-    def _crowded_cells(self, backlog: DataFrame | None) -> dict[str, CrowdedKeys]:
-        stored = BatchLog(self.spark, f"{self.path}/crowded_cells", _CROWDED_CELLS)
-        if backlog is not None and stored.is_empty():
-            measured = [
-                {"side": side, "key_hash": key_hash, "pieces": pieces}
-                for side in (SEARCH, BOOKING)
-                for key_hash, pieces in CrowdedKeys.measure(self._in_cells(backlog, side), _CELL).pieces.items()
-            ]
-            if measured:
-                stored.write_batch(self.spark.createDataFrame(pa.Table.from_pylist(measured)), 0)
-        cells = [] if stored.is_empty() else stored.read().collect()
-        return {
-            side: CrowdedKeys(_CELL, {cell.key_hash: cell.pieces for cell in cells if cell.side == side})
-            for side in (SEARCH, BOOKING)
-        }
+    met = in_pieces(SEARCH, BOOKING).join(in_pieces(BOOKING, SEARCH), piece)
+    timed = met.withColumn("seconds_between", seconds_between("search_time", "booking_time"))
+    return timed.where(F.col("seconds_between").between(0, within.total_seconds())).select(*_PAIRS.names)
 
 
 def search_booking_join_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every booking paired with its session's searches for the same city in the hour before."""
     folder = folder or new_work_folder(spark, "search-matching")
     matcher = SearchMatcher(spark, folder)
-    events, backlog = tables.raw_events_stream(spark, data_dir), tables.raw_events(spark, data_dir)
-    matcher.start(events, f"{folder}/checkpoint", UNTIL_CAUGHT_UP, backlog).awaitTermination()
+    matcher.start(tables.raw_events_stream(spark, data_dir), f"{folder}/checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
     return matcher.read()
