@@ -47,7 +47,7 @@ def build_parser() -> ArgumentParser:
     add("serve", commands.serve, _topic, _folder, _mongodb, _streaming, _statistics)
     add("stats", commands.stats, _folder, _mongodb, _display)
     add("status", commands.status, _folder, _trigger, _display)
-    add("ask", commands.ask, _folder, _mongodb, _period, _display)
+    add("ask", commands.ask, _folder, _mongodb, _documents, _period, _display)
     add("chain", commands.chain, _flat_files, _folder, _anchor, _display)
     add("list", commands.list_queries)
     add("query", commands.query, _query)
@@ -145,6 +145,11 @@ def _statistics(parser: ArgumentParser) -> None:
     parser.add_argument("--window", type=duration, default=WINDOW_LENGTH, help="the window length (default: 50m)")
     parser.add_argument("--lateness", type=duration, default=DEFAULT_LATENESS, help="watermark delay (default: 30m)")
     parser.add_argument("--strict-price", action="store_true", help="read total_price only if it is a bare number")
+    parser.add_argument("--console-rows", type=int, help="print only this many changed windows a batch (default: all)")
+
+
+def _documents(parser: ArgumentParser) -> None:
+    parser.add_argument("--documents", action="store_true", help="the folder holds events as flat JSON documents")
 
 
 def _period(parser: ArgumentParser) -> None:

@@ -2,7 +2,9 @@
 
 import inspect
 from argparse import Namespace
+from collections.abc import Callable
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from staylens.plans.ingest.publish import play_slices, publish, store_slices
 from staylens.plans.periods import TimeRange
 from staylens.schema import BOOKING, MESSAGE_ADDRESS, SEARCH
 from staylens.session import build_session
-from staylens.sources.event_files import nested_events, read_csv_events, read_lines
+from staylens.sources.event_files import nested_events, read_csv_events, read_event_documents, read_lines
 from staylens.sources.topics import FolderTopic, KafkaTopic, Topic
 from staylens.stores.new_table import write_parquet
 from staylens.streaming.messages import MessageCounts, start_consumer
@@ -35,7 +37,8 @@ def flatten(options: Namespace) -> None:
 def publish_files(options: Namespace) -> None:
     """Send CSV events to a topic as JSON messages, moved in time so that they begin now."""
     spark = _session(options)
-    events, topic = read_csv_events(spark, options.csv_path), _topic(spark, options)
+    (events, counts), topic = read_csv_events(spark, options.csv_path), _topic(spark, options)
+    print(f"Rejected {counts.rejected} lines that are no records.")
     if options.paced:
         anchor = options.anchor or datetime.now(UTC)
         sliced = store_slices(events, new_work_folder(spark, "slices"), anchor, options.tick)
@@ -55,7 +58,7 @@ def consume(options: Namespace) -> None:
     """Decode and count a topic's messages, continuing from the last run, and print the total on stopping."""
     spark = _session(options)
     counts = MessageCounts(spark, f"{options.folder}/message_counts")
-    messages = _topic(spark, options).stream(options.offsets)
+    messages = _message_stream(spark, options, "consumer")(in_portions=True)
     checkpoint = f"{options.folder}/checkpoints/consumer"
     consumer = start_consumer(messages, counts, checkpoint, options.trigger, options.strict)
     try:
@@ -69,13 +72,14 @@ def serve(options: Namespace) -> None:
     """Land a topic's messages in the raw store, keep the city statistics current and display their changes."""
     spark = _session(options)
     service = LiveService(
-        _topic(spark, options).stream(options.offsets),
+        _message_stream(spark, options, "service"),
         _stores(spark, options),
         f"{options.folder}/checkpoints",
         options.trigger,
         options.window,
         options.lateness,
         options.strict_price,
+        options.console_rows,
     )
     with stop_request() as stop:
         service.run(*options.only, stop=stop, watcher=_monitor(spark, options).record)
@@ -92,8 +96,10 @@ def status(options: Namespace) -> None:
 
 
 def ask(options: Namespace) -> None:
-    """Answer the business questions for a time range of the raw store."""
-    events = TimeRange(options.start, options.end).select(_stores(_session(options), options).raw.read())
+    """Answer the business questions for a time range of the raw store, or of files with event documents."""
+    spark = _session(options)
+    stored = read_event_documents(spark, options.folder) if options.documents else _stores(spark, options).raw.read()
+    events = TimeRange(options.start, options.end).select(stored)
     answers = {
         "Most bookings": top_city(events, BOOKING, "bookings"),
         "Most searches": top_city(events, SEARCH, "searches"),
@@ -106,7 +112,7 @@ def ask(options: Namespace) -> None:
 
 
 def chain(options: Namespace) -> None:
-    """Run every stage on CSV files and print daily figures per city. A rerun continues an interrupted one."""
+    """Run every stage on CSV files and print daily figures per city. A rerun takes in what is new."""
     report = report_from_csv(_session(options), options.csv_path, options.folder, options.anchor)
     _show(report.orderBy("day", "location"), options)
 
@@ -137,6 +143,11 @@ def _topic(spark: SparkSession, options: Namespace) -> Topic:
     return FolderTopic(spark, options.topic)
 
 
+def _message_stream(spark: SparkSession, options: Namespace, job: str) -> Callable[..., DataFrame]:
+    topic = _topic(spark, options)
+    return partial(topic.stream, topic.fixed_start(options.offsets, f"{options.folder}/starts/{job}"))
+
+
 def _stores(spark: SparkSession, options: Namespace) -> Stores:
     if options.mongodb:
         return Stores.in_mongodb(spark, options.mongodb, options.database)

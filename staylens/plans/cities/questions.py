@@ -51,10 +51,32 @@ def longest_stay(events: DataFrame) -> DataFrame:
 
 def daily_figures(events: DataFrame) -> DataFrame:
     """Searches, bookings, sales and stays per UTC day and city, from one pass over the events."""
+    return _city_figures(events, utc_day("timestamp").alias("day"))
+
+
+def answer_by_day(events: DataFrame) -> DataFrame:
+    """All three questions for every ``day``, as rows of ``question``, ``location``, ``answer`` and ``based_on``."""
+    return _answers(daily_figures(events), ["day"])
+
+
+def answer_questions(events: DataFrame, period: TimeRange) -> DataFrame:
+    """The rows of ``answer_by_day`` for one time range, from one pass. The events need only the 16 event fields."""
+    return _answers(_city_figures(period.select(events)), [])
+
+
+def store_daily_report(events: DataFrame, path: str) -> DataFrame:
+    """Answer the questions for the days in ``events``, replace those days in the report and return all of it."""
+    answers = answer_by_day(events)
+    report = DailyTable(events.sparkSession, path, answers.schema)
+    report.replace_days(answers)
+    return report.read()
+
+
+def _city_figures(events: DataFrame, *keys: Column) -> DataFrame:
     return (
         events.where(counts_for_statistics())
         .withColumn("stay_days", F.when(is_type(BOOKING), stay_days()))
-        .groupBy(utc_day("timestamp").alias("day"), "location")
+        .groupBy(*keys, "location")
         .agg(
             count_type(SEARCH).alias("searches"),
             count_type(BOOKING).alias("bookings"),
@@ -65,15 +87,14 @@ def daily_figures(events: DataFrame) -> DataFrame:
     )
 
 
-def answer_by_day(events: DataFrame) -> DataFrame:
-    """All three questions for every day, as rows of ``question``, ``location``, ``answer`` and ``based_on``."""
-    figures = materialize(daily_figures(events).drop("sales"))
+def _answers(city_figures: DataFrame, keys: list[str]) -> DataFrame:
+    figures = materialize(city_figures.drop("sales"))
     counts = figures.select(
-        "day", "location", F.col("bookings").alias("most_bookings"), F.col("searches").alias("most_searches")
-    ).unpivot(["day", "location"], None, "question", "events")
+        *keys, "location", F.col("bookings").alias("most_bookings"), F.col("searches").alias("most_searches")
+    ).unpivot([*keys, "location"], None, "question", "events")
     leaders = (
         counts.where(F.col("events") > 0)
-        .groupBy("day", "question")
+        .groupBy(*keys, "question")
         .agg(
             F.min_by("location", F.struct(-F.col("events"), "location")).alias("location"),
             F.max("events").cast("double").alias("answer"),
@@ -81,7 +102,7 @@ def answer_by_day(events: DataFrame) -> DataFrame:
         )
     )
     stays = figures.where(F.col("stays") > 0).select(
-        "day",
+        *keys,
         F.lit("average_stay").alias("question"),
         "location",
         F.col("avg_stay_days").alias("answer"),
@@ -90,14 +111,6 @@ def answer_by_day(events: DataFrame) -> DataFrame:
     return leaders.unionByName(stays)
 
 
-def store_daily_report(events: DataFrame, path: str) -> DataFrame:
-    """Answer the questions for the days in ``events``, replace those days in the report and return all of it."""
-    answers = answer_by_day(events)
-    report = DailyTable(events.sparkSession, path, answers.schema)
-    report.replace_days(answers)
-    return report.read()
-
-
 def _counted_stay() -> Column:
     return F.when(F.col("stay_days") >= 0, F.col("stay_days"))
 

@@ -11,10 +11,7 @@ from staylens.schema import BASE_FIELDS, DETAIL_FIELDS
 from staylens.session import temporary_settings
 from staylens.sources import tables
 from staylens.sources.event_files import CSV_DIALECT, detail
-from staylens.workspace import new_work_folder
-
-# The most columns that Spark's CSV reader accepts by default.
-MAX_CSV_COLUMNS = 20_480
+from staylens.workspace import materialize, new_work_folder
 
 _CSV_FILES = {**CSV_DIALECT, "header": "true", "lineSep": "\n"}
 _EXPORTED_JSON = (
@@ -26,14 +23,14 @@ _EXPORTED_JSON = (
 def discover_header(events: DataFrame) -> list[str]:
     """The base fields, then every other detail key of the nested events, sorted by code point."""
     keys = events.select(F.explode(F.map_keys("event_details")).alias("key"))
-    found = keys.where(~F.col("key").isin(*BASE_FIELDS)).distinct().orderBy("key").take(MAX_CSV_COLUMNS)
-    if len(BASE_FIELDS) + len(found) > MAX_CSV_COLUMNS:
-        raise ValueError(f"The events have too many different detail keys for {MAX_CSV_COLUMNS} CSV columns.")
-    return [*BASE_FIELDS, *(row.key for row in found)]
+    # The keys become the columns of one plan, so this process has to hold them in any case.
+    found = keys.where(~F.col("key").isin(*BASE_FIELDS)).distinct().collect()
+    return [*BASE_FIELDS, *sorted(row.key for row in found)]
 
 
 def export_csv(events: DataFrame, path: str) -> list[str]:
     """Write nested events to a new folder of CSV files with a column for each key, and return the header."""
+    events = materialize(events.select(*BASE_FIELDS, "event_details"))
     header = discover_header(events)
     cells = events.select(*BASE_FIELDS, *(detail(key) for key in header[len(BASE_FIELDS) :]))
     # Keys that differ only in case are different columns.
@@ -48,7 +45,7 @@ def profile_csv_export(spark: SparkSession, path: str, header: Sequence[str]) ->
     files = spark.read.schema(", ".join(f"{name} string" for name in columns)).options(**_CSV_FILES, multiLine=True)
     cell, copies = F.col("cell"), F.col("count")
     counts = (
-        files.csv(path)
+        files.csv(path, maxColumns=len(header) + 1)
         .select(F.posexplode(F.array(*columns)).alias("index", "cell"))
         .groupBy("index", "cell")
         .count()

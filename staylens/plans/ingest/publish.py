@@ -8,17 +8,20 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from staylens.functions.columns import filled
 from staylens.functions.numbers import floor_div
 from staylens.functions.times import EPOCH, as_utc, instant, iso_time, micros, shifted
 from staylens.operators.running import sum_so_far, with_running
-from staylens.schema import EVENT_FIELDS
+from staylens.schema import EVENT_FIELDS, struct_of
 from staylens.sources import tables
-from staylens.sources.event_files import csv_events
+from staylens.sources.event_files import RecordCounts, csv_events, read_csv_events
 from staylens.sources.messages import ADJUSTED_TIMESTAMP, encode_messages
-from staylens.sources.topics import Topic
+from staylens.sources.topics import FolderTopic, Topic
+from staylens.stores.batch_log import BatchLog
 from staylens.stores.new_table import write_new_table
+from staylens.stores.run_ledger import FileLedger
 from staylens.workspace import new_work_folder
 
 log = logging.getLogger(__name__)
@@ -58,6 +61,39 @@ def publish(events: DataFrame, topic: Topic, anchor: datetime | None = None) ->
     return shift
 
 
+class FilePublisher:
+    """Publishes each CSV file of a growing folder to a folder topic exactly once, keeping its records under ``path``.
+
+    The first timed events fix the offset, and all later files are moved by the same one.
+    """
+
+    def __init__(self, topic: FolderTopic, path: str):
+        self._topic = topic
+        self._spark = topic.deliveries.spark
+        self._files = FileLedger(self._spark, f"{path}/published_files")
+        self._offsets = BatchLog(self._spark, f"{path}/offset", struct_of(micros=LongType()))
+
+    def publish_new(self, csv_path: str, anchor: datetime | None = None) -> RecordCounts:
+        """Send the files that were not sent before. An interrupted delivery is finished first."""
+        total = RecordCounts()
+        for delivery, files in self._files.runs(csv_path, self._topic.deliveries.next_batch_id()):
+            events, counts = read_csv_events(self._spark, files)
+            moved = events.withColumn("timestamp", shifted("timestamp", self._offset(events, anchor)))
+            self._topic.write_batch(encode_messages(moved), delivery)
+            total += counts
+        return total
+
+    def _offset(self, events: DataFrame, anchor: datetime | None) -> timedelta:
+        if not self._offsets.is_empty():
+            return timedelta(microseconds=self._offsets.read().first().micros)
+        _, shift = rebase(events, anchor)
+        if shift.earliest:
+            log.info("The earliest event was at %s, and all are moved by %s", shift.earliest, shift.offset)
+            one_row = self._spark.range(1, numPartitions=1)
+            self._offsets.write_batch(one_row.select(F.lit(micros(shift.offset)).alias("micros")), 0)
+        return shift.offset
+
+
 def inspect_published(messages: DataFrame) -> DataFrame:
     """Published messages decoded again, to show what they carry: each value and the ``key_count``."""
     text, keys = F.col("payload").cast("string"), (*EVENT_FIELDS, ADJUSTED_TIMESTAMP)

@@ -17,9 +17,10 @@ class TimeRange:
     end: datetime
 
     def select(self, events: DataFrame) -> DataFrame:
-        """The events in the range."""
+        """The events in the range. Those that another program stored without an ``event_day`` are found too."""
         if "event_day" in events.columns:
-            events = events.where(F.col("event_day").between(as_utc(self.start).date(), as_utc(self.end).date()))
+            day = F.col("event_day")
+            events = events.where(day.between(as_utc(self.start).date(), as_utc(self.end).date()) | day.isNull())
         return events.where(F.col("timestamp").between(instant(self.start), instant(self.end)))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.columns import row_number_in_task
-from staylens.schema import MESSAGES
+from staylens.schema import MESSAGE_ADDRESS, MESSAGES
 from staylens.session import shuffle_width
 from staylens.sources.tables import parquet_stream
 from staylens.stores.batch_log import BatchLog
@@ -24,6 +24,7 @@ LATEST = "latest"
 StartingOffsets = str | Mapping[int, int]
 
 _OFFSETS_PER_DELIVERY = 2**33
+_BATCH_MESSAGES_PER_TASK = 2**21
 
 
 @dataclass(frozen=True)
@@ -38,13 +39,18 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def stream(self, starting_offsets: StartingOffsets = EARLIEST, **options: str | int) -> DataFrame:
-        """The topic as a stream; ``maxOffsetsPerTrigger`` bounds its batches."""
+    def stream(self, starting_offsets: StartingOffsets = EARLIEST, in_portions: bool = False) -> DataFrame:
+        """The topic as a stream. Its first batch is the whole backlog, unless it comes ``in_portions``."""
+        options = {"maxOffsetsPerTrigger": _BATCH_MESSAGES_PER_TASK * shuffle_width(self.spark)} if in_portions else {}
         if not isinstance(starting_offsets, str):
             starting_offsets = json.dumps({self.name: dict(starting_offsets)})
         reader = self.spark.readStream.format("kafka").options(**self._subscription())
         return _as_messages(reader.options(startingOffsets=starting_offsets, **options).load())
 
+    def fixed_start(self, starting_offsets: StartingOffsets, path: str) -> StartingOffsets:
+        """The offsets unchanged: the connector notes in each stream's checkpoint where ``LATEST`` was."""
+        return starting_offsets
+
     def read(self) -> DataFrame:
         """Everything that the topic holds now."""
         return _as_messages(self.spark.read.format("kafka").options(**self._subscription()).load())
@@ -76,19 +82,33 @@ class FolderTopic:
     def __init__(self, spark: SparkSession, path: str):
         self.deliveries = BatchLog(spark, path, MESSAGES, id_column="delivery")
 
-    def stream(self, starting_offsets: StartingOffsets = EARLIEST, **options: str | int) -> DataFrame:
-        """The topic as a stream; ``maxBytesPerTrigger`` bounds its batches."""
+    def stream(self, starting_offsets: StartingOffsets = EARLIEST, in_portions: bool = False) -> DataFrame:
+        """The topic as a stream. Its first batch is the whole backlog, unless it comes ``in_portions``.
+
+        To begin at ``LATEST``, pass what :meth:`fixed_start` makes of it.
+        """
         deliveries = self.deliveries
         Folder(deliveries.spark, deliveries.path).create()
-        messages = parquet_stream(deliveries.spark, deliveries.path, MESSAGES, recursiveFileLookup=True, **options)
+        messages = parquet_stream(deliveries.spark, deliveries.path, MESSAGES, in_portions, recursiveFileLookup=True)
         if starting_offsets == EARLIEST:
             return messages
         if isinstance(starting_offsets, str):
-            raise ValueError(f"A folder topic starts at {EARLIEST!r} or at given offsets, not at {starting_offsets!r}.")
+            raise ValueError(f"A restart would move {starting_offsets!r} and skip messages; use fixed_start first.")
         first_offsets = F.from_json(F.lit(json.dumps(dict(starting_offsets))), "map<string,long>")
         first_offset = F.try_element_at(first_offsets, F.col("topic_partition").cast("string"))
         return messages.where(first_offset.isNull() | (F.col("topic_offset") >= first_offset))
 
+    def fixed_start(self, starting_offsets: StartingOffsets, path: str) -> StartingOffsets:
+        """``LATEST`` as the offsets just past the topic's end. They are noted at ``path`` and hold for all restarts."""
+        noted = BatchLog(self.deliveries.spark, path, MESSAGES[: len(MESSAGE_ADDRESS)])
+        if noted.is_empty():
+            if starting_offsets != LATEST:
+                return starting_offsets
+            ends = self.read().groupBy("topic_partition").agg((F.max("topic_offset") + 1).alias("topic_offset"))
+            noted.write_batch(ends, 0)
+        # One row per partition.
+        return dict(noted.read().select(*MESSAGE_ADDRESS).collect())
+
     def read(self) -> DataFrame:
         """Everything that the topic holds now."""
         return self.deliveries.read().drop("delivery")

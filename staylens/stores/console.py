@@ -4,22 +4,36 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from staylens.workspace import materialize
 
 
 @dataclass(frozen=True)
 class ConsoleDisplay:
-    """Prints the first ``rows_shown`` rows of each batch, with no value cut short.
+    """Prints every row of each batch, with no value cut short. With a ``limit`` it says how many it left out.
 
-    Spark's own console sink shows as many, but first collects the whole batch in one process.
+    Rows are fetched one partition at a time, where Spark's own console sink collects the whole batch.
     """
 
     order: Sequence[Column]
-    rows_shown: int = 20
+    limit: int | None = None
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Print a batch. Ordering it reads all of its partitions, which a stateful stream needs to save its state."""
-        print(f"Batch {batch_id}")
-        rows.orderBy(*self.order).show(self.rows_shown, truncate=False)
+        """Print a batch. It is computed once and in full, which a stateful stream needs to save its state."""
+        stored = materialize(rows)
+        texts = [F.coalesce(stored[name].cast("string"), F.lit("NULL")) for name in stored.columns]
+        count, *longest = stored.agg(F.count("*"), *(F.max(F.length(text)) for text in texts)).first()
+        widths = [max(len(name), length or 0) for name, length in zip(stored.columns, longest)]
+        line = F.concat_ws(" | ", *(F.rpad(text, width, " ") for text, width in zip(texts, widths)))
+
+        print(f"Batch {batch_id}: {count} rows")
+        print(" | ".join(map(str.ljust, stored.columns, widths)))
+        ordered = stored.orderBy(*self.order)
+        for (text,) in (ordered if self.limit is None else ordered.limit(self.limit)).select(line).toLocalIterator():
+            print(text)
+        if self.limit is not None and count > self.limit:
+            print(f"{count - self.limit} more rows are not shown.")
 
     def is_empty(self) -> bool:
         """Always true: the console keeps nothing."""

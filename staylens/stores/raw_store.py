@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType
+from pyspark.sql.types import BooleanType, DateType, LongType
 
 from staylens.functions.columns import row_number_in_task
 from staylens.functions.times import utc_day
@@ -16,6 +16,7 @@ _STORED_EVENTS = struct_of(
     topic_partition=LongType(),
     topic_offset=LongType(),
     **EVENT_FIELD_TYPES,
+    is_unreadable=BooleanType(),
     event_day=DateType(),
 )
 
@@ -37,11 +38,14 @@ class RawStore:
         return cls(MongoCollection(spark, uri, database, collection, _STORED_EVENTS, MESSAGE_ADDRESS))
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch of parsed messages without a shuffle: the tasks take interleaved record ids."""
+        """Store a batch of parsed messages. The tasks take interleaved record ids.
+
+        Late events touch many days, so the rows are regrouped by day to keep each task from writing a file for each.
+        """
         tasks = rows.rdd.getNumPartitions()
         record_id = row_number_in_task() * tasks + F.spark_partition_id() + self._first_free_id(batch_id)
         records = rows.withColumns({"record_id": record_id, "event_day": utc_day("timestamp")})
-        self._batches.write_batch(records, batch_id)
+        self._batches.write_batch(records.hint("rebalance", "event_day"), batch_id)
 
     def is_empty(self) -> bool:
         """Whether no batch has been written yet."""
@@ -51,6 +55,10 @@ class RawStore:
         """All stored events."""
         return self._batches.read()
 
+    def unreadable_messages(self) -> int:
+        """How many of all stored messages were no JSON objects."""
+        return self.read().where("is_unreadable").count()
+
     def _first_free_id(self, batch_id: int) -> int:
         for earlier in reversed(range(batch_id)):
             highest = self._batches.read_batch(earlier).agg(F.max("record_id")).first()[0]

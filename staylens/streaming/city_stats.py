@@ -23,6 +23,7 @@ from staylens.stores.batch_log import BatchLog
 from staylens.stores.mongodb import MongoCollection
 from staylens.stores.protocols import BatchSink
 from staylens.stores.upsert_table import UpsertTable
+from staylens.streaming.messages import MessageCounts
 from staylens.streaming.replay import Replay
 from staylens.streaming.runner import (
     DEFAULT_LATENESS,
@@ -76,8 +77,7 @@ def message_stats(
     **extra_aggregates: Column,
 ) -> DataFrame:
     """The watermarked statistics of a message stream. Only the messages and fields that they need are decoded."""
-    events = parse_messages(messages.where(may_be_of_type(SEARCH, BOOKING)), STATISTICS_FIELDS, strict_price)
-    return window_stats(events, length, lateness=lateness, **extra_aggregates)
+    return window_stats(_statistics_events(messages, strict_price), length, lateness=lateness, **extra_aggregates)
 
 
 def start_changed_windows(
@@ -101,9 +101,28 @@ def start_stats_upsert(
     return start_stream("city_stats_upsert", versions, table, checkpoint, trigger)
 
 
-def late_rows_dropped(query: StreamingQuery) -> int:
-    """What the watermark dropped in recent batches. A task's late events of one window and city count as one."""
-    return sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
+class LateMessages:
+    """Tells exactly how many searches and bookings the watermark has dropped: those sent less those counted.
+
+    Spark's own figure counts a task's late events of one window and city as one, and is forgotten after a restart.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._sent = MessageCounts(spark, path)
+
+    def start(self, messages: DataFrame, checkpoint: str, trigger: Trigger = DEFAULT_TRIGGER) -> StreamingQuery:
+        """Count, batch by batch, the messages that the statistics should count."""
+        usable = _statistics_events(messages).where(counts_for_statistics()).withColumn("is_decoded", F.lit(True))
+        return start_stream("late_messages", usable, self._sent, checkpoint, trigger)
+
+    def dropped_from(self, stats: DataFrame) -> int:
+        """How many are missing from current statistics that have seen the same messages."""
+        counted = stats.agg(F.sum(F.col("search_volume") + F.col("bookings_volume"))).first()[0] or 0
+        return self._sent.total() - counted
+
+
+def _statistics_events(messages: DataFrame, strict_price: bool = False) -> DataFrame:
+    return parse_messages(messages.where(may_be_of_type(SEARCH, BOOKING)), STATISTICS_FIELDS, strict_price)
 
 
 def leader_board(spark: SparkSession, path: str, places: int = 3) -> UpsertTable:
@@ -147,9 +166,10 @@ def city_stats_updates_stream(spark: SparkSession, data_dir: str, folder: str |
     replay = Replay(tables.topic_messages(spark, data_dir), slot_number("arrived_at", DAY), f"{folder}/replay")
     stats = message_stats(replay.stream, arrival_day=utc_day(F.max("arrived_at")))
     change_log = BatchLog(spark, f"{folder}/log", stats.schema)
-    query = start_changed_windows(stats, change_log, f"{folder}/checkpoint", WITHOUT_PAUSE)
-    replay.run(query)
-    log.info("The watermark dropped %d late rows", late_rows_dropped(query))
+    replay.run(start_changed_windows(stats, change_log, f"{folder}/checkpoint", WITHOUT_PAUSE))
+    late = LateMessages(spark, f"{folder}/sent")
+    late.start(replay.stream, f"{folder}/sent_checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
+    log.info("The watermark dropped %d late messages", late.dropped_from(current_stats(change_log.read())))
     return change_log.read().select("arrival_day", *CITY_STATS.names)
 
 

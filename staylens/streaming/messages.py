@@ -13,7 +13,7 @@ from staylens.schema import BOOKING, EVENT_FIELD_TYPES, EVENT_FIELDS, EVENT_TYPE
 from staylens.session import shuffle_width
 from staylens.sources import tables
 from staylens.sources.messages import parse_messages, payload_bytes
-from staylens.sources.topics import FolderTopic
+from staylens.sources.topics import LATEST, FolderTopic, Topic
 from staylens.stores.batch_log import BatchLog
 from staylens.stores.protocols import BatchSink
 from staylens.stores.raw_store import RawStore
@@ -100,13 +100,14 @@ def start_raw_landing(
     events = parse_messages(messages, strict_price=strict_price).observe(
         LANDING_METRICS, F.count("*").alias("messages"), F.count_if(~F.col("is_object")).alias("unreadable")
     )
-    return start_stream("raw_landing", events.select(*MESSAGE_ADDRESS, *EVENT_FIELDS), store, checkpoint, trigger)
+    stored = events.select(*MESSAGE_ADDRESS, *EVENT_FIELDS, (~F.col("is_object")).alias("is_unreadable"))
+    return start_stream("raw_landing", stored, store, checkpoint, trigger)
 
 
-def unreadable_messages(landing: StreamingQuery) -> int:
-    """How many payloads in the recent batches of a raw landing query were no JSON objects."""
-    metrics = (progress.observedMetrics.get(LANDING_METRICS) for progress in landing.recentProgress)
-    return sum(row.unreadable for row in metrics if row)
+def follow_topic(topic: Topic, store: RawStore, path: str, trigger: Trigger = DEFAULT_TRIGGER) -> StreamingQuery:
+    """Land what reaches a topic after the first start with this ``path``, missing nothing across restarts."""
+    messages = topic.stream(topic.fixed_start(LATEST, f"{path}/start"), in_portions=True)
+    return start_raw_landing(messages, store, f"{path}/checkpoint", trigger)
 
 
 def validate_messages(messages: DataFrame) -> DataFrame:
@@ -186,9 +187,8 @@ def land_raw_events_stream(spark: SparkSession, data_dir: str, folder: str | Non
     folder = folder or new_work_folder(spark, "raw-landing")
     store = RawStore.in_folder(spark, tables.table_path(folder, "raw_events"))
     messages = tables.topic_messages_stream(spark, data_dir, in_portions=True)
-    query = start_raw_landing(messages, store, f"{folder}/checkpoint", UNTIL_CAUGHT_UP)
-    query.awaitTermination()
-    log.info("%d messages were unreadable", unreadable_messages(query))
+    start_raw_landing(messages, store, f"{folder}/checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
+    log.info("%d messages were unreadable", store.unreadable_messages())
     return store.read().select(*MESSAGE_ADDRESS, *EVENT_FIELDS)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 
-from staylens.functions.times import EPOCH, instant, seconds_between, slot_number
+from staylens.functions.times import EPOCH, instant, seconds_between, slot_number, slot_start
 from staylens.schema import struct_of
 from staylens.sources import tables
 from staylens.stores.batch_log import BatchLog
@@ -53,8 +53,11 @@ class ProgressMonitor:
         self._history = BatchLog(spark, path, _HISTORY, id_column="recording")
         self._last_batches: dict[str, int] = {}
 
-    def record(self, queries: Iterable[StreamingQuery]) -> None:
-        """Store the batches that the queries have finished since the last call."""
+    def record(self, queries: Iterable[StreamingQuery], replay_time: Column | None = None) -> None:
+        """Store the batches that the queries have finished since the last call.
+
+        A batch's lag is measured at its start, or for recorded messages at the ``replay_time`` that they have reached.
+        """
         fresh = [
             progress
             for query in queries
@@ -63,7 +66,8 @@ class ProgressMonitor:
         ]
         if fresh:
             reports = F.from_json(F.lit(f"[{','.join(progress.json for progress in fresh)}]"), _REPORTS)
-            rows = _history_rows(self._history.spark.range(1, numPartitions=1).select(F.inline(reports)))
+            batches = self._history.spark.range(1, numPartitions=1).select(F.inline(reports))
+            rows = _history_rows(batches, F.col("timestamp") if replay_time is None else replay_time)
             self._history.write_batch(rows, self._history.next_batch_id())
             self._last_batches |= {progress.name: progress.batchId for progress in fresh}
 
@@ -84,7 +88,7 @@ class ProgressMonitor:
         return self._history.read().drop("recording").withColumn("status", status)
 
 
-def _history_rows(reports: DataFrame) -> DataFrame:
+def _history_rows(reports: DataFrame, now: Column) -> DataFrame:
     def over_all_state(metric: str) -> Column:
         return F.aggregate(F.col("stateOperators")[metric], F.lit(0).cast("long"), lambda total, part: total + part)
 
@@ -98,7 +102,7 @@ def _history_rows(reports: DataFrame) -> DataFrame:
         F.col("inputRowsPerSecond").alias("input_rows_per_second"),
         F.col("processedRowsPerSecond").alias("processed_rows_per_second"),
         newest_arrival.alias("newest_arrival"),
-        seconds_between(newest_arrival, "timestamp").alias("lag_seconds"),
+        seconds_between(newest_arrival, now).alias("lag_seconds"),
         F.nullif("eventTime.watermark", instant(EPOCH)).alias("watermark"),
         over_all_state("numRowsTotal").alias("state_rows"),
         over_all_state("memoryUsedBytes").alias("state_bytes"),
@@ -113,12 +117,13 @@ def stream_progress_monitor(
     """The progress of raw landing and city statistics while the topic is replayed to them a few days at a time."""
     folder = folder or new_work_folder(spark, "progress")
     replay = Replay(tables.topic_messages(spark, data_dir), slot_number("arrived_at", delivery), f"{folder}/replay")
-    service = LiveService(replay.stream, Stores.in_folder(spark, folder), f"{folder}/checkpoints", WITHOUT_PAUSE)
+    stores = Stores.in_folder(spark, folder)
+    service = LiveService(lambda in_portions: replay.stream, stores, f"{folder}/checkpoints", WITHOUT_PAUSE)
     monitor = ProgressMonitor(spark, f"{folder}/progress")
     try:
         service.start(RAW, STATS)
-        for _ in replay.deliveries(list(service.queries.values())):
-            monitor.record(service.queries.values())
+        for number in replay.deliveries(list(service.queries.values())):
+            monitor.record(service.queries.values(), slot_start(F.lit(number + 1), delivery))
     finally:
         service.stop()
     return monitor.read()

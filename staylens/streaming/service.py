@@ -1,7 +1,9 @@
 """The live service: raw landing, city statistics and their display, started and stopped from one place."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
+from functools import partial
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from staylens.plans.cities.change_log import current_stats
 from staylens.plans.cities.questions import daily_figures
 from staylens.plans.cities.windows import WINDOW_LENGTH
-from staylens.plans.ingest.publish import publish
+from staylens.plans.ingest.publish import FilePublisher
 from staylens.sources import tables
-from staylens.sources.event_files import read_csv_events
 from staylens.sources.topics import FolderTopic
 from staylens.stores.console import ConsoleDisplay
 from staylens.stores.protocols import BatchStore
@@ -82,15 +83,21 @@ class Stores:
 
 @dataclass
 class LiveService:
-    """Three independent queries over one message stream. Any of them can be stopped and restarted alone."""
+    """Three independent queries over one message stream. Any of them can be stopped and restarted alone.
 
-    messages: DataFrame
+    ``messages(in_portions=...)`` opens the stream. Raw landing takes a backlog in portions, so that a failure repeats
+    little; the statistics take it whole, so that none of it is late. The console shows all changed windows unless
+    ``console_rows`` limits them.
+    """
+
+    messages: Callable[..., DataFrame]
     stores: Stores
     checkpoints: str
     trigger: Trigger = DEFAULT_TRIGGER
     window: timedelta = WINDOW_LENGTH
     lateness: timedelta = DEFAULT_LATENESS
     strict_price: bool = False
+    console_rows: int | None = None
     queries: dict[str, StreamingQuery] = field(default_factory=dict, init=False)
 
     def start(self, *names: str) -> None:
@@ -112,7 +119,8 @@ class LiveService:
             self.stop()
 
     def _start_query(self, name: str) -> StreamingQuery:
-        messages = self.messages.observe(ARRIVAL_METRICS, F.unix_micros(F.max("arrived_at")).alias("newest_micros"))
+        newest_arrival = F.unix_micros(F.max("arrived_at")).alias("newest_micros")
+        messages = self.messages(in_portions=name == RAW).observe(ARRIVAL_METRICS, newest_arrival)
         checkpoint = f"{self.checkpoints}/{name}"
         if name == RAW:
             return start_raw_landing(messages, self.stores.raw, checkpoint, self.trigger, self.strict_price)
@@ -120,7 +128,7 @@ class LiveService:
         if name == STATS:
             return start_changed_windows(stats, self.stores.change_log, checkpoint, self.trigger)
         if name == CONSOLE:
-            display = ConsoleDisplay(order=[F.desc("time"), F.col("destination_name")])
+            display = ConsoleDisplay([F.desc("time"), F.col("destination_name")], self.console_rows)
             return start_changed_windows(stats, display, checkpoint, self.trigger, CONSOLE)
         raise ValueError(f"The service has no query {name!r}; choose from {', '.join(QUERY_NAMES)}.")
 
@@ -128,13 +136,12 @@ class LiveService:
 def report_from_csv(spark: SparkSession, csv_path: str, path: str, anchor: datetime | None = None) -> DataFrame:
     """Take CSV files through a topic and into both stores under ``path``, and report daily figures per city.
 
-    After an interruption, calling this again with the same ``path`` continues where it stopped.
+    Calling this again with the same ``path`` finishes an interrupted run, and takes in the files added since.
     """
     topic = FolderTopic(spark, tables.table_path(path, "topic_messages"))
-    if topic.is_empty():
-        publish(read_csv_events(spark, csv_path), topic, anchor)
+    FilePublisher(topic, f"{path}/publisher").publish_new(csv_path, anchor)
     stores = Stores.in_folder(spark, path)
-    LiveService(topic.stream(), stores, f"{path}/checkpoints", UNTIL_CAUGHT_UP).run(RAW, STATS)
+    LiveService(topic.stream, stores, f"{path}/checkpoints", UNTIL_CAUGHT_UP).run(RAW, STATS)
     return daily_figures(stores.raw.read()).drop("stays")
 
 
@@ -142,5 +149,6 @@ def stream_fan_out(spark: SparkSession, data_dir: str, folder: str | None = None
     """The two stores reconciled per city, after running all three queries over the topic."""
     folder = folder or new_work_folder(spark, "live-service")
     stores = Stores.in_folder(spark, folder)
-    LiveService(tables.topic_messages_stream(spark, data_dir), stores, f"{folder}/checkpoints", UNTIL_CAUGHT_UP).run()
+    messages = partial(tables.topic_messages_stream, spark, data_dir)
+    LiveService(messages, stores, f"{folder}/checkpoints", UNTIL_CAUGHT_UP).run()
     return stores.reconcile()

@@ -21,6 +21,13 @@ from staylens.sources.tables import parquet_stream
 
 DAY_START = datetime(2025, 6, 13)
 
+TABLE_SCHEMAS = {
+    "raw_events": schema.RAW_EVENTS,
+    "topic_messages": schema.MESSAGES,
+    "jsonl_lines": schema.LINES,
+    "city_stats_log": schema.CITY_STATS_VERSIONS,
+}
+
 
 def at(clock: str, days: int = 0) -> datetime:
     """A UTC time on the day that most tests play on, or some days from it."""
@@ -68,6 +75,14 @@ def lines(spark: SparkSession, *texts: str) -> DataFrame:
     return frame(spark, records, schema.LINES)
 
 
+def add_to_table(data_dir: Path, name: str, records: list[dict]) -> None:
+    """Add a file with these rows to a table of a data folder."""
+    table = data_dir / f"{name}.parquet"
+    table.mkdir(parents=True, exist_ok=True)
+    number = len(list(table.iterdir()))
+    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(TABLE_SCHEMAS[name])), table / f"{number}.parquet")
+
+
 class Inbox:
     """A folder that a test drops records into and a stream reads."""
 

@@ -5,17 +5,19 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from staylens import schema
 from staylens.plans.cities.change_log import current_stats
 from staylens.sources import tables
 from staylens.sql_definitions import sql_definition
 from staylens.stores.batch_log import BatchLog
+from staylens.stores.console import ConsoleDisplay
 from staylens.streaming.city_stats import (
     CurrentStats,
+    LateMessages,
     change_log_in_folder,
     city_stats_updates_stream,
-    late_rows_dropped,
     message_stats,
     start_changed_windows,
     start_closed_windows,
@@ -23,8 +25,19 @@ from staylens.streaming.city_stats import (
 )
 from staylens.streaming.monitor import ProgressMonitor, stream_progress_monitor
 from staylens.streaming.runner import UNTIL_CAUGHT_UP, WITHOUT_PAUSE
-from staylens.streaming.service import CONSOLE, RAW, STATS, LiveService, Stores
-from tests.support import Inbox, assert_matches_sql, at, forget_last_commit, frame, payload, rows, sql_rows
+from staylens.streaming.service import CONSOLE, RAW, STATS, LiveService, Stores, stream_fan_out
+from tests.support import (
+    Inbox,
+    add_to_table,
+    addressed,
+    assert_matches_sql,
+    at,
+    forget_last_commit,
+    frame,
+    payload,
+    rows,
+    sql_rows,
+)
 
 LOG_COLUMNS = ("batch_id", *schema.CITY_STATS.names)
 
@@ -41,14 +54,13 @@ def change_log(spark, tmp_path):
 
 @pytest.fixture
 def run_batch(inbox, change_log, tmp_path):
-    """Processes payloads in a run of their own, resumed from the checkpoint, and tells how many were too late."""
+    """Processes payloads in a run of their own, resumed from the checkpoint."""
 
-    def run(*payloads: bytes, start=start_changed_windows) -> int:
+    def run(*payloads: bytes, start=start_changed_windows) -> None:
         if payloads:
             inbox.add_payloads(*payloads)
         query = start(message_stats(inbox.stream), change_log, str(tmp_path / "checkpoint"), UNTIL_CAUGHT_UP)
         query.awaitTermination()
-        return late_rows_dropped(query)
 
     return run
 
@@ -61,14 +73,23 @@ def booking(city: str, clock: str | None, price: str) -> bytes:
     return payload("complete_booking", city, clock, total_price=price)
 
 
-def test_the_log_holds_changed_windows_and_the_watermark_bites_one_batch_later(run_batch, change_log):
+def test_the_log_holds_changed_windows_and_the_watermark_bites_one_batch_later(
+    spark, inbox, run_batch, change_log, tmp_path
+):
+    def dropped_after(*payloads: bytes) -> int:
+        run_batch(*payloads)
+        late = LateMessages(spark, str(tmp_path / "sent"))
+        late.start(inbox.stream, str(tmp_path / "sent_checkpoint"), UNTIL_CAUGHT_UP).awaitTermination()
+        return late.dropped_from(current_stats(change_log.read()))
+
     dropped = [
-        run_batch(search("Rome", "10:00"), booking("Rome", "10:01", "100"), booking("Rome", None, "5"), b"ping"),
-        run_batch(booking("Rome", "10:05", "50"), search("Oslo", "11:30"), search(None, "10:02")),
-        run_batch(booking("Rome", "10:06", "7")),
-        run_batch(booking("Rome", "10:07", "3"), booking("Oslo", "11:05", "9")),
+        dropped_after(search("Rome", "10:00"), booking("Rome", "10:01", "100"), booking("Rome", None, "5"), b"ping"),
+        dropped_after(booking("Rome", "10:05", "50"), search("Oslo", "11:30"), search(None, "10:02")),
+        dropped_after(booking("Rome", "10:06", "7")),
+        dropped_after(booking("Rome", "10:07", "3"), booking("Oslo", "11:05", "9")),
+        dropped_after(search("Rome", "10:08"), search("Rome", "10:08")),
     ]
-    assert dropped == [0, 0, 0, 1]
+    assert dropped == [0, 0, 0, 1, 3]
     assert rows(change_log.read(), *LOG_COLUMNS) == [
         (0, at("09:30"), "Rome", 1, 1, 100.0),
         (1, at("09:30"), "Rome", 1, 2, 150.0),
@@ -138,7 +159,7 @@ def test_an_interrupted_replay_ends_in_the_same_change_log(spark, awkward_dir, t
 def test_one_query_of_the_service_restarts_while_the_others_run(spark, inbox, tmp_path, capsys):
     city = "A name that is too long for a truncated display"
     stores = Stores.in_folder(spark, str(tmp_path))
-    service = LiveService(inbox.stream, stores, str(tmp_path / "checkpoints"), WITHOUT_PAUSE)
+    service = LiveService(lambda in_portions: inbox.stream, stores, str(tmp_path / "checkpoints"), WITHOUT_PAUSE)
 
     def catch_up(*names: str) -> None:
         for name in names * 2:
@@ -161,6 +182,22 @@ def test_one_query_of_the_service_restarts_while_the_others_run(spark, inbox, tm
     assert spark.streams.active == []
 
 
+def test_a_backlog_lands_in_portions_while_none_of_it_is_late_or_hidden(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(tables, "_BATCH_BYTES_PER_TASK", 1)
+    for portion, clock in enumerate(["20:00", "15:00", "10:00"]):
+        add_to_table(tmp_path, "topic_messages", addressed((search(f"town {n}", clock) for n in range(7)), 7 * portion))
+    reconciled = stream_fan_out(spark, str(tmp_path), str(tmp_path / "site"))
+    assert set(rows(reconciled, "raw_rows", "search_volume")) == {(3, 3)}
+    files = tmp_path.glob("site/raw_events.parquet/*/event_day=*/*.parquet")
+    assert sorted(path.parts[-3] for path in files) == ["batch_id=0", "batch_id=1", "batch_id=2"]
+    assert capsys.readouterr().out.count("town") == 21
+
+
+def test_a_limited_console_says_how_many_rows_it_left_out(spark, capsys):
+    ConsoleDisplay([F.desc("id")], limit=2).write_batch(spark.range(30), 7)
+    assert capsys.readouterr().out.splitlines() == ["Batch 7: 30 rows", "id", "29", "28", "28 more rows are not shown."]
+
+
 def test_the_monitor_accounts_for_every_message_of_both_queries(spark, awkward_dir):
     history = stream_progress_monitor(spark, awkward_dir).toArrow().to_pandas().sort_values("batch_id")
     raw, stats = (history[history.query_name == name] for name in ("raw_landing", "city_stats"))
@@ -168,7 +205,7 @@ def test_the_monitor_accounts_for_every_message_of_both_queries(spark, awkward_d
     assert raw.input_rows.sum() == stats.input_rows.sum() == messages
     assert list(raw.batch_id) == list(stats.batch_id) == list(range(len(raw)))
     assert raw.unreadable_rows.sum() > 0
-    assert history.lag_seconds.notna().all()
+    assert history.lag_seconds.between(0, 4 * 86400).all()
     assert (stats.state_rows > 0).all()
     assert len(stats) > 1 and stats.watermark[1:].is_monotonic_increasing
 

@@ -3,6 +3,7 @@
 import csv
 import gzip
 import json
+import random
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -14,7 +15,16 @@ from staylens.plans.ingest.flat_events import load_csv, store_in_time_order
 from staylens.plans.ingest.nested_events import flatten
 from staylens.plans.ingest.publish import TimeShift, play_slices, publish, slice_schedule, store_slices
 from staylens.schema import BASE_FIELDS, EVENT_FIELDS
-from staylens.sources.event_files import CSV_HEADER, csv_events, nested_events, read_csv_events, read_lines
+from staylens.session import temporary_settings
+from staylens.sources.csv_files import read_csv_records
+from staylens.sources.event_files import (
+    CSV_HEADER,
+    RecordCounts,
+    csv_events,
+    nested_events,
+    read_csv_events,
+    read_lines,
+)
 from staylens.sources.messages import parse_messages
 from staylens.sources.topics import FolderTopic
 from tests.support import at, lines, rows
@@ -55,7 +65,9 @@ def test_csv_files_are_read_by_the_names_in_their_own_header(spark, tmp_path):
     (tmp_path / "b.csv").write_text('user_id,session_id,timestamp,event_type,"app,os",location\nb,,,,x,Oslo\nb,short\n')
     (tmp_path / "c.csv").write_text('"hotel_id","event_type","user_id"\nh,logout,c\n')
     (tmp_path / "d.csv").write_text(f"{csv_line(user_id='d')}\n{CSV_HEADER[:50]}\n")
-    assert rows(read_csv_events(spark, str(tmp_path)), "user_id", "location", "hotel_id") == [
+    events, counts = read_csv_events(spark, str(tmp_path))
+    assert counts == RecordCounts(accepted=4, rejected=2)
+    assert rows(events, "user_id", "location", "hotel_id") == [
         ("a", "Rome", None),
         ("b", "Oslo", None),
         ("c", None, "h"),
@@ -63,6 +75,39 @@ def test_csv_files_are_read_by_the_names_in_their_own_header(spark, tmp_path):
     ]
 
 
+def test_any_number_of_different_headers_is_read(spark, tmp_path):
+    for number in range(150):
+        (tmp_path / f"{number}.csv").write_text(f"{'x,' * number}user_id,event_type\n{',' * number}{number:03},\n")
+    assert rows(read_csv_events(spark, str(tmp_path))[0], "user_id") == [(f"{number:03}",) for number in range(150)]
+
+
+def test_records_with_line_breaks_are_read_whole_across_splits(spark, tmp_path, crowded):
+    rng, written = random.Random(0), []
+    for name, header in (("a", ["event_type", "x"]), ("b", ["two\nlines", "event_type", "y"])):
+        records = [["".join(rng.choices('a,"\n\r é', k=rng.randrange(5))) for _ in header] for _ in range(400)]
+        with (tmp_path / f"{name}.csv").open("w", encoding="utf-8", newline="") as file:
+            csv.writer(file).writerows([header, *records])
+        written += [(header, record) for record in records]
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        assert rows(read_csv_records(spark, str(tmp_path), EVENT_FIELDS), "header", "cells") == sorted(written)
+
+
+def test_a_line_cut_off_inside_quotes_swallows_no_record(spark, tmp_path):
+    (tmp_path / "day.csv").write_text('event_type,location,x\na,"Ro\nb,Oslo,\nc,"\nd,"New\nYork",\ne,"Ri\n')
+    events, counts = read_csv_events(spark, str(tmp_path))
+    assert rows(events, "event_type", "location") == [("b", "Oslo"), ("d", "New\nYork")]
+    assert counts.rejected == 3
+
+
+def test_exported_line_breaks_reach_the_topic(spark, tmp_path):
+    cities = ["New\nYork", "Rio\r", "San\r\nJosé", "Ulm"]
+    texts = [json.dumps({"event_details": {"location": city}}) for city in cities]
+    export_csv(nested_events(lines(spark, *texts)), str(tmp_path / "csv"))
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    publish(read_csv_events(spark, str(tmp_path / "csv"))[0], topic)
+    assert rows(parse_messages(topic.read()), "location") == [(city,) for city in cities]
+
+
 def test_ordered_events_lie_in_their_files_in_order(spark, awkward_dir, tmp_path):
     store_in_time_order(spark.read.parquet(f"{awkward_dir}/csv_lines.parquet"), str(tmp_path / "ordered"))
     files = sorted((tmp_path / "ordered").glob("*.parquet"))

@@ -108,9 +108,8 @@ def test_working_data_goes_to_the_folder_that_the_session_names(spark):
     assert Path(new_work_folder(spark, "job")).is_relative_to(shared)
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    cluster = MagicMock()
-    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
-    cluster.sparkContext.master = "yarn"
-    with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
-        shared_folder(cluster)
+def test_without_a_checkpoint_folder_working_data_goes_to_the_warehouse():
+    session = MagicMock()
+    session.conf = {"spark.sql.warehouse.dir": "hdfs:///warehouse"}
+    session.sparkContext.getCheckpointDir.return_value = None
+    assert shared_folder(session) == "hdfs:///warehouse/checkpoints"
