@@ -23,6 +23,7 @@ from staylens.operators.skew import salted_join
 from staylens.plans.sessions.context import views_a_hotel
 from staylens.plans.sessions.timeline import EVENT_ORDER, SESSION, along_sessions
 from staylens.schema import HOTEL_VIEW, SEARCH
+from staylens.session import shuffle_width
 from staylens.sources import tables
 from staylens.workspace import materialize
 
@@ -30,6 +31,7 @@ from staylens.workspace import materialize
 _PRIOR_SEARCHES = 2.0
 
 _SITE_SHELF = "site"
+_PLACES_PER_RANGE = 4096
 
 
 def recommend(events: DataFrame, count: int = 5) -> DataFrame:
@@ -48,9 +50,7 @@ def recommend(events: DataFrame, count: int = 5) -> DataFrame:
         .agg(F.sum("seen").alias("seen"), F.count_if(F.col("seen") == 0).alias("searches"))
         .join(seen.select("user_id").distinct(), "user_id")
     )
-    places = materialize(interests).select(
-        "user_id", "shelf", "searches", F.explode(F.sequence(F.lit(1), F.col("seen") + count)).alias("place")
-    )
+    places = _places_to_read(materialize(interests), count)
 
     site_share = F.col("viewers") / hotels.agg(F.sum("viewers")).scalar()
     score = F.col("searches") * F.col("shelf_share") + _PRIOR_SEARCHES * site_share
@@ -64,6 +64,15 @@ def recommend(events: DataFrame, count: int = 5) -> DataFrame:
     return best.select("user_id", "position", "hotel_id", "score")
 
 
+def _places_to_read(interests: DataFrame, count: int) -> DataFrame:
+    """Each ``place`` of a shelf that a user's best may be in. Tasks share a heavy user's places range by range."""
+    last = F.col("seen") + count
+    ranges = interests.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_RANGE))))
+    spread = ranges.repartition(shuffle_width(interests.sparkSession), "user_id", "shelf", "first")
+    in_range = F.sequence("first", F.least(F.col("first") + _PLACES_PER_RANGE - 1, last))
+    return spread.select("user_id", "shelf", "searches", F.explode(in_range).alias("place"))
+
+
 def _home_cities(events: DataFrame) -> DataFrame:
     """Hotel views name no city, so a hotel's ``location`` is the one most often searched just before viewing it."""
     relevant = events.where(is_type(SEARCH, HOTEL_VIEW)).select(

@@ -1,5 +1,6 @@
 """How far sessions get: their overall flow, and the steps of the booking funnel."""
 
+import logging
 from collections.abc import Sequence
 from functools import reduce
 
@@ -15,15 +16,18 @@ from staylens.schema import BOOKING, CART_ADD, CART_VIEW, CHECKOUT, HOTEL_VIEW,
 from staylens.sources import tables
 from staylens.workspace import materialize
 
+log = logging.getLogger(__name__)
+
+FLOWS = BROWSE_AND_BOOK, BROWSE_AND_LEAVE, QUICK_EXIT = "browse_and_book", "browse_and_leave", "quick_exit"
 BOOKING_STEPS = (PAGE_VIEW, SEARCH, CART_ADD, CART_VIEW, CHECKOUT, PAYMENT, BOOKING)
 
 
 def label_flows(events: DataFrame) -> DataFrame:
     """One summary per session, with a ``flow`` of browse_and_book, browse_and_leave or quick_exit."""
     flow = (
-        F.when(count_type(BOOKING) > 0, "browse_and_book")
-        .when(count_type(SEARCH) > 0, "browse_and_leave")
-        .otherwise("quick_exit")
+        F.when(count_type(BOOKING) > 0, BROWSE_AND_BOOK)
+        .when(count_type(SEARCH) > 0, BROWSE_AND_LEAVE)
+        .otherwise(QUICK_EXIT)
     )
     return (
         events.where(filled("session_id"))
@@ -90,13 +94,19 @@ def _progress_of_giants(taken: DataFrame, crowded: CrowdedKeys, step_count: int)
 
 
 def session_flow_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each session summarised and labelled as booking, browsing only or leaving at once."""
-    return label_flows(tables.raw_events(spark, data_dir))
+    """Each session summarised and labelled as booking, browsing only or leaving at once.
+
+    The number of sessions in each flow is logged.
+    """
+    labelled = materialize(label_flows(tables.raw_events(spark, data_dir)))
+    sessions = labelled.agg(*(F.count_if(F.col("flow") == flow).alias(flow) for flow in FLOWS)).first()
+    log.info("Sessions per flow: %s", sessions.asDict())
+    return labelled
 
 
 def session_flow_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many sessions book, only browse, or leave at once."""
-    return count_flows(session_flow_labels(spark, data_dir))
+    return count_flows(label_flows(tables.raw_events(spark, data_dir)))
 
 
 def booking_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

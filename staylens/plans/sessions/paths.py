@@ -1,16 +1,19 @@
 """The routes that sessions take through the site."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.columns import filled
+from staylens.functions.numbers import floor_div
 from staylens.operators.ranking import top_rows
-from staylens.operators.running import last_before, with_running
+from staylens.operators.running import last_before, sum_so_far, with_running
 from staylens.operators.skew import CrowdedKeys, salted_join
 from staylens.plans.sessions.timeline import EVENT_ORDER, SESSION, event_place, in_sessions
 from staylens.sources import tables
 from staylens.workspace import materialize
 
+_PIECE_CHARACTERS = 2**16
+
 
 def commonest_paths(events: DataFrame, count: int = 50) -> DataFrame:
     """The most common whole sequences of event types, with immediate repeats reduced to one, joined by ``>``."""
@@ -42,25 +45,44 @@ def _count_paths(typed: DataFrame) -> DataFrame:
 def _count_giant_paths(typed: DataFrame, crowded: CrowdedKeys, ordinary: DataFrame, count: int) -> DataFrame:
     """Paths of sessions too large for one task. Those that provably miss the top are counted under a null path.
 
-    Equal paths are equally long. A path longer than any ordinary one is therefore spelled out only if enough
-    sessions have its length to make the top, and then it is part of the answer.
+    Paths are compared by a 128-bit digest of their pieces. The pieces are put together, for one session of each path,
+    only if it is no longer than an ordinary path or if its sessions and its first piece may earn it a place.
     """
-    previous = {"previous": last_before(F.col("event_type"))}
-    steps = materialize(
-        with_running(typed, SESSION, EVENT_ORDER, previous, crowded)
-        .where(~F.col("event_type").eqNullSafe(F.col("previous")))
-        .drop("previous")
+    pieces = materialize(_path_pieces(typed, crowded))
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "number", "text")) for half in range(2)))
+    sessions = pieces.groupBy("session_id").agg(digest.alias("digest"), F.sum(F.length("text")).alias("length"))
+    kinds = sessions.groupBy("digest", "length").agg(
+        F.count("*").alias("sessions"), F.min("session_id").alias("session_id")
     )
     leading = [row.sessions for row in ordinary.select("sessions").orderBy(F.desc("sessions")).take(count)]
     needed = leading[-1] if len(leading) == count else 0
-    longest = ordinary.agg(F.max(F.length("path"))).first()[0] or 0
-
-    lengths = steps.groupBy("session_id").agg((F.sum(F.length("event_type") + 1) - 1).alias("length"))
-    may_rank = (F.col("length") <= longest) | (F.count("*").over(Window.partitionBy("length")) >= needed)
-    sessions = materialize(lengths.withColumn("may_rank", may_rank))
-    spelled = _count_paths(salted_join(steps, sessions.where("may_rank"), SESSION, crowded=crowded))
-    others = sessions.where(~F.col("may_rank")).select(F.lit(None).alias("path"), F.lit(1).alias("sessions"))
-    return spelled.unionByName(others)
+    is_short = F.col("length") <= (ordinary.agg(F.max(F.length("path"))).first()[0] or 0)
+
+    contenders = kinds.where(~is_short & (F.col("sessions") >= needed)).join(pieces.where("number = 0"), "session_id")
+    placed = contenders.withColumn("rank", F.rank().over(Window.orderBy(F.desc("sessions"), "text")))
+    wanted = placed.where(F.col("rank") <= count).select("session_id").union(kinds.where(is_short).select("session_id"))
+    spelled = pieces.join(wanted, "session_id").groupBy("session_id").agg(_concatenated("number").alias("path"))
+    return materialize(kinds.join(spelled, "session_id", "left").select("path", "sessions"))
+
+
+def _path_pieces(typed: DataFrame, crowded: CrowdedKeys) -> DataFrame:
+    """Each session's path cut at fixed character positions: the ``number`` and ``text`` of every piece."""
+    steps = with_running(typed, SESSION, EVENT_ORDER, {"previous": last_before(F.col("event_type"))}, crowded)
+    text = F.concat(F.when(filled("previous"), ">").otherwise(""), "event_type")
+    steps = steps.where(~F.col("event_type").eqNullSafe(F.col("previous"))).withColumn("text", text)
+    ended = with_running(steps, SESSION, EVENT_ORDER, {"end": sum_so_far(F.length("text"))}, crowded)
+
+    start = F.col("end") - F.length("text")
+    touched = F.sequence(*(floor_div(place, _PIECE_CHARACTERS) for place in (start, F.greatest(start, F.col("end") - 1))))
+    piece_start = F.col("number") * _PIECE_CHARACTERS - start
+    skipped = F.greatest(piece_start, F.lit(0))
+    inside = F.substr("text", (skipped + 1).cast("int"), (piece_start + _PIECE_CHARACTERS - skipped).cast("int"))
+    cut = ended.withColumn("number", F.explode(touched)).withColumn("text", inside)
+    return cut.groupBy("session_id", "number").agg(_concatenated("end").alias("text"))
+
+
+def _concatenated(order: str) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct(order, "text")))["text"], "")
 
 
 def top_session_paths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,19 +2,27 @@
 
 import re
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from staylens.catalog import ready_made_queries
+from staylens.models import recommendations
+from staylens.operators.skew import CrowdedKeys
 from staylens.plans.cities.questions import top_booking_city
+from staylens.plans.periods import TimeRange
 from staylens.plans.quality.archive import archive
+from staylens.plans.sessions import paths
 from staylens.plans.sessions.context import attach_context
-from staylens.schema import RAW_EVENTS, SEARCH
+from staylens.plans.sessions.flows import label_flows
+from staylens.schema import BOOKING, RAW_EVENTS, SEARCH
 from staylens.sources import tables
-from tests.support import event, events, final_plan, rows
+from staylens.streaming.search_matching import new_pairs
+from tests.support import at, event, events, final_plan, rows
 
-QUERIES = ready_made_queries()
+# The ready-made query stores the labels in order to count them, which would hide the plan that makes them.
+QUERIES = ready_made_queries() | {"session_flow_labels": lambda *source: label_flows(tables.raw_events(*source))}
 
 
 @pytest.mark.parametrize(
@@ -48,6 +56,39 @@ def test_the_copies_of_one_event_are_shared_among_tasks(spark, crowded):
     assert max(per_task.values()) < 150
 
 
+def largest_task_share(result) -> float:
+    per_task = Counter(rows(result.select(F.spark_partition_id())))
+    return max(per_task.values()) / per_task.total()
+
+
+def test_the_pairs_of_a_session_that_turns_crowded_are_shared_among_tasks(spark, crowded):
+    both = events(spark, event(SEARCH, location="Rome"), *[event(BOOKING, location="Rome")] * 600)
+    pairs = new_pairs(both.where("record_id > 1"), both.where("record_id = 1"), timedelta(hours=1))
+    assert pairs.count() == 600 and largest_task_share(pairs) < 0.7
+
+
+def test_the_shelf_places_of_a_heavy_user_are_shared_among_tasks(spark):
+    interest = spark.sql("SELECT 'shared account' AS user_id, 'site' AS shelf, 99995L AS seen, 0L AS searches")
+    places = recommendations._places_to_read(interest, 5)
+    assert rows(places, "place") == [(place,) for place in range(1, 100_001)]
+    assert largest_task_share(places) < 0.6
+
+
+def test_giant_paths_are_built_in_bounded_pieces_and_ranked_exactly(spark, crowded, monkeypatch):
+    monkeypatch.setattr(paths, "_PIECE_CHARACTERS", 7)
+    sessions = {"1": ["a", "bc"] * 30, "2": ["a>bc", "a", "bc", "bc"] * 15, "3": ["b", "a"] * 40, "4": ["b", ""] * 50}
+    raw = events(spark, event("c"), *(event(name, session_id=key) for key in sessions for name in sessions[key]))
+    pieces = paths._path_pieces(raw, CrowdedKeys.measure(raw, ["session_id"]))
+    assert max(len(text) for (text,) in rows(pieces, "text")) == 7
+    expected = [(1, ">".join(sessions["1"]), 2, 0.4), (2, ">".join(sessions["4"]), 1, 0.2)]
+    assert rows(paths.commonest_paths(raw, 2)) == expected
+
+
+def test_a_time_range_finds_events_that_were_stored_without_a_day(spark):
+    stored = events(spark, event(SEARCH), event(SEARCH, "12:00")).withColumn("event_day", F.lit(None).cast("date"))
+    assert rows(TimeRange(at("09:00"), at("11:00")).select(stored), "record_id") == [(1,)]
+
+
 def test_an_archive_keeps_every_event_and_a_time_range_reads_only_its_days(spark, awkward_dir, tmp_path):
     stored = tables.raw_events(spark, awkward_dir)
     assert rows(archive(stored, str(tmp_path)), *RAW_EVENTS.names) == rows(stored)
