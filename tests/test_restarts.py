@@ -13,16 +13,14 @@ from staylens import schema
 from staylens.plans.cities.windows import window_stats
 from staylens.plans.users.profiles import UserProfiles, user_profiles_incremental
 from staylens.sources import tables
-from staylens.sources.messages import payload_bytes
+from staylens.sources.messages import parse_messages, payload_bytes
 from staylens.sources.topics import FolderTopic
 from staylens.sql_definitions import sql_definition
 from staylens.stores.raw_store import RawStore
 from staylens.stores.upsert_table import UpsertTable
-from staylens.streaming import checkouts, city_stats, ledger, messages, search_matching, visitors
+from staylens.streaming import checkouts, city_stats, enrichment, ledger, messages, search_matching, visitors
 from staylens.streaming.runner import DEFAULT_LATENESS, UNTIL_CAUGHT_UP
-from tests.support import Inbox, assert_matches_sql, event, forget_last_commit, rows, sql_rows
-
-SCHEMAS = {"raw_events": schema.RAW_EVENTS, "topic_messages": schema.MESSAGES}
+from tests.support import TABLE_SCHEMAS, Inbox, assert_matches_sql, event, forget_last_commit, rows, sql_rows
 
 
 @pytest.fixture
@@ -32,7 +30,7 @@ def feed(spark, awkward_dir, tmp_path):
     def run(table: str, start: Callable, order: str | None = None) -> None:
         records = pq.read_table(tables.table_path(awkward_dir, table))
         records = (records.sort_by(order) if order else records).to_pylist()
-        inbox, checkpoint = Inbox(spark, tmp_path / "inbox", SCHEMAS[table]), tmp_path / "checkpoint"
+        inbox, checkpoint = Inbox(spark, tmp_path / "inbox", TABLE_SCHEMAS[table]), tmp_path / "checkpoint"
         for third in range(3):
             inbox.add(records[len(records) * third // 3 : len(records) * (third + 1) // 3])
             start(inbox.stream, checkpoint=str(checkpoint), trigger=UNTIL_CAUGHT_UP).awaitTermination()
@@ -63,13 +61,15 @@ def test_a_strict_consumer_names_the_message_that_it_fails_on(spark, awkward_dir
         messages.consume_topic(spark, awkward_dir, strict=True)
 
 
-def test_every_message_lands_once_under_an_id_of_its_own(spark, path, feed, assert_result_of):
+def test_every_message_lands_once_under_an_id_of_its_own(spark, awkward_dir, path, feed, assert_result_of):
     store = RawStore.in_folder(spark, path)
     feed("topic_messages", partial(messages.start_raw_landing, store=store))
     landed = store.read()
     assert_result_of(messages.land_raw_events_stream, landed.select(*schema.MESSAGE_ADDRESS, *schema.EVENT_FIELDS))
     record_ids = rows(landed, "record_id")
     assert len(set(record_ids)) == len(record_ids)
+    unreadable = parse_messages(tables.topic_messages(spark, awkward_dir)).where("NOT is_object").count()
+    assert store.unreadable_messages() == unreadable > 0
 
 
 def test_every_message_is_either_accepted_or_quarantined(spark, awkward_dir, path, feed, assert_result_of):
@@ -130,12 +130,19 @@ def test_sliding_windows_carry_over_between_batches(spark, path, feed, assert_re
     assert_result_of(city_stats.sliding_city_stats_stream, table.read().drop("batch_id"))
 
 
-def test_searches_and_bookings_wait_for_each_other(spark, awkward_dir, path, feed, assert_result_of, crowded):
+def test_searches_and_bookings_wait_for_each_other(spark, path, feed, assert_result_of, crowded):
     matcher = search_matching.SearchMatcher(spark, path)
-    feed("raw_events", partial(matcher.start, backlog=tables.raw_events(spark, awkward_dir)), order="timestamp")
+    feed("raw_events", matcher.start, order="timestamp")
     assert_result_of(search_matching.search_booking_join_stream, matcher.read())
 
 
+def test_each_view_gets_its_city_once(spark, awkward_dir, path, feed, assert_result_of):
+    views = enrichment.EnrichedViews(spark, path)
+    views.refresh_directory(tables.raw_events(spark, awkward_dir))
+    feed("topic_messages", views.start)
+    assert_result_of(enrichment.enrich_hotel_views_stream, views.read())
+
+
 def test_waiting_checkouts_survive_restarts(spark, path, feed, assert_result_of):
     alerts = checkouts.CheckoutAlerts(spark, path)
     feed("raw_events", alerts.start, order="timestamp")
@@ -145,7 +152,7 @@ def test_waiting_checkouts_survive_restarts(spark, path, feed, assert_result_of)
 
 def test_an_alert_is_raised_as_soon_as_no_booking_can_come(spark, path, tmp_path):
     inbox, alerts = Inbox(spark, tmp_path / "inbox", schema.RAW_EVENTS), checkouts.CheckoutAlerts(spark, path)
-    inbox.add_events(event(schema.CHECKOUT, "10:00"), event(schema.CHECKOUT, "11:01", session_id="undecided"))
+    inbox.add_events(event(schema.CHECKOUT, "10:00"), *(event(schema.CHECKOUT, "11:01", session_id=key) for key in "abc"))
     alerts.start(inbox.stream, str(tmp_path / "checkpoint"), UNTIL_CAUGHT_UP).awaitTermination()
     assert rows(alerts.read(), "session_id") == [("s",)]
 

@@ -17,8 +17,10 @@ SPLITTING_QUERIES = [
     "event_transitions",
     "frequent_destination_sets",
     "hotel_coviews",
+    "hotel_rate_history",
     "overlapping_bookings",
     "sales_by_payment_method",
+    "search_booking_join_stream",
     "session_context",
     "time_to_book",
     "top_session_paths",
