@@ -1,48 +1,34 @@
 """An exact self-join on the Jaccard similarity of word shingles, and the groups of near copies that it links.
 
-1. Identical texts are reduced to one, and each one's shingles are ordered rarest first (``shingles``).
-2. Sets that may have a partner are packed into blocks of bounded size, near copies together.
-3. Blocks are joined on the shingles of their prefixes, and each pair of blocks that meets becomes one tile.
-4. A task joins the sets of a tile, filters the pairs by length, position and suffix, and verifies each remaining
-   pair once (``set_blocks``). It emits a row per linked set, never the pairs.
+Identical texts are reduced to one, and each one's shingles are ordered rarest first (``shingles``). Sets are joined on
+the shingles of their prefixes (``set_tiles``). The pairs that meet are filtered by length, position and suffix, and
+the rest are verified (``set_blocks``). Shingles are compared by 58-bit hashes.
 
-A large group of near copies is thus spread over many tiles. Shingles are compared by 58-bit hashes.
+A large group of near copies has a square number of links, but few of them already connect it. Such groups are
+therefore scouted first, and pairs that are known to be in one component are left out unless links are to be counted.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from staylens.llm.key_filter import split_by_keys, without_ids
-from staylens.llm.ragged import Ragged
-from staylens.llm.set_blocks import SetBlock, similar_pairs
+from staylens.llm.set_tiles import TiledJoin
 from staylens.llm.shingles import ranked_sets
 from staylens.llm.tables import id_and_text
 from staylens.operators.components import connected_components
-from staylens.operators.skew import CrowdedKeys, salted_join
-from staylens.session import shuffle_width
+from staylens.operators.skew import salted_join
 from staylens.workspace import materialize
 
-# A block holds about this many shingles. Small sets are counted as larger, which also limits a block's sets.
-_BLOCK_SHINGLES = 2**16
-_LEAST_SET_WEIGHT = 2**8
-
-_BLOCKS_PER_JOIN_PIECE = 64
-
-_MEMBERS = {"digests": pa.list_(pa.binary()), "copies": pa.list_(pa.int64()), "sizes": pa.list_(pa.int64())}
-_BLOCKS = pa.schema({"block": pa.binary(), "content": pa.struct({**_MEMBERS, "keys": pa.binary(), "bits": pa.binary()})})
+# A component of fewer texts is not worth blocks of its own.
+_LARGE_COMPONENT = 64
 
 
-def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 75) -> DataFrame:
-    """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 75, count_links: bool = False) -> DataFrame:
+    """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and, with ``count_links``, ``n_links``.
 
     A document's set holds its distinct runs of ``shingle_words`` words, with A-Z in lower case; fewer words make one
     shingle. Two rows are linked if their intersection is at least ``percent`` in a hundred of their union.
-    ``n_links`` counts the rows linked to this one, and ``component_id`` is the smallest id that links lead to.
+    ``component_id`` is the smallest id that links lead to, and ``n_links`` counts the rows linked to this one.
 
     A null or blank text has no shingles and no links. A repeated row is listed each time and linked to its repeats.
     A null id takes part, but names a component only if that has no other id.
@@ -58,19 +44,17 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 75) -> D
     maybe_repeated, unique = split_by_keys(texts.drop("doc_id"), F.col("digest"), repeated)
     total_bytes = classes.agg(F.sum("bytes")).first()[0] or 0
     sets = materialize(ranked_sets(unique.union(maybe_repeated.distinct()), total_bytes, shingle_words, percent))
-
-    hopeful = sets.where(F.col("shared").isNotNull())
-    blocks = materialize(_blocks(hopeful, classes.select("digest", "copies")))
-    links = materialize(_links(blocks, _tiles(blocks, percent), percent))
+    links = _links(sets.where(F.col("shared").isNotNull()), classes.select("digest", "copies"), percent, count_links)
 
     per_text = classes.join(sets.select("digest", "size"), "digest").join(_groups(links, classes), "digest", "left")
     has_words = F.col("size") > 0
-    return salted_join(rows.drop("bytes"), per_text, ["digest"]).select(
+    found = salted_join(rows.drop("bytes"), materialize(per_text), ["digest"]).select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.when(has_words, F.coalesce("component_id", "first_id")).otherwise(F.col("doc_id")).alias("component_id"),
         F.when(has_words, F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).otherwise(0).alias("n_links"),
     )
+    return found if count_links else found.drop("n_links")
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 75) -> DataFrame:
@@ -83,114 +67,15 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 75)
     return without_ids(docs, materialize(surplus.select("doc_id")))
 
 
-def _blocks(sets: DataFrame, copies: DataFrame) -> DataFrame:
-    """Each family of sets, cut into blocks of bounded size: a row with the block's name and its packed ``content``."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            contents = []
-            for members in batch["members"]:
-                digests, counts, sizes, shared = members.values.flatten()
-                keys, bits = SetBlock(sizes.to_numpy(), Ragged.of_binary(shared, np.uint64)).packed()
-                listed = {"digests": digests.to_pylist(), "copies": counts.to_pylist(), "sizes": sizes.to_pylist()}
-                contents.append({**listed, "keys": keys, "bits": bits})
-            yield pa.record_batch([[min(content["digests"]) for content in contents], contents], schema=_BLOCKS)
-
-    weight = F.sum(F.greatest("size", F.lit(_LEAST_SET_WEIGHT)))
-    families = sets.groupBy("family").agg(F.ceil(weight / _BLOCK_SHINGLES).alias("pieces"))
-    placed = salted_join(sets.select("digest", "family"), families, ["family"]).join(copies, "digest")
-    members = sets.drop("family").join(placed, "digest").withColumn("piece", F.pmod(F.xxhash64("digest"), "pieces"))
-    return (
-        members.repartition(shuffle_width(sets.sparkSession), "family", "piece")
-        .groupBy("family", "piece")
-        .agg(F.collect_list(F.struct("digest", "copies", "size", "shared")).alias("members"))
-        .select("members")
-        .mapInArrow(pack, from_arrow_schema(_BLOCKS))
-    )
-
-
-def _unpacked(content: dict) -> SetBlock:
-    return SetBlock.unpacked(content["sizes"], content["keys"], content["bits"])
-
-
-def _prefix_index(blocks: DataFrame, percent: int) -> DataFrame:
-    """For each ``key`` in a block's prefixes: its ``smallest`` set, and the longest ``rest`` of a set from it on."""
-
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = []
-            for row, content in enumerate(batch["content"]):
-                block = _unpacked(content.as_py())
-                entries, owners = block.prefix_entries(percent)
-                keys, numbers = np.unique(block.shared.values[entries], return_inverse=True)
-                smallest, rest = np.full(len(keys), block.sizes.max()), np.zeros(len(keys), np.int64)
-                np.minimum.at(smallest, numbers, block.sizes[owners])
-                np.maximum.at(rest, numbers, block.shared.offsets[owners + 1] - entries)
-                parts.append((np.full(len(keys), row), keys.view(np.int64), smallest, rest))
-            rows, keys, smallest, rest = map(np.concatenate, zip(*parts))
-            yield pa.record_batch({"block": batch["block"].take(rows), "key": keys, "smallest": smallest, "rest": rest})
-
-    return blocks.mapInArrow(index, "block binary, key long, smallest long, rest long")
-
-
-def _tiles(blocks: DataFrame, percent: int) -> DataFrame:
-    """The pairs of different blocks, ``one`` and ``other``, that may hold a similar pair of sets."""
-    index = materialize(_prefix_index(blocks, percent))
-    pieces = F.ceil(F.col("count") / _BLOCKS_PER_JOIN_PIECE).alias("pieces")
-    common = index.groupBy("key").count().where(F.col("count") > 1).select("key", pieces)
-    entry = F.struct("block", "smallest", "rest")
-    entries = salted_join(index, common, ["key"])
-    ones = entries.select("key", F.pmod(F.xxhash64("block"), "pieces").alias("piece"), entry.alias("one"))
-    every_piece = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
-    others = entries.select("key", every_piece.alias("piece"), entry.alias("other"))
-    met = ones.join(others, ["key", "piece"]).where(F.col("one.block") < F.col("other.block"))
-    possible = met.where(_can_overlap_enough(F.col("one"), F.col("other"), percent))
-    return possible.select(F.col("one.block").alias("one"), F.col("other.block").alias("other")).distinct()
-
-
-def _can_overlap_enough(one: Column, other: Column, percent: int) -> Column:
-    """The length and positional filters for sets whose first common shingle is the one that was joined on."""
-    return (100 + percent) * F.least(one["rest"], other["rest"]) >= percent * (one["smallest"] + other["smallest"])
-
-
-def _links(blocks: DataFrame, tiles: DataFrame, percent: int) -> DataFrame:
-    """For each tile and linked ``node``: its number of ``partners`` there, and a ``neighbour`` that stands for them."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [
-                row
-                for one, other in zip(batch["left"], batch["right"])
-                for row in _links_in_tile(one.as_py(), other.as_py(), percent)
-            ]
-            if found:
-                yield pa.RecordBatch.from_pylist(found)
-
-    width = shuffle_width(blocks.sparkSession)
-    pairs = tiles = materialize(tiles)
-    for name, side in (("one", "left"), ("other", "right")):
-        tiles = salted_join(tiles, blocks.toDF(name, side), [name], crowded=CrowdedKeys.measure(pairs, [name]))
-    between = tiles.repartition(width, "one", "other").select("left", "right")
-    within = blocks.where(F.size("content.sizes") > 1).select(F.col("content").alias("left"))
-    return between.unionByName(within, allowMissingColumns=True).mapInArrow(
-        compare, "node binary, neighbour binary, partners long"
-    )
-
-
-def _links_in_tile(left: dict, right: dict | None, percent: int) -> Iterator[dict]:
-    """Compare two blocks, or the left one with itself."""
-    digests, copies, block = left["digests"], left["copies"], _unpacked(left)
-    one, other = similar_pairs(block, _unpacked(right) if right else block, percent)
-    if right:
-        other, digests, copies = other + len(digests), digests + right["digests"], copies + right["copies"]
-    sources, targets = np.concatenate([one, other]), np.concatenate([other, one])
-    partners = np.bincount(sources, np.take(copies, targets))
-    roots = np.arange(len(digests))
-    while (roots[sources] != roots[targets]).any():
-        np.minimum.at(roots, sources, roots[targets])
-        roots = roots[roots]
-    for index in np.flatnonzero(partners):
-        yield {"node": digests[index], "neighbour": digests[roots[index]], "partners": int(partners[index])}
+def _links(sets: DataFrame, copies: DataFrame, percent: int, count_links: bool) -> DataFrame:
+    """Rows of ``node``, ``neighbour`` and ``partners`` that connect the same texts as all similar pairs do."""
+    join = TiledJoin.of(sets, copies.withColumn("component", F.lit(None).cast("binary")), percent)
+    if count_links or (scouts := join.scouting_tiles()).isEmpty():
+        return materialize(join.all_links())
+    scouted = materialize(join.links_between(scouts))
+    known = connected_components(scouted.select("node").distinct(), scouted).where(F.col("size") > _LARGE_COMPONENT)
+    join = TiledJoin.of(sets, copies.join(known.selectExpr("node AS digest", "component"), "digest", "left"), percent)
+    return materialize(scouted.union(join.all_links()))
 
 
 def _groups(links: DataFrame, classes: DataFrame) -> DataFrame:

@@ -7,11 +7,12 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from staylens.llm import jaccard_join
+from staylens.llm import set_tiles
 from staylens.llm.jaccard_join import near_copies
 from staylens.llm.queries import near_duplicates
 from staylens.llm.ragged import Ragged
 from staylens.llm.set_blocks import SetBlock, similar_pairs
+from staylens.llm.set_tiles import TiledJoin
 from tests.llm.corpus import VERY_LONG, documents, edited, prose
 from tests.support import rows
 
@@ -44,40 +45,54 @@ def brute_force(texts: list[str | None], width: int = 5, percent: int = 75) -> l
 
 def test_the_sample_corpus_matches_brute_force(spark, sample_dir):
     texts = pq.read_table(f"{sample_dir}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
-    assert rows(near_duplicates(spark, sample_dir)) == brute_force(texts)
+    assert rows(near_duplicates(spark, sample_dir)) == [row[:3] for row in brute_force(texts)]
 
 
 def test_the_threshold_is_included_and_only_ascii_case_is_ignored(spark):
     texts = ["a b c d e f g", "A b\nc d e f g h", "a b c d e f g h i j", "Two words", "two  WORDS", "é", "É", "é"]
-    found = rows(near_copies(documents(spark, *texts)))
+    found = rows(near_copies(documents(spark, *texts), count_links=True))
     assert [component for _, _, component, _ in found] == [0, 0, 2, 3, 3, 5, 6, 5]
     assert found == brute_force(texts)
 
 
-def test_a_large_group_is_cut_into_blocks_and_loses_no_link(spark, crowded, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "_BLOCK_SHINGLES", 2**11)
-    monkeypatch.setattr(jaccard_join, "_BLOCKS_PER_JOIN_PIECE", 3)
+@pytest.fixture
+def small_blocks(crowded, monkeypatch) -> None:
+    monkeypatch.setattr(set_tiles, "_BLOCK_SETS", 8)
+    monkeypatch.setattr(set_tiles, "_BLOCKS_PER_PIECE", 3)
+
+
+def test_a_large_group_around_the_threshold_loses_no_link(spark, small_blocks):
     chain = prose(2, 200).split()
     texts = [
-        *(edited(prose(1, 80), 14, seed) for seed in range(150)),
+        *(edited(prose(1, 80), every, seed) for seed in range(150) for every in (14, 30)),
         *(" ".join(chain[start : start + 60]) for start in range(0, 140, 7)),
         *(f"{prose(3, 40)} {prose(seed, seed - 100)}" for seed in range(100, 130)),
     ]
-    assert rows(near_copies(documents(spark, *texts), 3, 60)) == brute_force(texts, 3, 60)
+    docs, expected = documents(spark, *texts), brute_force(texts, 3, 60)
+    assert rows(near_copies(docs, 3, 60, count_links=True)) == expected
+    assert rows(near_copies(docs, 3, 60)) == [row[:3] for row in expected]
+
+
+def test_a_large_group_of_close_copies_is_connected_without_comparing_all_its_blocks(spark, small_blocks, monkeypatch):
+    compare, tiles = TiledJoin.links_between, []
+    monkeypatch.setattr(TiledJoin, "links_between", lambda join, own: tiles.append(own.count()) or compare(join, own))
+    docs = documents(spark, *(f"{prose(1, 80)} {number}" for number in range(400)))
+    assert set(rows(near_copies(docs), "component_id")) == {(0,)}
+    assert sum(tiles) < 400 / 8
 
 
 @pytest.mark.parametrize("percent", [1, 50, 75, 90, 100])
 def test_the_filters_never_lose_a_similar_pair(percent):
-    def random_block(side: str) -> tuple[SetBlock, list[set]]:
+    def random_block() -> tuple[SetBlock, list[set]]:
         shared = [sorted(rng.sample(range(universe), rng.randint(1, universe))) for _ in range(25)]
-        sets = [{*keys, *((side, index, own) for own in range(rng.choice([0, 0, 1, 3])))} for index, keys in enumerate(shared)]
+        sets = [{*keys, *(object() for _ in range(rng.choice([0, 0, 1, 3])))} for keys in shared]
         keys = Ragged.of_lengths(np.concatenate(shared).astype(np.uint64), [*map(len, shared)])
         sizes = [*map(len, sets)]
         return SetBlock.unpacked(sizes, *SetBlock(np.array(sizes), keys).packed()), sets
 
     rng = random.Random(percent)
     for universe in [1, 2, 4, 8, 12, 30, 70] * 5:
-        (left, lefts), (right, rights) = random_block("left"), random_block("right")
+        (left, lefts), (right, rights) = random_block(), random_block()
         for block, others in ((right, rights), (left, lefts)):
             pairs = (pair for pair in product(range(25), repeat=2) if block is right or pair[0] < pair[1])
             expected = [(one, other) for one, other in pairs if are_similar(lefts[one], others[other], percent)]
@@ -85,7 +100,7 @@ def test_the_filters_never_lose_a_similar_pair(percent):
 
 
 def test_odd_rows(odd_docs, no_docs):
-    assert rows(near_copies(odd_docs)) == [
+    assert rows(near_copies(odd_docs, count_links=True)) == [
         (None, 56, None, 0),
         (1, 0, 1, 0),
         (2, 0, 2, 0),
