@@ -14,7 +14,7 @@ from staylens.operators.skew import CrowdedKeys, salted_join
 from staylens.workspace import materialize
 
 _SCORES = ("trust", "distrust")
-_STEPS_PER_CHECKPOINT = 4
+_MOST_STORED_STEPS = 8
 
 
 def propagate_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
@@ -30,17 +30,17 @@ def propagate_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.85, t
     channels = materialize(_channels(links, damping))
     crowded = CrowdedKeys.measure(channels, ["host"])
     strongest = (F.coalesce(F.max(score).cast("double"), F.lit(0.0)).alias(score) for score in _SCORES)
-    total = gain = materialize(seeds.where(F.col("host").isNotNull()).groupBy("host").agg(*strongest))
+    gain = materialize(seeds.where(F.col("host").isNotNull()).groupBy("host").agg(*strongest))
 
+    gains = [gain]
+    received = [F.sum(F.col(score) * F.col(f"{score}_share")).alias(score) for score in _SCORES]
     while not gain.where(F.greatest(*_SCORES) > tolerance).isEmpty():
-        gains = [total]
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            passed = salted_join(channels, gain, ["host"], crowded=crowded)
-            received = (F.sum(F.col(score) * F.col(f"{score}_share")).alias(score) for score in _SCORES)
-            gain = materialize(passed.groupBy(F.col("receiver").alias("host")).agg(*received))
-            gains.append(gain)
-        total = materialize(_added_up(gains))
-    return total
+        passed = salted_join(channels, gain, ["host"], crowded=crowded)
+        gain = materialize(passed.groupBy(F.col("receiver").alias("host")).agg(*received))
+        gains.append(gain)
+        if len(gains) == _MOST_STORED_STEPS:
+            gains = [_added_up(gains)]
+    return _added_up(gains)
 
 
 def _channels(links: DataFrame, damping: float) -> DataFrame:
@@ -59,4 +59,4 @@ def _channels(links: DataFrame, damping: float) -> DataFrame:
 
 def _added_up(parts: list[DataFrame]) -> DataFrame:
     rows = reduce(lambda left, right: left.unionByName(right), parts)
-    return rows.groupBy("host").agg(*(F.sum(score).alias(score) for score in _SCORES))
+    return materialize(rows.groupBy("host").agg(*(F.sum(score).alias(score) for score in _SCORES)))
