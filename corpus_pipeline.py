@@ -52,7 +52,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
-    """Apply the stages to the documents of a data folder. Each stage's result is a Parquet table in a new ``folder``."""
+    """Apply the stages to the documents of a data folder, storing each result as Parquet in a new ``folder``."""
     folder = folder or new_work_folder(spark, "corpus")
     docs = tables.documents(spark, sf_dir)
     for name, stage in STAGES:

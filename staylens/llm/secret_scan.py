@@ -55,7 +55,7 @@ class SecretModel:
 
 
 def find_candidates(docs: DataFrame, path: Column | str = "source") -> DataFrame:
-    """Each possible secret: ``doc_id``, ``path``, its ``start`` from 0, ``value``, and the text ``before`` and ``after``.
+    """Each possible secret: ``doc_id``, ``path``, ``start`` from 0, ``value`` and the text ``before`` and ``after``.
 
     Candidates are private key blocks, values of eight or more characters after ``=`` or ``:``, and runs of sixteen or
     more key characters with a digit or mixed case. A null or empty text has none, a null path is empty, and a null id

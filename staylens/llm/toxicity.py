@@ -202,7 +202,8 @@ def _letter_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
     vocabulary, words = split_words(texts)
     letters = padded_letters(vocabulary)
     distinct = letters.to_binary().dictionary_encode()
-    return distinct.dictionary, words.where(letters.lengths.take(words.values) > 2).looked_up(distinct.indices.to_numpy())
+    has_letters = letters.lengths.take(words.values) > 2
+    return distinct.dictionary, words.where(has_letters).looked_up(distinct.indices.to_numpy())
 
 
 def _as_utf16(wide: bytes) -> bytes:

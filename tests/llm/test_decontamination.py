@@ -12,7 +12,8 @@ from tests.support import rows
 
 QUESTION = "{} walks {} {} to the shop and {} walks {} {}. How much further than {} does {} walk?"
 ORIGINAL = QUESTION.format("Ada", 12, "km", "Ben", 7, "km", "Ben", "Ada")
-ITEMS = [ORIGINAL, prose(7, 60), "what is the deepest lake", "yes", None, "1 2 3 4 5 6 7 8 9 10", "水は摂氏何度で沸騰しますか"]
+UNSPACED = "水は摂氏何度で沸騰しますか"
+ITEMS = [ORIGINAL, prose(7, 60), "what is the deepest lake", "yes", None, "1 2 3 4 5 6 7 8 9 10", UNSPACED]
 
 
 def items(spark, texts):
@@ -30,7 +31,7 @@ CASES = {
     "short item": ("“What is the deepest lake?”", [(2, 1.0, False)]),
     "too short to tell": ("yes", []),
     "other figures": ("9 9 8 7 6 5 4 3 2 1", []),
-    "without spaces": ("問題：水は摂氏何度で沸騰しますか？", [(6, 1.0, False)]),
+    "without spaces": (f"問題：{UNSPACED}？", [(6, 1.0, False)]),
 }
 
 
