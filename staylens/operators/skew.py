@@ -117,7 +117,8 @@ def salted_join(
     if not crowded:
         return many.join(few, list(keys), how)
     # A recomputed sum can differ in its last bits, which would send a row elsewhere after an executor is lost.
-    exact_columns = [name for name, type_name in many.dtypes if "double" not in type_name]
+    # Maps cannot be hashed at all.
+    exact_columns = [name for name, type_name in many.dtypes if "double" not in type_name and "map<" not in type_name]
     spread = many.withColumn(_SALT, crowded.one_piece(*exact_columns))
     repeated = few.withColumn(_SALT, crowded.every_piece())
     return spread.join(repeated, [*keys, _SALT], how).drop(_SALT)

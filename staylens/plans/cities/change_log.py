@@ -20,7 +20,8 @@ from staylens.stores.daily_table import DailyTable
 from staylens.stores.run_ledger import BatchLedger
 from staylens.workspace import materialize, new_work_folder
 
-_MERGED_STATS = StructType([*CITY_STATS_VERSIONS, *struct_of(action=StringType(), merged_in=LongType(), day=DateType())])
+_MERGE_NOTES = struct_of(action=StringType(), merged_in=LongType(), day=DateType())
+_MERGED_STATS = StructType([*CITY_STATS_VERSIONS, *_MERGE_NOTES])
 
 
 def latest_versions(versions: DataFrame, *extra_aggregates: Column) -> DataFrame:

@@ -39,8 +39,9 @@ class RateHistory:
     def update(self, events: DataFrame, last_batch: int | None = None) -> None:
         """Merge those batches of the whole raw store that no earlier run has merged, up to ``last_batch`` if given."""
         for run, new_events in self._batches.runs(events, self._versions.next_batch_id(), last_batch):
-            priced = new_events.where(is_type(CART_ADD) & filled(*_ROOM, "timestamp"))
-            self._observations.write_batch(priced.withColumn("price", plain_number(F.col("price"))).where("price > 0"), run)
+            carts = new_events.where(is_type(CART_ADD) & filled(*_ROOM, "timestamp"))
+            priced = carts.withColumn("price", plain_number(F.col("price"))).where(F.col("price") > 0)
+            self._observations.write_batch(priced, run)
             touched = self._observations.read_batch(run).select(*_ROOM).distinct()
             versions = rate_versions(salted_join(self._observations.read(), touched, _ROOM))
             self._versions.write_batch(materialize(versions.withColumn("run", F.lit(run))), run)
@@ -73,7 +74,7 @@ def _from_latest_run(versions: DataFrame) -> DataFrame:
 
 
 def hotel_rate_history(spark: SparkSession, data_dir: str, runs: int = 3, folder: str | None = None) -> DataFrame:
-    """Each room's nightly rates with their validity periods, built by catching up with the raw store in several runs."""
+    """Each room's nightly rates and their periods, built by catching up with the raw store in several runs."""
     history = RateHistory(spark, folder or new_work_folder(spark, "rate-history"))
     catch_up_in_runs(history.update, tables.raw_events(spark, data_dir), runs)
     return history.read()

@@ -33,7 +33,8 @@ class CsvDeliveries:
         """Add the files at ``csv_path`` that were not loaded before. An interrupted load is finished first."""
         named_cells = F.arrays_zip(F.col("header").alias("column"), F.col("cells").alias("text"))
         others = F.filter(named_cells, lambda each: (each["text"] != "") & ~each["column"].isin(*EVENT_FIELDS))
-        columns = {"header_columns": F.size("header"), "other_cells": others} | {name: cell(name) for name in EVENT_FIELDS}
+        columns = {name: cell(name) for name in EVENT_FIELDS}
+        columns |= {"header_columns": F.size("header"), "other_cells": others}
 
         counts = RecordCounts()
         for delivery, files in self._files.runs(csv_path, self._records.next_batch_id()):

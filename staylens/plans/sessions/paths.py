@@ -73,7 +73,8 @@ def _path_pieces(typed: DataFrame, crowded: CrowdedKeys) -> DataFrame:
     ended = with_running(steps, SESSION, EVENT_ORDER, {"end": sum_so_far(F.length("text"))}, crowded)
 
     start = F.col("end") - F.length("text")
-    touched = F.sequence(*(floor_div(place, _PIECE_CHARACTERS) for place in (start, F.greatest(start, F.col("end") - 1))))
+    last = F.greatest(start, F.col("end") - 1)
+    touched = F.sequence(floor_div(start, _PIECE_CHARACTERS), floor_div(last, _PIECE_CHARACTERS))
     piece_start = F.col("number") * _PIECE_CHARACTERS - start
     skipped = F.greatest(piece_start, F.lit(0))
     inside = F.substr("text", (skipped + 1).cast("int"), (piece_start + _PIECE_CHARACTERS - skipped).cast("int"))

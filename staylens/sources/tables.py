@@ -31,7 +31,8 @@ def raw_events_as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     if standard.isEmpty():
         return standard
     path = table_path(data_dir, "raw_events")
-    further = (field for field in spark.read.parquet(path, mergeSchema=True).schema if field.name not in standard.columns)
+    stored = spark.read.parquet(path, mergeSchema=True)
+    further = (field for field in stored.schema if field.name not in standard.columns)
     return spark.read.schema(StructType([*standard.schema, *further])).parquet(path)
 
 

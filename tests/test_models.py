@@ -194,7 +194,8 @@ def test_active_minutes_are_counted_exactly_and_slow_clicks_are_not_flagged(spar
 
     ordinary = [each for number in range(50) for each in clicks(str(number), 3 + number % 6, 1)]
     scored = score_sessions(events(spark, *ordinary, *clicks("long", 300, 1), *clicks("slow", 10, 64)))
-    assert rows(scored, "session_id", "active_minutes", "reason")[-2:] == [("long", 300, "many_events"), ("slow", 10, None)]
+    found = rows(scored, "session_id", "active_minutes", "reason")
+    assert found[-2:] == [("long", 300, "many_events"), ("slow", 10, None)]
 
 
 def test_few_real_sessions_are_unusual_and_all_crawlers_are(spark, large_sample_dir):

@@ -116,11 +116,11 @@ def test_overlapping_giant_groups_are_scored_without_a_table_of_their_pairs(spar
     best = np.argsort(-shared, axis=1, kind="stable")[:, :5]
     expected = [(item, place + 1, other, shared[item, other]) for (item, place), other in np.ndenumerate(best)]
 
-    rank, ranked_rows = cooccurrence._best, []
-    monkeypatch.setattr(cooccurrence, "_best", lambda pairs, count: ranked_rows.append(pairs.count()) or rank(pairs, count))
+    rank, ranked = cooccurrence._best, []
+    monkeypatch.setattr(cooccurrence, "_best", lambda pairs, count: ranked.append(pairs.count()) or rank(pairs, count))
     members = frame(spark, [{"group": int(group), "item": int(item)} for group, item in np.argwhere(viewed)])
     assert rows(top_companions(members, "group", "item", 5).drop("jaccard")) == expected
-    assert max(ranked_rows) <= 3000 * 5 * 2
+    assert max(ranked) <= 3000 * 5 * 2
 
 
 @pytest.mark.parametrize("wide_baskets", [2, 6])

@@ -163,8 +163,9 @@ def test_an_interrupted_rate_history_counts_nothing_twice(spark, awkward_dir, fo
 
 
 def test_an_erasure_follows_links_one_step_and_can_be_repeated(spark, data, folder):
-    links = [("u", "s", "b"), (None, "s", "c"), (None, None, "b"), (None, "t", "c"), ("v", "s", "b"), (None, None, None)]
-    add_to_table(data, "raw_events", numbered(dict(zip(("user_id", "session_id", "booking_id"), each)) for each in links))
+    links = [("u", "s", "b"), (None, "s", "c"), (None, None, "b"), (None, "t", "c"), ("v", "s", "b"), ()]
+    stored = (dict(zip(("user_id", "session_id", "booking_id"), each)) for each in links)
+    add_to_table(data, "raw_events", numbered(stored))
     requests = frame(spark, [{"user_id": user} for user in ("u", "u", None)])
     assert erase(spark, requests, str(data), folder) == erase(spark, requests, str(data), folder) == Erasure(3, 3)
     assert rows(tables.raw_events(spark, folder), "record_id") == [(4,), (5,), (6,)]

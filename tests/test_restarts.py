@@ -152,7 +152,8 @@ def test_waiting_checkouts_survive_restarts(spark, path, feed, assert_result_of)
 
 def test_an_alert_is_raised_as_soon_as_no_booking_can_come(spark, path, tmp_path):
     inbox, alerts = Inbox(spark, tmp_path / "inbox", schema.RAW_EVENTS), checkouts.CheckoutAlerts(spark, path)
-    inbox.add_events(event(schema.CHECKOUT, "10:00"), *(event(schema.CHECKOUT, "11:01", session_id=key) for key in "abc"))
+    undecided = (event(schema.CHECKOUT, "11:01", session_id=key) for key in "abc")
+    inbox.add_events(event(schema.CHECKOUT, "10:00"), *undecided)
     alerts.start(inbox.stream, str(tmp_path / "checkpoint"), UNTIL_CAUGHT_UP).awaitTermination()
     assert rows(alerts.read(), "session_id") == [("s",)]
 

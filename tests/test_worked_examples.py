@@ -216,7 +216,8 @@ def test_lead_time_demand(report):
 
 
 def test_city_demand_spikes(report):
-    found = report("city_demand_spikes", *(event(SEARCH, clock, location="Rome") for clock in ("10:19", "19:30", "20:20")))
+    searches = (event(SEARCH, clock, location="Rome") for clock in ("10:19", "19:30", "20:20"))
+    found = report("city_demand_spikes", *searches)
     after_one = ("Rome", 1, 1 / 12, math.sqrt(11))
     assert_same_rows(found, [(at("09:30"), "Rome", 1, 0.0, None), (at("19:30"), *after_one), (at("20:20"), *after_one)])
 
@@ -306,13 +307,15 @@ def test_first_ten_events(report):
 
 
 def test_detail_keys_by_event_type(report):
-    sent = json_lines({"event_details": {"a.b": None, "c": {"d": 1}}}, {"event_type": None, "event_details": {"a.b": 1}})
+    untyped = {"event_details": {"a.b": None, "c": {"d": 1}}}
+    sent = json_lines(untyped, {"event_type": None, "event_details": {"a.b": 1}})
     assert report("detail_keys_by_event_type", jsonl_lines=sent) == [(None, "a.b", 2, 1, 1.0), (None, "c", 1, 0, 0.5)]
 
 
 def test_hotel_rate_history(report):
     seen = [("10:00", "80", 0), ("12:00", "80.0", 0), ("13:00", "80", 0), ("11:00", "1", 5), ("11:00", "95", 9)]
-    carts = (event(CART_ADD, clock, hotel_id="h", room_type="r", price=price, batch_id=batch) for clock, price, batch in seen)
+    room = {"hotel_id": "h", "room_type": "r"}
+    carts = (event(CART_ADD, clock, price=price, batch_id=batch, **room) for clock, price, batch in seen)
     assert [row[2:] for row in report("hotel_rate_history", *carts)] == [
         (80.0, at("10:00"), at("11:00"), 1),
         (95.0, at("11:00"), at("12:00"), 1),
