@@ -14,7 +14,6 @@ A lost executor can leave a file that nobody reads, but never a gap or a repeat.
 """
 
 import math
-import os
 import struct
 import zlib
 from collections.abc import Iterator
@@ -27,12 +26,12 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from staylens.llm import stream_vbyte
 from staylens.llm.ragged import Ragged
 from staylens.llm.tables import id_and_text
-from staylens.llm.words import STRETCH_BYTES, TOKEN_ID, encoded_by_word, split_words
+from staylens.llm.word_tokenizer import WordTokenizer
+from staylens.llm.words import STRETCH_BYTES, TOKEN_ID, encoded_by_word
 from staylens.operators.running import sum_so_far, with_running
 from staylens.session import shuffle_width
 from staylens.stores.folders import Folder
@@ -55,7 +54,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str | Path, end_id: int,
     """
     spark = docs.sparkSession
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    id_count = max(_checked_tokenizer(definition).get_vocab_size(), end_id + 1)
+    id_count = max(WordTokenizer(definition).id_count, end_id + 1)
     target = Folder(spark, folder)
     if target.exists():
         raise FileExistsError(folder)
@@ -93,28 +92,12 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return index.mapInArrow(read, "doc_id long, start long, n_tokens long, token_ids binary")
 
 
-def _checked_tokenizer(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    whole, word = (tokenizer.encode(text, add_special_tokens=False).ids for text in ("word word\n word ", "word"))
-    if whole != 3 * word:
-        raise ValueError("This tokenizer encodes white space, so its words cannot be encoded apart.")
-    return tokenizer
-
-
 def _tokenized_blocks(texts: DataFrame, definition: str, end_id: int) -> DataFrame:
     """Ordered partitions of ordered blocks: ``doc_ids``, ``lengths``, compressed ``ids`` and their ``counts``."""
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A task has one core, which the library's own threads would only compete for.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = _checked_tokenizer(definition)
-
-        def encode(words: list[str]) -> list[list[int]]:
-            return [encoding.ids for encoding in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-        for doc_ids, texts_ids in encoded_by_word(batches, split_words, encode):
+        tokenizer = WordTokenizer(definition)
+        for doc_ids, texts_ids in encoded_by_word(batches, tokenizer.split, tokenizer.encode):
             ids = np.insert(texts_ids.values, texts_ids.offsets[1:], end_id)
             yield pa.record_batch(
                 {
