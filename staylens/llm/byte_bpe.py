@@ -16,8 +16,9 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from staylens.llm.ragged import Ragged
 from staylens.llm.tables import id_and_text
@@ -35,6 +36,9 @@ _LEAF_IDS = 4096
 _REMEMBERED_RESULTS = 2**16
 _LONGEST_REMEMBERED = 32
 
+# A run of one sign merges into tokens of a power of two. A cut at an odd place would shift all tokens after it.
+_CUT_ALIGNMENT = 64
+
 
 def load_ranks(path: str | Path) -> Ranks:
     """Read a rank file: a Base64 token and its id on each line. Tokens with lower ids are merged first."""
@@ -80,14 +84,15 @@ class TreeEncoder:
 
     def __init__(self, ranks: Ranks):
         self._ranks = ranks
-        self._pieces = regex.compile(SPLIT_PATTERN).findall
+        # This engine knows the same letters and digits as tiktoken's; the regex package follows a newer Unicode.
+        self._matches = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
         self._short_half = lru_cache(_REMEMBERED_RESULTS)(self.reduced)
         self._short_window = lru_cache(_REMEMBERED_RESULTS)(self.merged)
 
     def ids(self, text: str) -> list[int]:
         """The ids of a text. A piece that is a token itself is taken as it is."""
         ranks = self._ranks
-        pieces = map(str.encode, self._pieces(text))
+        pieces = [match.encode() for match, _ in self._matches(text)]
         return [ranks[token] for piece in pieces for token in ((piece,) if piece in ranks else self.reduced(piece))]
 
     def reduced(self, piece: bytes) -> Tokens:
@@ -95,7 +100,8 @@ class TreeEncoder:
         if len(piece) <= _LEAF_BYTES:
             return self._window(piece)
         encode = self._short_half if len(piece) <= _LONGEST_REMEMBERED else self.reduced
-        middle = len(piece) // 2
+        half = len(piece) // 2
+        middle = half - half % _CUT_ALIGNMENT or half
         return self.joined(encode(piece[:middle]), encode(piece[middle:]))
 
     def joined(self, left: Tokens, right: Tokens) -> Tokens:

@@ -50,7 +50,7 @@ def train_quality_model(docs: DataFrame, max_examples: int = 4000) -> QualityMod
     tally = ballots.groupBy("votes").count().toArrow()
     label_model = LabelModel.fit(_vote_matrix(tally["votes"].combine_chunks()), tally["count"].to_numpy())
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             likely_good = label_model.chance_of_good(_vote_matrix(batch["votes"])) >= 0.5
             yield pa.record_batch({"doc_id": batch["doc_id"], "label": likely_good})
@@ -61,7 +61,7 @@ def train_quality_model(docs: DataFrame, max_examples: int = 4000) -> QualityMod
             rows = [row.tobytes() for row in _feature_rows(signals)]
             yield pa.record_batch({"features": rows, "target": label_model.chance_of_good(signals.votes())})
 
-    examples = training_examples(docs, ballots.mapInArrow(judge, "doc_id long, label boolean"), max_examples)
+    examples = training_examples(docs, ballots.mapInArrow(label, "doc_id long, label boolean"), max_examples)
     table = examples.select("text").mapInArrow(describe, "features binary, target double").toArrow().sort_by("features")
     features = Ragged.of_binary(table["features"].combine_chunks(), np.float32).values.reshape(-1, FEATURE_COUNT + 1)
     *weights, bias = fit_logistic(features, table["target"].to_numpy(), _PENALTY).tolist()

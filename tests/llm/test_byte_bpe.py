@@ -17,7 +17,7 @@ from tests.llm.corpus import ODD_RECORDS, documents, in_order
 from tests.support import rows
 
 PIECES = st.text("abehnt =.-é語🌊", max_size=40).map(str.encode)
-SIGNS = [*"aZ9's'll.,! \n\t\r\x0b\x1c\x85  é語🌊́٣", "  ", "<|endoftext|>"]
+SIGNS = [*"aZ9's'll.,! \n\t\r\x0b\x1c\x85\u00a0\u2003é語🌊\u0301٣", "\u088f", "  ", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

@@ -18,7 +18,7 @@ def test_the_sample_corpus_matches_the_sql(spark, sample_dir):
 
 @pytest.mark.parametrize("content_hash", [hash_128, lambda text: F.length(text) % 2], ids=["real", "colliding"])
 def test_only_runs_of_ascii_white_space_are_levelled(spark, content_hash):
-    docs = documents(spark, "a\t\r\n b", "a b", "a\x0bb", "a b ", "A b", "a b", "a  b\n", " a b")
+    docs = documents(spark, "a\t\r\n b", "a b", "a\x0bb", "a b ", "A b", "a\u00a0b", "a  b\n", " a b")
     found = rows(exact_copies(docs, content_hash))
     assert [row[1:3] for row in found] == [(0, 3), (0, 3), (0, 3), (3, 2), (4, 1), (5, 1), (3, 2), (7, 1)]
     assert found[0][4] == hashlib.sha256(b"a b").hexdigest()
