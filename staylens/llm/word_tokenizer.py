@@ -57,7 +57,9 @@ def _stripped(texts: pa.Array) -> pa.Array:
     data, before = raw.values.copy(), np.roll(raw.values, 1)
     before[raw.offsets[:-1][raw.lengths > 0]] = ord(" ")
     begins_word = (before == ord(" ")) | (before == ord("\n"))
-    data[begins_word & (data >= ord("A")) & (data <= ord("Z"))] += ord("a") - ord("A")
+    # A capital before a combining accent stays, since the two may compose differently in lower case.
+    is_bare_capital = (data >= ord("A")) & (data <= ord("Z")) & (np.roll(data, -1) < 128)
+    data[begins_word & is_bare_capital] += ord("a") - ord("A")
     gaps = np.flatnonzero((before >= ord("a")) & (before <= ord("z")) & ((data == ord(".")) | (data == ord(","))))
     spaced = Ragged(np.insert(data, gaps, ord(" ")), raw.offsets + np.searchsorted(gaps, raw.offsets))
     return spaced.to_binary().view(pa.string())

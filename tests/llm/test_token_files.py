@@ -18,7 +18,7 @@ from staylens.llm.token_files import read_token_files, write_token_files
 from tests.llm.corpus import ODD_RECORDS, documents, in_order, table
 from tests.support import rows
 
-SIGNS = [*"aZ9's.,! \n\t\r\x0b\x1c\x85 éΣİ語🌊́", "<|endoftext|>"]
+SIGNS = [*"aZ9's.,! \n\t\r\x0b\x1c\x85\u00a0éΣİ語🌊\u0301", " J\u030c", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 def expected_rows(records) -> list[tuple]:
