@@ -15,7 +15,8 @@ from pyspark.sql.types import LongType
 
 from staylens.operators.skew import salted_join
 from staylens.schema import struct_of
-from staylens.workspace import materialize
+from staylens.stores.new_table import write_new_table
+from staylens.workspace import materialize, new_work_folder
 
 _ENDS = ("node", "neighbour")
 
@@ -26,12 +27,12 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     ``links`` has the columns ``node`` and ``neighbour``; their direction does not matter.
     """
     passes: list[DataFrame] = []
-    links = materialize(_without_loops_or_repeats(links))
+    links = _stored_once(links)
     while not links.isEmpty():
         passes.append(materialize(_merge_targets(links, seed=len(passes))))
         for end in _ENDS:
             links = _renamed(links, end, passes[-1])
-        links = materialize(_without_loops_or_repeats(links))
+        links = _stored_once(links)
 
     # Going from the last pass to the first joins the smallest tables most often.
     while len(passes) > 1:
@@ -44,9 +45,14 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return salted_join(labelled, components, ["label"]).drop("label")
 
 
-def _without_loops_or_repeats(links: DataFrame) -> DataFrame:
+def _stored_once(links: DataFrame) -> DataFrame:
+    """The links without loops or repeats, as a table.
+
+    A checkpoint would carry Spark's size estimate along, whose number of digits triples with each pass's joins.
+    """
     proper = links.where(F.col("node") != F.col("neighbour"))
-    return proper.select(F.least(*_ENDS).alias("node"), F.greatest(*_ENDS).alias("neighbour")).distinct()
+    distinct = proper.select(F.least(*_ENDS).alias("node"), F.greatest(*_ENDS).alias("neighbour")).distinct()
+    return write_new_table(distinct, new_work_folder(links.sparkSession, "links"))
 
 
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
