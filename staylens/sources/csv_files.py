@@ -32,8 +32,8 @@ def read_csv_records(spark: SparkSession, paths: str | Sequence[str], usual_head
     """
     lines = _lines(spark, paths)
     # Stored as a table, so that Spark knows its size and can spare the lines a shuffle when joining it.
-    survey = _file_survey(lines, usual_header).where(F.col("may_span_lines") | F.col("header").isNotNull())
-    special = write_new_table(survey, new_work_folder(spark, "csv-survey"))
+    traits = _file_traits(lines, usual_header).where(F.col("may_span_lines") | F.col("header").isNotNull())
+    special = write_new_table(traits, new_work_folder(spark, "csv-traits"))
     if special.isEmpty():
         records = lines.withColumn("header", F.lit(list(usual_header)))
     else:
@@ -74,7 +74,7 @@ def _lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     )
 
 
-def _file_survey(lines: DataFrame, usual_header: Sequence[str]) -> DataFrame:
+def _file_traits(lines: DataFrame, usual_header: Sequence[str]) -> DataFrame:
     """For each file: the ``header`` on its first line unless that is the usual one, and if it ``may_span_lines``."""
     text = F.col("text")
     closes_a_cell = F.when(_has_odd_quotes(), _width('"', "").isNotNull()).otherwise(False)

@@ -258,7 +258,7 @@ def test_event_completeness(report):
 
 
 def test_city_name_variants(report):
-    composed, decomposed = "café", " CAFÉ"
+    composed, decomposed = "café", " CAFE\u0301"
     found = report("city_name_variants", *(event(None, location=city) for city in (composed, decomposed, "cafe", " ")))
     assert found == [(decomposed, 1, decomposed, 2, 2), ("cafe", 1, "cafe", 1, 1), (composed, 1, decomposed, 2, 2)]
 
