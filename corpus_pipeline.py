@@ -4,6 +4,8 @@ Each stage works on everything that the one before has kept. The filters return
 they were given, whatever those are called, and an empty table passes through every stage. Texts are read whole.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.llm import tables
@@ -13,6 +15,7 @@ from staylens.llm.exact_dedup import drop_exact_copies
 from staylens.llm.jaccard_join import drop_near_copies
 from staylens.llm.quality import drop_low_quality, train_quality_model
 from staylens.llm.queries import BYTE_RANKS
+from staylens.session import build_session
 from staylens.stores.new_table import write_new_table
 from staylens.workspace import new_work_folder
 
@@ -58,3 +61,12 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = write_new_table(stage(spark, docs, sf_dir), f"{folder}/{name}.parquet")
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Filter, deduplicate and tokenise the documents of a data folder.")
+    parser.add_argument("data_dir", help="the folder that holds the tables documents and benchmark")
+    parser.add_argument("folder", help="a new folder for the result of each stage")
+    options = parser.parse_args()
+    tokenized = run(build_session(), options.data_dir, options.folder)
+    tokenized.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
