@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from staylens.operators.skew import salted_join
+from staylens.operators.skew import CrowdedKeys, salted_join
 from staylens.schema import struct_of
 from staylens.stores.new_table import write_new_table
 from staylens.workspace import materialize, new_work_folder
@@ -21,27 +21,29 @@ from staylens.workspace import materialize, new_work_folder
 _ENDS = ("node", "neighbour")
 
 
-def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Each ``node`` with the least node of its ``component`` and the component's ``size``.
+def connected_components(nodes: DataFrame, links: DataFrame, named_by: str = "node") -> DataFrame:
+    """The rows of ``nodes``, one per ``node``, with the ``size`` of its component and a name for that ``component``.
 
-    ``links`` has the columns ``node`` and ``neighbour``; their direction does not matter.
+    The name is the least value of the column ``named_by`` in it. ``links`` has the columns ``node`` and ``neighbour``;
+    their direction does not matter.
     """
     passes: list[DataFrame] = []
     links = _stored_once(links)
     while not links.isEmpty():
         passes.append(materialize(_merge_targets(links, seed=len(passes))))
+        hubs = CrowdedKeys.measure(links.select(F.explode(F.array(*_ENDS)).alias("end")), ["end"])
         for end in _ENDS:
-            links = _renamed(links, end, passes[-1])
+            links = _renamed(links, end, passes[-1], hubs.renamed(end))
         links = _stored_once(links)
 
     # Going from the last pass to the first joins the smallest tables most often.
     while len(passes) > 1:
         later = passes.pop()
         passes[-1] = _renamed(passes[-1], "new_name", later)
-    labelled = nodes.select("node", F.col("node").alias("label"))
+    labelled = nodes.withColumn("label", F.col("node"))
     if passes:
-        labelled = materialize(_renamed(labelled, "label", passes[0]))
-    components = labelled.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+        labelled = materialize(_renamed(labelled, "label", passes[0], CrowdedKeys(["label"], {})))
+    components = labelled.groupBy("label").agg(F.min(named_by).alias("component"), F.count("*").alias("size"))
     return salted_join(labelled, components, ["label"]).drop("label")
 
 
@@ -84,7 +86,7 @@ def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+def _renamed(rows: DataFrame, column: str, merges: DataFrame, crowded: CrowdedKeys | None = None) -> DataFrame:
     lookup = merges.select(F.col("old_name").alias(column), F.col("new_name").alias("_renamed"))
-    joined = salted_join(rows, lookup, [column], "left")
+    joined = salted_join(rows, lookup, [column], "left", crowded)
     return joined.withColumn(column, F.coalesce("_renamed", column)).drop("_renamed")

@@ -43,10 +43,10 @@ class CrowdedKeys:
     pieces: Mapping[int, int]
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "CrowdedKeys":
-        """Run one small job over the key columns of ``rows``."""
+    def measure(cls, rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> "CrowdedKeys":
+        """Run one small job over the key columns of ``rows``. Pass a lower ``limit`` if each row makes much work."""
         spark = rows.sparkSession
-        limit = crowded_rows(spark)
+        limit = limit or crowded_rows(spark)
         fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
         sampled_limit = limit * fraction
         largest = (
