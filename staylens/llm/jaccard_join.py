@@ -19,8 +19,8 @@ from staylens.operators.components import connected_components
 from staylens.operators.skew import salted_join
 from staylens.workspace import materialize
 
-# A component of fewer texts is not worth blocks of its own.
-_LARGE_COMPONENT = 64
+# Only texts with this many partners in one tile are taken to be in a component that is worth blocks of its own.
+_WELL_CONNECTED = 4
 
 
 def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 75, count_links: bool = False) -> DataFrame:
@@ -44,15 +44,22 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 75, coun
     maybe_repeated, unique = split_by_keys(texts.drop("doc_id"), F.col("digest"), repeated)
     total_bytes = classes.agg(F.sum("bytes")).first()[0] or 0
     sets = materialize(ranked_sets(unique.union(maybe_repeated.distinct()), total_bytes, shingle_words, percent))
-    links = _links(sets.where(F.col("shared").isNotNull()), classes.select("digest", "copies"), percent, count_links)
-
-    per_text = classes.join(sets.select("digest", "size"), "digest").join(_groups(links, classes), "digest", "left")
-    has_words = F.col("size") > 0
-    found = salted_join(rows.drop("bytes"), materialize(per_text), ["digest"]).select(
+    notes = materialize(classes.drop("bytes").join(sets.drop("shared"), "digest"))
+    has_chance = F.col("family").isNotNull()
+    links = _links(sets.where(has_chance), notes.where(has_chance), percent, count_links)
+
+    nodes = notes.selectExpr("digest AS node", "first_id", "size AS n_shingles", "copies - 1 AS n_links")
+    if count_links:
+        links = materialize(links)
+        partners = links.groupBy("node").agg(F.sum("partners").alias("partners"))
+        nodes = nodes.join(partners, "node", "left").withColumn("n_links", F.expr("n_links + coalesce(partners, 0)"))
+    per_text = materialize(connected_components(nodes, links, named_by="first_id"))
+    has_words = F.col("n_shingles") > 0
+    found = salted_join(rows.selectExpr("doc_id", "digest AS node"), per_text, ["node"]).select(
         "doc_id",
-        F.col("size").alias("n_shingles"),
-        F.when(has_words, F.coalesce("component_id", "first_id")).otherwise(F.col("doc_id")).alias("component_id"),
-        F.when(has_words, F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).otherwise(0).alias("n_links"),
+        "n_shingles",
+        F.when(has_words, F.col("component")).otherwise(F.col("doc_id")).alias("component_id"),
+        F.when(has_words, F.col("n_links")).otherwise(0).alias("n_links"),
     )
     return found if count_links else found.drop("n_links")
 
@@ -67,21 +74,12 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 75)
     return without_ids(docs, materialize(surplus.select("doc_id")))
 
 
-def _links(sets: DataFrame, copies: DataFrame, percent: int, count_links: bool) -> DataFrame:
-    """Rows of ``node``, ``neighbour`` and ``partners`` that connect the same texts as all similar pairs do."""
-    join = TiledJoin.of(sets, copies.withColumn("component", F.lit(None).cast("binary")), percent)
-    if count_links or (scouts := join.scouting_tiles()).isEmpty():
-        return materialize(join.all_links())
-    scouted = materialize(join.links_between(scouts))
-    known = connected_components(scouted.select("node").distinct(), scouted).where(F.col("size") > _LARGE_COMPONENT)
-    join = TiledJoin.of(sets, copies.join(known.selectExpr("node AS digest", "component"), "digest", "left"), percent)
-    return materialize(scouted.union(join.all_links()))
-
-
-def _groups(links: DataFrame, classes: DataFrame) -> DataFrame:
-    """For each linked text's ``digest``: the rows with other texts that are its ``partners``, and ``component_id``."""
-    linked = links.groupBy("node").agg(F.sum("partners").alias("partners"))
-    components = connected_components(linked, links).join(linked, "node").withColumnRenamed("node", "digest")
-    members = materialize(components.join(classes, "digest").select("digest", "partners", "component", "first_id"))
-    names = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return salted_join(members, names, ["component"]).select("digest", "partners", "component_id")
+def _links(sets: DataFrame, notes: DataFrame, percent: int, count_links: bool) -> DataFrame:
+    """Rows of ``node`` and ``neighbour`` that connect the same texts as all similar pairs do."""
+    join = TiledJoin.of(sets, notes.withColumn("component", F.lit(None).cast("binary")), percent)
+    if count_links or not join.crowded:
+        return join.all_links()
+    scouted = materialize(join.scouted_links())
+    component = F.max(F.struct("precedence", "neighbour"))["neighbour"].alias("component")
+    known = scouted.where(F.col("partners") >= _WELL_CONNECTED).groupBy(F.col("node").alias("digest")).agg(component)
+    return scouted.union(TiledJoin.of(sets, materialize(notes.join(known, "digest", "left")), percent).all_links())

@@ -26,6 +26,7 @@ _BLOCK_SETS = 256
 
 # A shingle that lies in the prefixes of more blocks than this is crowded, and its blocks are joined in pieces.
 _BLOCKS_PER_PIECE = 32
+_TILES_PER_PIECE = 256
 
 _MEMBERS = {"digests": pa.list_(pa.binary()), "copies": pa.list_(pa.int64()), "sizes": pa.list_(pa.int64())}
 _CONTENT = pa.struct({**_MEMBERS, "keys": pa.binary(), "bits": pa.binary()})
@@ -34,59 +35,63 @@ _BLOCKS = pa.schema({"block": pa.binary(), "party": pa.binary(), "component": pa
 
 @dataclass(frozen=True)
 class TiledJoin:
-    """Stored ``blocks`` of sets and the ``index`` of their prefixes, for a similarity of ``percent``.
+    """Stored ``blocks`` of sets, the ``index`` of their prefixes and its ``crowded`` keys, for one similarity.
 
     Blocks of one family and known component form one *party* in the join; any other block is a party by itself.
     """
 
     blocks: DataFrame
     index: DataFrame
+    crowded: CrowdedKeys
     percent: int
 
     @classmethod
     def of(cls, sets: DataFrame, notes: DataFrame, percent: int) -> "TiledJoin":
-        """Pack ranked sets. ``notes`` has each ``digest``'s ``copies``, and its ``component`` if that is known."""
+        """Pack ranked sets. ``notes`` has their other columns, their ``copies``, and a ``component`` where known."""
         blocks = materialize(_blocks(sets, notes))
-        return cls(blocks, materialize(_prefix_index(blocks, percent)), percent)
-
-    def scouting_tiles(self) -> DataFrame:
-        """For each crowded shingle, its fullest block against each of its others: enough to connect most of them."""
-        fullest = F.max_by("block", F.struct("sets", "block")).alias("one")
-        hubs = self.index.groupBy("key").agg(fullest, F.count("*").alias("blocks"))
-        spokes = salted_join(self.index, hubs.where(F.col("blocks") > _BLOCKS_PER_PIECE), ["key"])
-        ends = F.least("one", "block").alias("one"), F.greatest("one", "block").alias("other")
-        return materialize(spokes.where(F.col("one") != F.col("block")).select(*ends).distinct())
-
-    def links_between(self, tiles: DataFrame) -> DataFrame:
-        """For each tile and linked ``node``: how many ``partners`` it has there, and one ``neighbour`` for them all."""
-        filled, contents = tiles, self.blocks.select("block", "content")
-        for name, side in (("one", "left"), ("other", "right")):
-            filled = salted_join(filled, contents.toDF(name, side), [name], crowded=CrowdedKeys.measure(tiles, [name]))
-        spread = filled.repartition(shuffle_width(tiles.sparkSession), "one", "other")
-        return _links(spread.select("left", "right"), self.percent)
+        index = materialize(_prefix_index(blocks, percent))
+        return cls(blocks, index, CrowdedKeys.measure(index, ["key"], _BLOCKS_PER_PIECE), percent)
+
+    def scouted_links(self) -> DataFrame:
+        """Some links: each crowded shingle's fullest block is compared with its others, which connects most of them."""
+        holders = self.index.where(self.crowded.holds_row())
+        hubs = holders.groupBy("key").agg(F.max_by("block", F.struct("sets", "block")).alias("one"))
+        # One row for each of the few thousand keys that can be listed as crowded.
+        spokes = holders.join(F.broadcast(hubs), "key").where(F.col("one") != F.col("block"))
+        return self._links_between(spokes.select("one", F.col("block").alias("other")).distinct())
 
     def all_links(self) -> DataFrame:
-        """The same for all pairs, inside blocks and between them, except those within one known component."""
+        """The links of all pairs except those within one known component.
+
+        There is a row for each tile and linked ``node``: how many ``partners`` it has there, one ``neighbour`` that
+        stands for them all, and a ``precedence`` that is higher the fuller the tile's first block is.
+        """
         mixed = self.blocks.where(F.col("component").isNull() & (F.size("content.sizes") > 1))
-        return _links(mixed.select("content"), self.percent).union(self.links_between(self._all_tiles()))
+        return _links(mixed.select("content"), self.percent).union(self._links_between(self._all_tiles()))
 
     def _all_tiles(self) -> DataFrame:
         """The pairs of blocks, ``one`` and ``other``, that are worth comparing."""
         entry = F.struct("party", "component", F.min("smallest").alias("smallest"), F.max("rest").alias("rest"))
-        parties = self.index.groupBy("key", "party", "component").agg(entry.alias("entry"))
-        pieces = F.ceil(F.col("count") / _BLOCKS_PER_PIECE).alias("pieces")
-        common = self.index.groupBy("key").count().where(F.col("count") > 1).select("key", pieces)
-        entries = salted_join(parties, common, ["key"], crowded=CrowdedKeys.measure(self.index, ["key"]))
-        own_piece, every_piece = F.pmod(F.xxhash64("party"), "pieces"), F.explode(F.expr("sequence(0, pieces - 1)"))
-        ones = entries.select("key", own_piece.alias("piece"), F.col("entry").alias("one"))
-        others = entries.select("key", every_piece.alias("piece"), F.col("entry").alias("other"))
-
-        met = ones.join(others, ["key", "piece"]).where(self._is_worth_comparing(F.col("one"), F.col("other")))
-        tiles = materialize(met.select(F.col("one.party").alias("one"), F.col("other.party").alias("other")).distinct())
+        entries = self.index.groupBy("key", "party", "component").agg(entry).drop("party", "component")
+        met = salted_join(entries.toDF("key", "one"), entries.toDF("key", "other"), ["key"], crowded=self.crowded)
+        worthwhile = met.where(self._is_worth_comparing(F.col("one"), F.col("other")))
+        tiles = worthwhile.select(F.col("one.party").alias("one"), F.col("other.party").alias("other")).distinct()
+
+        members = self.blocks.select("party", "block")
+        large = CrowdedKeys.measure(members, ["party"], _BLOCKS_PER_PIECE)
         for side in ("one", "other"):
-            members = self.blocks.select(F.col("party").alias(side), "block")
-            tiles = salted_join(tiles, members, [side]).withColumn(side, F.col("block")).drop("block")
-        return materialize(tiles)
+            expanded = salted_join(members, tiles.withColumnRenamed(side, "party"), ["party"], crowded=large)
+            tiles = expanded.drop("party").withColumnRenamed("block", side)
+        return tiles
+
+    def _links_between(self, tiles: DataFrame) -> DataFrame:
+        tiles, contents = materialize(tiles), self.blocks.select("block", "content")
+        ends = tiles.select(F.explode(F.array("one", "other")).alias("block"))
+        busy = CrowdedKeys.measure(ends, ["block"], _TILES_PER_PIECE)
+        for name, side in (("one", "left"), ("other", "right")):
+            tiles = salted_join(tiles, contents.toDF(name, side), [name], crowded=busy.renamed(name))
+        spread = tiles.repartition(shuffle_width(tiles.sparkSession), "one", "other")
+        return _links(spread.select("left", "right"), self.percent)
 
     def _is_worth_comparing(self, one: Column, other: Column) -> Column:
         """Includes the length and positional filters, for sets whose first common shingle is the one joined on."""
@@ -102,11 +107,11 @@ def _blocks(sets: DataFrame, notes: DataFrame) -> DataFrame:
             contents = pa.array([_packed(*members.values.flatten()) for members in batch["members"]], _CONTENT)
             yield batch.drop_columns("members").append_column("content", contents)
 
-    kin = sets.select("digest", "size", "family").join(notes, "digest")
-    kin = materialize(kin.withColumn("family", F.xxhash64("family", "component")))
+    kin = notes.withColumn("family", F.xxhash64("family", "component"))
     load = F.sum(F.greatest(F.col("size") / _BLOCK_SHINGLES, F.lit(1 / _BLOCK_SETS)))
-    placed = salted_join(kin.drop("size"), kin.groupBy("family").agg(F.ceil(load).alias("pieces")), ["family"])
-    members = sets.drop("family").join(placed, "digest").withColumn("piece", F.pmod(F.xxhash64("digest"), "pieces"))
+    placed = salted_join(kin, kin.groupBy("family").agg(F.ceil(load).alias("pieces")), ["family"])
+    placed = placed.withColumn("piece", F.pmod(F.xxhash64("digest"), "pieces"))
+    members = sets.select("digest", "shared").join(placed, "digest")
     party = F.coalesce(F.concat("component", F.unhex(F.hex("family"))), "block").alias("party")
     return (
         members.repartition(shuffle_width(sets.sparkSession), "family", "piece")
@@ -156,7 +161,7 @@ def _links(contents: DataFrame, percent: int) -> DataFrame:
             if found := [row for sides in tiles for row in _links_in_tile(sides, percent)]:
                 yield pa.RecordBatch.from_pylist(found)
 
-    return contents.mapInArrow(compare, "node binary, neighbour binary, partners long")
+    return contents.mapInArrow(compare, "node binary, neighbour binary, partners long, precedence binary")
 
 
 def _links_in_tile(sides: list[dict], percent: int) -> Iterator[dict]:
@@ -171,5 +176,7 @@ def _links_in_tile(sides: list[dict], percent: int) -> Iterator[dict]:
     while (roots[sources] != roots[targets]).any():
         np.minimum.at(roots, sources, roots[targets])
         roots = roots[roots]
+    precedence = len(blocks[0].sizes).to_bytes(4) + min(sides[0]["digests"])
     for index in np.flatnonzero(partners):
-        yield {"node": digests[index], "neighbour": digests[roots[index]], "partners": int(partners[index])}
+        link = {"node": digests[index], "neighbour": digests[roots[index]]}
+        yield {**link, "partners": int(partners[index]), "precedence": precedence}

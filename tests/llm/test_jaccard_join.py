@@ -74,8 +74,8 @@ def test_a_large_group_around_the_threshold_loses_no_link(spark, small_blocks):
 
 
 def test_a_large_group_of_close_copies_is_connected_without_comparing_all_its_blocks(spark, small_blocks, monkeypatch):
-    compare, tiles = TiledJoin.links_between, []
-    monkeypatch.setattr(TiledJoin, "links_between", lambda join, own: tiles.append(own.count()) or compare(join, own))
+    compare, tiles = TiledJoin._links_between, []
+    monkeypatch.setattr(TiledJoin, "_links_between", lambda join, own: tiles.append(own.count()) or compare(join, own))
     docs = documents(spark, *(f"{prose(1, 80)} {number}" for number in range(400)))
     assert set(rows(near_copies(docs), "component_id")) == {(0,)}
     assert sum(tiles) < 400 / 8
