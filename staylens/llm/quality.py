@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from staylens.llm.label_model import LabelModel
 from staylens.llm.quality_signals import FEATURE_COUNT, LABELLERS, Signals
 from staylens.llm.ragged import Ragged
-from staylens.llm.tables import id_and_text, whole_text
+from staylens.llm.tables import id_and_text, prefer_small_batches, whole_text
 from staylens.llm.training import fit_logistic, sigmoid, training_examples
 from staylens.llm.words import in_slices
 from staylens.workspace import materialize
@@ -90,6 +90,7 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.
         parts = [model.scores(part["text"]) for part in in_slices([pa.record_batch({"text": texts})])]
         return pa.array(np.concatenate(parts))
 
+    prefer_small_batches(docs.sparkSession)
     return docs.where(score(whole_text()) >= threshold)
 
 

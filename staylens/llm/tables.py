@@ -13,6 +13,8 @@ LABELS = "doc_id long, quality int, toxic int"
 PAGES = "page_id long, url string, html string"
 BENCHMARK = "item_id long, text string"
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus: one row per document."""
@@ -45,5 +47,16 @@ def whole_text() -> Column:
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
-    """Just ``doc_id`` and a ``text`` that is never null."""
+    """Just ``doc_id`` and a ``text`` that is never null, ready to be handed to Python."""
+    prefer_small_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, pass texts to Python 4 MB at a time.
+
+    The JVM and Python each hold a batch more than once outside the heap, which at Spark's own 64 MB takes some hundred
+    megabytes a task. Results are computed lazily, so the setting has to stay on the session.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * 2**20)

@@ -110,12 +110,10 @@ def encoded_by_word(
     """
     slices = in_slices(batches)
     while stretch := _next_stretch(slices, split):
-        words = pa.chunked_array([distinct for _, distinct, _ in stretch]).dictionary_encode().combine_chunks()
-        ids, position = _encoded(words.dictionary, encode), 0
-        for doc_ids, distinct, numbers in stretch:
-            in_stretch = words.indices.slice(position, len(distinct)).to_numpy()
-            position += len(distinct)
-            yield doc_ids, numbers.expanded(ids.take(in_stretch))
+        yield from _encoded_stretch(stretch, encode)
+        stretch.clear()
+        # Arrow would otherwise keep the freed memory for as long as this worker waits for another task.
+        pa.default_memory_pool().release_unused()
 
 
 def _next_stretch(slices: Iterator[pa.RecordBatch], split: Callable) -> list[tuple[pa.Array, pa.Array, Ragged]]:
@@ -129,6 +127,14 @@ def _next_stretch(slices: Iterator[pa.RecordBatch], split: Callable) -> list[tup
     return stretch
 
 
+def _encoded_stretch(stretch: list[tuple], encode: Callable) -> Iterator[tuple[pa.Array, Ragged]]:
+    words = pa.chunked_array([distinct for _, distinct, _ in stretch]).dictionary_encode().combine_chunks()
+    ids, places = _encoded(words.dictionary, encode), words.indices
+    for doc_ids, distinct, numbers in stretch:
+        yield doc_ids, numbers.expanded(ids.take(places[: len(distinct)].to_numpy()))
+        places = places[len(distinct) :]
+
+
 def _encoded(words: pa.Array, encode: Callable[[list], list[list[int]]]) -> Ragged:
     ids, lengths = array("I"), array("I")
     for start in range(0, len(words), _WORDS_PER_CALL):
