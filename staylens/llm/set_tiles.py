@@ -26,6 +26,8 @@ _BLOCK_SETS = 256
 
 # A shingle that lies in the prefixes of more blocks than this is crowded, and its blocks are joined in pieces.
 _BLOCKS_PER_PIECE = 32
+
+# A block that takes part in more tiles than this is handed to them by several tasks.
 _TILES_PER_PIECE = 256
 
 _MEMBERS = {"digests": pa.list_(pa.binary()), "copies": pa.list_(pa.int64()), "sizes": pa.list_(pa.int64())}
@@ -113,9 +115,13 @@ def _blocks(sets: DataFrame, notes: DataFrame) -> DataFrame:
     placed = placed.withColumn("piece", F.pmod(F.xxhash64("digest"), "pieces"))
     members = sets.select("digest", "shared").join(placed, "digest")
     party = F.coalesce(F.concat("component", F.unhex(F.hex("family"))), "block").alias("party")
+    # The pieces of a family go to consecutive tasks, where hashing would let some of them collide.
+    tasks = shuffle_width(sets.sparkSession)
+    task = (F.pmod("family", F.lit(tasks)) + F.col("piece")) % tasks
     return (
-        members.repartition(shuffle_width(sets.sparkSession), "family", "piece")
-        .groupBy("family", "piece", "component")
+        members.withColumn("task", task.cast("int"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "family", "piece", "component")
         .agg(F.collect_list(F.struct("digest", "copies", "size", "shared")).alias("members"))
         .withColumn("block", F.array_min("members.digest"))
         .select("block", party, "component", "members")
