@@ -44,7 +44,8 @@ def connected_components(nodes: DataFrame, links: DataFrame, named_by: str = "no
     if passes:
         labelled = materialize(_renamed(labelled, "label", passes[0], CrowdedKeys(["label"], {})))
     components = labelled.groupBy("label").agg(F.min(named_by).alias("component"), F.count("*").alias("size"))
-    return salted_join(labelled, components, ["label"]).drop("label")
+    # With both sides stored, Spark can also split a component that is skewed but too small to be salted.
+    return salted_join(labelled, materialize(components), ["label"]).drop("label")
 
 
 def _stored_once(links: DataFrame) -> DataFrame:
