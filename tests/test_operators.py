@@ -1,11 +1,14 @@
 """The general operators against brute force, on inputs where one key holds a third of the rows."""
 
 import random
+import subprocess
+import sys
 from collections import Counter, defaultdict
 from itertools import combinations, permutations
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from staylens.operators import cooccurrence
@@ -159,3 +162,9 @@ def test_the_fixed_point_matches_a_direct_solution(spark, crowded):
     ]
     solved = rows(solve_fixed_point(nodes, frame(spark, links), tolerance=1e-9))
     assert_same_rows(solved, list(enumerate(np.linalg.solve(np.eye(30) - weights, base))), tolerance=1e-7)
+
+
+def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
+    script = "import pickle, sys; sys.modules['staylens'] = None; pickle.load(sys.stdin.buffer)"
+    task_code = cloudpickle.dumps(cooccurrence._best_cells)
+    subprocess.run([sys.executable, "-c", script], input=task_code, cwd=tmp_path, check=True, timeout=60)
