@@ -6,10 +6,3 @@ The operators take a table of documents with an integer ``doc_id`` and a ``text`
 - other columns are ignored, whatever their names, and filters hand them on unchanged;
 - an empty table gives an empty result with the usual columns.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry this package's code with them, so executors need only its third-party dependencies.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
