@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +15,7 @@ from staylens.models import DEFAULT_CUTOFF
 from staylens.plans.sessions.timeline import event_place, in_sessions
 from staylens.schema import BOOKING, SEARCH
 from staylens.sources import tables
-from staylens.workspace import materialize
+from staylens.workspace import materialize, new_work_folder
 
 # Hashing keeps the model this size however many cities there are, and gives unseen ones a neutral weight.
 _HASHED_FEATURES = 2**14
@@ -58,7 +58,10 @@ def predict_bookings(events: DataFrame, cutoff: datetime) -> DataFrame:
     if bookings in (0, sessions):
         return upcoming.select("session_id", "booked", F.lit((bookings + 1) / (sessions + 2)).alias("probability"))
     learner = LogisticRegression(regParam=_PRIOR_STRENGTH / sessions, standardization=False, tol=1e-5)
-    model = learner.fit(past.withColumn("label", F.col("booked").cast("double")))
+    # A freshly fitted model refers to its session, which cannot be sent to tasks once it has observed any metric.
+    folder = new_work_folder(events.sparkSession, "propensity")
+    learner.fit(past.withColumn("label", F.col("booked").cast("double"))).save(folder)
+    model = LogisticRegressionModel.load(folder)
     probability = vector_to_array(F.col("probability"))[1]
     return model.transform(upcoming).select("session_id", "booked", probability.alias("probability"))
 

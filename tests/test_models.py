@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from staylens.functions.events import is_type
@@ -55,6 +56,11 @@ def test_propensity_scores_every_later_session_without_seeing_its_bookings(spark
     assert_same_rows(rows(blind, "session_id", "probability"), [row[::2] for row in scored], tolerance=1e-6)
 
 
+def test_propensity_works_in_a_session_that_has_observed_metrics(spark, awkward_dir):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert rows(booking_propensity(spark, awkward_dir))
+
+
 def test_estimated_amounts_beat_the_median(spark, large_sample_dir, history):
     bookings = (each for each in history if each["event_type"] == BOOKING and each["timestamp"] < CUTOFF)
     median = np.median([each["total_price"] for each in bookings if 0 < (each["total_price"] or 0) < math.inf])
