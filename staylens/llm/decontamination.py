@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from staylens.llm.key_filter import without_ids
 from staylens.llm.ragged import Ragged
+from staylens.llm.stock_phrases import join_windows
 from staylens.llm.tables import id_and_text
 from staylens.llm.templates import Kind, Tokens
 from staylens.llm.words import in_slices
-from staylens.operators.skew import salted_join
 from staylens.workspace import materialize
 
 _WINDOWS = (
@@ -40,6 +40,7 @@ def benchmark_overlaps(
     least_tokens: int = 13,
     least_share: float = 0.5,
     least_consistency: float = 0.8,
+    stock_uses: int = 32,
 ) -> DataFrame:
     """A row for each ``doc_id`` and the ``item_id`` of a benchmark item that the document gives away.
 
@@ -47,6 +48,9 @@ def benchmark_overlaps(
     item. They must reach ``least_tokens`` or ``least_share``. ``reparameterised`` says that some slot had another
     value. Case, spacing and punctuation never matter.
 
+    A passage that the benchmark repeats more than ``stock_uses`` times still gives a document away, but in one row for
+    all the ``n_items`` that have it alike, under the id of the shortest. In all other rows ``n_items`` is 1.
+
     ``benchmark`` has an integer ``item_id`` and a ``text``. An item shorter than ``window`` must match whole, and one
     with fewer than ``shortest_item`` tokens, such as a null text, matches nothing. On either side, rows that share an
     id, null included, count as one.
@@ -59,12 +63,15 @@ def benchmark_overlaps(
     known = materialize(_windows(items, range(min(shortest_item, window), window + 1), has_full_width))
     widths = known.agg(F.collect_set("width")).first()[0]
     suspects = _windows(id_and_text(docs), widths, _bloom_filter(known))
-    found = materialize(suspects.select("doc_id", "window", F.struct("position", "values").alias("found")))
+    # Inside a struct, a null id is a join key like any other.
+    doc, item = F.struct("doc_id").alias("doc"), F.struct(F.col("doc_id").alias("item_id"))
+    found = materialize(suspects.select(doc, "window", F.struct("position", "values").alias("found")))
 
     last = F.col("position") + F.col("width") - 1
-    matches = salted_join(found, known.withColumnRenamed("doc_id", "item_id"), ["window"]).select(
-        "doc_id",
-        "item_id",
+    matches = join_windows(found, known.withColumn("item", item).drop("doc_id"), stock_uses).select(
+        "doc.doc_id",
+        "item.item_id",
+        "n_items",
         "n_tokens",
         "is_verbatim",
         (F.col("found.position") - F.col("position")).alias("shift"),
@@ -72,13 +79,13 @@ def benchmark_overlaps(
         F.when(~F.col("is_verbatim"), _slot_changes()).alias("changes"),
     )
     # The windows of one occurrence lie at the same shift, so each group holds at most one item's worth.
-    occurrences = matches.groupBy("doc_id", "item_id", "shift", "is_verbatim").agg(
+    occurrences = matches.groupBy("doc_id", "item_id", "n_items", "shift", "is_verbatim").agg(
         F.max("n_tokens").alias("n_tokens"), _union("covered"), _union("changes")
     )
     changes = F.col("changes")
     overlaps = (
         occurrences.where(_consistency(changes) >= least_consistency)
-        .groupBy("doc_id", "item_id")
+        .groupBy("doc_id", "item_id", "n_items")
         .agg(
             F.size(_union("covered")).alias("matched_tokens"),
             (F.size(_union("covered")) / F.max("n_tokens")).alias("item_share"),

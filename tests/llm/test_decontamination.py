@@ -51,6 +51,26 @@ def test_an_item_that_most_documents_share_is_found_in_all(spark, crowded):
     assert rows(benchmark_overlaps(docs, items(spark, ITEMS)), "doc_id") == [(doc_id,) for doc_id in range(100)]
 
 
+def test_stock_phrases_lose_no_document_and_are_not_listed_for_every_item(spark):
+    instruction, lead = prose(11, 18), "pick the best answer to this short question now"
+    taught = [f"{instruction} q{'x' * number} {prose(100 + number, 30 + number)}" for number in range(40)]
+    led = [f"{lead} z{'x' * number} {prose(200 + number, 40)}" for number in range(40)]
+    filled = [QUESTION.format("Ada", 100 + number, "km", "Ben", 7, "km", "Ben", "Ada") for number in range(40)]
+    strangers = QUESTION.format("Ada", 12, "km", "Ben", 7, "m", "Cy", "Di")
+    benchmark = table(spark, [*enumerate([*taught, *led[:-1], *filled, strangers]), (None, led[-1])])
+    benchmark = benchmark.withColumnRenamed("doc_id", "item_id")
+    texts = [instruction, taught[7], lead, CASES["other values"][0], CASES["unrelated names"][0], ORDINARY]
+    # Thirteen tokens give an item away, but this excerpt's own windows cover only eleven.
+    docs = table(spark, [*enumerate(texts), (None, " ".join(led[-1].split()[:13]))])
+
+    found = rows(benchmark_overlaps(docs, benchmark), "doc_id", "item_id", "matched_tokens", "n_items")
+    assert [row[:3] for row in found if row[3] == 1] == [(None, None, 13), (1, 7, 56), (4, 119, 20)]
+    assert [row for row in found if row[3] > 1] == [(0, 0, 18, 40), (1, 0, 18, 40), (3, 79, 20, 40)]
+    every_pair = rows(benchmark_overlaps(docs, benchmark, stock_uses=10**6), "doc_id", "item_id", "matched_tokens")
+    assert {row[:3] for row in found} < set(every_pair)
+    assert {row[0] for row in found} == {row[0] for row in every_pair}
+
+
 def test_the_sample_corpus_matches_a_search_for_half_items(spark, sample_dir):
     def words_of(name: str) -> dict[int, list[str]]:
         found = rows(pq.read_table(f"{sample_dir}/{name}.parquet"))
