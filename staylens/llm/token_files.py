@@ -48,7 +48,7 @@ _SHARD_BYTES = STRETCH_BYTES * 7 // 8
 def write_token_files(docs: DataFrame, tokenizer_path: str | Path, end_id: int, folder: str) -> None:
     """Encode each row's text, append ``end_id``, and store the corpus in a ``folder`` that must not exist yet.
 
-    The tokenizer is a file of the tokenizers library, and must be one that drops the white space between words.
+    The tokenizer is a file of the tokenizers library. One that drops white space sees each distinct word only once.
     A null or empty text is just the end id. Rows with a null id come first; rows that share an id are all stored,
     in the order of their texts.
     """

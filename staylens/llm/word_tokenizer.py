@@ -1,6 +1,8 @@
-"""Applying a tokenizer of the tokenizers library to distinct words rather than to whole texts."""
+"""Applying a tokenizer of the tokenizers library to distinct words, where that gives the ids of whole texts."""
 
 import os
+from array import array
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +13,7 @@ from staylens.llm.words import split_words
 
 
 class WordTokenizer:
-    """A tokenizer that drops the white space between words, so that they can be encoded apart.
+    """Encodes words apart if the tokenizer drops the white space between them. Otherwise a whole text is one word.
 
     Two shortcuts are taken if a probe shows that they leave its ids unchanged. Words are stripped of a first capital
     and of a stop or comma, which makes fewer distinct ones. And words of a-z go straight to the tokenizer's model,
@@ -29,17 +31,22 @@ class WordTokenizer:
 
         probes = ["wordiest", "wordiest wordiest\n wordiest ", "Wordiest, Word..", "wordiest , word .."]
         word, three_words, sentence, stripped = self._encoded_in_full(probes)
-        if three_words != 3 * word:
-            raise ValueError("This tokenizer encodes white space, so its words cannot be encoded apart.")
+        self._drops_space = three_words == 3 * word
         self._can_strip = sentence == stripped
         self._can_skip_to_model = word == self._encoded_by_model(probes[0])
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, Ragged]:
         """The distinct words, and each text as a list of their numbers."""
+        if not self._drops_space:
+            distinct = texts.dictionary_encode()
+            return distinct.dictionary, Ragged(distinct.indices.to_numpy(), np.arange(len(texts) + 1))
         return split_words(_stripped(texts) if self._can_strip else texts)
 
-    def encode(self, words: list[str]) -> list[list[int]]:
+    def encode(self, words: list[str]) -> list[Sequence[int]]:
         """The ids of each word."""
+        if not self._drops_space:
+            # One at a time, as the library's own result takes many times the room of the ids.
+            return [array("I", *self._encoded_in_full([text])) for text in words]
         plain = [self._can_skip_to_model and word.isascii() and word.isalpha() and word.islower() for word in words]
         others = iter(self._encoded_in_full([word for word, is_plain in zip(words, plain) if not is_plain]))
         return [self._encoded_by_model(word) if is_plain else next(others) for word, is_plain in zip(words, plain)]

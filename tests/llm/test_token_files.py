@@ -21,8 +21,8 @@ from tests.support import rows
 SIGNS = [*"aZ9's.,! \n\t\r\x0b\x1c\x85\u00a0éΣİ語🌊\u0301", " J\u030c", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
-def expected_rows(records) -> list[tuple]:
-    tokenizer, found, start = Tokenizer.from_file(str(tables.tokenizer_file(WORD_TOKENIZER))), [], 0
+def expected_rows(records, name=WORD_TOKENIZER) -> list[tuple]:
+    tokenizer, found, start = Tokenizer.from_file(str(tables.tokenizer_file(name))), [], 0
     for doc_id, text in in_order(records):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
         found.append((doc_id, start, len(ids), np.array(ids, "<u4").tobytes()))
@@ -30,8 +30,8 @@ def expected_rows(records) -> list[tuple]:
     return found
 
 
-def stored(docs, folder) -> list[tuple]:
-    write_token_files(docs, tables.tokenizer_file(WORD_TOKENIZER), 2, str(folder))
+def stored(docs, folder, name=WORD_TOKENIZER) -> list[tuple]:
+    write_token_files(docs, tables.tokenizer_file(name), 2, str(folder))
     return rows(read_token_files(docs.sparkSession, str(folder)))
 
 
@@ -76,11 +76,15 @@ def test_stray_files_are_ignored_and_damage_is_noticed(spark, tmp_path):
         read_token_files(spark, str(folder)).collect()
 
 
-def test_an_existing_folder_and_an_unsuitable_tokenizer_are_refused(no_docs, tmp_path):
+def test_a_tokenizer_that_keeps_white_space_gets_whole_texts(spark, tmp_path):
+    rng, name = random.Random(1), "byte_bpe_50k.json"
+    records = [*ODD_RECORDS, *((doc_id, "".join(rng.choices(SIGNS, k=20))) for doc_id in range(10, 200))]
+    assert stored(table(spark, records), tmp_path / "corpus", name) == expected_rows(records, name)
+
+
+def test_an_existing_folder_is_refused(no_docs, tmp_path):
     with pytest.raises(FileExistsError):
         stored(no_docs, tmp_path)
-    with pytest.raises(ValueError, match="white space"):
-        write_token_files(no_docs, tables.tokenizer_file("byte_bpe_50k.json"), 2, str(tmp_path / "corpus"))
 
 
 def test_odd_rows(odd_docs, no_docs, tmp_path):
