@@ -16,7 +16,8 @@ from staylens.llm.jaccard_join import drop_near_copies
 from staylens.llm.quality import drop_low_quality, train_quality_model
 from staylens.llm.queries import BYTE_RANKS
 from staylens.session import build_session
-from staylens.stores.new_table import write_new_table
+from staylens.stores.folders import Folder
+from staylens.stores.new_table import write_all_at_once
 from staylens.workspace import new_work_folder
 
 
@@ -55,18 +56,32 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
-    """Apply the stages to the documents of a data folder, storing each result as Parquet in a new ``folder``."""
+    """Apply the stages to the documents of a data folder, storing each result as Parquet in ``folder``.
+
+    A result appears whole or not at all, so a run on the folder of an interrupted one continues after its last finished
+    stage. A folder that was begun with other input files is refused.
+    """
     folder = folder or new_work_folder(spark, "corpus")
+    results = {name: Folder(spark, f"{folder}/{name}.parquet") for name, _ in STAGES}
+    version = tables.version(spark, sf_dir, "documents", "benchmark")
+    begun_with = Folder(spark, folder).partition_numbers("_input")
+    if begun_with != [version]:
+        if begun_with or any(result.exists() for result in results.values()):
+            raise FileExistsError(f"{folder} was begun with other input.")
+        Folder(spark, f"{folder}/_input={version}").create()
+
     docs = tables.documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = write_new_table(stage(spark, docs, sf_dir), f"{folder}/{name}.parquet")
+        if not results[name].exists():
+            write_all_at_once(stage(spark, docs, sf_dir), results[name])
+        docs = spark.read.parquet(results[name].path)
     return docs
 
 
 if __name__ == "__main__":
     parser = ArgumentParser(description="Filter, deduplicate and tokenise the documents of a data folder.")
     parser.add_argument("data_dir", help="the folder that holds the tables documents and benchmark")
-    parser.add_argument("folder", help="a new folder for the result of each stage")
+    parser.add_argument("folder", help="where the result of each stage goes; give it again to continue a run")
     options = parser.parse_args()
     tokenized = run(build_session(), options.data_dir, options.folder)
     tokenized.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()

@@ -36,6 +36,13 @@ def benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(BENCHMARK).parquet(table_path(data_dir, "benchmark"))
 
 
+def version(spark: SparkSession, data_dir: str, *names: str) -> int:
+    """A number that changes when a file of these tables is added, removed or rewritten. No file is opened."""
+    paths = [table_path(data_dir, name) for name in names]
+    files = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A vocabulary file in ``folder``, which defaults to the environment variable ``TOKENIZER_DIR``."""
     return Path(folder or os.environ["TOKENIZER_DIR"], name)

@@ -32,6 +32,27 @@ def test_every_stage_drops_its_own_planted_document(spark, data_dir, tmp_path):
     assert rows(tokens.where("n_tokens > 120"), "doc_id") == [(doc_id,) for doc_id in range(30)]
 
 
+def test_an_interrupted_run_continues_unless_its_input_has_changed(spark, tmp_path, monkeypatch):
+    def stage(name: str, condition: str):
+        return name, lambda _, docs, __: started.append(name) or docs.where(condition)
+
+    started, data_dir, folder = [], str(tmp_path), str(tmp_path / "prepared")
+    for name in ("documents", "benchmark"):
+        documents(spark, "one", "two", "three").write.parquet(f"{data_dir}/{name}.parquet")
+    first = stage("first", "doc_id > 0")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, stage("second", "assert_true(doc_id < 2, 'cut') IS NULL")])
+    with pytest.raises(Exception, match="cut"):
+        corpus_pipeline.run(spark, data_dir, folder)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, stage("second", "doc_id < 2")])
+    assert rows(corpus_pipeline.run(spark, data_dir, folder), "doc_id", "text") == [(1, "two")]
+    assert started == ["first", "second", "second"]
+
+    documents(spark, "four").write.mode("append").parquet(f"{data_dir}/documents.parquet")
+    with pytest.raises(FileExistsError, match="other input"):
+        corpus_pipeline.run(spark, data_dir, folder)
+
+
 @pytest.mark.parametrize(
     ("name", "kept"),
     [
