@@ -78,6 +78,8 @@ def with_running(
 
     Without keys the whole table is one group. Rows that tie in ``order`` stay in one block, so the order
     should end in something unique. Pass ``crowded`` if the large keys are already known.
+
+    If there are any, ``rows`` is stored first, so select only the columns that are needed.
     """
     spark = rows.sparkSession
     if not keys:
@@ -88,6 +90,8 @@ def with_running(
     folds = {name: measure.over(window) for name, measure in measures.items()}
     if not crowded:
         return rows.withColumns(folds)
+    # Read three times below: for the blocks' boundaries, for the blocks and for the ordinary groups.
+    rows = materialize(rows)
     blocks = min(max(sum(crowded.pieces.values()), shuffle_width(spark)), most_pieces(spark))
     large_groups = _fold_in_blocks(rows.where(crowded.holds_row()), keys, order, measures, blocks)
     return rows.where(~crowded.holds_row()).withColumns(folds).unionByName(large_groups)

@@ -52,6 +52,13 @@ def test_running_values_carry_across_blocks(spark, crowded, skewed, keys):
     assert rows(with_running(frame(spark, skewed), keys, ["id"], measures), "id", *measures) == expected
 
 
+def test_running_values_compute_their_input_once_for_crowded_and_ordinary_keys(spark, crowded, skewed):
+    table, computed = frame(spark, skewed), spark.sparkContext.accumulator(0)
+    counted = table.mapInArrow(lambda batches: (computed.add(len(batch)) or batch for batch in batches), table.schema)
+    placed = with_running(counted, ["key"], ["id"], {"n": sum_so_far(F.lit(1))}, CrowdedKeys.measure(table, ["key"]))
+    assert len(rows(placed)) == computed.value == len(skewed)
+
+
 def test_positions_have_no_gaps(spark, skewed):
     numbered = with_position(frame(spark, skewed), [F.desc("id")])
     assert rows(numbered, "position", "id") == list(zip(range(1, 601), reversed(range(600))))
