dedup_raw_events: shuffle the events once, by session

Symptom: Deduplicating 29 MB of raw events wrote and read 208 MB of shuffle.
Evidence: Counting distinct batches sent every full row through two exchanges, 103 MB by fields and batch, then 105 MB by fields, and folding before them removed only 2% of the rows.
Fix: Partition by session, which copies share, and do both counts on one sort. Crowded sessions still fold their copies in each task first, so they never land in one task.
Effect: at 1 GB of input CPU 510 -> 495 s, shuffle 2.10 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.82 GB, longest task 15 -> 23 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 1813 -> 1553 s, shuffle 12.66 -> 4.48 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 4.91 GB, longest task 31 -> 18 s, peak JVM execution memory of a task 805 -> 268 MB; with hot keys, at 1 GB of input CPU 572 -> 530 s, shuffle 2.10 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.84 GB, longest task 16 -> 24 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.numbers import plain_number, small_integer
 from staylens.functions.times import iso_time, utc_day, whole_days_between
+from staylens.operators.skew import CrowdedKeys
 from staylens.schema import EVENT_FIELDS
 from staylens.sources import tables
 from staylens.stores.new_table import write_new_table
@@ -37,18 +38,31 @@ def with_typed_fields(events: DataFrame) -> DataFrame:
 def without_copies(events: DataFrame) -> DataFrame:
     """Of rows equal in all event fields the one with the least record id, with its ``copies`` and their ``batches``.
 
-    The kept row has all its columns. Each task folds its own copies before the shuffle, so the rows left by unreadable
-    messages, which are all copies of each other, never meet in one place.
+    The kept row has all its columns. Copies share their session, so one shuffle by session serves both counts, and a
+    session's rows compress well together. For crowded sessions each task folds its own copies first, so a mass of rows
+    left by unreadable messages, which are all copies of each other, never meets in one place.
     """
+    crowded = CrowdedKeys.measure(events, ["session_id"])
+    if not crowded:
+        return _fold_copies(events.repartition("session_id"))
+    ordinary = events.where(~crowded.holds_row()).repartition("session_id")
+    return _fold_copies(ordinary).unionByName(_fold_copies(events.where(crowded.holds_row())))
+
+
+def _fold_copies(events: DataFrame) -> DataFrame:
     columns = [name for name in events.columns if name not in ("copies", "batches")]
     bookkeeping = F.struct(*(name for name in columns if name not in EVENT_FIELDS))
+    price = F.col("total_price")
+    # With a double among the keys Spark sorts the rows twice. Its text loses nothing; adding 0 makes -0.0 print as 0.0.
     return (
-        events.groupBy(*EVENT_FIELDS)
+        events.withColumn("total_price", (price + 0).cast("string"))
+        .groupBy(*EVENT_FIELDS)
         .agg(
             F.min_by(bookkeeping, "record_id").alias("first"),
             F.count("*").alias("copies"),
             F.count_distinct("batch_id").alias("batches"),
         )
+        .withColumn("total_price", price.cast("double"))
         .select("*", "first.*")
         .select(*columns, "copies", "batches")
     )

@@ -2,6 +2,7 @@
 
 import json
 import math
+import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable
 from datetime import datetime, timedelta
@@ -154,6 +155,20 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def shuffled_rows(spark: SparkSession, build: Callable[[], DataFrame]) -> int:
+    """The rows written to shuffles by all the jobs that build and collect a result."""
+    context, tag = spark.sparkContext._jsc.sc(), uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        build().collect()
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, context.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def sql_rows(sql: str, data_dir: str) -> list[tuple]:
     return rows(run_sql(sql, data_dir))
 
