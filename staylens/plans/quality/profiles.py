event_completeness: shuffle a value once, not once per event type

Symptom: Profiling 29 MB of raw events wrote and read 96 MB of shuffle.
Evidence: One exchange carried 3.4 million rows of event type, field and value, repeating each session and user id for every type it occurs under, with times spelled out as text.
Fix: Shuffle each text value in one row with a count per common event type, and unpivot afterwards; rarer types keep rows of their own. Times hardly repeat, so they are counted apart, as numbers.
Effect: at 1 GB of input CPU 300 -> 240 s, shuffle 0.95 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.27 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 436 -> 168 MB; at 6 GB of input CPU 1801 -> 863 s, shuffle 3.10 -> 2.66 GB, spill 2.49 -> 0.00 GB, read 1.56 -> 1.60 GB, longest task 66 -> 16 s, peak JVM execution memory of a task 885 -> 638 MB; with hot keys, at 1 GB of input CPU 277 -> 253 s, shuffle 0.92 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.27 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 436 -> 201 MB.

@@ -1,36 +1,65 @@
 """How well the raw store is filled, and which spellings split a city's figures."""
 
 import unicodedata
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staylens.schema import EVENT_FIELDS
+from staylens.schema import EVENT_FIELDS, EVENT_TYPES
 from staylens.sources import tables
+from staylens.workspace import materialize
 
 
 def field_completeness(events: DataFrame) -> DataFrame:
     """Per event type and field: nulls, blanks, exact distinct values and the share that is really filled."""
-    names = [name for name in EVENT_FIELDS if name != "event_type"]
+    times = materialize(_sum_up(_time_counts(events)))
+    commonest = times.orderBy(F.desc("events"), "event_type").take(len(EVENT_TYPES))
+    texts = _sum_up(_text_counts(events, [row.event_type for row in commonest]))
+    filled_rows = F.col("events") - F.col("null_values") - F.col("blank_values")
+    return times.unionByName(texts).withColumn("filled_share", filled_rows / F.col("events"))
+
+
+def _time_counts(events: DataFrame) -> DataFrame:
+    """The ``count`` of each time per event type. Times hardly repeat, so they are shuffled in the narrowest rows."""
+    counts = events.groupBy("event_type", F.unix_micros("timestamp").alias("value")).count()
+    return counts.withColumns({"field_name": F.lit("timestamp"), "value": F.col("value").cast("string")})
+
+
+def _text_counts(events: DataFrame, common_types: list[str | None]) -> DataFrame:
+    """The ``count`` of each value of the other fields per event type.
+
+    A session or user turns up under many types. So a value is shuffled in one row with a count column for each of the
+    ``common_types``. Any other type, and null, keeps its name in the row and is counted in column 0.
+    """
+    names = [name for name in EVENT_FIELDS if name not in ("event_type", "timestamp")]
     # Adding 0.0 turns -0.0 into 0.0, which would otherwise print as a value of its own.
-    as_text = {"timestamp": F.unix_micros("timestamp"), "total_price": F.col("total_price") + 0.0}
+    as_text = {"total_price": F.col("total_price") + 0.0}
     values = F.array(*(as_text.get(name, F.col(name)).cast("string") for name in names))
+    column = F.coalesce(F.array_position(F.lit(common_types).cast("array<string>"), F.col("event_type")), F.lit(0))
+    types = [F.col("other_type"), *map(F.lit, common_types)]
+    counts = [f"count_{index}" for index in range(len(types))]
+    row_per_type = F.stack(F.lit(len(types)), *chain(*zip(types, counts))).alias("event_type", "count")
+    return (
+        events.withColumn("column", column)
+        .withColumn("other_type", F.when(F.col("column") == 0, F.col("event_type")))
+        .select("column", "other_type", F.posexplode(values).alias("field", "value"))
+        .groupBy("other_type", "field", "value")
+        .agg(*(F.count_if(F.col("column") == index).alias(name) for index, name in enumerate(counts)))
+        .select(F.lit(names)[F.col("field")].alias("field_name"), "value", row_per_type)
+        .where(F.col("count") > 0)
+    )
+
+
+def _sum_up(value_counts: DataFrame) -> DataFrame:
     value, copies = F.col("value"), F.col("count")
-    counts = (
-        events.select("event_type", F.posexplode(values).alias("field", "value"))
-        .groupBy("event_type", "field", "value")
-        .count()
-        .groupBy("event_type", F.lit(names)[F.col("field")].alias("field_name"))
-        .agg(
-            F.sum(copies).alias("events"),
-            F.sum(F.when(value.isNull(), copies).otherwise(0)).alias("null_values"),
-            F.sum(F.when(F.trim(value) == "", copies).otherwise(0)).alias("blank_values"),
-            F.count(value).alias("distinct_values"),
-        )
+    return value_counts.groupBy("event_type", "field_name").agg(
+        F.sum(copies).alias("events"),
+        F.sum(F.when(value.isNull(), copies).otherwise(0)).alias("null_values"),
+        F.sum(F.when(F.trim(value) == "", copies).otherwise(0)).alias("blank_values"),
+        F.count(value).alias("distinct_values"),
     )
-    filled_rows = F.col("events") - F.col("null_values") - F.col("blank_values")
-    return counts.withColumn("filled_share", filled_rows / F.col("events"))
 
 
 def name_variants(events: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ import pytest
 
 from staylens.operators.skew import CROWDED_ROWS_SETTING
 from staylens.plans.quality.cleaning import without_copies
-from staylens.schema import BOOKING, RAW_EVENTS, SEARCH
+from staylens.plans.quality.profiles import field_completeness
+from staylens.schema import BOOKING, EVENT_FIELDS, EVENT_TYPES, RAW_EVENTS, SEARCH
 from staylens.session import temporary_settings
 from staylens.sources import tables
 from tests.support import event, events, final_plan, rows, shuffled_rows
@@ -52,3 +53,30 @@ def test_an_empty_store_has_no_copies_and_keeps_its_columns(spark):
     kept = without_copies(events(spark))
     assert kept.columns == [*RAW_EVENTS.names, "copies", "batches"]
     assert rows(kept) == []
+
+
+def test_a_value_is_shuffled_once_however_many_event_types_carry_it(spark):
+    stored = events(spark, *(event(name, session_id=str(number)) for number in range(200) for name in EVENT_TYPES))
+    assert shuffled_rows(spark, lambda: field_completeness(stored)) < 200 * len(EVENT_TYPES) / 3
+
+
+@pytest.mark.parametrize("untyped_events", [1, 60])
+def test_completeness_keeps_common_rare_and_null_event_types_apart(spark, untyped_events):
+    texts, clocks, prices = [None, "", "  ", "\t", "Rome"], [None, "10:00", "10:00:00.000001"], [None, 0.0, -0.0, 1.5]
+    types = [None] * untyped_events + [*EVENT_TYPES] * 7 + ["", " ", "Search", "ping"] * 3
+    records = [
+        event(name, clocks[index % 7 % 3], location=texts[index % 5], total_price=prices[index % 11 % 4], record_id=1)
+        for index, name in enumerate(types)
+    ] * 2
+    expected = set()
+    for name in set(types):
+        for field in set(EVENT_FIELDS) - {"event_type"}:
+            values = [record.get(field) for record in records if record["event_type"] == name]
+            nulls, blanks, total = values.count(None), values.count("") + values.count("  "), len(values)
+            expected.add((name, field, total, nulls, blanks, len({*values} - {None}), (total - nulls - blanks) / total))
+    found = rows(field_completeness(events(spark, *records)))
+    assert set(found) == expected and len(found) == len(expected)
+
+
+def test_an_empty_store_has_no_fields_to_report(spark):
+    assert rows(field_completeness(events(spark))) == []
