hotel_coviews: stop shuffling the same views and pairs repeatedly

Symptom: Finding co-viewed hotels in 29 MB of raw events wrote 77 MB of shuffle and read 78 MB.
Evidence: The views went through four exchanges to be deduplicated, counted per session and joined to those counts, and every hotel pair entered the tile joins in both directions, 16 MB for the first join alone.
Fix: Gather each session's distinct hotels in one aggregate and read its size from that row, cutting crowded sessions into pieces. Join each pair once and mirror it afterwards.
Effect: at 1 GB of input CPU 672 -> 627 s, shuffle 0.84 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.13 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 126 -> 126 MB; at 6 GB of input CPU 4074 -> 3665 s, shuffle 5.38 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.76 GB, longest task 249 -> 230 s, peak JVM execution memory of a task 453 -> 453 MB; with hot keys, at 1 GB of input CPU 682 -> 536 s, shuffle 0.84 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.13 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 126 -> 126 MB.

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.numbers import floor_div
@@ -31,15 +31,17 @@ def top_companions(
 
     Companions that share equally many groups are ordered by name.
     """
-    members = materialize(rows.select(F.col(group).alias("group"), F.col(item).alias("item")).distinct())
-    large = materialize(members.groupBy("group").count().where(F.col("count") > pair_limit))
-    marked = salted_join(members, large, ["group"], "left")
-    pairs = _both_ways(_pairs_in_small_groups(marked.where(F.col("count").isNull())))
-    if not large.isEmpty():
+    baskets = materialize(_baskets(rows.select(F.col(group).alias("group"), F.col(item).alias("item")), pair_limit))
+    members = baskets.select("group", F.explode("items").alias("item"), "large")
+    large = materialize(members.where(F.col("large")).drop("large"))
+    pairs = _pairs_in_small_groups(baskets.where(~F.col("large")))
+    if large.isEmpty():
+        pairs = _both_ways(pairs)
+    else:
         pairs = materialize(pairs)
-        scored = _best_in_tiles(materialize(marked.where(F.col("count").isNotNull()).drop("count")), pairs, count)
+        scored = _best_in_tiles(large, pairs, count)
         # A pair's count from the small groups alone is too low if it shares large ones too, so its maximum is right.
-        candidates = _best(pairs, count).drop("position").unionByName(scored)
+        candidates = _best(_both_ways(pairs), count).drop("position").unionByName(scored)
         pairs = candidates.groupBy("item", "companion").agg(F.max("shared").alias("shared"))
     best = _best(pairs, count)
 
@@ -53,13 +55,27 @@ def _best(pairs: DataFrame, count: int) -> DataFrame:
     return top_per_group(pairs, ["item"], [F.desc("shared"), "companion"], count)
 
 
-def _pairs_in_small_groups(members: DataFrame) -> DataFrame:
+def _baskets(members: DataFrame, pair_limit: int) -> DataFrame:
+    """Each group's distinct ``items`` in order, and whether it is too ``large`` to expand into pairs.
+
+    A crowded group is cut by item into several rows, so that no task holds all of it, and always counts as large.
+    The null group never does, because tiles are joined on the group.
+    """
+    named = F.col("group").isNotNull()
+    crowded = CrowdedKeys.measure(members.where(named), ["group"])
+    large = named & (crowded.holds_row() | (F.size("items") > pair_limit))
+    return (
+        members.groupBy("group", crowded.one_piece("item").alias("piece"))
+        .agg(F.sort_array(F.collect_set("item")).alias("items"))
+        .select("group", "items", large.alias("large"))
+    )
+
+
+def _pairs_in_small_groups(baskets: DataFrame) -> DataFrame:
     """The ``shared`` groups of each ``item`` and greater ``companion``."""
     items = F.col("items")
     return (
-        members.groupBy("group")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .select(items, F.posexplode(items).alias("index", "item"))
+        baskets.select(items, F.posexplode(items).alias("index", "item"))
         .select("item", F.explode(F.slice(items, F.col("index") + 2, F.size(items))).alias("companion"))
         .groupBy("item", "companion")
         .agg(F.count("*").alias("shared"))
@@ -76,18 +92,23 @@ def _best_in_tiles(members: DataFrame, small_pairs: DataFrame, count: int) -> Da
     tasks = shuffle_width(members.sparkSession)
     numbers = materialize(with_position(members.select("item").distinct(), ["item"]))
     side = min(math.ceil((numbers.count() + 1) / math.sqrt(tasks)), _MOST_ITEMS_PER_TILE)
-    places = numbers.select("item", floor_div(F.col("position"), side).alias("tile"), F.col("position") % side)
 
-    placed = salted_join(members, places.toDF("item", "tile", "place"), ["item"])
+    def tile_and_place(number: str, prefix: str = "") -> tuple[Column, Column]:
+        return floor_div(F.col(number), side).alias(f"{prefix}tile"), (F.col(number) % side).alias(f"{prefix}place")
+
+    placed = salted_join(members, numbers.select("item", *tile_and_place("position")), ["item"])
     parts = materialize(placed.groupBy("group", "tile").agg(F.collect_list("place").alias("places")))
     # A group has at most one row per tile, and its pairs of tiles are spread over all tasks.
     touched = parts.groupBy("group").agg(F.collect_list("tile").alias("tiles"))
     visitors = parts.join(touched, "group").select("group", "tile", "places", F.explode("tiles").alias("other_tile"))
     large = visitors.join(parts.toDF("group", "other_tile", "other_places"), ["group", "other_tile"]).drop("group")
 
-    popular = CrowdedKeys.measure(small_pairs, ["item"])
-    for names in (("item", "tile", "place"), ("companion", "other_tile", "other_place")):
-        small_pairs = salted_join(small_pairs, places.toDF(*names), names[:1], crowded=popular.renamed(names[0]))
+    # Pairs are mirrored only after they are numbered, which halves what the joins shuffle.
+    popular = CrowdedKeys.measure(_both_ways(small_pairs), ["item"])
+    for name in ("item", "companion"):
+        numbered = salted_join(small_pairs, numbers.toDF(name, "position"), [name], crowded=popular.renamed(name))
+        small_pairs = numbered.drop(name).withColumnRenamed("position", name)
+    small = _both_ways(small_pairs).select(*tile_and_place("item"), *tile_and_place("companion", "other_"), "shared")
 
     def score(tiles: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile, other_tile = (number.as_py() for number in tiles)
@@ -98,7 +119,7 @@ def _best_in_tiles(members: DataFrame, small_pairs: DataFrame, count: int) -> Da
         best = {"item": tile * side + rows, "companion": other_tile * side + columns, "shared": shared[rows, columns]}
         yield pa.record_batch(best)
 
-    work = large.unionByName(small_pairs.drop("item", "companion"), allowMissingColumns=True)
+    work = large.unionByName(small, allowMissingColumns=True)
     by_tiles = work.repartition(tasks, "tile", "other_tile").groupBy("tile", "other_tile")
     best = materialize(_best(by_tiles.applyInArrow(score, "item long, companion long, shared long"), count))
     named = salted_join(best, numbers.toDF("companion_name", "companion"), ["companion"])

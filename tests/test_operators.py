@@ -20,7 +20,7 @@ from staylens.operators.quantiles import exact_quantiles
 from staylens.operators.running import last_before, max_before, min_before, sum_so_far, with_position, with_running
 from staylens.operators.skew import CrowdedKeys, salted_join
 from staylens.session import temporary_settings
-from tests.support import assert_same_rows, frame, rows
+from tests.support import assert_same_rows, frame, rows, shuffled_rows
 
 
 @pytest.fixture
@@ -133,6 +133,37 @@ def test_overlapping_giant_groups_are_scored_without_a_table_of_their_pairs(spar
     assert max(ranked) <= 3000 * 5 * 2
 
 
+@pytest.mark.parametrize("pair_limit", [2, 64])
+def test_companions_among_crowded_groups_repeats_and_nulls(spark, crowded, pair_limit):
+    groups = {"crawler": "abcd" * 9, "reloader": "a" * 30 + "b", None: "bcd" * 9, "": ["c", None, "d"], "lone": "e"}
+    records = [{"group": group, "item": item} for group, items in groups.items() for item in items]
+    members = frame(spark, [*records, {"group": "nothing seen", "item": None}])
+    assert rows(top_companions(members, "group", "item", 2, pair_limit)) == [
+        ("a", 1, "b", 2, 2 / 3),
+        ("a", 2, "c", 1, 1 / 4),
+        ("b", 1, "a", 2, 2 / 3),
+        ("b", 2, "c", 2, 2 / 4),
+        ("c", 1, "d", 3, 3 / 3),
+        ("c", 2, "b", 2, 2 / 4),
+        ("d", 1, "c", 3, 3 / 3),
+        ("d", 2, "b", 2, 2 / 4),
+    ]
+    assert rows(top_companions(members.limit(0), "group", "item", 2, pair_limit)) == []
+
+
+def test_groups_are_gathered_and_sized_in_one_shuffle(spark):
+    members = spark.range(8000).selectExpr("id div 4 AS group", "id % 7 AS item")
+    assert shuffled_rows(spark, lambda: top_companions(members, "group", "item", 3)) < 8000 / 2
+
+
+def test_a_pair_goes_through_the_joins_in_one_direction_only(spark):
+    small = [{f"{group}-{item}" for item in range(60)} for group in range(5)]
+    members = memberships(spark, [*small, {f"large-{item}" for item in range(70)}])
+    pairs = 5 * 60 * 59 / 2
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffled_rows(spark, lambda: top_companions(members, "group", "item", 1)) < 3 * pairs
+
+
 @pytest.mark.parametrize("wide_baskets", [2, 6])
 def test_frequent_sets_count_wide_baskets_in_full(spark, wide_baskets):
     rng = random.Random(5)
